@@ -14,8 +14,8 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"\A{_CLOCK}\z"
 _PADDED_DATE = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
-_UNPADDED_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
-_SHORT_STAMP = rf"\A(\d\d)/(\d\d)/(\d\d) ({_CLOCK})\z"
+_UNPADDED_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
+_SHORT_STAMP = rf"\A\d\d/\d\d/\d\d {_CLOCK}\z"
 
 
 def year_key(name: str = "date_text") -> Column:
@@ -41,13 +41,16 @@ def strict_date(name: str = "date_text") -> Column:
 
 def lenient_date(name: str = "date_text") -> Column:
     """Like :func:`strict_date`, but month and day may also have a single digit."""
-    iso = F.regexp_replace(name, _UNPADDED_DATE, "$3-$1-$2")
+    day = F.substring_index(F.substring_index(name, "/", 2), "/", -1)
+    iso = F.concat_ws("-", year_key(name), F.substring_index(name, "/", 1), day)
     return F.when(F.rlike(name, F.lit(_UNPADDED_DATE)), iso).try_cast("date")
 
 
 def short_timestamp(name: str) -> Column:
     """The wall-clock time of ``MM/dd/yy HH:mm`` text, whose years mean 2000 to 2099."""
-    iso = F.regexp_replace(name, _SHORT_STAMP, "20$3-$1-$2 $4:00")
+    year = F.concat(F.lit("20"), F.substring(name, 7, 2))
+    day_and_time = F.concat(F.substring(name, 4, 2), F.substring(name, 9, 6), F.lit(":00"))
+    iso = F.concat_ws("-", year, month_key(name), day_and_time)
     return F.when(F.rlike(name, F.lit(_SHORT_STAMP)), iso).try_cast("timestamp_ntz")
 
 

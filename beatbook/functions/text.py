@@ -1,5 +1,6 @@
 """Expressions that compare free text."""
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -11,6 +12,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def is_among(name: str, texts: Iterable[str]) -> Column:
+    """Like ``Column.isin``, for thousands of texts: they reach the JVM in one call, not one each."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{quoted(name)} IN ({literals})") if literals else F.lit(False)
+
+
 def folded(name: str) -> Column:
     """The text without surrounding spaces and with ASCII letters, and only those, in upper case."""
     text = F.trim(name)
@@ -19,11 +26,9 @@ def folded(name: str) -> Column:
     return F.when(text.rlike("[a-z]"), upper).otherwise(text)
 
 
-def fingerprint(*texts: Column) -> Column:
-    """32 bytes that stand for the whole of ``texts`` in a shuffle. Null differs from empty."""
-    digest = F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
-    # A key known not to be null spares joins a null check that would hash every row again.
-    return F.coalesce(digest, F.lit(b""))
+def fingerprint(text: Column) -> Column:
+    """At most 64 bytes that stand for the whole text in a shuffle: itself, or else its SHA-256."""
+    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
 
 
 def words(text: Column) -> Column:

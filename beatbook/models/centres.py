@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import has_position
-from beatbook.operators.relational import count_by, top_k
+from beatbook.operators.relational import count_by, small_frame, top_k
 from beatbook.sources.folders import checkpoint
 
 # The bounding box is cut into this many rectangles a side, so the raster has at most 9,216 rows.
@@ -34,7 +34,7 @@ def hotspot_clusters(
     positions = checkpoint(counts.selectExpr("double(x_m) AS x", "double(y_m) AS y", "incidents"))
     raster = _raster(positions)
     if not len(raster):
-        return reports.sparkSession.createDataFrame([], _SCHEMA)
+        return small_frame(reports.sparkSession, [], _SCHEMA)
 
     centres = _raster_centres(raster, k, np.random.default_rng(seed))
     for _ in range(_MAX_PASSES):
@@ -45,7 +45,7 @@ def hotspot_clusters(
         moves = (np.hypot(c.x - centres[c.cluster][0], c.y - centres[c.cluster][1]) for c in clusters)
         if not extra and max(moves) <= tolerance_m:
             rows = [(n, *centres[c.cluster], c.incidents, c.error) for n, c in enumerate(clusters)]
-            return reports.sparkSession.createDataFrame(rows, _SCHEMA)
+            return small_frame(reports.sparkSession, rows, _SCHEMA)
         centres = [(c.x, c.y) for c in clusters + extra]
     raise ArithmeticError(f"the centres still move after {_MAX_PASSES} passes")
 

@@ -66,8 +66,11 @@ def geometric_median(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarra
     """
     weights = weights / weights.sum()
 
+    def lengths(offsets: np.ndarray) -> np.ndarray:
+        return np.sqrt(offsets[:, 0] ** 2 + offsets[:, 1] ** 2)
+
     def cost(place: np.ndarray) -> float:
-        return weights @ np.hypot(*(points - place).T)
+        return weights @ lengths(points - place)
 
     centre = best = weights @ points
     least, floor = cost(centre), 0.0
@@ -75,17 +78,17 @@ def geometric_median(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarra
     axes = 2 * least * np.eye(2)
     for _ in range(1_000):
         away = centre - points
-        distances = np.hypot(*away.T)
+        distances = lengths(away)
         if (here := weights @ distances) < least:
             best, least = centre, here
         slope = axes.T @ ((weights / np.where(distances > 0, distances, 1)) @ away)
         floor = max(floor, here - np.hypot(*slope))
-        if least - floor <= 1e-6 * least:
+        if least - floor <= 1e-5 * least:
             break
         direction = slope / np.hypot(*slope)
         centre = centre - axes @ direction / 3
         axes = (2 / np.sqrt(3)) * (axes - (1 - 3**-0.5) * np.outer(axes @ direction, direction))
-    nearest = points[np.argmin(np.hypot(*(points - best).T))]
+    nearest = points[np.argmin(lengths(points - best))]
     return (nearest if cost(nearest) <= least else best), floor
 
 

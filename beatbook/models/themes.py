@@ -1,7 +1,8 @@
 """Recurring themes in descriptions that cut across the official categories.
 
-1. Descriptions are cut into words, and those that are common enough are kept, apart from stop words.
+1. Descriptions are cut into words, and those that are common enough are kept.
 2. Words that mostly stand next to each other, such as BUS and STOP, are joined into one theme.
+   Stop words may be part of a theme, as in NO WITNESS, but aren't one by themselves.
 3. A theme cuts across categories if no single category accounts for most of its reports. That
    leaves out words like HOTWIRED, which only restate a category.
 
@@ -38,7 +39,7 @@ def description_themes(
     :param max_category_share: the largest fraction of a theme's reports that one category may have.
     :param cohesion: the fraction, above a half, of each of two words' uses that must be side by side
         for them to form a phrase.
-    :param stop_words: words that are never part of a theme; by default the usual English ones.
+    :param stop_words: words that make no theme alone; by default the usual English ones.
     """
     if cohesion <= 0.5:
         raise ValueError("cohesion must be above 0.5, so that a word belongs to one phrase")
@@ -53,7 +54,12 @@ def description_themes(
     texts = texts.withColumns({"words": words(F.col("text")), "id": F.monotonically_increasing_id()})
     texts = scratch_table(texts.drop("text"), "descriptions")
 
-    themes = _phrases(_recurring_words(texts, min_share, stop_words), cohesion)
+    stop_list = F.split(F.lit(" ".join(stop_words).upper()), " ")
+    themes = (
+        _phrases(_recurring_words(texts, min_share), cohesion)
+        .where(F.size(F.array_except("phrase", stop_list)) > 0)
+        .selectExpr("explode(phrase) AS word", "array_join(phrase, ' ') AS theme")
+    )
     mentions = (
         texts.withColumn("word", F.explode("words"))
         .join(broadcast_if_small(themes), "word")
@@ -82,36 +88,40 @@ def description_themes(
     )
 
 
-def _recurring_words(texts: DataFrame, min_share: float, stop_words: Sequence[str]) -> DataFrame:
-    """Each common ``word``, its ``uses``, and its commonest ``follower`` with their ``together``."""
+def _recurring_words(texts: DataFrame, min_share: float) -> DataFrame:
+    """Each common ``word``, its ``uses``, its commonest ``follower`` and how often that follows."""
     tokens = texts.selectExpr("reports", "words", "posexplode(words) AS (place, word)")
     pairs = sum_by(tokens, "word", F.expr("get(words, place + 1) AS follower"), measure="reports")
-    followers = pairs.groupBy("word").agg(
-        F.sum("reports").alias("uses"), F.expr("max(struct(reports AS together, follower)) AS usual")
-    )
-    holders = texts.selectExpr("reports", "explode(array_distinct(words)) AS word")
-    stop_list = F.split(F.lit(" ".join(stop_words).upper()), " ")
-    return (
-        sum_by(holders, "word", measure="reports")
-        .where(F.col("reports") >= F.greatest(min_share * scalar(texts, F.sum("reports")), F.lit(2)))
-        .join(followers, "word")
+    holders = texts.selectExpr("reports AS holders", "explode(array_distinct(words)) AS word")
+    holders = sum_by(holders, "word", measure="holders")
+    enough = F.greatest(min_share * scalar(texts, F.sum("reports")), F.lit(2))
+    return checkpoint(
+        pairs.unionByName(holders, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(
+            F.sum("holders").alias("holders"),
+            F.sum("reports").alias("uses"),
+            F.expr("max(struct(reports AS together, follower)) AS usual"),
+        )
+        .where(F.col("holders") >= enough)
         .select("word", "uses", "usual.*")
-        .transform(checkpoint)
-        .where(~F.array_contains(stop_list, F.col("word")))
     )
 
 
 def _phrases(recurring: DataFrame, cohesion: float) -> DataFrame:
-    """Each ``word`` with its ``theme``: the whole chain of words that it is tied into."""
-    uses = recurring.selectExpr("word AS follower", "uses AS follower_uses")
-    tied = f"word != follower AND together >= {cohesion} * greatest(uses, follower_uses)"
-    links = checkpoint(recurring.join(uses, "follower").where(tied).select("word", "follower"))
-    # A word has at most one link in and one out, so chains grow from their first words alone.
-    chains = recurring.join(links.selectExpr("follower AS word"), "word", "left_anti")
-    chains = chains.selectExpr("array(word) AS phrase", "word")
-    while not chains.where("word IS NOT NULL").isEmpty():
-        longer = "if(follower IS NULL, phrase, array_append(phrase, follower)) AS phrase"
-        chains = checkpoint(chains.join(links, "word", "left").selectExpr(longer, "follower AS word"))
-    named = chains.selectExpr("explode(phrase) AS word", "array_join(phrase, ' ') AS theme")
+    """Each ``phrase``: a whole chain of words that are tied to the next, or a word on its own."""
+    tied = f"together >= {cohesion} * greatest(uses, follower_uses)"
+    links = checkpoint(
+        recurring.join(recurring.selectExpr("word AS follower", "uses AS follower_uses"), "follower", "left")
+        .selectExpr("word", "array(word) AS phrase", f"if({tied}, follower, NULL) AS follower")
+    )
+    # A word has at most one link in and one out. Each pass doubles the length of the chains.
+    followers, chains = links.selectExpr("follower AS word"), links
+    while not chains.join(followers, "word", "left_anti").where("follower IS NOT NULL").isEmpty():
+        extended = chains.join(chains.toDF("follower", "rest", "next"), "follower", "left")
+        longer = "coalesce(concat(phrase, rest), phrase) AS phrase"
+        chains = checkpoint(extended.selectExpr("word", longer, "next AS follower"))
+    phrases = chains.join(followers, "word", "left_anti").select("phrase")
     # Words tied into a circle have no first one, and each stands for itself.
-    return recurring.join(named, "word", "left").selectExpr("word", "coalesce(theme, word) AS theme")
+    circling = links.join(phrases.selectExpr("explode(phrase) AS word"), "word", "left_anti")
+    return phrases.union(circling.select("phrase"))

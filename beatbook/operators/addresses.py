@@ -1,6 +1,6 @@
 """Places that are hit again and again."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import MINUTES_PER_DAY, from_epoch_minute, incident_minute
@@ -40,15 +40,28 @@ def address_history(
 ) -> DataFrame:
     """For each report, the time since the last one at its address and their number in ``days`` days.
 
-    Each ``report_id`` counts once, and reports of the same minute don't see each other. The history
-    is worked out per address and minute, then handed back to the reports.
+    Each ``report_id`` counts once, and reports of the same minute don't see each other. An ordinary
+    address is one window. A very busy one is reduced to counts per minute, whose history is worked
+    out in stretches of time and then handed back to the reports.
     """
-    timed = with_valid(reports.where(has_text("address")), minute=incident_minute())
-    visits = timed.select("report_id", "address", "minute").distinct()
-    history = _minute_history(count_by(visits, "address", "minute"), days * MINUTES_PER_DAY)
-    moments = reports.select("address", incident_minute().alias("minute"))
-    hot = HotKeys.find(moments, "address", "minute", rows_per_lane=rows_per_lane)
-    return salted_join(visits, history, ["address", "minute"], hot, spread_by="report_id").select(
+    look_back = days * MINUTES_PER_DAY
+    addressed = reports.where(has_text("address"))
+
+    def visits(rows: DataFrame) -> DataFrame:
+        return with_valid(rows, minute=incident_minute()).select("report_id", "address", "minute")
+
+    def per_report(rows: DataFrame) -> DataFrame:
+        once = visits(rows).repartition("address").distinct().withColumn("incidents", F.lit(1))
+        return _with_history(once, ["address"], look_back).drop("incidents")
+
+    def per_minute(rows: DataFrame) -> DataFrame:
+        once, moment = visits(rows).distinct(), ["minute", "address"]
+        history = _history_in_stretches(count_by(once, *moment), look_back)
+        crowded = HotKeys.find(visits(rows), *moment, rows_per_lane=rows_per_lane)
+        return salted_join(once, history, moment, crowded, spread_by="report_id")
+
+    hot = HotKeys.find(addressed, "address", rows_per_lane=rows_per_lane)
+    return hot.split(addressed, ordinary=per_report, hot=per_minute).select(
         "report_id",
         "address",
         from_epoch_minute(F.col("minute")).alias("incident_ts"),
@@ -57,12 +70,27 @@ def address_history(
     )
 
 
-def _minute_history(counts: DataFrame, look_back: int) -> DataFrame:
-    """The gap before each counted minute of an address, and the incidents in its look-back.
+def _with_history(rows: DataFrame, group: list[str], look_back: int) -> DataFrame:
+    """Add the gap since the group's last earlier ``minute``, and the incidents in the look-back."""
+
+    def up_to(minutes_ago: int) -> WindowSpec:
+        in_order = Window.partitionBy(*group).orderBy("minute")
+        return in_order.rangeBetween(Window.unboundedPreceding, -minutes_ago)
 
-    Windows run over stretches of time, not whole addresses, so a busy address is shared between
-    tasks and no window has more rows than a stretch has minutes. A stretch borrows what it needs of
-    the past: the counts within its look-back, and the last minute before it however long ago.
+    def incidents(minutes_ago: int) -> Column:
+        return F.coalesce(F.sum("incidents").over(up_to(minutes_ago)), F.lit(0))
+
+    # Two running sums take one pass; a sliding frame would be added up anew for every row.
+    prior = incidents(1) - incidents(look_back + 1)
+    gap = F.col("minute") - F.max("minute").over(up_to(1))
+    return rows.withColumns({"minutes_since_previous": gap, "prior": prior})
+
+
+def _history_in_stretches(counts: DataFrame, look_back: int) -> DataFrame:
+    """The history of counts per address and minute, with no window longer than a stretch.
+
+    A stretch borrows what it needs of the past: the counts within its look-back, and the last
+    minute before it, however long ago that was.
     """
     length = look_back * _LOOK_BACKS_PER_STRETCH
     homed = counts.withColumn("home", floor_div("minute", length))
@@ -73,21 +101,6 @@ def _minute_history(counts: DataFrame, look_back: int) -> DataFrame:
         .withColumn("stretch", F.lead("home").over(Window.partitionBy("address").orderBy("home")))
         .where(f"minute + {look_back} < bigint(stretch) * {length}")
     )
-    in_order = Window.partitionBy("address", "stretch").orderBy("minute")
-
-    def incidents_before(minutes: int):
-        # Two running sums take one pass; a sliding frame would be added up anew for every row.
-        frame = in_order.rangeBetween(Window.unboundedPreceding, -minutes - 1)
-        return F.coalesce(F.sum("incidents").over(frame), F.lit(0))
-
-    history = {
-        "minutes_since_previous": F.col("minute") - F.lag("minute").over(in_order),
-        "prior": incidents_before(0) - incidents_before(look_back),
-    }
-    return (
-        homed.withColumn("stretch", reached)
-        .unionByName(last_minutes)
-        .withColumns(history)
-        .where("stretch = home")
-        .select("address", "minute", *history)
-    )
+    stretches = homed.withColumn("stretch", reached).unionByName(last_minutes)
+    history = _with_history(stretches, ["stretch", "address"], look_back)
+    return history.where("stretch = home").drop("stretch", "home", "incidents")

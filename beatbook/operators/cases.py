@@ -5,45 +5,27 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import is_arrest
 from beatbook.operators.relational import count_by, scalar, sum_by
+from beatbook.operators.skew import ROWS_PER_LANE, HotKeys
 from beatbook.sources.folders import checkpoint
 
 
-def case_rollup(reports: DataFrame, code_list: DataFrame) -> DataFrame:
+def case_rollup(
+    reports: DataFrame, code_list: DataFrame, rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
     """One row per case, under its most serious offense, with each ``report_id`` counted once.
 
     The lead report is the one with the highest severity in ``code_list``, then the smallest id;
-    categories without a severity come last. Every step is an aggregate, so a huge case shrinks
-    inside the tasks that read it.
+    categories without a severity come last. Ordinary cases are shuffled once and rolled up where
+    they land. A huge one shrinks step by step, in many tasks.
     """
+    in_case = reports.where("case_no IS NOT NULL")
     arrested = F.coalesce(is_arrest(), F.lit(False)).alias("arrested")
-    offenses = (
-        reports.where("case_no IS NOT NULL")
-        .select("report_id", "case_no", "category", arrested, "filed_at")
-        .distinct()
-        .groupBy("case_no", "category")
-        .agg(
-            F.count("*").alias("reports"),
-            F.min("report_id").alias("lead_report_id"),
-            F.bool_or("arrested").alias("arrested"),
-            F.min("filed_at").alias("filed_at"),
-        )
-    )
-    gravest_first = F.expr(
-        "struct(severity IS NULL, -bigint(severity), lead_report_id, category AS lead_category)"
+    offenses = in_case.join(code_list, "category", "left").select(
+        "case_no", "report_id", "category", "severity", arrested, "filed_at"
     )
-    cases = (
-        offenses.join(code_list.select("category", "severity"), "category", "left")
-        .groupBy("case_no")
-        .agg(
-            F.sum("reports").alias("reports"),
-            F.count("category").alias("categories"),
-            F.min(gravest_first).alias("lead"),
-            F.bool_or("arrested").alias("arrested"),
-            F.min("filed_at").alias("first_filed_at"),
-        )
+    return HotKeys.find(in_case, "case_no", rows_per_lane=rows_per_lane).split(
+        offenses, ordinary=lambda rows: _roll_up(rows.repartition("case_no")), hot=_roll_up
     )
-    lead = ("lead.lead_report_id", "lead.lead_category")
-    return cases.select("case_no", "reports", "categories", *lead, "arrested", "first_filed_at")
 
 
 def category_pairs(reports: DataFrame) -> DataFrame:
@@ -70,3 +52,29 @@ def category_pairs(reports: DataFrame) -> DataFrame:
         .withColumn("all_cases", scalar(mixes, F.sum("cases")))
         .select("category_a", "category_b", "cases", "cases_a", "cases_b", lift)
     )
+
+
+def _roll_up(offenses: DataFrame) -> DataFrame:
+    either = (F.bool_or("arrested").alias("arrested"), F.min("filed_at").alias("filed_at"))
+    gravest_first = F.expr("struct(severity IS NULL, -bigint(severity), report_id, category)")
+    return (
+        offenses.distinct()
+        .groupBy("case_no", "category", "severity")
+        .agg(F.count("*").alias("reports"), F.min("report_id").alias("report_id"), *either)
+        .groupBy("case_no")
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.count("category").alias("categories"),
+            F.min(gravest_first).alias("lead"),
+            *either,
+        )
+        .selectExpr(
+            "case_no",
+            "reports",
+            "categories",
+            "lead.report_id AS lead_report_id",
+            "lead.category AS lead_category",
+            "arrested",
+            "filed_at AS first_filed_at",
+        )
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from beatbook.operators.skew import HotKeys, broadcast_if_small, salted_join
 from beatbook.shipping import ship_with_tasks
 from beatbook.sources.folders import scratch_table
 
@@ -19,6 +20,8 @@ ship_with_tasks(__name__)
 # As many edges as one task resolves in about a second, in 16 MB of input.
 EDGES_PER_TASK = 1_000_000
 
+_PIECE_COLUMNS = "at_home boolean, piece bigint, piece_points bigint, piece_weight bigint"
+
 
 class Axis(NamedTuple):
     """An integer coordinate, how far apart linked points may lie on it, and a block's extent."""
@@ -75,38 +78,35 @@ def grid_components(
     at_home = " AND ".join(
         f"{name} = floor({axis.column} / {axis.block})" for name, axis in zip(blocks, axes)
     )
-    in_overlap = " OR ".join(f"pmod({column}, {block}) < {reach}" for column, reach, block in axes)
 
     def label(block: pa.Table) -> pa.Table:
-        return block.append_column("piece", pa.array(_label_block(block, axes)))
+        return _label_block(block, axes).drop_columns(blocks)
 
-    schema = StructType(list(placed.schema.fields)).add("piece", "long")
-    labelled = placed.groupBy(*within, *blocks).applyInArrow(label, schema)
-    labelled = scratch_table(labelled.withColumn("at_home", F.expr(at_home)).drop(*blocks), "pieces")
+    schema = StructType([*points.schema, *StructType.fromDDL(_PIECE_COLUMNS)])
+    placed = placed.withColumn("at_home", F.expr(at_home))
+    labelled = scratch_table(placed.groupBy(*blocks, *within).applyInArrow(label, schema), "pieces")
 
     homes, guests = labelled.where("at_home"), labelled.where("NOT at_home")
+    in_overlap = " OR ".join(f"pmod({column}, {block}) < {reach}" for column, reach, block in axes)
     seams = homes.where(in_overlap).selectExpr("node", "piece AS a")
     seams = seams.join(guests.selectExpr("node", "piece AS b"), "node").select("a", "b").distinct()
-    roots = connected_components(seams, edges_per_task).withColumnRenamed("node", "piece")
+    pieces = homes.where("node = piece").select("node", "piece_points", "piece_weight")
+    joined = scratch_table(pieces.join(connected_components(seams, edges_per_task), "node"), "joined")
 
-    pieces = homes.groupBy("piece").agg(
-        F.count("*").alias("points"), F.sum("weight").alias("weight"), F.min("node").alias("least")
-    )
-    joined = scratch_table(pieces.join(roots, "piece"), "joined-pieces")
     wholes = joined.groupBy("root").agg(
-        F.expr("struct(min(least), sum(points), sum(weight)) AS whole")
+        F.min("node").alias("component"),
+        F.sum("piece_points").alias("component_points"),
+        F.sum("piece_weight").alias("component_weight"),
+    )
+    # One component may hold most of the points, so its totals reach them by way of their pieces.
+    totals = salted_join(joined, wholes, ["root"], HotKeys.find(joined, "root"), spread_by="node")
+    totals = totals.selectExpr("node AS piece", *wholes.columns[1:])
+    return homes.join(broadcast_if_small(totals), "piece", "left").selectExpr(
+        *points.columns,
+        "coalesce(component, piece) AS component",
+        "coalesce(component_points, piece_points) AS component_points",
+        "coalesce(component_weight, piece_weight) AS component_weight",
     )
-    # Totals reach the points by way of their piece: one component may hold most of the points.
-    totals = pieces.join(joined.join(wholes, "root").select("piece", "whole"), "piece", "left")
-    return homes.join(
-        totals.selectExpr(
-            "piece",
-            "coalesce(whole.col1, least) AS component",
-            "coalesce(whole.col2, points) AS component_points",
-            "coalesce(whole.col3, weight) AS component_weight",
-        ),
-        "piece",
-    ).drop("piece", "at_home")
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
@@ -136,8 +136,29 @@ def _resolve_edges(batches):
         yield pa.record_batch({"node": nodes, "root": nodes[roots]})
 
 
-def _label_block(block: pa.Table, axes: Sequence[Axis]) -> np.ndarray:
-    """For each point of a block, one of the nodes it is connected to there, the same for all."""
+def _label_block(block: pa.Table, axes: Sequence[Axis]) -> pa.Table:
+    """Add each point's ``piece``, the part of its component in this block, and the piece's totals.
+
+    Totals count only the points at home here. A piece is named after the smallest of those, which
+    makes the name unique; one that consists of guests alone is named after a guest.
+    """
+    roots = _block_roots(block, axes)
+    nodes, weights, at_home = (block[name].to_numpy() for name in ("node", "weight", "at_home"))
+    order = np.lexsort((nodes, ~at_home, roots))
+    starts = np.flatnonzero(np.diff(roots[order], prepend=-1))
+    figures = {
+        "piece": nodes[order[starts]],
+        "piece_points": np.add.reduceat(at_home[order], starts, dtype=np.int64),
+        "piece_weight": np.add.reduceat((weights * at_home)[order], starts),
+    }
+    numbers = np.searchsorted(roots[order[starts]], roots)
+    for name, values in figures.items():
+        block = block.append_column(name, pa.array(values[numbers]))
+    return block
+
+
+def _block_roots(block: pa.Table, axes: Sequence[Axis]) -> np.ndarray:
+    """For each row of a block, a row number that it shares with just the rows connected to it."""
     coordinates = [block[axis.column].to_numpy().astype(np.int64) for axis in axes]
     # Padding each axis by its reach keeps a step off one edge from landing on the opposite one.
     extents = [int(np.ptp(values)) + 1 + axis.reach for values, axis in zip(coordinates, axes)]
@@ -152,7 +173,7 @@ def _label_block(block: pa.Table, axes: Sequence[Axis]) -> np.ndarray:
         found = np.minimum(np.searchsorted(places, places + step), len(places) - 1)
         linked = places[found] == places + step
         roots = _unite(roots, order[linked], order[found[linked]])
-    return block["node"].to_numpy()[roots]
+    return roots
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Counts for every combination of a few dimensions, for drill-down."""
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,17 +26,20 @@ def incident_cube(incidents: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
         F.count_if(is_arrest()).alias("arrests"),
         F.count_if(is_unresolved()).alias("unresolved"),
     )
-    marks = {}
-    for subset, rest in _subsets_by_sort_order(tuple(dimensions)):
-        group = Window.partitionBy("case_no", *subset).orderBy(*rest or subset)
-        first = (F.row_number().over(group) == 1) & F.col("case_no").isNotNull()
-        marks[",".join(name for name in dimensions if name in subset)] = first.cast("bigint")
-
     # The largest case has no more cells than the cube itself.
-    marked = cells.repartition("case_no")
-    names = {grouped_by: f"mark_{number}" for number, grouped_by in enumerate(marks)}
-    for grouped_by, mark in marks.items():
-        marked = marked.withColumn(names[grouped_by], mark)
+    marked, names = cells, {}
+    for order in _covering_orders(dimensions):
+        in_case = Window.partitionBy("case_no").orderBy(*order)
+        opens_group, marks = F.lag("case_no").over(in_case).isNull(), {}
+        for size in range(len(order) + 1):
+            grouped_by = ",".join(name for name in dimensions if name in order[:size])
+            if grouped_by not in names:
+                names[grouped_by] = f"mark_{len(names)}"
+                marks[names[grouped_by]] = (F.isnotnull("case_no") & opens_group).cast("bigint")
+            for name in order[size : size + 1]:
+                opens_group |= ~F.lag(name).over(in_case).eqNullSafe(F.col(name))
+        marked = marked.withColumns(marks)
+
     sums = [F.sum(name).alias(name) for name in [*MEASURES, *names.values()]]
     used = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in dimensions)
     choices = " ".join(f"WHEN '{grouped_by}' THEN {name}" for grouped_by, name in names.items())
@@ -49,21 +52,12 @@ def incident_cube(incidents: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
     )
 
 
-def _subsets_by_sort_order(dimensions: tuple[str, ...]) -> list[tuple[tuple, tuple]]:
-    """Each subset with the other dimensions, ordered so that consecutive ones share a sort.
-
-    Subsets that are prefixes of one rotation of the dimensions need only that one sort. Three
-    rotations cover all eight subsets of three dimensions.
-    """
+def _covering_orders(dimensions: Sequence[str]) -> Iterator[tuple[str, ...]]:
+    """A few sort orders such that every subset is a prefix of one: three for three dimensions."""
     sizes = range(len(dimensions) + 1)
-    rotations = [dimensions[start:] + dimensions[:start] for start in range(len(dimensions))]
-    splits = [(order[:size], order[size:]) for order in rotations for size in sizes]
-    splits += [
-        (subset, tuple(name for name in dimensions if name not in subset))
-        for size in sizes
-        for subset in combinations(dimensions, size)
-    ]
-    first_split = {}
-    for subset, rest in splits:
-        first_split.setdefault(frozenset(subset), (subset, rest))
-    return list(first_split.values())
+    missing = {frozenset(subset) for size in sizes for subset in combinations(dimensions, size)}
+    prefixes = {order: {frozenset(order[:size]) for size in sizes} for order in permutations(dimensions)}
+    while missing:
+        order = max(prefixes, key=lambda order: len(prefixes[order] & missing))
+        missing -= prefixes[order]
+        yield order

@@ -132,5 +132,5 @@ def _profile(
         return counts
     # Totals taken from the counts reuse their shuffle, so the table is scanned once.
     totals = sum_by(counts, "district") if dates is None else count_by(incidents, "district")
-    leaders = top_k(totals, busiest, "incidents", "district")
-    return counts.join(F.broadcast(leaders), "district", "left_semi").select(*keys, "incidents")
+    leaders = top_k(totals, busiest, "incidents", "district").select("district")
+    return counts.join(F.broadcast(leaders), "district").select(*keys, "incidents")

@@ -37,13 +37,12 @@ def resolution_history(
     events = stored.union(updates.select("report_id", "changed_at", "update_id", state))
 
     hot = HotKeys.find(events, "report_id", rows_per_lane=rows_per_lane)
-    if hot:
-        tagged = hot.with_lanes(events)
-        busy = _in_segments(tagged.where("lanes > 1"), sum(lanes for _, lanes in hot.lanes))
-        stitched = _stitch(_versions(busy, "report_id", "segment"))
-        versions = _versions(tagged.where("lanes = 1"), "report_id").unionByName(stitched)
-    else:
-        versions = _versions(events, "report_id")
+
+    def in_segments(rows: DataFrame) -> DataFrame:
+        segmented = _with_segments(rows, sum(lanes for _, lanes in hot.lanes))
+        return _stitch(_versions(segmented, "segment"))
+
+    versions = hot.split(events, ordinary=_versions, hot=in_segments)
     return versions.select("report_id", "version", "state.*", "valid_from", "valid_to")
 
 
@@ -98,8 +97,9 @@ def time_to_resolution(
     )
 
 
-def _versions(events: DataFrame, *group: str) -> DataFrame:
-    """Number the events that change the state within each ``group``. Copies change nothing."""
+def _versions(events: DataFrame, *within: str) -> DataFrame:
+    """Number the events that change a report's state. Copies of an event change nothing."""
+    group = ("report_id", *within)
     in_order = Window.partitionBy(*group).orderBy(*_EVENT_ORDER)
     changes = events.withColumn("before", F.lag("state").over(in_order))
     return changes.where("state IS DISTINCT FROM before").select(
@@ -111,7 +111,7 @@ def _versions(events: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def _in_segments(events: DataFrame, segments: int) -> DataFrame:
+def _with_segments(events: DataFrame, segments: int) -> DataFrame:
     """Number about equally long runs of consecutive events in ``segment``."""
     runs = events.distinct().repartitionByRange(segments, "report_id", *_EVENT_ORDER)
     # Stored, because another evaluation could cut the runs at other places.

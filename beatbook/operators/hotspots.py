@@ -9,7 +9,7 @@ from beatbook.functions.predicates import has_position
 from beatbook.operators.components import Axis, grid_components
 from beatbook.operators.relational import count_by, scalar, with_valid
 from beatbook.operators.skew import HotKeys, salted_join
-from beatbook.sources.folders import checkpoint
+from beatbook.sources.folders import checkpoint, scratch_table
 
 # One task labels at most 64 by 64 cells over 256 days: about a million points.
 BLOCK_CELLS = 64
@@ -91,20 +91,18 @@ def near_repeat_chains(
     A chain is named after its smallest ``report_id``, and lone reports are left out. Reports of one
     category, cell and day are a single point, so pairs of reports are never formed.
     """
-    place = ["category", "cell_x", "cell_y", "day"]
+    place = ["day", "cell_x", "cell_y", "category"]
     located = reports.where(has_position() & F.col("category").isNotNull())
-    members = checkpoint(
-        with_valid(located, day=F.unix_date(strict_date()))
-        .select("report_id", "category", *cell_columns(cell_metres), "day")
-        .distinct()
-    )
+    dated = with_valid(located, day=F.unix_date(strict_date()))
+    members = dated.select("report_id", "category", *cell_columns(cell_metres), "day")
+    members = scratch_table(members.distinct(), "members")
     points = members.groupBy(*place).agg(
         F.min("report_id").alias("node"), F.count("*").alias("weight")
     )
     axes = [
+        Axis("day", days, block_days),
         Axis("cell_x", 1, block_cells),
         Axis("cell_y", 1, block_cells),
-        Axis("day", days, block_days),
     ]
     chains = (
         grid_components(points, axes, within=["category"])

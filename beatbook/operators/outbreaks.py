@@ -12,8 +12,6 @@ The chance that a window reaches a log-likelihood ratio L is at most exp(-L) (Ch
 multiplied by the number of windows examined (Bonferroni). The p-values err on the safe side.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,12 +23,17 @@ from beatbook.functions.predicates import has_position
 from beatbook.operators.relational import scalar, sum_by, with_valid
 from beatbook.operators.skew import broadcast_if_small
 from beatbook.shipping import ship_with_tasks
-from beatbook.sources.folders import checkpoint
+from beatbook.sources.folders import checkpoint, scratch_table
 
 ship_with_tasks(__name__)
 
 # An area is 2 by 2 blocks of 2 ** scale cells, and is named after its south-west block.
 _AREA = ("category", "scale", "area_x", "area_y")
+
+# A task scans 16 by 16 areas at a time: at most 17 by 17 blocks times the days of the calendar.
+_TILE_BITS = 4
+_TILE = ("tile_x", "tile_y", "scale", "category")
+
 _WINDOWS_SCHEMA = (
     "category string, scale int, area_x int, area_y int, first_day int, last_day int, "
     "cases bigint, expected double, score double, examined bigint"
@@ -47,20 +50,23 @@ def space_time_cluster_scan(
     """
     located = reports.where(has_position() & F.col("category").isNotNull())
     event = F.expr("struct(case_no IS NULL, coalesce(case_no, report_id))")
-    cells = checkpoint(
-        with_valid(located, day=F.unix_date(strict_date()))
-        .groupBy("category", "day", *cell_columns(cell_metres))
-        .agg(F.count_distinct(event).alias("cases"))
-    )
-    width = cells.selectExpr("greatest(max(cell_x) - min(cell_x), max(cell_y) - min(cell_y))")
+    dated = with_valid(located, day=F.unix_date(strict_date()))
+    cells = dated.groupBy("category", "day", *cell_columns(cell_metres))
+    cells = scratch_table(cells.agg(F.count_distinct(event).alias("cases")), "daily-cells")
+    # The width of the city, which a few wildly misplaced reports shouldn't stretch.
+    spans = (f"percentile_approx({c}, 0.995, 1000) - percentile_approx({c}, 0.005, 1000)" for c in ("cell_x", "cell_y"))
+    extent = f"greatest(0, {', '.join(spans)}) + 1"
+    width, occupied = cells.selectExpr(extent, "greatest(count(*), 1)").first()
     # The largest area is at most half as wide as the city, which is what areas are compared with.
-    scales = max(1, ((width.first()[0] or 0) + 1).bit_length() - 2)
+    scales = max(1, width.bit_length() - 2)
+    # There are more windows than occupied cell days, so no lower score can be significant.
+    min_score = np.log(occupied / alpha)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _scan_areas(batch, alpha, min_cases)
+    def scan(tile: pa.Table) -> pa.Table:
+        return _scan_tile(tile, min_score, min_cases)
 
-    windows = checkpoint(_area_series(cells, scales, min_cases).mapInArrow(scan, _WINDOWS_SCHEMA))
+    tiles = _tiled_blocks(cells, scales).groupBy(*_TILE)
+    windows = checkpoint(tiles.applyInArrow(scan, _WINDOWS_SCHEMA))
     p_value = F.exp(F.log(scalar(windows, F.sum("examined"))) - F.col("score"))
     significant = checkpoint(windows.withColumn("p_value", p_value).where(f"p_value <= {alpha}"))
 
@@ -81,69 +87,84 @@ def space_time_cluster_scan(
     )
 
 
-def _area_series(cells: DataFrame, scales: int, min_cases: int) -> DataFrame:
-    """One row per area, listing its four blocks' daily cases. The calendar bounds the list."""
+def _tiled_blocks(cells: DataFrame, scales: int) -> DataFrame:
+    """Daily cases per block of every scale, in each tile that has an area with that block.
+
+    ``before`` and ``through`` are the shares of the category's cases in the whole city that fall
+    before that day and up to its end.
+    """
     in_category = Window.partitionBy("category")
+    so_far, total = (F.sum("cases").over(frame) for frame in (in_category.orderBy("day"), in_category))
     city = sum_by(cells, "category", "day", measure="cases").select(
         "category",
         "day",
-        F.col("cases").alias("city_today"),
-        F.sum("cases").over(in_category.orderBy("day")).alias("city_so_far"),
-        F.sum("cases").over(in_category).alias("city_total"),
-    )
-    scaled = cells.withColumn("scale", F.expr(f"explode(sequence(0, {scales - 1}))"))
-    block = (F.expr("shiftright(cell_x, scale) AS x"), F.expr("shiftright(cell_y, scale) AS y"))
-    return (
-        sum_by(scaled, "category", "day", "scale", *block, measure="cases")
-        .join(broadcast_if_small(city), ["category", "day"])
-        .withColumn("area_x", F.expr("explode(array(x - 1, x))"))
-        .withColumn("area_y", F.expr("explode(array(y - 1, y))"))
-        .groupBy(*_AREA, "city_total")
-        .agg(
-            F.sum("cases").alias("area_total"),
-            F.collect_list(F.struct("day", "cases", "city_today", "city_so_far")).alias("series"),
-        )
-        .where(F.col("area_total") >= min_cases)
-    )
-
-
-def _scan_areas(areas: pa.RecordBatch, alpha: float, min_cases: int) -> Iterator[pa.RecordBatch]:
-    """Score every period of a batch of areas; yield those that may matter and the number tried."""
-    entries = areas["series"].flatten()
-    owner = areas["series"].value_parent_indices().to_numpy()
-    day, cases, city_today, city_so_far = (column.to_numpy() for column in entries.flatten())
-    order = np.lexsort((day, owner))
-    starts = np.flatnonzero(np.r_[True, (np.diff(owner[order]) != 0) | (np.diff(day[order]) != 0)])
-    cases = np.add.reduceat(cases[order], starts)
-    owner, day, city_today, city_so_far = (
-        values[order[starts]] for values in (owner, day, city_today, city_so_far)
+        ((so_far - F.col("cases")) / total).alias("before"),
+        (so_far / total).alias("through"),
     )
-    so_far = np.cumsum(cases)
-    share = (areas["area_total"].to_numpy() / areas["city_total"].to_numpy())[owner]
-    days_left = np.searchsorted(owner, owner, side="right") - np.arange(len(owner))
-
-    # All windows together are more than this batch's days, so nothing below this is significant.
-    threshold = np.log(len(owner) / alpha)
-    found, examined, length = [], 0, 1
-    first = np.arange(len(owner))
-    while len(first := first[days_left[first] >= length]):
-        last = first + length - 1
-        observed = so_far[last] - so_far[first] + cases[first]
-        expected = share[first] * (city_so_far[last] - city_so_far[first] + city_today[first])
+    layers = cells.withColumn("scale", F.expr(f"explode(slice(sequence(1, {scales}), 1, {scales - 1}))"))
+    merged = (F.expr(f"shiftright({name}, scale) AS {name}") for name in ("cell_x", "cell_y"))
+    blocks = sum_by(layers, "category", "day", "scale", *merged, measure="cases")
+    blocks = blocks.unionByName(cells.withColumn("scale", F.lit(0)))
+    for axis in "xy":
+        first, last = (F.shiftright(F.col(f"cell_{axis}") - back, _TILE_BITS) for back in (1, 0))
+        blocks = blocks.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+    # Joining after the shuffle keeps the shares out of it.
+    return blocks.repartition(*_TILE).join(broadcast_if_small(city), ["category", "day"])
+
+
+def _area_days(tile: pa.Table) -> tuple[np.ndarray, ...]:
+    """``area``, ``cases``, ``day``, ``before`` and ``through`` of the tile's areas, day by day."""
+    side = 1 << _TILE_BITS
+    x, y = (tile[f"cell_{axis}"].to_numpy() - tile[f"tile_{axis}"].to_numpy() * side for axis in "xy")
+    x, y = np.concatenate([x, x, x - 1, x - 1]), np.concatenate([y, y - 1, y, y - 1])
+    inside = np.flatnonzero((x >= 0) & (x < side) & (y >= 0) & (y < side))
+    area, row = (x * side + y)[inside].astype(np.int64), inside % len(tile)
+    area_day = (area << 32) + tile["day"].to_numpy()[row]
+    order = np.argsort(area_day)
+    starts = np.flatnonzero(np.r_[True, np.diff(area_day[order]) != 0])
+    cases = np.add.reduceat(tile["cases"].to_numpy()[row[order]], starts)
+    of_day = (tile[name].to_numpy()[row[order[starts]]] for name in ("day", "before", "through"))
+    return area[order[starts]], cases, *of_day
+
+
+def _scan_tile(tile: pa.Table, min_score: float, min_cases: int) -> pa.Table:
+    """The tile's windows that reach ``min_score``, and a last row with the number ``examined``."""
+    area, cases, day, before, through = _area_days(tile)
+    area_total = np.bincount(area, cases)[area]
+    seen_through, due_through, due_before = np.cumsum(cases), area_total * through, area_total * before
+    seen_before = seen_through - cases
+
+    found, examined, gap = [], 0, 0
+    while (same_area := area[gap:] == area[: max(len(area) - gap, 0)]).any():
+        observed = seen_through[gap:] - seen_before[: len(same_area)]
+        expected = due_through[gap:] - due_before[: len(same_area)]
+        # A score is at most excess^2 / (2 * expected), which rules most windows out cheaply.
+        excess = observed - expected
+        first = np.flatnonzero(same_area & (excess * np.abs(excess) >= 2 * min_score * expected))
+        observed, expected = observed[first], expected[first]
         score = observed * np.log(observed / expected) - (observed - expected)
-        high = (score >= threshold) & (observed > expected) & (observed >= min_cases)
-        columns = (owner[first], day[first], day[last], observed, expected, score)
-        found.append([values[high] for values in columns])
-        examined += len(first)
-        length += max(1, length // 3)
-
-    owner, first_day, last_day, *figures, score = map(np.concatenate, zip(*found))
-    kept = _separate_periods(owner, first_day, last_day, score)
-    columns = [areas[name].take(owner[kept]) for name in _AREA]
-    columns += [pa.array(values[kept]) for values in (first_day, last_day, *figures, score)]
-    names = [*_AREA, "first_day", "last_day", "cases", "expected", "score", "examined"]
-    yield pa.record_batch([*columns, np.zeros(len(kept), np.int64)], names=names)
-    yield pa.record_batch([*(pa.nulls(1, c.type) for c in columns), [examined]], names=names)
+        columns = (area[first], day[first], day[first + gap], observed, expected, score)
+        found.append([values[(score >= min_score) & (observed >= min_cases)] for values in columns])
+        examined += np.count_nonzero(same_area)
+        gap += max(1, (gap + 1) // 3)
+
+    area, first_day, last_day, observed, expected, score = map(np.concatenate, zip(*found))
+    kept = _separate_periods(area, first_day, last_day, score)
+    key = tile.take(np.zeros_like(kept))
+    x, y = np.divmod(area[kept].astype(np.int32), 1 << _TILE_BITS)
+    windows = {
+        "category": key["category"],
+        "scale": key["scale"],
+        "area_x": (key["tile_x"].to_numpy() << _TILE_BITS) + x,
+        "area_y": (key["tile_y"].to_numpy() << _TILE_BITS) + y,
+        "first_day": first_day[kept],
+        "last_day": last_day[kept],
+        "cases": observed[kept],
+        "expected": expected[kept],
+        "score": score[kept],
+    }
+    tally = pa.table({"examined": [examined]})
+    return pa.concat_tables([pa.table(windows), tally], promote_options="default")
 
 
 def _separate_periods(

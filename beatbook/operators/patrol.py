@@ -7,7 +7,14 @@ from beatbook.functions.dates import WEEKDAYS, clock_hour, shift_start, strict_d
 from beatbook.functions.grid import CELL_METRES
 from beatbook.functions.predicates import has_district
 from beatbook.operators.hotspots import cell_counts, spread_to_neighbours
-from beatbook.operators.relational import count_by, scalar, top_k, top_k_per_group, with_valid
+from beatbook.operators.relational import (
+    count_by,
+    scalar,
+    small_frame,
+    top_k,
+    top_k_per_group,
+    with_valid,
+)
 from beatbook.sources.folders import checkpoint
 
 SHIFT_HOURS = 8
@@ -124,4 +131,4 @@ def patrol_beat_cover(
         share = sum(covered.values()) / best.total
         picks.append((len(picks) + 1, best.cell_x, best.cell_y, gained, share))
         contenders = [beat for beat in contenders if gain(beat)]
-    return reports.sparkSession.createDataFrame(picks, _BEATS_SCHEMA)
+    return small_frame(reports.sparkSession, picks, _BEATS_SCHEMA)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import fingerprint, folded
@@ -46,24 +46,33 @@ def double_entries(
     """Reports typed in again under a new id, each with the report to keep and the set's size.
 
     Reports match if they belong to one case and agree in ``fields``, ignoring surrounding spaces and
-    the case of ASCII letters. The one filed first is kept. A fingerprint of the whole text is
-    shuffled in place of the text, and a huge set is spread over many tasks.
+    the case of ASCII letters. The one filed first is kept. Long texts are shuffled as a
+    fingerprint of their whole length, and a huge set is spread over many tasks.
     """
     in_case = reports.where("case_no IS NOT NULL")
-    entry = ["case_no", "content"]
-    content = fingerprint(*map(folded, fields)).alias("content")
-    entries = in_case.select("report_id", "filed_at", "case_no", content).distinct()
-    sets = (
-        entries.groupBy(*entry)
-        .agg(F.expr("min(struct(filed_at, report_id)) AS kept"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .selectExpr(*entry, "kept.report_id AS kept_report_id", "copies")
-    )
     hot = HotKeys.find(in_case, "case_no", rows_per_lane=rows_per_lane)
+    alike = ["case_no", "content"]
+    figures = {"kept": F.min(F.struct("filed_at", "report_id")), "copies": F.count("*")}
+
+    def entries(rows: DataFrame) -> DataFrame:
+        content = F.array(*(fingerprint(F.col(field)) for field in fields)).alias("content")
+        comparable = rows.withColumns({field: folded(field) for field in fields})
+        return comparable.select("report_id", "filed_at", "case_no", content)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        once, window = entries(rows).repartition("case_no").distinct(), Window.partitionBy(*alike)
+        return once.withColumns({name: figure.over(window) for name, figure in figures.items()})
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        once = entries(rows).distinct()
+        sets = once.groupBy(*alike).agg(*(figure.alias(name) for name, figure in figures.items()))
+        huge = HotKeys.find(entries(rows), *alike, rows_per_lane=rows_per_lane)
+        return salted_join(once, sets.where("copies > 1"), alike, huge, spread_by="report_id")
+
     return (
-        salted_join(entries, sets, entry, hot, spread_by="report_id")
-        .where("report_id IS DISTINCT FROM kept_report_id")
-        .select("report_id", "case_no", "kept_report_id", "copies")
+        hot.split(in_case, ordinary=by_window, hot=by_join)
+        .where("report_id IS DISTINCT FROM kept.report_id")
+        .selectExpr("report_id", "case_no", "kept.report_id AS kept_report_id", "copies")
     )
 
 

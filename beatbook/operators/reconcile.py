@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.operators.skew import HotKeys
 from beatbook.schema import INCIDENT_FIELDS
 
 # Up to 18 digits always fit a bigint.
@@ -17,8 +18,8 @@ def export_reconcile(
     """Whether each report of the download is ``new``, the ``same`` or ``changed``, and in what.
 
     Records whose id isn't a plain number are left out, and null equals empty. All of an id's
-    records agree with a stored value exactly if their least and greatest do, so both sides shrink
-    to one row per id before the join, however often an id is repeated.
+    records agree with a stored value exactly if their least and greatest do, so the download
+    shrinks to one row per id before the join. So does a stored row with very many copies.
     """
     values = [f"coalesce({field}, '') AS {field}" for field in fields]
     ranges = [F.expr(f"array(min({field}), max({field})) AS {field}_range") for field in fields]
@@ -28,7 +29,8 @@ def export_reconcile(
         .groupBy("report_id")
         .agg(F.count("*").alias("records"), *ranges)
     )
-    stored = reports.selectExpr("report_id", *values, "true AS stored").dropDuplicates(["report_id"])
+    stored = reports.selectExpr("report_id", *values, "true AS stored")
+    stored = HotKeys.find(stored, "report_id").split(stored, lambda rows: rows, DataFrame.distinct)
     differing = ", ".join(
         f"if({field}_range != array({field}, {field}), '{field}', NULL)" for field in fields
     )
@@ -37,4 +39,5 @@ def export_reconcile(
         downloaded.join(stored, "report_id", "left")
         .withColumn("changed_fields", F.expr(f"if(stored, concat_ws(',', {differing}), NULL)"))
         .selectExpr("report_id", "records", f"{status} ELSE 'changed' END AS status", "changed_fields")
+        .distinct()
     )

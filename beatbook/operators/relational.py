@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def with_valid(rows: DataFrame, **parsed: Column) -> DataFrame:
@@ -80,3 +83,10 @@ def in_batches(rows: DataFrame, order: Column, batches: int) -> list[DataFrame]:
     cuts = rows.select(order.alias("order")).approxQuantile("order", fractions, 0.01)
     batch = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
     return [rows.where(batch == number) for number in range(batches)]
+
+
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A short list as a frame. By way of Arrow, Spark knows its size and starts no Python tasks."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -1,12 +1,12 @@
-"""Joins that stay balanced when one key holds a large part of a table."""
+"""Joins and windows that stay balanced when one key holds a large part of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.relational import count_by, top_k
+from beatbook.operators.relational import count_by, small_frame, top_k
 from beatbook.sources.folders import checkpoint
 
 ROWS_PER_LANE = 250_000
@@ -16,6 +16,8 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _MAX_HOT_KEYS = 100_000
 _PROBES_PER_LANE = 100
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -53,10 +55,22 @@ class HotKeys:
 
     def with_lanes(self, rows: DataFrame) -> DataFrame:
         """Add ``lanes``, which is 1 for the rows of ordinary keys."""
-        hot = F.broadcast(rows.sparkSession.createDataFrame(list(self.lanes), self.SCHEMA))
+        hot = F.broadcast(small_frame(rows.sparkSession, self.lanes, self.SCHEMA))
         tagged = rows.withColumn("_key", F.xxhash64(*self.columns)).join(hot, "_key", "left")
         return tagged.withColumn("lanes", F.coalesce("lanes", F.lit(1))).drop("_key")
 
+    def split(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """Apply one step to the rows of ordinary keys and another to those of hot keys.
+
+        ``ordinary`` may bring all rows of a key into one task, which takes a single shuffle.
+        ``hot`` gives the same result without doing so, and costs nothing if there are no hot keys.
+        """
+        if not self:
+            return ordinary(rows)
+        tagged = self.with_lanes(rows)
+        few, many = (tagged.where(test).drop("lanes") for test in ("lanes = 1", "lanes > 1"))
+        return ordinary(few).unionByName(hot(many))
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, spread_by: str

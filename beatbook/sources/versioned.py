@@ -79,21 +79,25 @@ class VersionedTable:
         if self.key and len(self._current(version)[1]) >= self.compact_after:
             self._write(self.read(), version, _FULL)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest.
+
+        ``among`` holds some or all key columns and selects the rows that match one of its own. That
+        happens first, so the rest of the table takes no part in sorting out the versions.
+        """
         full, deltas = self._current(version)
         if not self.key or not deltas:
-            return self._scan(full + deltas).drop("commit").where(self.live)
-        rows = self._latest(deltas)
+            return self._scan(full + deltas, among).drop("commit").where(self.live)
+        rows = self._latest(deltas, among)
         if full:
-            stored, changed = self._scan(full).drop("commit"), self._scan(deltas).select(*self.key)
-            rows = join_null_safe(stored, changed, self.key, "left_anti").unionByName(rows)
+            stored, changed = self._scan(full, among), self._scan(deltas, among).select(*self.key)
+            unchanged = join_null_safe(stored, changed, self.key, "left_anti")
+            rows = unchanged.drop("commit").unionByName(rows)
         return rows.where(self.live)
 
     def added_since(self, version: int) -> DataFrame:
         """What :meth:`add` has written after ``version``; of a keyed table, each key's last row."""
-        deltas = [c for c in self._commits() if c.kind == _DELTA and c.version > version]
-        return self._latest(deltas)
+        return self._latest([c for c in self._commits() if c.kind == _DELTA and c.version > version])
 
     def superseded(self) -> list[str]:
         """Folders that the latest version doesn't need: older versions and abandoned writes."""
@@ -134,17 +138,20 @@ class VersionedTable:
         rows.write.parquet(self._folder(commit), partitionBy=self.partition_by)
         self._markers.touch(commit.name)
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, commits: list[_Commit], among: DataFrame | None) -> DataFrame:
         """The rows of ``commits``, with a ``commit`` column that sorts in version order."""
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         schema = StructType(list(schema.fields)).add("commit", "string")
         reader = self.spark.read.schema(schema)
         if commits:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits)).select(*schema.names)
+        rows = reader.parquet(*map(self._folder, commits))
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return rows.select(*schema.names)
 
-    def _latest(self, deltas: list[_Commit]) -> DataFrame:
-        rows = self._scan(deltas)
+    def _latest(self, deltas: list[_Commit], among: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(deltas, among)
         if self.key and len(deltas) > 1:
             # A key has at most one row in each delta, so no group of this window is large.
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import is_arrest, is_delete, is_unresolved
+from beatbook.operators.relational import small_frame
 from beatbook.operators.skew import HotKeys, salted_join
 from beatbook.schema import EXPORT_COLUMNS, INCIDENT_COLUMNS
 from beatbook.sources.exports import normalize, stream_raw
 from beatbook.sources.folders import Folder
 from beatbook.sources.versioned import VersionedTable
 from beatbook.streaming.feeds import FILES_PER_BATCH
-from beatbook.streaming.job import LiveJob, appending
+from beatbook.streaming.job import PROGRESS, LiveJob, appending
 
 REPORT_COLUMNS = (
     "report_id",
@@ -90,8 +91,8 @@ def first_delivery(stream: DataFrame, key: str) -> DataFrame:
 def _as_first_started(spark: SparkSession, folder: str, busy: HotKeys) -> HotKeys:
     """The busy keys that the job in ``folder`` was first started with."""
     stored = VersionedTable(spark, f"{folder}/busy_keys", HotKeys.SCHEMA)
-    if busy and "progress" not in Folder(spark, folder).names():
-        stored.replace(spark.createDataFrame(list(busy.lanes), HotKeys.SCHEMA), version=0)
+    if busy and PROGRESS not in Folder(spark, folder).names():
+        stored.replace(small_frame(spark, busy.lanes, HotKeys.SCHEMA), version=0)
     if stored.version < 0:
         return HotKeys(busy.columns)
     return HotKeys.from_frame(stored.read(), *busy.columns)

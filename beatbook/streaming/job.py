@@ -1,6 +1,6 @@
 """A streaming job with its output table, and the three ways in which jobs write one."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,11 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beatbook.sources.versioned import VersionedTable
 
+# The entry of a job's folder in which Spark keeps offsets and state.
+PROGRESS = "progress"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,18 +40,18 @@ class LiveJob:
         Unless the session says otherwise, state lives in RocksDB, in one partition for each core.
         Spark fixes both at the first start, so size ``spark.sql.shuffle.partitions`` before that.
         """
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}):
+        writer = self.writer.option("checkpointLocation", f"{self.folder}/{PROGRESS}")
+        with _streaming_defaults(self.spark):
             return writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        query = self.start(availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with _streaming_defaults(self.spark):
+            query = self.start(availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
 
 def appending(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> LiveJob:
@@ -82,8 +87,15 @@ def replacing(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks for a moment; a starting query copies them."""
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, for a while; a starting query copies them."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        **_STATE_ON_DISK,
+        "spark.sql.shuffle.partitions": cores,
+        # Otherwise each new file is looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:

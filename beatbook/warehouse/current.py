@@ -47,12 +47,8 @@ class ReportTable:
             F.lit(False).alias("applied"),
         )
         # Only earlier updates can win, and Parquet statistics skip files that hold none.
-        rivals = (
-            self.table.read()
-            .where("last_update_id IS NOT NULL")
-            .join(updates.select("report_id").distinct(), "report_id", "left_semi")
-            .withColumn("applied", F.lit(True))
-        )
+        touched = self.table.read(among=updates.select("report_id").distinct())
+        rivals = touched.where("last_update_id IS NOT NULL").withColumn("applied", F.lit(True))
         latest = F.max(F.struct("changed_at", "last_update_id", "applied", "deleted", *self.fields))
         winners = offered.unionByName(rivals).groupBy("report_id").agg(latest.alias("winner"))
         changes = winners.where("NOT winner.applied").select("report_id", "winner.*")
@@ -65,12 +61,10 @@ class ReportTable:
 
     def changes_since(self, version: int) -> DataFrame:
         """The reports changed after ``version``: as they were, with ``sign`` -1, and are, with 1."""
-        changed = self.table.added_since(version)
-        before = self.read(version).join(changed, "report_id", "left_semi")
-        after = changed.where("NOT deleted")
-        return before.selectExpr(*self.fields, "-1L AS sign").union(
-            after.selectExpr(*self.fields, "1L AS sign")
-        )
+        after = self.table.added_since(version)
+        before = self.table.read(version, among=after.select("report_id"))
+        images = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+        return images.where("NOT deleted").select(*self.fields, "sign")
 
 
 class ReportCounts:

@@ -5,10 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.text import is_among
+from beatbook.operators.relational import small_frame
 from beatbook.schema import EXPORT_COLUMNS, text_schema
 from beatbook.sources.exports import read_raw, renamed_fields, source_file
 from beatbook.sources.versioned import VersionedTable
 
+_FILES = "source_file string"
+
 
 class DeliveryLoader:
     """Adds the new files of the folder ``source`` to the table ``records`` in ``destination``.
@@ -34,7 +38,7 @@ class DeliveryLoader:
         self.files_per_load = files_per_load
         schema = text_schema("source_file", *columns.values())
         self.records = VersionedTable(spark, f"{destination}/records", schema)
-        self.loaded_files = VersionedTable(spark, f"{destination}/loaded_files", "source_file string")
+        self.loaded_files = VersionedTable(spark, f"{destination}/loaded_files", _FILES)
 
     def run(self) -> int:
         """Finish an interrupted load, load all pending files and return how many those were."""
@@ -44,7 +48,7 @@ class DeliveryLoader:
         loaded = 0
         while files := self.pending():
             self.store(files)
-            self._note(self._delivered().where(F.col("source_file").isin(files)).coalesce(1))
+            self._note(small_frame(self.spark, [(name,) for name in files], _FILES).coalesce(1))
             loaded += len(files)
             if len(files) < self.files_per_load:
                 break
@@ -52,22 +56,20 @@ class DeliveryLoader:
 
     def pending(self) -> list[str]:
         """The files for the next load. One of zero bytes has no records and is never listed."""
-        new = self._delivered().join(self.loaded_files.read(), "source_file", "left_anti")
+        delivered = self.spark.read.format("binaryFile").load(self.source).select(source_file())
+        new = delivered.join(self.loaded_files.read(), "source_file", "left_anti")
         return [row.source_file for row in new.orderBy("source_file").take(self.files_per_load)]
 
     def store(self, files: Sequence[str]) -> None:
         """The first half of a load: add the records of ``files``, opening no other file."""
         raw = read_raw(self.spark, self.source, tuple(self.columns))
         records = raw.select(source_file(), *renamed_fields(raw, self.columns))
-        self.records.add(records.where(F.col("source_file").isin(list(files))))
+        self.records.add(records.where(is_among("source_file", files)))
 
     def records_per_file(self) -> DataFrame:
         """The stored ``records`` of each ``source_file``, and the ``dated_records`` among them."""
         counts = (F.count("*").alias("records"), F.count("date_text").alias("dated_records"))
         return self.records.read().groupBy("source_file").agg(*counts)
 
-    def _delivered(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self.source).select(source_file())
-
     def _note(self, files: DataFrame) -> None:
         self.loaded_files.add(files, self.records.version)

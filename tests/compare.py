@@ -1,12 +1,16 @@
 """Comparing a Spark result with the result of DuckDB SQL over the same tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from beatbook.plans.shared_sql import INCIDENTS
 from beatbook.schema import TABLE_SCHEMAS
 
 
@@ -20,6 +24,14 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str, select: str, **results: DataFrame) -> pd.DataFrame:
+    """Answer SQL over the parsed ``incidents`` and ``reports`` of a folder and named results."""
+    connection = duck(data_dir)
+    for name, result in results.items():
+        connection.register(name, result.toArrow())
+    return connection.sql(f"WITH {INCIDENTS} SELECT * FROM ({select})").df()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
     """Names, types and values must agree; doubles to nine digits."""
     actual, expected = result.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
@@ -39,5 +51,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
             raise AssertionError(next((a, b) for a, b in pairs if a[name] != b[name]))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan that Spark ends up running for ``result``."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
