@@ -12,10 +12,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_among(name: str, texts: Iterable[str]) -> Column:
-    """Like ``Column.isin``, for thousands of texts: they reach the JVM in one call, not one each."""
+def is_among(column: str, texts: Iterable[str]) -> Column:
+    """``Column.isin`` for thousands of texts, which here reach the JVM in a single call."""
     literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
-    return F.expr(f"{quoted(name)} IN ({literals})") if literals else F.lit(False)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
 def folded(name: str) -> Column:

@@ -29,11 +29,13 @@ def train_arrest_model(reports: DataFrame, path: str, ridge: float = 0.002) -> N
     prior = reports.sparkSession.range(0, 2, numPartitions=1)
     prior = prior.selectExpr("id = 1 AS arrested", "0.5D AS incidents")
     weighted = counts.unionByName(prior, allowMissingColumns=True).hint("rebalance")
-    weighted = checkpoint(weighted.withColumn("label", F.col("arrested").cast("double")))
+    labelled = weighted.withColumn("label", F.col("arrested").cast("double"))
+    # In a fixed order the sums, and so the model, come out the same in every run.
+    examples = checkpoint(labelled.sortWithinPartitions(*FEATURES, "label"))
 
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(FEATURES), outputCol="features")
     regression = LogisticRegression(weightCol="incidents", regParam=ridge, tol=1e-5)
-    PipelineModel([hasher, regression.fit(hasher.transform(weighted))]).save(path)
+    PipelineModel([hasher, regression.fit(hasher.transform(examples))]).save(path)
 
 
 def score_arrests(reports: DataFrame, path: str) -> DataFrame:

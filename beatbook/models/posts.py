@@ -43,10 +43,11 @@ def patrol_post_locations(
     located = reports.where(has_district() & has_position())
     timed = with_valid(located, shift_start=shift_start(shift_hours))
     positions = checkpoint(count_by(timed, *_GROUP, "x_m", "y_m"))
-    posts = positions.groupBy(*_GROUP).agg(
+    means = positions.groupBy(*_GROUP).agg(
         F.expr("sum(double(x_m) * incidents) / sum(incidents) AS post_x"),
         F.expr("sum(double(y_m) * incidents) / sum(incidents) AS post_y"),
     )
+    posts = scratch_table(means, "posts")
     is_final = F.expr(f"mean_distance <= floor * {1 + tolerance} + 1e-12")
     finished = []
     for _ in range(_MAX_PASSES):

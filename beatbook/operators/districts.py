@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import clock_hour, strict_date
+from beatbook.functions.dates import clock_hour, shift_start, strict_date
 from beatbook.functions.predicates import has_district
 from beatbook.operators.relational import (
     ascending,
@@ -25,6 +25,9 @@ from beatbook.sources.folders import checkpoint
 
 GRADES = "ABCDE"
 
+# The offense groups of the code list that can befall someone who is only passing through.
+VISITOR_OFFENSES = ("violent", "property")
+
 
 def district_counts(incidents: DataFrame, unknown: str | None = UNKNOWN_DISTRICT) -> DataFrame:
     """Incidents per district, busiest first.
@@ -121,6 +124,38 @@ def district_safety_grades(reports: DataFrame, districts: DataFrame) -> DataFram
     return ranked.select("year_num", "district", "incidents", "per_1000", "rank", grade)
 
 
+def visitor_advisory(
+    reports: DataFrame,
+    districts: DataFrame,
+    code_list: DataFrame,
+    groups: Sequence[str] = VISITOR_OFFENSES,
+    hours: int = 3,
+) -> DataFrame:
+    """When each listed district calls for most care, and what to watch for then.
+
+    The day is cut into periods of ``hours``. ``harm`` adds up the severity of the incidents in
+    ``groups``, taking a missing severity as 1. ``relative_harm`` compares it with the district's
+    average period, and ``main_threat`` is the category that causes most of it.
+    """
+    period = ["district", "start_hour"]
+    timed = with_valid(reports, start_hour=shift_start(hours))
+    threats = code_list.where(F.col("offense_group").isin(list(groups)))
+    return (
+        count_by(timed, *period, "category")
+        .join(districts.select("district"), "district")
+        .join(threats, "category")
+        .withColumn("harm", F.expr("incidents * greatest(severity, 1)"))
+        .groupBy(*period)
+        .agg(
+            F.expr("min(struct(-harm, category)).category AS main_threat"),
+            F.sum("incidents").alias("incidents"),
+            F.sum("harm").alias("harm"),
+        )
+        .withColumn("relative_harm", share_within("district", measure="harm") * 24 / hours)
+        .orderBy(*period)
+    )
+
+
 def _profile(
     incidents: DataFrame, districts: Sequence[str] | None, dates: Sequence[str] | None, busiest: int
 ) -> DataFrame:

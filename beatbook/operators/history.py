@@ -53,6 +53,23 @@ def resolutions_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where(current & ~F.col("deleted")).select("report_id", "resolution")
 
 
+def resolution_flow(history: DataFrame) -> DataFrame:
+    """How many reports entered and left each resolution in a month, and how many it ended with.
+
+    For the unresolved reports this is the backlog. A month in which none moved has no row.
+    """
+    moves = history.where("NOT deleted").selectExpr(
+        "resolution", "stack(2, valid_from, true, valid_to, false) AS (moment, entering)"
+    )
+    so_far = Window.partitionBy("resolution").orderBy("month_start")
+    return (
+        moves.where("moment IS NOT NULL")
+        .groupBy("resolution", F.trunc(F.to_date("moment"), "month").alias("month_start"))
+        .agg(F.expr("count_if(entering) AS entered"), F.expr("count_if(NOT entering) AS exited"))
+        .withColumn("at_month_end", F.sum(F.expr("entered - exited")).over(so_far))
+    )
+
+
 def time_to_resolution(
     reports: DataFrame,
     updates: DataFrame,

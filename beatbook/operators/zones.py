@@ -2,12 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.predicates import flag_is_set, in_zone
-from beatbook.operators.relational import ascending, count_by, largest_first, total_within
+from beatbook.functions.dates import strict_date
+from beatbook.functions.grid import CELL_METRES, cell_columns
+from beatbook.functions.predicates import flag_is_set, has_position, in_zone
+from beatbook.operators.hotspots import spread_to_neighbours
+from beatbook.operators.relational import (
+    ascending,
+    count_by,
+    largest_first,
+    total_within,
+    with_valid,
+)
 from beatbook.schema import STUDY_ZONE_CATEGORIES, ZONE_FLAGS
+from beatbook.sources.folders import checkpoint
 
 
 def zone_incidents(incidents: DataFrame, flags: Sequence[str] = ZONE_FLAGS) -> DataFrame:
@@ -63,3 +73,42 @@ def zone_boundary_comparison(incidents: DataFrame, flags: Sequence[str] = ZONE_F
         )
         .withColumn("agreement", F.expr("try_divide(in_both, in_both + only_a + only_b)"))
     )
+
+
+def zone_displacement(
+    reports: DataFrame, flags: Sequence[str] = ZONE_FLAGS, cell_metres: int = CELL_METRES
+) -> DataFrame:
+    """Whether incidents that left the zone merely moved next door, per category and year.
+
+    Located reports count as ``in_zone``, as ``in_fringe`` if they lie in or beside a cell that is
+    mostly flagged, or as ``elsewhere``. ``zone_change`` and ``fringe_change`` compare each part,
+    relative to elsewhere, with the year before. Where the zone improved, ``displacement`` is their
+    ratio (Bowers and Johnson, 2003): near -1 the incidents moved, above 0 the fringe improved too.
+    """
+    cell = ["cell_x", "cell_y"]
+    dated = with_valid(reports.where(has_position()), year_num=F.year(strict_date()))
+    keys = ("category", "year_num", *cell_columns(cell_metres), in_zone(flags).alias("flagged"))
+    counts = checkpoint(count_by(dated, *keys))
+    majority = F.expr("sum(if(flagged, incidents, -incidents)) AS majority")
+    core = counts.groupBy(*cell).agg(majority).where("majority > 0")
+    near = spread_to_neighbours(core).selectExpr(*cell, "true AS near").distinct()
+
+    parts = {
+        "in_zone": "flagged",
+        "in_fringe": "NOT flagged AND near",
+        "elsewhere": "NOT flagged AND near IS NULL",
+    }
+    sums = (F.expr(f"sum(if({test}, incidents, 0)) AS {name}") for name, test in parts.items())
+    year_before = Window.partitionBy("category").orderBy("year_num").rangeBetween(-1, -1)
+
+    def change(part: str) -> Column:
+        relative = F.try_divide(part, "elsewhere")
+        return relative - F.max(relative).over(year_before)
+
+    return (
+        counts.join(near, cell, "left")
+        .groupBy("category", "year_num")
+        .agg(*sums)
+        .withColumns({"zone_change": change("in_zone"), "fringe_change": change("in_fringe")})
+        .withColumn("displacement", F.expr("fringe_change / if(zone_change < 0, zone_change, NULL)"))
+    )

@@ -74,6 +74,26 @@ RESOLUTION_HISTORY_SQL = """
     FROM changes WINDOW kept AS (PARTITION BY report_id ORDER BY place)"""
 
 
+def resolution_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports entering and leaving each resolution month by month, which shows the backlog."""
+    updates = load_table(spark, data_dir, "report_updates")
+    versions = history.resolution_history(load_reports(spark, data_dir), updates)
+    return history.resolution_flow(versions)
+
+
+RESOLUTION_FLOW_SQL = f"""
+    WITH spans AS (
+        SELECT resolution, date_trunc('month', valid_from)::DATE AS since,
+               date_trunc('month', valid_to)::DATE AS till, count(*) AS n
+        FROM ({RESOLUTION_HISTORY_SQL}) WHERE NOT deleted GROUP BY ALL),
+    months AS (SELECT DISTINCT resolution, unnest([since, till]) AS m FROM spans)
+    SELECT months.resolution, m AS month_start, sum(if(since = m, n, 0))::BIGINT AS entered,
+           sum(if(till = m, n, 0))::BIGINT AS exited,
+           sum(if(till <= m, 0, n))::BIGINT AS at_month_end
+    FROM months JOIN spans ON spans.resolution IS NOT DISTINCT FROM months.resolution AND since <= m
+    GROUP BY ALL"""
+
+
 def time_to_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many open reports are resolved later and how long that takes."""
     updates = load_table(spark, data_dir, "report_updates")

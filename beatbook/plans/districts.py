@@ -111,3 +111,26 @@ DISTRICT_SAFETY_GRADES_SQL = f"""
            rank() OVER (PARTITION BY year_num ORDER BY per_1000)::INT AS rank,
            chr((65 + 5 * (rank - 1) // count(*) OVER (PARTITION BY year_num))::INT) AS grade
     FROM rates"""
+
+
+def visitor_advisory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much care visitors need in each district and part of the day, and against what."""
+    listed = load_table(spark, data_dir, "police_districts")
+    code_list = load_table(spark, data_dir, "offense_categories")
+    return districts.visitor_advisory(load_reports(spark, data_dir), listed, code_list)
+
+
+VISITOR_ADVISORY_SQL = f"""
+    WITH {INCIDENTS},
+    weighed AS (
+        SELECT district, hour_num // 3 * 3 AS start_hour, category,
+               if(severity > 1, severity, 1) AS weight,
+               sum(weight) OVER (PARTITION BY district, start_hour, category) AS category_harm
+        FROM incidents JOIN police_districts USING (district)
+        JOIN offense_categories USING (category)
+        WHERE offense_group IN ('violent', 'property') AND hour_num IS NOT NULL)
+    SELECT district, start_hour,
+           first(category ORDER BY category_harm DESC, category) AS main_threat,
+           count(*) AS incidents, sum(weight)::BIGINT AS harm,
+           8 * harm / sum(harm) OVER (PARTITION BY district) AS relative_harm
+    FROM weighed GROUP BY district, start_hour ORDER BY district, start_hour"""

@@ -38,7 +38,7 @@ STREAM_EXPORT_INGEST_SQL = f"""
 def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report of a feed that repeats some of them, passed on exactly once."""
     feed = load_reports(spark, data_dir).select(*intake.REPORT_COLUMNS)
-    return replay(intake.dedup_reports, incident_reports=feed)
+    return replay(intake.dedup_reports, feed)
 
 
 STREAM_DEDUP_REPORTS_SQL = """
@@ -49,7 +49,7 @@ STREAM_DEDUP_REPORTS_SQL = """
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts per district and hour of occurrence, corrected by late reports."""
     feed = load_reports(spark, data_dir).select("district", "date_text", "time_text", "filed_at")
-    return replay(counts.hourly_counts, incident_reports=feed)
+    return replay(counts.hourly_counts, feed)
 
 
 STREAM_HOURLY_COUNTS_SQL = f"""
@@ -62,7 +62,7 @@ STREAM_HOURLY_COUNTS_SQL = f"""
 def stream_patrol_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of the five leading categories per district and hour of the day."""
     feed = load_reports(spark, data_dir).select("district", "time_text", "category")
-    return replay(counts.patrol_board, incident_reports=feed)
+    return replay(counts.patrol_board, feed)
 
 
 STREAM_PATROL_BOARD_SQL = f"""
@@ -76,7 +76,7 @@ def stream_zone_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downtown zone's live monthly counts per offense group."""
     feed = load_reports(spark, data_dir).select("category", "date_text", "resolution", *ZONE_FLAGS)
     code_list = load_table(spark, data_dir, "offense_categories")
-    return replay(partial(counts.zone_trends, code_list=code_list), incident_reports=feed)
+    return replay(partial(counts.zone_trends, code_list=code_list), feed)
 
 
 STREAM_ZONE_TRENDS_SQL = f"""
@@ -89,7 +89,7 @@ def stream_resolution_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolution shares kept current while corrections and deletions arrive out of order."""
     feed = load_table(spark, data_dir, "report_updates").select(*_CHANGE, "category", "resolution")
     job = partial(counts.resolution_shares, reports=load_reports(spark, data_dir))
-    return replay(job, report_updates=feed)
+    return replay(job, feed)
 
 
 STREAM_RESOLUTION_SHARES_SQL = f"""
@@ -102,7 +102,7 @@ STREAM_RESOLUTION_SHARES_SQL = f"""
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts where a category's filings in a district double from one day to the next."""
     feed = load_reports(spark, data_dir).select("district", "category", "filed_at")
-    return replay(surges.surge_alerts, incident_reports=feed)
+    return replay(surges.surge_alerts, feed)
 
 
 STREAM_SURGE_ALERTS_SQL = """
@@ -122,7 +122,7 @@ STREAM_SURGE_ALERTS_SQL = """
 def stream_address_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of reports that keep coming in for one address, no more than a day apart."""
     feed = load_reports(spark, data_dir).select("address", "filed_at")
-    return replay(episodes.address_episodes, incident_reports=feed)
+    return replay(episodes.address_episodes, feed)
 
 
 STREAM_ADDRESS_EPISODES_SQL = """
@@ -143,7 +143,7 @@ def stream_arrest_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = load_reports(spark, data_dir).select("report_id", "category", "resolution", "filed_at")
     updates = load_table(spark, data_dir, "report_updates").select(*_CHANGE, "resolution")
     job = partial(intake.arrest_followups, busy_reports=HotKeys.find(updates, "report_id"))
-    return replay(job, incident_reports=reports, report_updates=updates)
+    return replay(job, reports, updates)
 
 
 STREAM_ARREST_FOLLOWUPS_SQL = """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators import addresses, hotspots, outbreaks
-from beatbook.plans.shared_sql import INCIDENTS
+from beatbook.plans.shared_sql import INCIDENTS, around
 from beatbook.sources.tables import load_reports
 
 
@@ -45,10 +45,6 @@ def hotspot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.hotspot_grid(load_reports(spark, data_dir))
 
 
-# Copies each row of the table named in the braces to the nine cells near_x, near_y around it.
-_AROUND = """(SELECT *, cell_y + unnest([-1, 0, 1]) AS near_y
-              FROM (SELECT *, cell_x + unnest([-1, 0, 1]) AS near_x FROM {}))"""
-
 HOTSPOT_GRID_SQL = f"""
     WITH {INCIDENTS},
     cells AS (
@@ -56,7 +52,7 @@ HOTSPOT_GRID_SQL = f"""
         WHERE located AND day IS NOT NULL GROUP BY ALL)
     SELECT c.year_num, c.cell_x, c.cell_y, c.n AS incidents, sum(o.n)::BIGINT AS nearby_incidents,
            rank() OVER (PARTITION BY c.year_num ORDER BY sum(o.n) DESC)::INT AS rank
-    FROM {_AROUND.format("cells")} c
+    FROM {around("cells")} c
     JOIN cells o ON o.year_num = c.year_num AND o.cell_x = c.near_x AND o.cell_y = c.near_y
     GROUP BY c.year_num, c.cell_x, c.cell_y, c.n"""
 
@@ -84,7 +80,7 @@ HOTSPOT_REGIONS_SQL = f"""
         QUALIFY n * count(*) OVER () >= 2 * sum(n) OVER ()),
     links AS MATERIALIZED (
         SELECT c.id AS a, o.id AS b
-        FROM {_AROUND.format("hot")} c JOIN hot o ON o.cell_x = c.near_x AND o.cell_y = c.near_y),
+        FROM {around("hot")} c JOIN hot o ON o.cell_x = c.near_x AND o.cell_y = c.near_y),
     {_LEAST_LINKED}
     SELECT cell_x, cell_y, n AS incidents, arg_min(cell_x, id) OVER region AS region_x,
            arg_min(cell_y, id) OVER region AS region_y, count(*) OVER region AS region_cells,
@@ -104,7 +100,7 @@ NEAR_REPEAT_CHAINS_SQL = f"""
         WHERE located AND category IS NOT NULL AND day IS NOT NULL),
     links AS MATERIALIZED (
         SELECT r.report_id AS a, o.report_id AS b
-        FROM (SELECT *, day + unnest([-2, -1, 0, 1, 2]) AS near_day FROM {_AROUND.format("placed")}) r
+        FROM (SELECT *, day + unnest([-2, -1, 0, 1, 2]) AS near_day FROM {around("placed")}) r
         JOIN placed o ON o.category = r.category AND o.day = r.near_day
                      AND o.cell_x = r.near_x AND o.cell_y = r.near_y),
     {_LEAST_LINKED}

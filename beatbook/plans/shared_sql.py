@@ -1,6 +1,12 @@
 """Common table expressions that the DuckDB statements beside the queries start from."""
 
 
+def around(table: str) -> str:
+    """Each row of ``table`` once for each of the nine cells ``near_x``, ``near_y`` around it."""
+    return f"""(SELECT *, cell_y + unnest([-1, 0, 1]) AS near_y
+                FROM (SELECT *, cell_x + unnest([-1, 0, 1]) AS near_x FROM {table}))"""
+
+
 def _flag_is_set(name: str) -> str:
     return rf"""coalesce(regexp_full_match({name}, ' *[+-]?[0-9]*\.?[0-9]* *')
                          AND try_cast(trim({name}, ' ') AS DOUBLE) = 1, false)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators import polygons, zones
-from beatbook.plans.shared_sql import FIELDS, INCIDENTS
+from beatbook.plans.shared_sql import FIELDS, INCIDENTS, around
 from beatbook.schema import INCIDENT_FIELDS
 from beatbook.sources.tables import load_incidents, load_reports, load_table
 
@@ -74,6 +74,29 @@ ZONE_BOUNDARY_COMPARISON_SQL = f"""
     FROM incidents GROUP BY ALL"""
 
 
+def zone_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a category that fell in the downtown zone merely moved to the blocks around it."""
+    return zones.zone_displacement(load_reports(spark, data_dir))
+
+
+ZONE_DISPLACEMENT_SQL = f"""
+    WITH {INCIDENTS},
+    counted AS (FROM incidents WHERE located AND day IS NOT NULL),
+    core AS (SELECT cell_x, cell_y FROM counted GROUP BY ALL HAVING avg(in_zone::INT) > 0.5),
+    yearly AS (
+        SELECT category, year_num, count(*) FILTER (in_zone) AS a,
+               count(*) FILTER (near AND NOT in_zone) AS b, count(*) - a - b AS c
+        FROM (SELECT *, [cell_x, cell_y] IN (SELECT [near_x, near_y] FROM {around("core")}) AS near
+              FROM counted)
+        GROUP BY category, year_num)
+    SELECT y.category, y.year_num, y.a AS in_zone, y.b AS in_fringe, y.c AS elsewhere,
+           y.a / nullif(y.c, 0) - p.a / nullif(p.c, 0) AS zone_change,
+           y.b / nullif(y.c, 0) - p.b / nullif(p.c, 0) AS fringe_change,
+           if(zone_change < 0, fringe_change / zone_change, NULL) AS displacement
+    FROM yearly y LEFT JOIN yearly p ON p.category IS NOT DISTINCT FROM y.category
+                                    AND p.year_num = y.year_num - 1"""
+
+
 def watch_zone_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per year and category in every drawn watch zone, placed by position."""
     drawn = load_table(spark, data_dir, "watch_zones")

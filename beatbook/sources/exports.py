@@ -1,9 +1,9 @@
 """The raw CSV export: headered files in which every field is text.
 
-A record is one line, and blank lines are skipped. Quoted fields may hold commas and doubled
-quotes, and a backslash is ordinary text. Empty and missing fields are null, surplus ones are
-dropped, and nothing is trimmed or converted. Files are splittable, so one large export is read as
-parallel as many small ones.
+A record is one line, ended by LF, CRLF or CR, and lines of only white space are skipped. Quoted
+fields may hold commas and doubled quotes, and a backslash is ordinary text. Empty and missing
+fields are null, surplus ones are dropped, and nothing is trimmed or converted. Files are
+splittable, so many tasks can share one large export.
 """
 
 import csv
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from beatbook.functions.text import quoted
+from beatbook.functions.text import is_among, quoted
 from beatbook.schema import EXPORT_COLUMNS, INCIDENT_COLUMNS
 from beatbook.sources.tables import with_study_keys
 
@@ -40,18 +40,27 @@ def require_fields(header: Sequence[str], columns: Mapping[str, str]) -> dict[st
     return {name: positions[field.lower()] for field, name in columns.items()}
 
 
-def read_header(spark: SparkSession, path: str, default: Sequence[str]) -> list[str]:
+def read_header(
+    spark: SparkSession, path: str, default: Sequence[str], files: Sequence[str] | None = None
+) -> list[str]:
     """The field names of the export at ``path``, or ``default`` if all its files are empty."""
-    line = spark.read.text(path).where("trim(value) != ''").first()
+    lines = _of_files(spark.read.text(path), files)
+    line = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").first()
     return next(csv.reader([line.value])) if line else list(default)
 
 
 def read_raw(
-    spark: SparkSession, path: str, default_header: Sequence[str] = tuple(EXPORT_COLUMNS)
+    spark: SparkSession,
+    path: str,
+    default_header: Sequence[str] = tuple(EXPORT_COLUMNS),
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The export under its own field names. A file whose header differs fails the read."""
-    header = read_header(spark, path, default_header)
-    return spark.read.options(**_HEADERED).schema(_all_text(header)).csv(path)
+    """The export under its own field names. A file whose header differs fails the read.
+
+    If ``files`` names some of the folder's files, the others aren't opened.
+    """
+    header = read_header(spark, path, default_header, files)
+    return _of_files(spark.read.options(**_HEADERED).schema(_all_text(header)).csv(path), files)
 
 
 def stream_raw(
@@ -69,7 +78,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def source_file() -> Column:
-    """The name of the file that a row was read from. Filtering on it skips whole files."""
+    """The name of the file that a row was read from."""
     return F.col("_metadata.file_name").alias("source_file")
 
 
@@ -93,5 +102,9 @@ def normalize(raw: DataFrame, columns: Mapping[str, str] = INCIDENT_COLUMNS) ->
     return with_study_keys(raw.select(*renamed_fields(raw, columns)))
 
 
+def _of_files(rows: DataFrame, files: Sequence[str] | None) -> DataFrame:
+    return rows if files is None else rows.where(is_among("_metadata.file_name", files))
+
+
 def _all_text(header: Sequence[str]) -> StructType:
     return StructType([StructField(field, StringType()) for field in header])

@@ -20,6 +20,10 @@ class Folder:
         """The path of an entry."""
         return f"{self.path.rstrip('/')}/{name}"
 
+    def subfolder(self, name: str) -> "Folder":
+        """An entry that is a folder itself."""
+        return Folder(self.spark, self.child(name))
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder doesn't exist yet."""
         system, path = self._resolve(self.path)

@@ -2,17 +2,19 @@
 
 Each write goes to a folder of its own and counts once an empty marker file names it::
 
-    table/commit=000000000-full-3f9c.../       the whole table at version 0
-    table/commit=000000001-delta-a71e.../      rows added or changed by version 1
-    table/_commits/000000000-full-3f9c...      markers
+    table/commit=000000000-full-3f9c.../            the whole table at version 0
+    table/commit=000000001-delta-a71e.../           rows added or changed by version 1
+    table/_commits/0000000/000000000-full-3f9c...   markers, a hundred versions to a folder
 
 A write that stops midway has no marker and is never read. Nothing is overwritten or removed;
-:meth:`VersionedTable.superseded` lists what a storage lifecycle rule may expire. A table has one
-writer at a time.
+:meth:`VersionedTable.superseded` lists what the table's owner may expire. A table has one writer
+at a time.
 """
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +25,7 @@ from beatbook.operators.relational import join_null_safe
 from beatbook.sources.folders import Folder
 
 _FULL, _DELTA = "full", "delta"
+_VERSIONS_PER_MARKER_FOLDER = 100
 
 
 class _Commit(NamedTuple):
@@ -31,12 +34,12 @@ class _Commit(NamedTuple):
     attempt: str
 
     @classmethod
-    def parse(cls, name: str) -> "_Commit":
-        version, kind, attempt = name.split("-")
+    def parse(cls, marker: str) -> "_Commit":
+        version, kind, attempt = marker.split("-")
         return cls(int(version), kind, attempt)
 
     @property
-    def name(self) -> str:
+    def marker(self) -> str:
         return f"{self.version:09d}-{self.kind}-{self.attempt}"
 
 
@@ -64,20 +67,19 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The latest complete version, or -1 if nothing has been written."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return next((commit.version for commit in self._newest_first()), -1)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. Naming a ``version`` that exists changes nothing."""
-        if (version := self._claim(version)) is not None:
-            self._write(rows, version, _FULL)
+        self._write_once(rows, version, _FULL)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``, at most one per key. Naming a ``version`` that exists changes nothing."""
-        if (version := self._claim(version)) is None:
-            return
-        self._write(rows, version, _DELTA)
-        if self.key and len(self._current(version)[1]) >= self.compact_after:
-            self._write(self.read(), version, _FULL)
+        self._write_once(rows, version, _DELTA)
+        if self.key:
+            _, deltas = self._parts()
+            if len(deltas) >= self.compact_after:
+                self._write(self.read(), self.version, _FULL)
 
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest.
@@ -85,7 +87,7 @@ class VersionedTable:
         ``among`` holds some or all key columns and selects the rows that match one of its own. That
         happens first, so the rest of the table takes no part in sorting out the versions.
         """
-        full, deltas = self._current(version)
+        full, deltas = self._parts(version)
         if not self.key or not deltas:
             return self._scan(full + deltas, among).drop("commit").where(self.live)
         rows = self._latest(deltas, among)
@@ -95,48 +97,58 @@ class VersionedTable:
             rows = unchanged.drop("commit").unionByName(rows)
         return rows.where(self.live)
 
-    def added_since(self, version: int) -> DataFrame:
+    def added_since(self, version: int, until: int | None = None) -> DataFrame:
         """What :meth:`add` has written after ``version``; of a keyed table, each key's last row."""
-        return self._latest([c for c in self._commits() if c.kind == _DELTA and c.version > version])
+        later = takewhile(lambda commit: commit.version > version, self._newest_first(until))
+        return self._latest([commit for commit in later if commit.kind == _DELTA])
 
     def superseded(self) -> list[str]:
         """Folders that the latest version doesn't need: older versions and abandoned writes."""
-        full, deltas = self._current(None)
-        folder = Folder(self.spark, self.path)
-        written = {folder.child(name) for name in folder.names() if name.startswith("commit=")}
-        return sorted(written - {self._folder(commit) for commit in full + deltas})
+        latest = self.version
+        full, deltas = self._parts(latest)
+        names = (name for name in self._folder.names() if name.startswith("commit="))
+        written = {_Commit.parse(name.removeprefix("commit=")) for name in names}
+        unused = sorted(written - {*full, *deltas})
+        return [self._path_of(commit) for commit in unused if commit.version <= latest]
 
     @property
-    def _markers(self) -> Folder:
-        return Folder(self.spark, Folder(self.spark, self.path).child("_commits"))
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
-    def _folder(self, commit: _Commit) -> str:
-        return Folder(self.spark, self.path).child(f"commit={commit.name}")
+    def _path_of(self, commit: _Commit) -> str:
+        return self._folder.child(f"commit={commit.marker}")
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in self._markers.names()]
+    def _newest_first(self, until: int | None = None) -> Iterator[_Commit]:
+        """The commits up to version ``until``. Older markers are listed only when asked for."""
+        markers = self._folder.subfolder("_commits")
+        for group in reversed(markers.names()):
+            commits = map(_Commit.parse, reversed(markers.subfolder(group).names()))
+            yield from (commit for commit in commits if until is None or commit.version <= until)
 
-    def _claim(self, version: int | None) -> int | None:
-        """The version to write, or None if ``version`` has been written before."""
+    def _parts(self, version: int | None = None) -> tuple[list[_Commit], list[_Commit]]:
+        """The last full commit up to ``version``, if there is one, and the deltas after it."""
+        deltas = []
+        for commit in self._newest_first(version):
+            if commit.kind == _FULL:
+                return [commit], deltas
+            deltas.append(commit)
+        return [], deltas
+
+    def _write_once(self, rows: DataFrame, version: int | None, kind: str) -> None:
         latest = self.version
         if version is None:
-            return latest + 1
-        return version if version > latest else None
-
-    def _current(self, version: int | None) -> tuple[list[_Commit], list[_Commit]]:
-        """The last full commit up to ``version``, if there is one, and the deltas after it."""
-        commits = [c for c in self._commits() if version is None or c.version <= version]
-        full = [commit for commit in commits if commit.kind == _FULL][-1:]
-        start = full[0].version if full else -1
-        return full, [commit for commit in commits if commit.version > start]
+            self._write(rows, latest + 1, kind)
+        elif version > latest:
+            self._write(rows, version, kind)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         commit = _Commit(version, kind, uuid.uuid4().hex)
         if self.partition_by:
             # Rebalancing splits a large partition over many tasks and gives a small one one file.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(self._folder(commit), partitionBy=self.partition_by)
-        self._markers.touch(commit.name)
+        rows.write.parquet(self._path_of(commit), partitionBy=self.partition_by)
+        group = version // _VERSIONS_PER_MARKER_FOLDER
+        self._folder.touch(f"_commits/{group:07d}/{commit.marker}")
 
     def _scan(self, commits: list[_Commit], among: DataFrame | None) -> DataFrame:
         """The rows of ``commits``, with a ``commit`` column that sorts in version order."""
@@ -145,7 +157,7 @@ class VersionedTable:
         reader = self.spark.read.schema(schema)
         if commits:
             reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, commits))
+        rows = reader.parquet(*map(self._path_of, commits))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         return rows.select(*schema.names)

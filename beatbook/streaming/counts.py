@@ -5,12 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import from_epoch_minute, incident_minute
+from beatbook.functions.dates import (
+    from_epoch_minute,
+    hour_key,
+    incident_minute,
+    month_key,
+    year_key,
+)
 from beatbook.functions.predicates import has_district, in_zone, is_arrest
 from beatbook.operators.districts import leading_categories
 from beatbook.operators.relational import count_by, with_valid
 from beatbook.operators.resolutions import with_category_shares
-from beatbook.sources.tables import with_study_keys
 from beatbook.sources.versioned import VersionedTable
 from beatbook.streaming.job import LiveJob, replacing, upserting
 from beatbook.warehouse.current import ReportCounts, ReportTable
@@ -33,8 +38,8 @@ def patrol_board(reports: DataFrame, folder: str, k: int = 5) -> LiveJob:
 
     All categories are counted, so one that drops off the board can return to it.
     """
-    known = with_study_keys(reports.where(has_district()))
-    counts = count_by(known, "district", "hour", "category")
+    known = reports.where(has_district())
+    counts = count_by(known, "district", hour_key().alias("hour"), "category")
     return replacing(counts, folder, partial(leading_categories, k=k))
 
 
@@ -42,7 +47,8 @@ def zone_trends(reports: DataFrame, folder: str, code_list: DataFrame) -> LiveJo
     """The flagged zone's incidents and arrests per month and offense group, null if unlisted."""
     key = ["year", "month", "offense_group"]
     counts = (
-        with_study_keys(reports.where(in_zone()))
+        reports.where(in_zone())
+        .withColumns({"year": year_key(), "month": month_key()})
         .join(code_list.select("category", "offense_group"), "category", "left")
         .groupBy(*key)
         .agg(F.count("*").alias("incidents"), F.count_if(is_arrest()).alias("arrests"))

@@ -1,11 +1,11 @@
-"""Feeds as watched folders, and replaying a stored table through one to backfill or rehearse a job."""
+"""Feeds as watched folders, and replaying stored tables through a job to backfill its output."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from beatbook.schema import TABLE_SCHEMAS
 from beatbook.sources.folders import Folder, scratch_folder
 from beatbook.streaming.job import LiveJob
 
@@ -16,37 +16,46 @@ FILES_PER_BATCH = 10_000
 
 
 def read_feed(
-    spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files arriving under ``path`` as a stream with the declared schema of ``table``."""
+    """The Parquet files that arrive anywhere under ``path``, as a stream with a declared schema."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.schema(TABLE_SCHEMAS[table]).parquet(path)
+    return reader.schema(schema).parquet(path)
 
 
 def replay(
-    build: Callable[..., LiveJob], deliveries: int = DELIVERIES, **tables: DataFrame
+    build: Callable[..., LiveJob], *tables: DataFrame, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Feed stored rows to a job in several deliveries and return its final output.
+    """Feed stored tables to a job in several deliveries and return its final output.
 
-    ``tables`` gives the rows of each feed under the name of its table; columns left out arrive as
-    nulls. ``build`` is called with a stream for each of them and then the job's folder.
-
-    All rows are delivered, each in a random one of the deliveries, so they arrive out of order.
-    The job is stopped after each delivery and started afresh from its folder for the next.
+    ``build`` is called with a stream for each table and then the job's folder. All rows are
+    delivered, each in a random one of the deliveries, so they arrive out of order. The job is
+    stopped after each delivery and started afresh from its folder for the next.
     """
-    spark = next(iter(tables.values())).sparkSession
-    home = scratch_folder(spark, "replay")
-    waiting = {name: Folder(spark, home.child(f"waiting/{name}")) for name in tables}
-    arrived = {name: Folder(spark, home.child(f"arrived/{name}")) for name in tables}
-    for name, rows in tables.items():
-        dealt = rows.withColumn("delivery", F.floor(F.rand(0) * deliveries))
-        dealt.write.parquet(waiting[name].path, partitionBy="delivery")
-        arrived[name].create()
-
-    for delivery in (f"delivery={number}" for number in range(deliveries)):
-        for name in tables:
-            if delivery in waiting[name].names():
-                waiting[name].move(delivery, arrived[name])
-        job = build(*(read_feed(spark, arrived[name].path, name) for name in tables), home.child("job"))
+    home = scratch_folder(tables[0].sparkSession, "replay")
+    feeds = [
+        _ReplayedFeed(rows, home.subfolder(f"feed-{number}"), deliveries)
+        for number, rows in enumerate(tables)
+    ]
+    for delivery in range(deliveries):
+        job = build(*(feed.stream_after(delivery) for feed in feeds), home.child("job"))
         job.catch_up()
     return job.read()
+
+
+class _ReplayedFeed:
+    """A table written once as deliveries, which then move into a watched folder one by one."""
+
+    def __init__(self, rows: DataFrame, folder: Folder, deliveries: int):
+        self.schema = rows.schema
+        self.waiting, self.arrived = folder.subfolder("waiting"), folder.subfolder("arrived")
+        dealt = rows.withColumn("delivery", F.floor(F.rand(0) * deliveries))
+        dealt.write.parquet(self.waiting.path, partitionBy="delivery")
+        self.arrived.create()
+
+    def stream_after(self, delivery: int) -> DataFrame:
+        """Let a delivery arrive, if it has any rows, and return the feed."""
+        name = f"delivery={delivery}"
+        if name in self.waiting.names():
+            self.waiting.move(name, self.arrived)
+        return read_feed(self.arrived.spark, self.arrived.path, self.schema)

@@ -59,9 +59,9 @@ class ReportTable:
         rows = self.table.read(version).where("NOT deleted")
         return rows.select("report_id", *self.fields, "last_update_id")
 
-    def changes_since(self, version: int) -> DataFrame:
-        """The reports changed after ``version``: as they were, with ``sign`` -1, and are, with 1."""
-        after = self.table.added_since(version)
+    def changes_since(self, version: int, until: int | None = None) -> DataFrame:
+        """The reports changed after ``version``: old rows with ``sign`` -1, the new with 1."""
+        after = self.table.added_since(version, until)
         before = self.table.read(version, among=after.select("report_id"))
         images = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
         return images.where("NOT deleted").select(*self.fields, "sign")
@@ -87,9 +87,9 @@ class ReportCounts:
             return
         keys = [key.alias(name) for name, key in self.keys.items()]
         if counted < 0:
-            counts = count_by(self.reports.read(), *keys)
+            counts = count_by(self.reports.read(latest), *keys)
         else:
-            moves = self.reports.changes_since(counted).select(*keys, "sign")
+            moves = self.reports.changes_since(counted, latest).select(*keys, "sign")
             counts = sum_by(self.table.read().union(moves), *self.keys).where("incidents != 0")
         self.table.replace(counts, latest)
 

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.text import is_among
 from beatbook.operators.relational import small_frame
 from beatbook.schema import EXPORT_COLUMNS, text_schema
 from beatbook.sources.exports import read_raw, renamed_fields, source_file
@@ -62,9 +61,8 @@ class DeliveryLoader:
 
     def store(self, files: Sequence[str]) -> None:
         """The first half of a load: add the records of ``files``, opening no other file."""
-        raw = read_raw(self.spark, self.source, tuple(self.columns))
-        records = raw.select(source_file(), *renamed_fields(raw, self.columns))
-        self.records.add(records.where(is_among("source_file", files)))
+        raw = read_raw(self.spark, self.source, tuple(self.columns), files)
+        self.records.add(raw.select(source_file(), *renamed_fields(raw, self.columns)))
 
     def records_per_file(self) -> DataFrame:
         """The stored ``records`` of each ``source_file``, and the ``dated_records`` among them."""

@@ -19,6 +19,7 @@ ORDERED = {
     "month_seasonality",
     "monthly_counts",
     "unresolved_leaders",
+    "visitor_advisory",
     "zone_category_trends",
     "zone_year_category_counts",
     "zone_yearly_totals",

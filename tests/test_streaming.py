@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from beatbook.operators.skew import HotKeys
+from beatbook.schema import TABLE_SCHEMAS
 from beatbook.streaming import counts, episodes, intake, surges
 from beatbook.streaming.feeds import read_feed
 from beatbook.streaming.job import PROGRESS
@@ -33,7 +34,9 @@ class Rig:
             (home / feed).mkdir()
 
     def job(self):
-        streams = (read_feed(self.spark, str(self.home / feed), feed) for feed in self.feeds)
+        streams = [
+            read_feed(self.spark, str(self.home / feed), TABLE_SCHEMAS[feed]) for feed in self.feeds
+        ]
         return self.build(*streams, str(self.home / "job"))
 
     def place(self, rows: list[dict], feed: str | None = None, **common) -> None:
