@@ -11,7 +11,7 @@ def floor_div(name: str, size: int | Column) -> Column:
     return F.floor(F.col(name) / size).cast("int")
 
 
-def cell_columns(metres: int = CELL_METRES) -> list[Column]:
+def cell_columns(metres: int | Column = CELL_METRES) -> list[Column]:
     """``cell_x`` and ``cell_y`` of the position ``x_m``, ``y_m``."""
     return [floor_div("x_m", metres).alias("cell_x"), floor_div("y_m", metres).alias("cell_y")]
 

@@ -31,6 +31,6 @@ def fingerprint(text: Column) -> Column:
     return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
 
 
-def words(text: Column) -> Column:
+def words(name: str) -> Column:
     """All runs of letters and digits in the text, in any script."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -19,7 +19,7 @@ _HASHED_FEATURES = 2**15
 
 
 def train_arrest_model(reports: DataFrame, path: str, ridge: float = 0.002) -> None:
-    """Fit a logistic regression to the reports that have a resolution, and save it at a new ``path``.
+    """Fit a logistic regression to the reports with a resolution, and save it at a new ``path``.
 
     Reports with the same features and outcome become one weighted row, so the optimiser's passes
     cost the same for any number of reports.
@@ -33,7 +33,9 @@ def train_arrest_model(reports: DataFrame, path: str, ridge: float = 0.002) -> N
     # In a fixed order the sums, and so the model, come out the same in every run.
     examples = checkpoint(labelled.sortWithinPartitions(*FEATURES, "label"))
 
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(FEATURES), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=_HASHED_FEATURES, inputCols=list(FEATURES), outputCol="features"
+    )
     regression = LogisticRegression(weightCol="incidents", regParam=ridge, tol=1e-5)
     PipelineModel([hasher, regression.fit(hasher.transform(examples))]).save(path)
 

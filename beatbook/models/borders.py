@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.grid import floor_div
+from beatbook.functions.grid import cell_columns, floor_div
 from beatbook.functions.predicates import has_position
 from beatbook.operators.hotspots import cell_counts, spread_to_neighbours
-from beatbook.operators.relational import largest_first, scalar, sum_by
+from beatbook.operators.relational import label_with_most, largest_first, scalar, sum_by
 from beatbook.operators.skew import broadcast_if_small
 from beatbook.sources.folders import checkpoint
 
@@ -41,7 +41,8 @@ class BorderMap:
         finest = resolutions[0]
         once = reports.select("report_id", "district", "x_m", "y_m").distinct()
         counts = checkpoint(cell_counts(once, finest, "district"))
-        coarser = (floor_div(name, F.col("metres") / finest).alias(name) for name in _CELL[1:])
+        factor = F.col("metres") / finest
+        coarser = (floor_div(name, factor).alias(name) for name in ("cell_x", "cell_y"))
         layers = counts.withColumn("metres", F.explode(F.lit(list(resolutions))))
         votes = spread_to_neighbours(sum_by(layers, "district", "metres", *coarser)).withColumn(
             "votes", F.expr(f"incidents * shiftright({_OWN_VOTES}, abs(dx) + abs(dy))")
@@ -62,14 +63,14 @@ class BorderMap:
 
     def predict(self, reports: DataFrame) -> DataFrame:
         """``predicted_district`` for each located report; off the map, the commonest district."""
-        cell = (floor_div("x_m", F.col("metres")), floor_div("y_m", F.col("metres")))
-        commonest = scalar(self.totals, F.expr("min(struct(-incidents, district)).district"))
+        commonest = scalar(self.totals, label_with_most("incidents", "district"))
         return (
             reports.where(has_position())
             .withColumn("metres", F.explode(F.lit(list(self.resolutions))))
-            .withColumns(dict(zip(_CELL[1:], cell)))
+            .select("report_id", "district", "metres", *cell_columns(F.col("metres")))
             .join(self.cells, _CELL, "left")
             .groupBy("report_id", "district")
             .agg(F.expr("min_by(winner, metres) FILTER (WHERE winner IS NOT NULL) AS winner"))
-            .select("report_id", "district", F.coalesce("winner", commonest).alias("predicted_district"))
+            .withColumn("predicted_district", F.coalesce("winner", commonest))
+            .drop("winner")
         )

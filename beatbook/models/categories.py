@@ -33,10 +33,11 @@ class CategoryModel:
             inputCol="category", outputCol="label", stringOrderType="alphabetAsc"
         ).fit(texts)
         examples = _with_features(indexer.transform(texts))
-        return cls(NaiveBayes(weightCol="incidents", smoothing=smoothing).fit(examples), indexer.labels)
+        bayes = NaiveBayes(weightCol="incidents", smoothing=smoothing).fit(examples)
+        return cls(bayes, indexer.labels)
 
     def predict(self, reports: DataFrame) -> DataFrame:
-        """``predicted_category`` for each report with a description; null if nothing was learned."""
+        """``predicted_category`` for each described report; null if nothing was learned."""
         described = _described(reports)
         if self.bayes is None:
             named = described.withColumn("predicted_category", F.lit(None).cast("string"))
@@ -54,5 +55,7 @@ def _described(reports: DataFrame) -> DataFrame:
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="features")
-    return hashing.transform(texts.withColumn("words", words(F.col("text"))))
+    hashing = HashingTF(
+        numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="features"
+    )
+    return hashing.transform(texts.withColumn("words", words("text")))

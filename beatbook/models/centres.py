@@ -4,10 +4,11 @@ The hundreds of iterations that finding good centres takes are made on a raster
 then corrects them against the true positions, which seldom takes more than one pass.
 """
 
-from math import isqrt
+from math import dist, isqrt
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from numpy.random import Generator
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import has_position
@@ -42,15 +43,14 @@ def hotspot_clusters(
         assigned = _assign(positions, centres)
         clusters = _summarise(assigned)
         extra = _farthest(assigned, k - len(clusters))
-        moves = (np.hypot(c.x - centres[c.cluster][0], c.y - centres[c.cluster][1]) for c in clusters)
-        if not extra and max(moves) <= tolerance_m:
+        if not extra and all(dist((c.x, c.y), centres[c.cluster]) <= tolerance_m for c in clusters):
             rows = [(n, *centres[c.cluster], c.incidents, c.error) for n, c in enumerate(clusters)]
             return small_frame(reports.sparkSession, rows, _SCHEMA)
-        centres = [(c.x, c.y) for c in clusters + extra]
+        centres = [(place.x, place.y) for place in clusters + extra]
     raise ArithmeticError(f"the centres still move after {_MAX_PASSES} passes")
 
 
-def _weighted_means() -> list:
+def _weighted_means() -> list[Column]:
     means = [F.expr(f"sum({axis} * incidents) / sum(incidents) AS {axis}") for axis in "xy"]
     return [*means, F.sum("incidents").alias("incidents")]
 
@@ -67,8 +67,8 @@ def _raster(positions: DataFrame) -> np.ndarray:
     return np.array(sorted(positions.groupBy(*rectangle).agg(*_weighted_means()).collect()), float)
 
 
-def _raster_centres(raster: np.ndarray, k: int, random: np.random.Generator) -> list[tuple]:
-    """The best of several k-means runs. One starts from an even grid, so none is worse than that."""
+def _raster_centres(raster: np.ndarray, k: int, random: Generator) -> list[tuple]:
+    """The best of several k-means runs. One starts from an even grid and can only beat it."""
     points, weights = raster[:, 2:4], raster[:, 4]
     side = isqrt(k)
     grid = _means(points, weights, (raster[:, :2] * side // _RASTER).astype(int) @ [side, 1])
@@ -83,13 +83,14 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _means(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weighted mean position of each label that occurs."""
     totals = np.bincount(labels, weights)
     sums = np.stack([np.bincount(labels, weights * values) for values in points.T], axis=1)
     return sums[totals > 0] / totals[totals > 0, None]
 
 
 def _fill(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int, random: np.random.Generator
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int, random: Generator
 ) -> np.ndarray:
     """Add centres up to ``k``, preferring heavy points far from those there are (k-means++)."""
     while len(centres) < k:
@@ -100,7 +101,10 @@ def _fill(
     return centres
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _lloyd(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """Move centres to the means of their points while that helps; return error and centres."""
     previous = np.inf
     while True:
         distances = _squared_distances(points, centres)
@@ -112,7 +116,7 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tupl
 
 
 def _assign(positions: DataFrame, centres: list[tuple]) -> DataFrame:
-    """Add each position's nearest ``cluster``, the first among equals, and its ``squared`` distance."""
+    """Add the nearest ``cluster``, the first among equals, and the ``squared`` distance to it."""
     squares = (f"pow(x - ({x!r}D), 2) + pow(y - ({y!r}D), 2)" for x, y in centres)
     return positions.withColumn("squares", F.expr(f"array({', '.join(squares)})")).selectExpr(
         *positions.columns,
@@ -122,6 +126,7 @@ def _assign(positions: DataFrame, centres: list[tuple]) -> DataFrame:
 
 
 def _summarise(assigned: DataFrame) -> list[Row]:
+    """The mean position, incidents and error of each cluster that has any, in order."""
     error = F.expr("sum(squared * incidents) AS error")
     return sorted(assigned.groupBy("cluster").agg(*_weighted_means(), error).collect())
 

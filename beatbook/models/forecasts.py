@@ -9,6 +9,7 @@ Both are ``last year's total * growth * the slot's share of a year``.
 """
 
 from collections.abc import Mapping
+from itertools import pairwise, starmap
 from math import prod
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +28,17 @@ _GROWTH_EVIDENCE = 20_000
 _DISTRICT_EVIDENCE_PER_SLOT = 100
 _LAST_YEAR_EVIDENCE_PER_SLOT = 3_000
 
-_RECENT = ("ago_1", "ago_2", "ago_3", "ago_4")
+# Columns for the counts of the last four years, and how long ago each was.
+_RECENT = {"ago_1": 1, "ago_2": 2, "ago_3": 3, "ago_4": 4}
+
+# The columns that divide a year, each with its first and last value.
+Slots = Mapping[str, tuple[int, int]]
 
 
 def district_volume_forecast(
     reports: DataFrame, districts: DataFrame, year: int = HOLDOUT_YEAR
 ) -> DataFrame:
-    """Each listed district's ``forecast`` for the months of ``year``, beside the ``actual`` count."""
+    """Each listed district's ``forecast`` per month of ``year``, beside the ``actual`` count."""
     dated = with_valid(reports, date=strict_date()).withColumn("month_num", F.month("date"))
     months = _forecast(dated, districts, {"month_num": (1, 12)}, year)
     start = f"make_date({year}, month_num, 1) AS month_start"
@@ -49,21 +54,9 @@ def hourly_demand_forecast(
     return _forecast(timed, districts, {"weekday_num": (1, 7), "hour_num": (0, 23)}, year)
 
 
-def _forecast(
-    dated: DataFrame, districts: DataFrame, slots: Mapping[str, tuple[int, int]], year: int
-) -> DataFrame:
-    """Forecast every combination of ``slots``, given as ranges, from the rows before ``year``."""
-    yearly = count_by(dated, "district", *slots, (year - F.year("date")).alias("ago"))
-    history = yearly.groupBy("district", *slots).agg(
-        F.expr("sum(if(ago = 0, incidents, 0)) AS actual"),
-        F.expr(f"sum(if(ago > 0, incidents * pow({_DECAY}, ago - 1), 0)) AS past"),
-        *(F.expr(f"sum(if(ago = {n}, incidents, 0)) AS {name}") for n, name in enumerate(_RECENT, 1)),
-    )
-    grid = districts.select("district")
-    for name, (first, last) in slots.items():
-        grid = grid.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
-    history = checkpoint(grid.join(history, ["district", *slots], "left").fillna(0))
-
+def _forecast(dated: DataFrame, districts: DataFrame, slots: Slots, year: int) -> DataFrame:
+    """Forecast every combination of ``slots`` from the rows before ``year``."""
+    history = checkpoint(_slot_history(dated, districts, slots, year))
     measures = ("past", *_RECENT)
     totals = history.withColumns(
         {
@@ -76,7 +69,7 @@ def _forecast(
         city = F.expr(f"coalesce(try_divide(city.{later}, city.{earlier}), 1)")
         return _leaning(f"own.{later}", f"own.{earlier}", city, _GROWTH_EVIDENCE)
 
-    growth = F.sort_array(F.array(*map(ratio, _RECENT, _RECENT[1:])))[1]
+    growth = F.sort_array(F.array(*starmap(ratio, pairwise(_RECENT))))[1]
     size = prod(last - first + 1 for first, last in slots.values())
     share = F.expr("coalesce(try_divide(city_slot, city.past), 0)")
     share = _leaning("past", "own.past", share, _DISTRICT_EVIDENCE_PER_SLOT * size)
@@ -85,6 +78,20 @@ def _forecast(
     return totals.select("district", *slots, "actual", forecast)
 
 
+def _slot_history(dated: DataFrame, districts: DataFrame, slots: Slots, year: int) -> DataFrame:
+    """Per listed district and slot: the year's count, a decayed sum of the past, recent years."""
+    yearly = count_by(dated, "district", *slots, (year - F.year("date")).alias("ago"))
+    history = yearly.groupBy("district", *slots).agg(
+        F.expr("sum(if(ago = 0, incidents, 0)) AS actual"),
+        F.expr(f"sum(if(ago > 0, incidents * pow({_DECAY}, ago - 1), 0)) AS past"),
+        *(F.expr(f"sum(if(ago = {n}, incidents, 0)) AS {name}") for name, n in _RECENT.items()),
+    )
+    grid = districts.select("district")
+    for name, (first, last) in slots.items():
+        grid = grid.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
+    return grid.join(history, ["district", *slots], "left").fillna(0)
+
+
 def _leaning(part: str, whole: str, towards: Column, evidence: int) -> Column:
     """``part / whole`` as if ``evidence`` more incidents had shown the ratio ``towards``."""
     return (F.col(part) + towards * evidence) / (F.col(whole) + evidence)

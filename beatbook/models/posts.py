@@ -39,7 +39,7 @@ _PASS_SCHEMA = (
 def patrol_post_locations(
     reports: DataFrame, shift_hours: int = SHIFT_HOURS, tolerance: float = 0.0005
 ) -> DataFrame:
-    """A post per known district and shift, with a mean distance within ``tolerance`` of the least."""
+    """A post per known district and shift, within ``tolerance`` of the least mean distance."""
     located = reports.where(has_district() & has_position())
     timed = with_valid(located, shift_start=shift_start(shift_hours))
     positions = checkpoint(count_by(timed, *_GROUP, "x_m", "y_m"))
@@ -49,12 +49,14 @@ def patrol_post_locations(
     )
     posts = scratch_table(means, "posts")
     is_final = F.expr(f"mean_distance <= floor * {1 + tolerance} + 1e-12")
+    # Summaries are small but slow to solve, so they are spread over all cores whatever their size.
+    cores = reports.sparkSession.sparkContext.defaultParallelism
     finished = []
     for _ in range(_MAX_PASSES):
-        buckets = _buckets(positions, posts)
-        assessed = scratch_table(buckets.groupBy(*_GROUP).applyInPandas(_assess, _PASS_SCHEMA), "posts")
-        finished.append(assessed.where(is_final).select(_RESULT))
-        posts = assessed.where(~is_final).selectExpr(*_GROUP, "next_x AS post_x", "next_y AS post_y")
+        groups = _buckets(positions, posts).repartition(cores, *_GROUP).groupBy(*_GROUP)
+        tried = scratch_table(groups.applyInPandas(_assess, _PASS_SCHEMA), "posts")
+        finished.append(tried.where(is_final).select(_RESULT))
+        posts = tried.where(~is_final).selectExpr(*_GROUP, "next_x AS post_x", "next_y AS post_y")
         if posts.isEmpty():
             return reduce(DataFrame.union, finished)
     raise ArithmeticError(f"some posts are not within {tolerance} after {_MAX_PASSES} passes")
@@ -86,6 +88,7 @@ def geometric_median(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarra
         floor = max(floor, here - np.hypot(*slope))
         if least - floor <= 1e-5 * least:
             break
+        # Go on with the smallest ellipse around the half in which the cost falls.
         direction = slope / np.hypot(*slope)
         centre = centre - axes @ direction / 3
         axes = (2 / np.sqrt(3)) * (axes - (1 - 3**-0.5) * np.outer(axes @ direction, direction))
@@ -94,10 +97,15 @@ def geometric_median(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarra
 
 
 def _buckets(positions: DataFrame, posts: DataFrame) -> DataFrame:
-    offsets = positions.join(posts, _GROUP).selectExpr("*", "x_m - post_x AS dx", "y_m - post_y AS dy")
-    sector = F.expr(f"floor(atan2(dy, dx) / (2 * pi()) * {_SECTORS})")
-    ring = F.expr(f"floor(log2(greatest(hypot(dx, dy), 0.25)) * {_RINGS_PER_DOUBLING})")
-    return offsets.groupBy(*_GROUP, "post_x", "post_y", sector.alias("sector"), ring.alias("ring")).agg(
+    """Per sector and ring around each post: incidents, their mean offset and summed distance."""
+    offsets = positions.join(posts, _GROUP).selectExpr(
+        "*",
+        "x_m - post_x AS dx",
+        "y_m - post_y AS dy",
+        f"floor(atan2(dy, dx) / (2 * pi()) * {_SECTORS}) AS sector",
+        f"floor(log2(greatest(hypot(dx, dy), 0.25)) * {_RINGS_PER_DOUBLING}) AS ring",
+    )
+    return offsets.groupBy(*_GROUP, "post_x", "post_y", "sector", "ring").agg(
         F.sum("incidents").alias("incidents"),
         F.expr("sum(dx * incidents) / sum(incidents) AS dx"),
         F.expr("sum(dy * incidents) / sum(incidents) AS dy"),
@@ -108,8 +116,9 @@ def _buckets(positions: DataFrame, posts: DataFrame) -> DataFrame:
 def _assess(buckets: pd.DataFrame) -> pd.DataFrame:
     """One group's current post and its true mean distance, a better post, and the floor."""
     buckets = buckets.sort_values(["sector", "ring"])
-    move, floor = geometric_median(buckets[["dx", "dy"]].to_numpy(), buckets["incidents"].to_numpy())
-    post, incidents = buckets.iloc[:1], buckets["incidents"].sum()
+    weights = buckets["incidents"].to_numpy()
+    move, floor = geometric_median(buckets[["dx", "dy"]].to_numpy(), weights)
+    post, incidents = buckets.iloc[:1], weights.sum()
     return post[[*_GROUP, "post_x", "post_y"]].assign(
         incidents=incidents,
         mean_distance=buckets["distance"].sum() / incidents,

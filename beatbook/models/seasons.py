@@ -25,7 +25,11 @@ def seasonal_factors(reports: DataFrame, districts: DataFrame) -> DataFrame:
     months = checkpoint(
         with_valid(reports, date=strict_date())
         .groupBy("district", F.trunc("date", "month").alias("start"))
-        .agg(F.count("*").alias("incidents"), F.min("date").alias("first"), F.max("date").alias("last"))
+        .agg(
+            F.count("*").alias("incidents"),
+            F.min("date").alias("first"),
+            F.max("date").alias("last"),
+        )
         .join(districts, "district", "left_semi")
     )
     since = F.greatest("start", scalar(months, F.min("first")))
@@ -43,10 +47,10 @@ def seasonal_factors(reports: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def _fit_district(cells: pd.DataFrame) -> pd.DataFrame:
-    table = cells.pivot(index="year_num", columns="month_num", values=["incidents", "days"]).fillna(0)
-    factors = fit_factors(table["incidents"].to_numpy(float), table["days"].to_numpy(float))
+    table = cells.pivot(index="year_num", columns="month_num", values=["incidents", "days"])
+    counts, days = (table[name].fillna(0).to_numpy(float) for name in ("incidents", "days"))
     totals = cells.groupby(["district", "month_num"], as_index=False)["incidents"].sum()
-    return totals.assign(factor=factors)
+    return totals.assign(factor=fit_factors(counts, days))
 
 
 def fit_factors(counts: np.ndarray, days: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.dates import strict_date
 from beatbook.functions.predicates import has_text
 from beatbook.functions.text import folded, words
-from beatbook.operators.relational import count_by, scalar, sum_by, with_valid
+from beatbook.operators.relational import count_by, label_with_most, scalar, sum_by, with_valid
 from beatbook.operators.skew import broadcast_if_small
 from beatbook.sources.folders import checkpoint, scratch_table
 
@@ -37,23 +37,15 @@ def description_themes(
 
     :param min_share: the fraction of reports that must hold a word for it to be recurring.
     :param max_category_share: the largest fraction of a theme's reports that one category may have.
-    :param cohesion: the fraction, above a half, of each of two words' uses that must be side by side
-        for them to form a phrase.
+    :param cohesion: the fraction, above a half, of each of two words' uses that must be side by
+        side for them to form a phrase.
     :param stop_words: words that make no theme alone; by default the usual English ones.
     """
     if cohesion <= 0.5:
         raise ValueError("cohesion must be above 0.5, so that a word belongs to one phrase")
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    described = (
-        with_valid(reports.where(has_text("descript")), year_num=F.year(strict_date()))
-        .select("report_id", "year_num", "category", folded("descript").alias("text"))
-        .distinct()
-    )
-    texts = count_by(described, "year_num", "category", "text", name="reports")
-    texts = texts.withColumns({"words": words(F.col("text")), "id": F.monotonically_increasing_id()})
-    texts = scratch_table(texts.drop("text"), "descriptions")
-
+    texts = scratch_table(_distinct_texts(reports), "descriptions")
     stop_list = F.split(F.lit(" ".join(stop_words).upper()), " ")
     themes = (
         _phrases(_recurring_words(texts, min_share), cohesion)
@@ -67,16 +59,7 @@ def description_themes(
         .distinct()
     )
     counts = checkpoint(sum_by(mentions, "theme", "year_num", "category", measure="reports"))
-    spread = (
-        sum_by(counts.where("category IS NOT NULL"), "theme", "category", measure="reports")
-        .groupBy("theme")
-        .agg(
-            F.count("*").alias("categories"),
-            F.expr("min(struct(-reports, category)).category AS top_category"),
-            F.expr("max(reports) / sum(reports) AS top_category_share"),
-        )
-        .where(F.col("top_category_share") <= max_category_share)
-    )
+    spread = _category_spread(counts).where(F.col("top_category_share") <= max_category_share)
     years = sum_by(texts, "year_num", measure="reports").toDF("year_num", "described")
     return (
         sum_by(counts, "theme", "year_num", measure="reports")
@@ -88,6 +71,33 @@ def description_themes(
     )
 
 
+def _distinct_texts(reports: DataFrame) -> DataFrame:
+    """The ``words`` of each description once per year and category, with an ``id`` and a count."""
+    described = (
+        with_valid(reports.where(has_text("descript")), year_num=F.year(strict_date()))
+        .select("report_id", "year_num", "category", folded("descript").alias("text"))
+        .distinct()
+    )
+    return (
+        count_by(described, "year_num", "category", "text", name="reports")
+        .withColumns({"words": words("text"), "id": F.monotonically_increasing_id()})
+        .drop("text")
+    )
+
+
+def _category_spread(counts: DataFrame) -> DataFrame:
+    """Over how many categories each theme is spread, and how much of it the largest one has."""
+    return (
+        sum_by(counts.where("category IS NOT NULL"), "theme", "category", measure="reports")
+        .groupBy("theme")
+        .agg(
+            F.count("*").alias("categories"),
+            label_with_most("reports", "category").alias("top_category"),
+            F.expr("max(reports) / sum(reports) AS top_category_share"),
+        )
+    )
+
+
 def _recurring_words(texts: DataFrame, min_share: float) -> DataFrame:
     """Each common ``word``, its ``uses``, its commonest ``follower`` and how often that follows."""
     tokens = texts.selectExpr("reports", "words", "posexplode(words) AS (place, word)")
@@ -111,9 +121,11 @@ def _recurring_words(texts: DataFrame, min_share: float) -> DataFrame:
 def _phrases(recurring: DataFrame, cohesion: float) -> DataFrame:
     """Each ``phrase``: a whole chain of words that are tied to the next, or a word on its own."""
     tied = f"together >= {cohesion} * greatest(uses, follower_uses)"
+    follower_uses = recurring.selectExpr("word AS follower", "uses AS follower_uses")
     links = checkpoint(
-        recurring.join(recurring.selectExpr("word AS follower", "uses AS follower_uses"), "follower", "left")
-        .selectExpr("word", "array(word) AS phrase", f"if({tied}, follower, NULL) AS follower")
+        recurring.join(follower_uses, "follower", "left").selectExpr(
+            "word", "array(word) AS phrase", f"if({tied}, follower, NULL) AS follower"
+        )
     )
     # A word has at most one link in and one out. Each pass doubles the length of the chains.
     followers, chains = links.selectExpr("follower AS word"), links

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from beatbook.functions.dates import MINUTES_PER_DAY, from_epoch_minute, incident_minute
 from beatbook.functions.grid import floor_div
 from beatbook.functions.predicates import has_district, has_text
-from beatbook.operators.relational import count_by, sum_by, top_k_per_group, with_valid
+from beatbook.operators.relational import (
+    count_by,
+    label_with_most,
+    sum_by,
+    top_k_per_group,
+    with_valid,
+)
 from beatbook.operators.skew import ROWS_PER_LANE, HotKeys, salted_join
 
 # A stretch of time is this many look-backs long, so one count in six is copied to the next.
@@ -19,7 +25,7 @@ def repeat_addresses(reports: DataFrame, k: int = 10) -> DataFrame:
     counts = count_by(known, "district", "address", "category")
     addresses = counts.groupBy("district", "address").agg(
         F.sum("incidents").alias("incidents"),
-        F.expr("min(struct(-incidents, category)) FILTER (WHERE category IS NOT NULL) AS top"),
+        label_with_most("incidents", "category").alias("top_category"),
     )
     # With the totals aggregated apart, each task passes on only its own k best of a district.
     leaders = top_k_per_group(addresses, k, ["district"], "incidents", "address")
@@ -31,14 +37,14 @@ def repeat_addresses(reports: DataFrame, k: int = 10) -> DataFrame:
         "incidents",
         "rank",
         (so_far / F.col("total")).alias("cumulative_share"),
-        F.col("top.category").alias("top_category"),
+        "top_category",
     )
 
 
 def address_history(
     reports: DataFrame, days: int = 30, rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
-    """For each report, the time since the last one at its address and their number in ``days`` days.
+    """Per report, the time since the last one at its address and how many came in ``days`` days.
 
     Each ``report_id`` counts once, and reports of the same minute don't see each other. An ordinary
     address is one window. A very busy one is reduced to counts per minute, whose history is worked

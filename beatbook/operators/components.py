@@ -1,6 +1,6 @@
 """Connected components, of a graph and of points on a grid."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count, product
 from math import prod
 from typing import NamedTuple
@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     roots = edges.coalesce(1).mapInArrow(_resolve_edges, "node bigint, root bigint")
     for merged in reversed(merges):
         followed = merged.join(roots.withColumnRenamed("node", "target"), "target", "left")
-        roots = scratch_table(followed.selectExpr("node", "coalesce(root, target) AS root"), "roots")
+        followed = followed.selectExpr("node", "coalesce(root, target) AS root")
+        roots = scratch_table(followed, "roots")
     return roots
 
 
@@ -70,6 +71,18 @@ def grid_components(
     block's volume bounds its rows. Tasks label the blocks without listing the links to Spark. Only
     the pieces that meet in an overlap go on to :func:`connected_components`.
     """
+    labelled = scratch_table(_label_blocks(points, axes, within), "pieces")
+    homes, totals = labelled.where("at_home"), _join_pieces(labelled, axes, edges_per_task)
+    return homes.join(broadcast_if_small(totals), "piece", "left").selectExpr(
+        *points.columns,
+        "coalesce(component, piece) AS component",
+        "coalesce(component_points, piece_points) AS component_points",
+        "coalesce(component_weight, piece_weight) AS component_weight",
+    )
+
+
+def _label_blocks(points: DataFrame, axes: Sequence[Axis], within: Sequence[str]) -> DataFrame:
+    """Each point labelled in its home block and, as a guest, in any block that overlaps it."""
     blocks = [f"_block_{axis.column}" for axis in axes]
     placed = points
     for name, (column, reach, block) in zip(blocks, axes):
@@ -84,14 +97,18 @@ def grid_components(
 
     schema = StructType([*points.schema, *StructType.fromDDL(_PIECE_COLUMNS)])
     placed = placed.withColumn("at_home", F.expr(at_home))
-    labelled = scratch_table(placed.groupBy(*blocks, *within).applyInArrow(label, schema), "pieces")
+    return placed.groupBy(*blocks, *within).applyInArrow(label, schema)
 
+
+def _join_pieces(labelled: DataFrame, axes: Sequence[Axis], edges_per_task: int) -> DataFrame:
+    """The component and its totals for each ``piece`` that shares a point with another piece."""
     homes, guests = labelled.where("at_home"), labelled.where("NOT at_home")
     in_overlap = " OR ".join(f"pmod({column}, {block}) < {reach}" for column, reach, block in axes)
     seams = homes.where(in_overlap).selectExpr("node", "piece AS a")
     seams = seams.join(guests.selectExpr("node", "piece AS b"), "node").select("a", "b").distinct()
     pieces = homes.where("node = piece").select("node", "piece_points", "piece_weight")
-    joined = scratch_table(pieces.join(connected_components(seams, edges_per_task), "node"), "joined")
+    roots = connected_components(seams, edges_per_task)
+    joined = scratch_table(pieces.join(roots, "node"), "joined-pieces")
 
     wholes = joined.groupBy("root").agg(
         F.min("node").alias("component"),
@@ -100,13 +117,7 @@ def grid_components(
     )
     # One component may hold most of the points, so its totals reach them by way of their pieces.
     totals = salted_join(joined, wholes, ["root"], HotKeys.find(joined, "root"), spread_by="node")
-    totals = totals.selectExpr("node AS piece", *wholes.columns[1:])
-    return homes.join(broadcast_if_small(totals), "piece", "left").selectExpr(
-        *points.columns,
-        "coalesce(component, piece) AS component",
-        "coalesce(component_points, piece_points) AS component_points",
-        "coalesce(component_weight, piece_weight) AS component_weight",
-    )
+    return totals.selectExpr("node AS piece", *wholes.columns[1:])
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
@@ -127,7 +138,8 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _resolve_edges(batches):
+def _resolve_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The roots of a graph that is known to fit into one task."""
     if batches := list(batches):
         edges = pa.Table.from_batches(batches)
         ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])

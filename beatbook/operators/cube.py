@@ -13,7 +13,7 @@ MEASURES = ("incidents", "arrests", "unresolved")
 
 
 def incident_cube(incidents: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Incidents, arrests, unresolved incidents and exact distinct cases by each subset of dimensions.
+    """Incidents, arrests, unresolved ones and exact distinct cases by each subset of dimensions.
 
     ``grouped_by`` names the subset, which tells a rolled-up null from a missing value.
 
@@ -26,38 +26,59 @@ def incident_cube(incidents: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
         F.count_if(is_arrest()).alias("arrests"),
         F.count_if(is_unresolved()).alias("unresolved"),
     )
-    # The largest case has no more cells than the cube itself.
-    marked, names = cells, {}
-    for order in _covering_orders(dimensions):
-        in_case = Window.partitionBy("case_no").orderBy(*order)
-        opens_group, marks = F.lag("case_no").over(in_case).isNull(), {}
-        for size in range(len(order) + 1):
-            grouped_by = ",".join(name for name in dimensions if name in order[:size])
-            if grouped_by not in names:
-                names[grouped_by] = f"mark_{len(names)}"
-                marks[names[grouped_by]] = (F.isnotnull("case_no") & opens_group).cast("bigint")
-            for name in order[size : size + 1]:
-                opens_group |= ~F.lag(name).over(in_case).eqNullSafe(F.col(name))
-        marked = marked.withColumns(marks)
-
-    sums = [F.sum(name).alias(name) for name in [*MEASURES, *names.values()]]
-    used = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in dimensions)
-    choices = " ".join(f"WHEN '{grouped_by}' THEN {name}" for grouped_by, name in names.items())
+    subsets = _subsets(dimensions)
+    sums = [F.sum(name).alias(name) for name in (*MEASURES, *map(_mark, subsets))]
+    grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
+    choices = " ".join(f"WHEN '{','.join(subset)}' THEN {_mark(subset)}" for subset in subsets)
     return (
-        marked.groupBy(*dimensions)
+        _with_marks(cells, dimensions)
+        .groupBy(*dimensions)
         .agg(*sums)
         .cube(*dimensions)
-        .agg(F.expr(f"concat_ws(',', {used}) AS grouped_by"), *sums)
+        .agg(grouped_by.alias("grouped_by"), *sums)
         .selectExpr("grouped_by", *dimensions, *MEASURES, f"CASE grouped_by {choices} END AS cases")
     )
 
 
-def _covering_orders(dimensions: Sequence[str]) -> Iterator[tuple[str, ...]]:
-    """A few sort orders such that every subset is a prefix of one: three for three dimensions."""
+def _subsets(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
     sizes = range(len(dimensions) + 1)
-    missing = {frozenset(subset) for size in sizes for subset in combinations(dimensions, size)}
-    prefixes = {order: {frozenset(order[:size]) for size in sizes} for order in permutations(dimensions)}
+    return [subset for size in sizes for subset in combinations(dimensions, size)]
+
+
+def _prefixes(order: tuple[str, ...]) -> list[tuple[str, ...]]:
+    return [order[:size] for size in range(len(order) + 1)]
+
+
+def _mark(subset: Sequence[str]) -> str:
+    return "_".join(["mark", *sorted(subset)])
+
+
+def _with_marks(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """For each subset, a column that is 1 in one of a case's cells per group and 0 in the others.
+
+    However large a case is, it has no more cells than the cube, which bounds these windows.
+    """
+    for order, subsets in _sort_orders(dimensions):
+        in_case = Window.partitionBy("case_no").orderBy(*order)
+        marks = {}
+        for subset in subsets:
+            opens_group = F.lag("case_no").over(in_case).isNull()
+            for name in subset:
+                opens_group |= ~F.lag(name).over(in_case).eqNullSafe(F.col(name))
+            marks[_mark(subset)] = (F.isnotnull("case_no") & opens_group).cast("bigint")
+        cells = cells.withColumns(marks)
+    return cells
+
+
+def _sort_orders(dimensions: Sequence[str]) -> Iterator[tuple[tuple, list[tuple]]]:
+    """A few orders, each with the subsets that it serves as its prefixes. Three serve eight."""
+    missing = set(map(_mark, _subsets(dimensions)))
+
+    def served_by(order: tuple[str, ...]) -> list[tuple[str, ...]]:
+        return [prefix for prefix in _prefixes(order) if _mark(prefix) in missing]
+
     while missing:
-        order = max(prefixes, key=lambda order: len(prefixes[order] & missing))
-        missing -= prefixes[order]
-        yield order
+        order = max(permutations(dimensions), key=lambda order: len(served_by(order)))
+        served = served_by(order)
+        missing.difference_update(map(_mark, served))
+        yield order, served

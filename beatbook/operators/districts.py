@@ -10,6 +10,7 @@ from beatbook.functions.predicates import has_district
 from beatbook.operators.relational import (
     ascending,
     count_by,
+    label_with_most,
     largest_first,
     scalar,
     share_within,
@@ -102,7 +103,7 @@ def district_category_lift(reports: DataFrame) -> DataFrame:
 
 
 def district_safety_grades(reports: DataFrame, districts: DataFrame) -> DataFrame:
-    """Grade inhabited districts each year by incidents per head, from A for the safest fifth to E."""
+    """Grade inhabited districts each year by incidents per head; A is the safest fifth."""
     year = F.year(strict_date()).alias("year_num")
     counts = checkpoint(count_by(reports, year, "district"))
     # A calendar has at most 9,999 years, so their list is small whatever the table holds.
@@ -147,7 +148,7 @@ def visitor_advisory(
         .withColumn("harm", F.expr("incidents * greatest(severity, 1)"))
         .groupBy(*period)
         .agg(
-            F.expr("min(struct(-harm, category)).category AS main_threat"),
+            label_with_most("harm", "category").alias("main_threat"),
             F.sum("incidents").alias("incidents"),
             F.sum("harm").alias("harm"),
         )

@@ -19,11 +19,14 @@ def with_time_features(rows: DataFrame, column: str = "occurred_on") -> DataFram
 
     ``column`` holds ``MM/dd/yy HH:mm`` text; anything else gives four nulls.
     """
-    added = ("incident_date", "incident_ts", "hour_num", "weekday")
     parsed = rows.withColumn("_parsed", short_timestamp(column))
-    date = F.to_date("_parsed")
-    values = (date, F.col("_parsed"), F.hour("_parsed"), weekday_name(date))
-    return parsed.withColumns(dict(zip(added, values))).drop("_parsed")
+    added = {
+        "incident_date": F.to_date("_parsed"),
+        "incident_ts": F.col("_parsed"),
+        "hour_num": F.hour("_parsed"),
+        "weekday": weekday_name(F.to_date("_parsed")),
+    }
+    return parsed.withColumns(added).drop("_parsed")
 
 
 def with_month_label(rows: DataFrame, column: str = "date_text") -> DataFrame:

@@ -40,7 +40,7 @@ def approx_distinct_cases(
 
 
 def monthly_address_sketches(reports: DataFrame) -> DataFrame:
-    """Per known district and month, the incident count and a sketch of the addresses, for storing."""
+    """Per known district and month, the incident count and a sketch of the addresses."""
     known = reports.where(has_district() & has_text("address"))
     return (
         with_valid(known, month_start=F.trunc(strict_date(), "month"))
@@ -53,7 +53,7 @@ def monthly_address_sketches(reports: DataFrame) -> DataFrame:
 
 
 def approx_address_reach(sketches: DataFrame, months: int = 12) -> DataFrame:
-    """From monthly sketches, each district's incidents and distinct addresses in trailing months."""
+    """From monthly sketches, a district's incidents and distinct addresses in trailing months."""
     reached = month_start(month_index("month_start") + F.col("age"))
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))

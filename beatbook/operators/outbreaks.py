@@ -1,17 +1,21 @@
 """A space-time scan for outbreaks, after Kulldorff's permutation scan statistic (2005).
 
 A window is a square area over a period. If place and time were independent, it would hold the
-area's share of the category's cases times the whole city's cases in that period. So neither a place
-that is always busy nor a day that is busy everywhere looks like an outbreak.
+area's cases of a category times the share of the city's cases that fall in that period. So neither
+a place that is always busy nor a day that is busy everywhere looks like an outbreak.
 
 Areas double in size from one scale to the next and overlap by half. Periods start and end on days
-with a case in the area, and the number of such days they span grows by a third from one to the next.
+with a case in the area, and the number of such days in them grows in steps of a third.
 
 Significance comes from a bound, not from simulation, which would repeat the scan a thousand times.
 The chance that a window reaches a log-likelihood ratio L is at most exp(-L) (Chernoff), and that is
-multiplied by the number of windows examined (Bonferroni). The p-values err on the safe side.
+multiplied by the number of windows examined (Bonferroni). Windows overlap heavily, so this is a
+cautious p-value: weak outbreaks are missed sooner than chance ones are reported.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,19 +24,19 @@ from pyspark.sql import functions as F
 from beatbook.functions.dates import strict_date
 from beatbook.functions.grid import CELL_METRES, cell_columns, neighbour_offsets
 from beatbook.functions.predicates import has_position
-from beatbook.operators.relational import scalar, sum_by, with_valid
+from beatbook.operators.relational import scalar, sum_by, total_within, with_valid
 from beatbook.operators.skew import broadcast_if_small
 from beatbook.shipping import ship_with_tasks
 from beatbook.sources.folders import checkpoint, scratch_table
 
 ship_with_tasks(__name__)
 
-# An area is 2 by 2 blocks of 2 ** scale cells, and is named after its south-west block.
+# An area is 2 by 2 blocks of 2 ** scale cells a side, and is named after its south-west block.
 _AREA = ("category", "scale", "area_x", "area_y")
 
 # A task scans 16 by 16 areas at a time: at most 17 by 17 blocks times the days of the calendar.
-_TILE_BITS = 4
 _TILE = ("tile_x", "tile_y", "scale", "category")
+_TILE_SIDE = 16
 
 _WINDOWS_SCHEMA = (
     "category string, scale int, area_x int, area_y int, first_day int, last_day int, "
@@ -40,6 +44,28 @@ _WINDOWS_SCHEMA = (
 )
 
 
+class _AreaDays(NamedTuple):
+    """A tile's days with cases, by area and then day, and the city's share before and through."""
+
+    area: np.ndarray
+    cases: np.ndarray
+    day: np.ndarray
+    before: np.ndarray
+    through: np.ndarray
+
+
+class _Windows(NamedTuple):
+    area: np.ndarray
+    first_day: np.ndarray
+    last_day: np.ndarray
+    cases: np.ndarray
+    expected: np.ndarray
+    score: np.ndarray
+
+    def take(self, which: np.ndarray) -> "_Windows":
+        return self._make(values[which] for values in self)
+
+
 def space_time_cluster_scan(
     reports: DataFrame, alpha: float = 0.01, min_cases: int = 5, cell_metres: int = CELL_METRES
 ) -> DataFrame:
@@ -48,19 +74,10 @@ def space_time_cluster_scan(
     Reports of one case, category, cell and day count once. Of overlapping windows only the
     strongest is returned. The east and north bounds are exclusive.
     """
-    located = reports.where(has_position() & F.col("category").isNotNull())
-    event = F.expr("struct(case_no IS NULL, coalesce(case_no, report_id))")
-    dated = with_valid(located, day=F.unix_date(strict_date()))
-    cells = dated.groupBy("category", "day", *cell_columns(cell_metres))
-    cells = scratch_table(cells.agg(F.count_distinct(event).alias("cases")), "daily-cells")
-    # The width of the city, which a few wildly misplaced reports shouldn't stretch.
-    spans = (f"percentile_approx({c}, 0.995, 1000) - percentile_approx({c}, 0.005, 1000)" for c in ("cell_x", "cell_y"))
-    extent = f"greatest(0, {', '.join(spans)}) + 1"
-    width, occupied = cells.selectExpr(extent, "greatest(count(*), 1)").first()
-    # The largest area is at most half as wide as the city, which is what areas are compared with.
-    scales = max(1, width.bit_length() - 2)
-    # There are more windows than occupied cell days, so no lower score can be significant.
-    min_score = np.log(occupied / alpha)
+    cells = scratch_table(_daily_cases(reports, cell_metres), "daily-cases")
+    scales = _scales(cells)
+    # There are more windows than rows here, so no lower score can turn out significant.
+    min_score = np.log(max(cells.count(), 1) / alpha)
 
     def scan(tile: pa.Table) -> pa.Table:
         return _scan_tile(tile, min_score, min_cases)
@@ -87,100 +104,50 @@ def space_time_cluster_scan(
     )
 
 
+def _daily_cases(reports: DataFrame, cell_metres: int) -> DataFrame:
+    """Cases per category, day and cell. A report without a case is one by itself."""
+    located = reports.where(has_position() & F.col("category").isNotNull())
+    return (
+        with_valid(located, day=F.unix_date(strict_date()))
+        .groupBy("category", "day", *cell_columns(cell_metres))
+        .agg(F.expr("count(DISTINCT case_no IS NULL, coalesce(case_no, report_id)) AS cases"))
+    )
+
+
+def _scales(cells: DataFrame) -> int:
+    """As many scales as keep the largest area within half the width of the city.
+
+    The width leaves out the outermost cells, so that a few misplaced reports don't stretch it.
+    """
+    bounds = cells.approxQuantile(["cell_x", "cell_y"], [0.005, 0.995], 0.001)
+    width = max((int(high - low) + 1 for low, high in filter(None, bounds)), default=1)
+    return max(1, width.bit_length() - 2)
+
+
 def _tiled_blocks(cells: DataFrame, scales: int) -> DataFrame:
     """Daily cases per block of every scale, in each tile that has an area with that block.
 
     ``before`` and ``through`` are the shares of the category's cases in the whole city that fall
     before that day and up to its end.
     """
-    in_category = Window.partitionBy("category")
-    so_far, total = (F.sum("cases").over(frame) for frame in (in_category.orderBy("day"), in_category))
-    city = sum_by(cells, "category", "day", measure="cases").select(
-        "category",
-        "day",
-        ((so_far - F.col("cases")) / total).alias("before"),
-        (so_far / total).alias("through"),
-    )
-    layers = cells.withColumn("scale", F.expr(f"explode(slice(sequence(1, {scales}), 1, {scales - 1}))"))
-    merged = (F.expr(f"shiftright({name}, scale) AS {name}") for name in ("cell_x", "cell_y"))
-    blocks = sum_by(layers, "category", "day", "scale", *merged, measure="cases")
-    blocks = blocks.unionByName(cells.withColumn("scale", F.lit(0)))
+    so_far = F.sum("cases").over(Window.partitionBy("category").orderBy("day"))
+    total = total_within("category", measure="cases")
+    shares = {"before": (so_far - F.col("cases")) / total, "through": so_far / total}
+    city = sum_by(cells, "category", "day", measure="cases").withColumns(shares).drop("cases")
+
+    blocks = cells.withColumn("scale", F.lit(0))
+    if scales > 1:
+        layers = cells.withColumn("scale", F.expr(f"explode(sequence(1, {scales - 1}))"))
+        block = (F.expr(f"shiftright({name}, scale) AS {name}") for name in ("cell_x", "cell_y"))
+        merged = sum_by(layers, "category", "day", "scale", *block, measure="cases")
+        blocks = blocks.unionByName(merged)
     for axis in "xy":
-        first, last = (F.shiftright(F.col(f"cell_{axis}") - back, _TILE_BITS) for back in (1, 0))
-        blocks = blocks.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+        first, last = (f"int(floor((cell_{axis} - {back}) / {_TILE_SIDE}))" for back in (1, 0))
+        blocks = blocks.withColumn(f"tile_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     # Joining after the shuffle keeps the shares out of it.
     return blocks.repartition(*_TILE).join(broadcast_if_small(city), ["category", "day"])
 
 
-def _area_days(tile: pa.Table) -> tuple[np.ndarray, ...]:
-    """``area``, ``cases``, ``day``, ``before`` and ``through`` of the tile's areas, day by day."""
-    side = 1 << _TILE_BITS
-    x, y = (tile[f"cell_{axis}"].to_numpy() - tile[f"tile_{axis}"].to_numpy() * side for axis in "xy")
-    x, y = np.concatenate([x, x, x - 1, x - 1]), np.concatenate([y, y - 1, y, y - 1])
-    inside = np.flatnonzero((x >= 0) & (x < side) & (y >= 0) & (y < side))
-    area, row = (x * side + y)[inside].astype(np.int64), inside % len(tile)
-    area_day = (area << 32) + tile["day"].to_numpy()[row]
-    order = np.argsort(area_day)
-    starts = np.flatnonzero(np.r_[True, np.diff(area_day[order]) != 0])
-    cases = np.add.reduceat(tile["cases"].to_numpy()[row[order]], starts)
-    of_day = (tile[name].to_numpy()[row[order[starts]]] for name in ("day", "before", "through"))
-    return area[order[starts]], cases, *of_day
-
-
-def _scan_tile(tile: pa.Table, min_score: float, min_cases: int) -> pa.Table:
-    """The tile's windows that reach ``min_score``, and a last row with the number ``examined``."""
-    area, cases, day, before, through = _area_days(tile)
-    area_total = np.bincount(area, cases)[area]
-    seen_through, due_through, due_before = np.cumsum(cases), area_total * through, area_total * before
-    seen_before = seen_through - cases
-
-    found, examined, gap = [], 0, 0
-    while (same_area := area[gap:] == area[: max(len(area) - gap, 0)]).any():
-        observed = seen_through[gap:] - seen_before[: len(same_area)]
-        expected = due_through[gap:] - due_before[: len(same_area)]
-        # A score is at most excess^2 / (2 * expected), which rules most windows out cheaply.
-        excess = observed - expected
-        first = np.flatnonzero(same_area & (excess * np.abs(excess) >= 2 * min_score * expected))
-        observed, expected = observed[first], expected[first]
-        score = observed * np.log(observed / expected) - (observed - expected)
-        columns = (area[first], day[first], day[first + gap], observed, expected, score)
-        found.append([values[(score >= min_score) & (observed >= min_cases)] for values in columns])
-        examined += np.count_nonzero(same_area)
-        gap += max(1, (gap + 1) // 3)
-
-    area, first_day, last_day, observed, expected, score = map(np.concatenate, zip(*found))
-    kept = _separate_periods(area, first_day, last_day, score)
-    key = tile.take(np.zeros_like(kept))
-    x, y = np.divmod(area[kept].astype(np.int32), 1 << _TILE_BITS)
-    windows = {
-        "category": key["category"],
-        "scale": key["scale"],
-        "area_x": (key["tile_x"].to_numpy() << _TILE_BITS) + x,
-        "area_y": (key["tile_y"].to_numpy() << _TILE_BITS) + y,
-        "first_day": first_day[kept],
-        "last_day": last_day[kept],
-        "cases": observed[kept],
-        "expected": expected[kept],
-        "score": score[kept],
-    }
-    tally = pa.table({"examined": [examined]})
-    return pa.concat_tables([pa.table(windows), tally], promote_options="default")
-
-
-def _separate_periods(
-    area: np.ndarray, first: np.ndarray, last: np.ndarray, score: np.ndarray
-) -> np.ndarray:
-    """Indices of each area's best period, the best that doesn't overlap it, and so on."""
-    left = np.lexsort((last, first, -score, area))
-    kept = [left[:0]]
-    while len(left):
-        leads = np.r_[True, np.diff(area[left]) != 0]
-        kept.append(left[leads])
-        best = kept[-1][np.cumsum(leads) - 1]
-        left = left[(first[left] > last[best]) | (last[left] < first[best])]
-    return np.concatenate(kept)
-
-
 def _strongest(windows: DataFrame, scales: int) -> DataFrame:
     """Drop each window that a stronger one overlaps in both place and time.
 
@@ -204,8 +171,77 @@ def _strongest(windows: DataFrame, scales: int) -> DataFrame:
     )
     beaten = (
         probes.join(windows.select(*_AREA, standing.alias("other")), list(_AREA))
-        .where("one != other AND one.first_day <= other.last_day AND other.first_day <= one.last_day")
+        .where("one != other")
+        .where("one.first_day <= other.last_day AND other.first_day <= one.last_day")
         .select(F.greatest("one", "other").alias("weaker"))
         .select("weaker.*")
     )
     return windows.join(beaten, identity, "left_anti")
+
+
+def _scan_tile(tile: pa.Table, min_score: float, min_cases: int) -> pa.Table:
+    """The tile's windows that reach ``min_score``, and a last row with the number ``examined``."""
+    found, examined = zip(*_score_periods(_area_days(tile), min_score))
+    windows = _Windows._make(map(np.concatenate, zip(*found)))
+    windows = _best_separate_periods(windows.take(windows.cases >= min_cases))
+
+    key = tile.take(np.zeros_like(windows.area))
+    columns = {"category": key["category"], "scale": key["scale"], **windows._asdict()}
+    x, y = np.divmod(columns.pop("area").astype(np.int32), _TILE_SIDE)
+    columns["area_x"] = key["tile_x"].to_numpy() * _TILE_SIDE + x
+    columns["area_y"] = key["tile_y"].to_numpy() * _TILE_SIDE + y
+    tally = pa.table({"examined": [sum(examined)]})
+    return pa.concat_tables([pa.table(columns), tally], promote_options="default")
+
+
+def _area_days(tile: pa.Table) -> _AreaDays:
+    """Add each block's daily cases to the four areas that contain it."""
+    x = tile["cell_x"].to_numpy() - tile["tile_x"].to_numpy() * _TILE_SIDE
+    y = tile["cell_y"].to_numpy() - tile["tile_y"].to_numpy() * _TILE_SIDE
+    x, y = np.concatenate([x, x, x - 1, x - 1]), np.concatenate([y, y - 1, y, y - 1])
+    in_tile = np.flatnonzero((x >= 0) & (x < _TILE_SIDE) & (y >= 0) & (y < _TILE_SIDE))
+    area, row = (x * _TILE_SIDE + y)[in_tile].astype(np.int64), in_tile % len(tile)
+
+    area_day = (area << 32) + tile["day"].to_numpy()[row]
+    order = np.argsort(area_day)
+    area, row = area[order], row[order]
+    starts = np.flatnonzero(np.r_[True, np.diff(area_day[order]) != 0])
+    cases = np.add.reduceat(tile["cases"].to_numpy()[row], starts)
+    of_day = (tile[name].to_numpy()[row[starts]] for name in ("day", "before", "through"))
+    return _AreaDays(area[starts], cases, *of_day)
+
+
+def _score_periods(days: _AreaDays, min_score: float) -> Iterator[tuple[_Windows, int]]:
+    """For each length of period, the windows that reach ``min_score`` and the number examined."""
+    area_total = np.bincount(days.area, days.cases)[days.area]
+    due_before, due_through = area_total * days.before, area_total * days.through
+    seen_through = np.cumsum(days.cases)
+    seen_before = seen_through - days.cases
+
+    gap, longest = 0, np.bincount(days.area).max()
+    while gap < longest:
+        firsts, lasts = slice(len(days.area) - gap), slice(gap, None)
+        same_area = days.area[firsts] == days.area[lasts]
+        cases = seen_through[lasts] - seen_before[firsts]
+        expected = due_through[lasts] - due_before[firsts]
+        # A score is at most excess^2 / (2 * expected), which rules most windows out cheaply.
+        excess = cases - expected
+        at = np.flatnonzero(same_area & (excess * np.abs(excess) >= 2 * min_score * expected))
+        cases, expected = cases[at], expected[at]
+        score = cases * np.log(cases / expected) - excess[at]
+        windows = _Windows(days.area[at], days.day[at], days.day[at + gap], cases, expected, score)
+        yield windows.take(score >= min_score), np.count_nonzero(same_area)
+        gap += max(1, (gap + 1) // 3)
+
+
+def _best_separate_periods(windows: _Windows) -> _Windows:
+    """Each area's best period, the best that doesn't overlap it, and so on."""
+    first, last = windows.first_day, windows.last_day
+    left = np.lexsort((last, first, -windows.score, windows.area))
+    kept = [left[:0]]
+    while len(left):
+        leads = np.r_[True, np.diff(windows.area[left]) != 0]
+        kept.append(left[leads])
+        best = kept[-1][np.cumsum(leads) - 1]
+        left = left[(first[left] > last[best]) | (last[left] < first[best])]
+    return windows.take(np.concatenate(kept))

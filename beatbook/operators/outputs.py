@@ -32,8 +32,8 @@ def study_charts(
 ) -> DataFrame:
     """The points of all the study's charts from a single scan.
 
-    The series are ``district``, ``month``, ``season``, ``hour``, ``zone``, and the zone's series for
-    each of ``categories`` under that category's name. Each row names the points it adds to. A
+    The series are ``district``, ``month``, ``season``, ``hour``, ``zone``, and the zone's series
+    for each of ``categories`` under that category's name. Each row names the points it adds to. A
     point's height is the mean of its parts, and only ``season`` has more than one: the years.
     """
     in_years = F.col("year").isin([str(year) for year in years])
@@ -56,4 +56,5 @@ def study_charts(
 
 
 def _point(applies: Column, series: Column, x: Column, part: Column | str = "") -> Column:
-    return F.when(applies, F.struct(series.alias("series"), x.alias("x"), F.lit(part).alias("part")))
+    point = F.struct(series.alias("series"), x.alias("x"), F.lit(part).alias("part"))
+    return F.when(applies, point)

@@ -1,6 +1,6 @@
 """When and where to put officers: weekly profiles, peak hours, head counts and foot beats."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import WEEKDAYS, clock_hour, shift_start, strict_date
@@ -26,7 +26,7 @@ _OVERLAPPING_BEATS = 25
 
 
 def weekday_hour_matrix(reports: DataFrame) -> DataFrame:
-    """For each known district, 24 rows of hours with a column of counts for each day of the week."""
+    """For each known district, 24 rows of hours with a column of counts for each weekday."""
     days = [day.lower() for day in WEEKDAYS]
     timed = with_valid(
         reports.where(has_district()), hour_num=clock_hour(), day=F.weekday(strict_date())
@@ -61,9 +61,9 @@ def peak_patrol_windows(reports: DataFrame, hours: int = 4) -> DataFrame:
         .withColumn("counted", F.sum("window_incidents").over(Window.partitionBy(*pair)))
         .withColumn("incidents", F.expr(f"counted div {hours}"))
     )
-    return top_k_per_group(windows, 1, pair, "window_incidents", "start_hour").selectExpr(
-        *pair, "start_hour", "window_incidents", "incidents", "window_incidents / incidents AS share"
-    )
+    peaks = top_k_per_group(windows, 1, pair, "window_incidents", "start_hour")
+    share = F.expr("window_incidents / incidents AS share")
+    return peaks.select(*pair, "start_hour", "window_incidents", "incidents", share)
 
 
 def patrol_allocation(
@@ -116,11 +116,15 @@ def patrol_beat_cover(
         .where("occupied")
         .withColumn("total", scalar(cells, F.sum("incidents")))
     )
-    contenders = top_k(candidates, _OVERLAPPING_BEATS * beats, "worth", "cell_x", "cell_y").collect()
+    short_list = top_k(candidates, _OVERLAPPING_BEATS * beats, "worth", "cell_x", "cell_y")
+    return small_frame(reports.sparkSession, _pick(short_list.collect(), beats), _BEATS_SCHEMA)
+
 
+def _pick(contenders: list[Row], beats: int) -> list[tuple]:
+    """Take the beat that gains most, until there are ``beats`` or none gains anything."""
     covered: dict[tuple[int, int], int] = {}
 
-    def gain(beat) -> int:
+    def gain(beat: Row) -> int:
         return sum(incidents for x, y, incidents in beat.members if (x, y) not in covered)
 
     picks = []
@@ -131,4 +135,4 @@ def patrol_beat_cover(
         share = sum(covered.values()) / best.total
         picks.append((len(picks) + 1, best.cell_x, best.cell_y, gained, share))
         contenders = [beat for beat in contenders if gain(beat)]
-    return small_frame(reports.sparkSession, picks, _BEATS_SCHEMA)
+    return picks

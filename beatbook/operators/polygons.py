@@ -5,7 +5,7 @@ and is decided once. The other tiles keep just the edges that a ray from them ca
 are then equi-joined with their tile, and only those near an outline are tested.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import has_position
@@ -61,31 +61,28 @@ def _tile_index(zones: DataFrame) -> DataFrame:
     width = "greatest(bigint(east) - west, bigint(north) - south)"
     level = f"filter(array{_LEVELS}, level -> shiftright({width}, level) < {_TILES_ACROSS})[0]"
 
-    def tiles(low: str, high: str) -> str:
-        return f"explode(sequence(shiftright({low}, level), shiftright({high}, level)))"
+    def tiles(low: str, high: str) -> Column:
+        return F.expr(f"explode(sequence(shiftright({low}, level), shiftright({high}, level)))")
 
-    steps = [
-        ("level", level),
-        ("tile_y", tiles("south", "north")),
-        (
-            "edges",
-            """filter(edges, e -> tile_y BETWEEN shiftright(least(e.y0, e.y1), level)
-                                             AND shiftright(greatest(e.y0, e.y1), level))""",
-        ),
-        ("tile_x", tiles("west", "east")),
-        ("edges", "filter(edges, e -> shiftright(greatest(e.x0, e.x1), level) >= tile_x)"),
-        ("near_outline", "exists(edges, e -> shiftright(least(e.x0, e.x1), level) <= tile_x)"),
-    ]
-    for name, value in steps:
-        outlines = outlines.withColumn(name, F.expr(value))
+    in_row = """tile_y BETWEEN shiftright(least(e.y0, e.y1), level)
+                           AND shiftright(greatest(e.y0, e.y1), level)"""
+    not_to_the_west = "shiftright(greatest(e.x0, e.x1), level) >= tile_x"
+    not_to_the_east = "shiftright(least(e.x0, e.x1), level) <= tile_x"
     corner_inside = _holds("shiftleft(tile_x, level)", "shiftleft(tile_y, level)")
-    return outlines.where(f"near_outline OR {corner_inside}").selectExpr(
-        *zone, "level", "tile_x", "tile_y", "if(near_outline, edges, NULL) AS edges"
+    return (
+        outlines.withColumn("level", F.expr(level))
+        .withColumn("tile_y", tiles("south", "north"))
+        .withColumn("edges", F.expr(f"filter(edges, e -> {in_row})"))
+        .withColumn("tile_x", tiles("west", "east"))
+        .withColumn("edges", F.expr(f"filter(edges, e -> {not_to_the_west})"))
+        .withColumn("near_outline", F.expr(f"exists(edges, e -> {not_to_the_east})"))
+        .where(f"near_outline OR {corner_inside}")
+        .selectExpr(*zone, "level", "tile_x", "tile_y", "if(near_outline, edges, NULL) AS edges")
     )
 
 
 def _holds(x: str, y: str) -> str:
-    """SQL for whether a point lies on one of ``edges``, or a ray east from it crosses an odd number."""
+    """SQL for whether a point is on one of ``edges``, or has an odd number of them to its east."""
     # Positive left of the edge. Decimals, because these products can exceed 64 bits.
     side = f"(decimal(e.x1 - e.x0) * ({y} - e.y0) - decimal(e.y1 - e.y0) * ({x} - e.x0))"
     on_edge = f"""{x} BETWEEN least(e.x0, e.x1) AND greatest(e.x0, e.x1)

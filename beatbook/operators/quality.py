@@ -1,4 +1,4 @@
-"""Checks to run before trusting the counts: a column profile, double entries and misspelt labels."""
+"""Checks before trusting the counts: a column profile, double entries and misspelt labels."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import fingerprint, folded
-from beatbook.operators.relational import count_by
+from beatbook.operators.relational import count_by, small_frame
 from beatbook.operators.skew import ROWS_PER_LANE, HotKeys, salted_join
 
 ENTRY_FIELDS = ("category", "descript", "date_text", "time_text", "address")
@@ -21,9 +21,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
     values = rows.select(*columns).unpivot([], columns, "column_name", "value")
     counts = count_by(values, "column_name", "value", name="n")
     # A count of no nulls for every column, so that an empty table is profiled too.
-    nothing = rows.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(columns)), F.lit(None).cast("string"), F.col("id")
-    )
+    zeros = [(name, None, 0) for name in columns]
+    nothing = small_frame(rows.sparkSession, zeros, "column_name string, value string, n bigint")
     figures = {
         "total_rows": "sum(n)",
         "null_rows": "sum(if(value IS NULL, n, 0))",
@@ -45,8 +44,8 @@ def double_entries(
 ) -> DataFrame:
     """Reports typed in again under a new id, each with the report to keep and the set's size.
 
-    Reports match if they belong to one case and agree in ``fields``, ignoring surrounding spaces and
-    the case of ASCII letters. The one filed first is kept. Long texts are shuffled as a
+    Reports match if they belong to one case and agree in ``fields``, ignoring surrounding spaces
+    and the case of ASCII letters. The one filed first is kept. Long texts are shuffled as a
     fingerprint of their whole length, and a huge set is spread over many tasks.
     """
     in_case = reports.where("case_no IS NOT NULL")

@@ -22,22 +22,24 @@ def export_reconcile(
     shrinks to one row per id before the join. So does a stored row with very many copies.
     """
     values = [f"coalesce({field}, '') AS {field}" for field in fields]
-    ranges = [F.expr(f"array(min({field}), max({field})) AS {field}_range") for field in fields]
+    ranges = [F.array(F.min(field), F.max(field)).alias(f"{field}_range") for field in fields]
     downloaded = (
         download.where(F.col("report_id").rlike(_REPORT_ID))
         .selectExpr("try_cast(report_id AS bigint) AS report_id", *values)
         .groupBy("report_id")
         .agg(F.count("*").alias("records"), *ranges)
     )
-    stored = reports.selectExpr("report_id", *values, "true AS stored")
-    stored = HotKeys.find(stored, "report_id").split(stored, lambda rows: rows, DataFrame.distinct)
-    differing = ", ".join(
-        f"if({field}_range != array({field}, {field}), '{field}', NULL)" for field in fields
+    stored = HotKeys.find(reports, "report_id").split(
+        reports.selectExpr("report_id", *values, "true AS stored"),
+        ordinary=lambda rows: rows,
+        hot=lambda rows: rows.distinct(),
     )
-    status = "CASE WHEN stored IS NULL THEN 'new' WHEN changed_fields = '' THEN 'same'"
+    differing = (F.when(F.col(f"{name}_range") != F.array(name, name), name) for name in fields)
+    changed = F.col("changed_fields")
+    status = F.when(changed.isNull(), "new").when(changed == "", "same").otherwise("changed")
     return (
         downloaded.join(stored, "report_id", "left")
-        .withColumn("changed_fields", F.expr(f"if(stored, concat_ws(',', {differing}), NULL)"))
-        .selectExpr("report_id", "records", f"{status} ELSE 'changed' END AS status", "changed_fields")
+        .withColumn("changed_fields", F.when(F.col("stored"), F.concat_ws(",", *differing)))
+        .select("report_id", "records", status.alias("status"), "changed_fields")
         .distinct()
     )

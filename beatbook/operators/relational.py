@@ -53,6 +53,17 @@ def top_k_per_group(
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def label_with_most(measure: str, label: str) -> Column:
+    """An aggregate: the non-null label with the largest measure, the smallest among equals."""
+    best = f"min(struct(-{measure}, {label})) FILTER (WHERE {label} IS NOT NULL)"
+    return F.expr(best)[label]
+
+
+def year_before(value: Column | str, *group: str) -> Column:
+    """The value in the group's row for the ``year_num`` just before; null if there is none."""
+    return F.max(value).over(Window.partitionBy(*group).orderBy("year_num").rangeBetween(-1, -1))
+
+
 def total_within(*group: str, measure: str = "incidents") -> Column:
     """A group's total beside each of its rows. Meant for counts, not for raw reports."""
     return F.sum(measure).over(Window.partitionBy(*group))

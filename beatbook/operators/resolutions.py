@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import strict_date
 from beatbook.functions.predicates import has_district, is_arrest, is_unresolved
-from beatbook.operators.relational import count_by, top_k, top_k_per_group, total_within, with_valid
+from beatbook.operators.relational import (
+    count_by,
+    top_k,
+    top_k_per_group,
+    total_within,
+    with_valid,
+    year_before,
+)
 from beatbook.schema import ARREST_OUTCOMES, UNRESOLVED
 
 
@@ -67,8 +74,7 @@ def arrest_rates_by_year(reports: DataFrame) -> DataFrame:
             (F.count_if(is_unresolved()) / F.count("*")).alias("unresolved_share"),
         )
     )
-    year_before = Window.partitionBy("category").orderBy("year_num").rangeBetween(-1, -1)
-    return rates.withColumn("previous_arrest_share", F.max("arrest_share").over(year_before))
+    return rates.withColumn("previous_arrest_share", year_before("arrest_share", "category"))
 
 
 def adjusted_arrest_ratio(reports: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import month_index, month_start, strict_date
 from beatbook.functions.predicates import has_district, in_zone
-from beatbook.operators.relational import count_by, scalar, total_within, with_valid
+from beatbook.operators.relational import count_by, scalar, total_within, with_valid, year_before
 from beatbook.schema import ZONE_FLAGS
 from beatbook.sources.folders import checkpoint
 
@@ -30,8 +30,7 @@ def year_to_date_change(reports: DataFrame) -> DataFrame:
         .groupBy("category", F.year("date").alias("year_num"))
         .agg(F.expr(f"sum(if({by_cut_off}, incidents, 0)) AS incidents"))
     )
-    year_before = Window.partitionBy("category").orderBy("year_num").rangeBetween(-1, -1)
-    previous = F.coalesce(F.sum("incidents").over(year_before), F.lit(0))
+    previous = F.coalesce(year_before("incidents", "category"), F.lit(0))
     growth = F.expr("try_divide(incidents - previous_incidents, previous_incidents)")
     return yearly.withColumn("previous_incidents", previous).withColumn("growth", growth)
 
@@ -39,7 +38,7 @@ def year_to_date_change(reports: DataFrame) -> DataFrame:
 def daily_moving_average(
     reports: DataFrame, districts: DataFrame, spans: Sequence[int] = (7, 28)
 ) -> DataFrame:
-    """A gap-free daily series for every listed district, with a trailing mean for each of ``spans``.
+    """A gap-free daily series for every listed district, with trailing means over ``spans`` days.
 
     The calendar runs from the table's first date to its last. Near its start a mean covers only
     the days that it has.
@@ -52,7 +51,10 @@ def daily_moving_average(
     ).selectExpr("district", "explode(sequence(first_day, last_day)) AS day")
     series = calendar.join(daily, ["district", "day"], "left").fillna({"incidents": 0})
     in_order = Window.partitionBy("district").orderBy("day")
-    means = [F.avg("incidents").over(in_order.rowsBetween(1 - n, 0)).alias(f"avg_{n}") for n in spans]
+    means = [
+        F.avg("incidents").over(in_order.rowsBetween(1 - days, 0)).alias(f"avg_{days}")
+        for days in spans
+    ]
     date = F.date_from_unix_date("day").alias("incident_date")
     return series.select("district", date, "incidents", *means)
 

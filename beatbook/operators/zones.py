@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import strict_date
@@ -15,6 +15,7 @@ from beatbook.operators.relational import (
     largest_first,
     total_within,
     with_valid,
+    year_before,
 )
 from beatbook.schema import STUDY_ZONE_CATEGORIES, ZONE_FLAGS
 from beatbook.sources.folders import checkpoint
@@ -60,7 +61,7 @@ def zone_versus_city(incidents: DataFrame, flags: Sequence[str] = ZONE_FLAGS) ->
 
 
 def zone_boundary_comparison(incidents: DataFrame, flags: Sequence[str] = ZONE_FLAGS) -> DataFrame:
-    """How far a zone's two boundaries agree on which incidents are inside, per year and district."""
+    """How far a zone's two boundaries agree on what is inside, per year and district."""
     first, second = map(flag_is_set, flags)
     return (
         incidents.select("year", "district", first.alias("a"), second.alias("b"))
@@ -99,16 +100,15 @@ def zone_displacement(
         "elsewhere": "NOT flagged AND near IS NULL",
     }
     sums = (F.expr(f"sum(if({test}, incidents, 0)) AS {name}") for name, test in parts.items())
-    year_before = Window.partitionBy("category").orderBy("year_num").rangeBetween(-1, -1)
 
     def change(part: str) -> Column:
         relative = F.try_divide(part, "elsewhere")
-        return relative - F.max(relative).over(year_before)
+        return relative - year_before(relative, "category")
 
     return (
         counts.join(near, cell, "left")
         .groupBy("category", "year_num")
         .agg(*sums)
         .withColumns({"zone_change": change("in_zone"), "fringe_change": change("in_fringe")})
-        .withColumn("displacement", F.expr("fringe_change / if(zone_change < 0, zone_change, NULL)"))
+        .withColumn("displacement", F.expr("try_divide(fringe_change, least(zone_change, 0))"))
     )

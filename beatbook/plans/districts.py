@@ -44,7 +44,8 @@ def top_categories_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_CATEGORIES_BY_HOUR_SQL = " UNION ALL ".join(
-    f"""(SELECT *, row_number() OVER (PARTITION BY hour ORDER BY incidents DESC, category)::INT AS rank
+    f"""(SELECT *, row_number() OVER (
+                       PARTITION BY hour ORDER BY incidents DESC, category)::INT AS rank
          FROM ({DISTRICT_HOUR_PROFILE_SQL})
          SEMI JOIN ({DISTRICT_COUNTS_SQL} LIMIT 1 OFFSET {place}) USING (district)
          QUALIFY rank <= 5)"""
@@ -61,7 +62,8 @@ DISTRICT_TOP_CATEGORIES_SQL = f"""
     WITH {INCIDENTS}
     SELECT hour, district, category, count(*) AS incidents,
            row_number() OVER (PARTITION BY hour ORDER BY count(*) DESC, category)::INT AS rank
-    FROM incidents WHERE district = 'SOUTHERN' GROUP BY hour, district, category QUALIFY rank <= 5"""
+    FROM incidents WHERE district = 'SOUTHERN'
+    GROUP BY hour, district, category QUALIFY rank <= 5"""
 
 
 def district_hour_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,8 @@ DISTRICT_CATEGORY_LIFT_SQL = """
     SELECT *, incidents / expected AS lift
     FROM (SELECT district, category, count(*) AS incidents,
                  sum(count(*)) OVER (PARTITION BY district)
-                     * sum(count(*)) OVER (PARTITION BY category) / sum(count(*)) OVER () AS expected
+                     * sum(count(*)) OVER (PARTITION BY category)
+                     / sum(count(*)) OVER () AS expected
           FROM incident_reports WHERE district <> 'NA' AND category IS NOT NULL
           GROUP BY district, category)"""
 

@@ -41,7 +41,8 @@ def with_period_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WITH_PERIOD_KEYS_SQL = """
-    SELECT report_id, date_text, date_text[7:] AS year, date_text[:2] AS month FROM incident_reports"""
+    SELECT report_id, date_text, date_text[7:] AS year, date_text[:2] AS month
+    FROM incident_reports"""
 
 
 def with_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DEDUP_REPORTS_SQL = """
-    SELECT DISTINCT report_id, case_no, category, date_text, time_text, district, resolution, filed_at
+    SELECT DISTINCT report_id, case_no, category, date_text, time_text, district, resolution,
+                    filed_at
     FROM incident_reports"""
 
 
@@ -68,7 +69,8 @@ def stream_patrol_board(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_PATROL_BOARD_SQL = f"""
     WITH {INCIDENTS}
     SELECT district, hour, category, count(*) AS incidents,
-           row_number() OVER (PARTITION BY district, hour ORDER BY count(*) DESC, category)::INT AS rank
+           row_number() OVER (
+               PARTITION BY district, hour ORDER BY count(*) DESC, category)::INT AS rank
     FROM incidents WHERE district <> 'NA' GROUP BY district, hour, category QUALIFY rank <= 5"""
 
 
@@ -96,7 +98,8 @@ STREAM_RESOLUTION_SHARES_SQL = f"""
     WITH {MERGED}
     SELECT *, incidents / category_total AS share
     FROM (SELECT category, resolution, count(*) AS incidents FROM merged GROUP BY ALL)
-    LEFT JOIN (SELECT category, count(*) AS category_total FROM merged GROUP BY ALL) USING (category)"""
+    LEFT JOIN (SELECT category, count(*) AS category_total FROM merged GROUP BY ALL)
+    USING (category)"""
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +143,8 @@ STREAM_ADDRESS_EPISODES_SQL = """
 
 def stream_arrest_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrests within 30 days of an unresolved report, matched between the two live feeds."""
-    reports = load_reports(spark, data_dir).select("report_id", "category", "resolution", "filed_at")
+    reports = load_reports(spark, data_dir)
+    reports = reports.select("report_id", "category", "resolution", "filed_at")
     updates = load_table(spark, data_dir, "report_updates").select(*_CHANGE, "resolution")
     job = partial(intake.arrest_followups, busy_reports=HotKeys.find(updates, "report_id"))
     return replay(job, reports, updates)

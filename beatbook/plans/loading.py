@@ -124,7 +124,8 @@ EXPORT_RECONCILE_SQL = f"""
                AS status,
            if(is_stored, differing, NULL) AS changed_fields
     FROM (SELECT try_cast(d.report_id AS BIGINT) AS id, count(*) AS n,
-                 count(s.report_id) > 0 AS is_stored, concat_ws(',', {_DIFFERING_FIELDS}) AS differing
+                 count(s.report_id) > 0 AS is_stored,
+                 concat_ws(',', {_DIFFERING_FIELDS}) AS differing
           FROM records d LEFT JOIN (SELECT DISTINCT * FROM incident_reports) s
                          ON s.report_id = try_cast(d.report_id AS BIGINT)
           WHERE regexp_full_match(d.report_id, '[0-9]{{1,18}}') GROUP BY id)"""

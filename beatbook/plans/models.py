@@ -1,4 +1,4 @@
-"""Queries that fit a model. Predictive ones learn from the time before 2017 and answer for the rest."""
+"""Queries that fit a model. Predictive ones learn from before 2017 and answer for the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -32,7 +32,7 @@ LEADING_SHARES_STATEMENT = """
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's three leading resolutions in the downtown zone, asked in two SQL statements."""
+    """Each district's three leading resolutions in the downtown zone, asked as SQL text."""
     incidents = load_incidents(spark, data_dir)
     zone = zones.zone_incidents(incidents)
     shares = run_sql(spark, ZONE_SHARES_STATEMENT, incidents=incidents, zone=zone)

@@ -18,7 +18,8 @@ WEEKDAY_HOUR_MATRIX_SQL = f"""
     counted AS (
         SELECT district, hour_num, isodow(day) AS d FROM incidents
         WHERE district <> 'NA' AND ts IS NOT NULL)
-    SELECT district, hour_num, count(*) FILTER (d = 1) AS monday, count(*) FILTER (d = 2) AS tuesday,
+    SELECT district, hour_num,
+           count(*) FILTER (d = 1) AS monday, count(*) FILTER (d = 2) AS tuesday,
            count(*) FILTER (d = 3) AS wednesday, count(*) FILTER (d = 4) AS thursday,
            count(*) FILTER (d = 5) AS friday, count(*) FILTER (d = 6) AS saturday,
            count(*) FILTER (d = 7) AS sunday, count(d) AS incidents

@@ -62,7 +62,7 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.hotspot_regions(load_reports(spark, data_dir))
 
 
-# Passes the least id along links(a, b), which holds both directions and loops, until nothing changes.
+# Passes the least id along links(a, b), which holds both directions and loops, until it settles.
 _LEAST_LINKED = """
     labels(id, label) USING KEY (id) AS (
         SELECT a, min(b) FROM links GROUP BY a

@@ -54,7 +54,8 @@ def category_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 # which folding has freed.
 CATEGORY_CLEANUP_SQL = rf"""
     WITH spellings AS (
-        SELECT category AS raw_category, {_FOLDED.format("category")} AS spelt, count(*) AS incidents
+        SELECT category AS raw_category, {_FOLDED.format("category")} AS spelt,
+               count(*) AS incidents
         FROM incident_reports WHERE category IS NOT NULL GROUP BY ALL),
     listed AS (SELECT category, {_FOLDED.format("category")} AS label FROM offense_categories),
     distances AS (

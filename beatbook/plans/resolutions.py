@@ -62,8 +62,8 @@ ARREST_RATES_BY_YEAR_SQL = f"""
                count(*) FILTER (resolution = 'NONE') / count(*) AS unresolved_share
         FROM incidents WHERE day IS NOT NULL GROUP BY ALL)
     SELECT r.*, p.arrest_share AS previous_arrest_share
-    FROM rates r
-    LEFT JOIN rates p ON p.category IS NOT DISTINCT FROM r.category AND p.year_num = r.year_num - 1"""
+    FROM rates r LEFT JOIN rates p ON p.category IS NOT DISTINCT FROM r.category
+                                  AND p.year_num = r.year_num - 1"""
 
 
 def adjusted_arrest_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,4 +66,5 @@ MERGED = f"""
                   PARTITION BY report_id ORDER BY changed_at DESC, update_id DESC) = 1)
         WHERE change_kind <> 'delete'
         UNION
-        SELECT report_id, {FIELDS}, NULL FROM incident_reports ANTI JOIN report_updates USING (report_id))"""
+        SELECT report_id, {FIELDS}, NULL
+        FROM incident_reports ANTI JOIN report_updates USING (report_id))"""

@@ -6,7 +6,8 @@ from beatbook.operators import trends
 from beatbook.plans.shared_sql import INCIDENTS
 from beatbook.sources.tables import load_reports, load_table
 
-_ALL_DAYS = "unnest((SELECT generate_series(min(day), max(day), INTERVAL 1 DAY) FROM incidents))::DATE"
+_ALL_DAYS = """unnest((
+    SELECT generate_series(min(day), max(day), INTERVAL 1 DAY) FROM incidents))::DATE"""
 
 _COMPLETE_MONTHS = """unnest((
     SELECT range(date_trunc('month', min(day)), date_trunc('month', max(day)), INTERVAL 1 MONTH)
@@ -26,8 +27,8 @@ YEAR_TO_DATE_CHANGE_SQL = f"""
         FROM incidents WHERE day IS NOT NULL GROUP BY category, year_num)
     SELECT y.category, y.year_num, y.n AS incidents, coalesce(p.n, 0) AS previous_incidents,
            (y.n - p.n) / nullif(p.n, 0) AS growth
-    FROM yearly y
-    LEFT JOIN yearly p ON p.category IS NOT DISTINCT FROM y.category AND p.year_num = y.year_num - 1"""
+    FROM yearly y LEFT JOIN yearly p ON p.category IS NOT DISTINCT FROM y.category
+                                    AND p.year_num = y.year_num - 1"""
 
 
 def daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ DAILY_SPIKES_SQL = f"""
         SELECT district, day, count(report_id) AS n,
                list(n) OVER (PARTITION BY district ORDER BY day
                              ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS baseline
-        FROM (SELECT district, {_ALL_DAYS} AS day FROM known) LEFT JOIN incidents USING (district, day)
+        FROM (SELECT district, {_ALL_DAYS} AS day FROM known)
+        LEFT JOIN incidents USING (district, day)
         GROUP BY district, day)
     SELECT district, day AS incident_date, n AS incidents, list_avg(baseline) AS baseline_mean,
            list_stddev_pop(baseline) AS baseline_sd
@@ -107,4 +109,5 @@ ZONE_TREND_BREAKS_SQL = f"""
            list_avg(later) AS mean_after
     FROM cuts WHERE list_sum(earlier) + list_sum(later) > 0
     QUALIFY row_number() OVER (PARTITION BY category ORDER BY
-        round(len(earlier) * list_var_pop(earlier) + len(later) * list_var_pop(later), 7), start) = 1"""
+        round(len(earlier) * list_var_pop(earlier) + len(later) * list_var_pop(later), 7),
+        start) = 1"""

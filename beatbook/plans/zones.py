@@ -110,7 +110,8 @@ WATCH_ZONE_TRENDS_SQL = f"""
                q.x_m::HUGEINT AS x1, q.y_m::HUGEINT AS y1
         FROM (SELECT zone_id, zone_name, unnest(ring) AS p, unnest(ring[2:] || ring[:1]) AS q
               FROM watch_zones
-              WHERE len(ring) >= 3 AND len([1 FOR c IN ring IF c.x_m IS NULL OR c.y_m IS NULL]) = 0)),
+              WHERE len(ring) >= 3
+                AND len([1 FOR c IN ring IF c.x_m IS NULL OR c.y_m IS NULL]) = 0)),
     sides AS (
         SELECT *, (x1 - x0) * (y_m - y0) - (y1 - y0) * (x_m - x0) AS side
         FROM (SELECT DISTINCT x_m, y_m FROM incidents WHERE located)

@@ -29,7 +29,9 @@ ZONE_FLAGS = ("zone_flag_a", "zone_flag_b")
 
 # The text fields that the export, the stored reports and the change feed have in common.
 INCIDENT_FIELDS = ("category", "date_text", "time_text", "district", "resolution", *ZONE_FLAGS)
-INCIDENT_COLUMNS = {field: name for field, name in EXPORT_COLUMNS.items() if name in INCIDENT_FIELDS}
+INCIDENT_COLUMNS = {
+    field: name for field, name in EXPORT_COLUMNS.items() if name in INCIDENT_FIELDS
+}
 
 # Grouping keys cut from the date and time text.
 STUDY_KEYS = ("year", "month", "hour")

@@ -39,7 +39,7 @@ def unpack_archive(files: DataFrame, path: str) -> int:
 
 
 def by_arrival(files: DataFrame, deliveries: int) -> list[DataFrame]:
-    """All files, split by ``fetched_at`` into ``deliveries`` of about equal number, earliest first."""
+    """All files, split by ``fetched_at`` into ``deliveries`` of similar size, earliest first."""
     return in_batches(files, epoch_minute("fetched_at"), deliveries)
 
 

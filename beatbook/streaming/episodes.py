@@ -9,7 +9,9 @@ from beatbook.sources.folders import checkpoint
 from beatbook.sources.versioned import VersionedTable
 from beatbook.streaming.job import LiveJob
 
-_SCHEMA = "address string, first_filed_at timestamp_ntz, last_filed_at timestamp_ntz, incidents bigint"
+_SCHEMA = (
+    "address string, first_filed_at timestamp_ntz, last_filed_at timestamp_ntz, incidents bigint"
+)
 
 
 def address_episodes(
@@ -22,8 +24,8 @@ def address_episodes(
     address and ``gap_hours`` of the clock, within which rows can't be too far apart. The spans are
     merged with the stored episodes around them, and only the episodes that change are written.
     """
-    key = ("address", "first_filed_at")
-    table = VersionedTable(reports.sparkSession, f"{folder}/output", _SCHEMA, key, live="incidents > 0")
+    spark, key = reports.sparkSession, ("address", "first_filed_at")
+    table = VersionedTable(spark, f"{folder}/output", _SCHEMA, key, live="incidents > 0")
     gap = f"INTERVAL {gap_hours} HOURS"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +42,7 @@ def address_episodes(
 
     filings = reports.where(has_text("address")).select("address", "filed_at")
     return LiveJob(
-        reports.sparkSession,
+        spark,
         folder,
         filings.writeStream.foreachBatch(apply),
         lambda: table.read().where(F.col("incidents") >= min_incidents),

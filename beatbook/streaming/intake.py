@@ -1,4 +1,4 @@
-"""Jobs that pass rows on exactly once: new exports, new reports and arrests that follow a report."""
+"""Jobs that pass rows on exactly once: new exports, new reports and follow-up arrests."""
 
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -28,6 +28,8 @@ REPORT_COLUMNS = (
     "filed_at",
 )
 
+_NO_BUSY_REPORTS = HotKeys(("report_id",))
+
 
 def export_ingest(
     spark: SparkSession,
@@ -42,7 +44,9 @@ def export_ingest(
     return appending(records.hint("rebalance", "year"), folder, partition_by=["year"])
 
 
-def dedup_reports(reports: DataFrame, folder: str, columns: Sequence[str] = REPORT_COLUMNS) -> LiveJob:
+def dedup_reports(
+    reports: DataFrame, folder: str, columns: Sequence[str] = REPORT_COLUMNS
+) -> LiveJob:
     """Append each ``report_id`` once, however much later it is delivered again."""
     return appending(first_delivery(reports.select(*columns), "report_id"), folder)
 
@@ -52,7 +56,7 @@ def arrest_followups(
     updates: DataFrame,
     folder: str,
     days: int = 30,
-    busy_reports: HotKeys = HotKeys(("report_id",)),
+    busy_reports: HotKeys = _NO_BUSY_REPORTS,
 ) -> LiveJob:
     """Append each update that records an arrest within ``days`` days of an unresolved report.
 

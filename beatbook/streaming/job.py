@@ -1,8 +1,9 @@
 """A streaming job with its output table, and the three ways in which jobs write one."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,15 +13,22 @@ from beatbook.sources.versioned import VersionedTable
 # The entry of a job's folder in which Spark keeps offsets and state.
 PROGRESS = "progress"
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # One store for each partition of a join, in place of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report would cost a lookup with every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Unless this is limited, every file of a backlog is looked up by a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# A starting query copies the session's settings, and mustn't find another's half taken out.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -41,26 +49,36 @@ class LiveJob:
         Spark fixes both at the first start, so size ``spark.sql.shuffle.partitions`` before that.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/{PROGRESS}")
-        with _streaming_defaults(self.spark):
-            return writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
+        with _STARTING:
+            settings = {"spark.sql.shuffle.partitions": self._cores}
+            if self.spark.conf.get(_STATE_PROVIDER, None) is None:
+                settings |= _STATE_ON_DISK
+            with _defaults(self.spark, settings):
+                return writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        with _streaming_defaults(self.spark):
+        with _defaults(self.spark, {_LISTING_TASKS: self._cores}):
             query = self.start(availableNow=True)
             try:
                 query.awaitTermination()
             finally:
                 query.stop()
 
+    @property
+    def _cores(self) -> str:
+        return str(self.spark.sparkContext.defaultParallelism)
+
 
 def appending(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> LiveJob:
     """Append the stream to a Parquet table. Spark's file log makes each row appear exactly once."""
     spark, path = rows.sparkSession, f"{folder}/output"
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return LiveJob(
-        spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(path).select(rows.columns)
-    )
+
+    def read() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+    return LiveJob(spark, folder, writer, read)
 
 
 def upserting(
@@ -69,17 +87,18 @@ def upserting(
     key: Sequence[str],
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> LiveJob:
-    """Keep a table of a streaming aggregate, writing only the groups that a batch changes."""
+    """Keep a table of a streaming aggregate, writing only the groups that a batch changes.
+
+    ``present`` turns the stored groups into what readers see.
+    """
     table = VersionedTable(totals.sparkSession, f"{folder}/output", totals.schema, key=tuple(key))
     # The rows are totals, not increments, so writing a batch again after a stop does no harm.
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.add(rows))
     return LiveJob(totals.sparkSession, folder, writer, lambda: present(table.read()))
 
 
-def replacing(
-    totals: DataFrame, folder: str, present: Callable[[DataFrame], DataFrame]
-) -> LiveJob:
-    """Rewrite a table after every batch from all groups of a small streaming aggregate."""
+def replacing(totals: DataFrame, folder: str, present: Callable[[DataFrame], DataFrame]) -> LiveJob:
+    """After every batch, write what ``present`` makes of all groups of a small aggregate."""
     table = VersionedTable(totals.sparkSession, f"{folder}/output", present(totals).schema)
     writer = totals.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda rows, _: table.replace(present(rows)))
@@ -87,15 +106,8 @@ def replacing(
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for a while; a starting query copies them."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = {
-        **_STATE_ON_DISK,
-        "spark.sql.shuffle.partitions": cores,
-        # Otherwise each new file is looked up by a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, and take them out again afterwards."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:

@@ -16,8 +16,10 @@ _STEPS_PER_WEEK = 7 * _STEPS_PER_DAY
 _COUNTERS = _STEPS_PER_DAY + _STEPS_PER_WEEK + _STEPS_PER_DAY - 1
 
 
-def surge_alerts(reports: DataFrame, folder: str, min_incidents: int = 3, factor: int = 2) -> LiveJob:
-    """The windows with ``min_incidents`` filings or more and ``factor`` times those of the day before.
+def surge_alerts(
+    reports: DataFrame, folder: str, min_incidents: int = 3, factor: int = 2
+) -> LiveJob:
+    """Windows with at least ``min_incidents`` filings and ``factor`` times those a day earlier.
 
     The state has one row of six-hour counters per district, category and week, which holds all that
     the week's alerts depend on. When a batch touches a week, its list of alerts is written anew.

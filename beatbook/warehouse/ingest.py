@@ -18,7 +18,10 @@ def incident_table(
 
 
 def ingest(
-    spark: SparkSession, source: str, destination: str, columns: Mapping[str, str] = INCIDENT_COLUMNS
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    columns: Mapping[str, str] = INCIDENT_COLUMNS,
 ) -> DataFrame:
     """Replace the table at ``destination`` with all records of the export, and read it back.
 

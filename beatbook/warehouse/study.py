@@ -8,10 +8,9 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatbook.operators import districts, resolutions, volume, zones
-from beatbook.operators.relational import count_by
+from beatbook.operators.relational import count_by, small_frame
 from beatbook.schema import INCIDENT_COLUMNS, text_schema
 from beatbook.sources.exports import normalize, read_raw
 from beatbook.sources.folders import scratch_table
@@ -39,7 +38,9 @@ TOPICS = {
     "district": Topic(districts.district_counts, ("district",)),
     "month": Topic(volume.monthly_counts, ("year", "month"), ("year_month string",)),
     "hour": Topic(_hours_of_dates, ("date_text", "hour", "category")),
-    "patrol": Topic(districts.top_categories_by_hour, ("district", "hour", "category"), ("rank int",)),
+    "patrol": Topic(
+        districts.top_categories_by_hour, ("district", "hour", "category"), ("rank int",)
+    ),
     "resolution": Topic(
         resolutions.resolution_shares,
         ("category", "resolution"),
@@ -50,7 +51,10 @@ TOPICS = {
 
 
 def run_study(
-    spark: SparkSession, source: str, destination: str, columns: Mapping[str, str] = INCIDENT_COLUMNS
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    columns: Mapping[str, str] = INCIDENT_COLUMNS,
 ) -> dict[str, DataFrame]:
     """Write every topic's table under ``destination`` and return them as read back.
 
@@ -70,8 +74,8 @@ def run_study(
         writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in TOPICS]
     for finished in writes:
         finished.result()
-    pointer = spark.range(0, 1, numPartitions=1).select(F.lit(run).alias("run"))
-    _current_run(spark, destination).replace(pointer)
+    current = _current_run(spark, destination)
+    current.replace(small_frame(spark, [(run,)], current.schema))
     return read_study(spark, destination)
 
 
@@ -87,7 +91,7 @@ def read_study(spark: SparkSession, destination: str) -> dict[str, DataFrame]:
 
 
 def stack_topics(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All topics as one table: ``topic``, ``key1`` to ``key3`` (null if unused) and ``incidents``."""
+    """One table of ``topic``, ``key1`` to ``key3``, null where unused, and ``incidents``."""
 
     def stacked(name: str) -> DataFrame:
         keys = zip((*TOPICS[name].keys, "NULL", "NULL"), ("key1", "key2", "key3"))

@@ -11,7 +11,7 @@ from beatbook.schema import EXPORT_COLUMNS, STUDY_KEYS, text_schema
 from beatbook.sources.exports import CSV_DIALECT, read_header, read_lines, require_fields
 from beatbook.sources.folders import scratch_table
 from beatbook.sources.tables import with_study_keys
-from beatbook.sources.versioned import VersionedTable
+from beatbook.sources.versioned import VersionedTable, publish
 
 ACCEPTED = "accepted"
 
@@ -75,11 +75,10 @@ def ingest_validated(
 
     schema = text_schema(*_ORIGIN, *columns.values(), *STUDY_KEYS)
     incidents = VersionedTable(spark, f"{destination}/incidents", schema, partition_by="year")
-    quarantine = VersionedTable(spark, f"{destination}/quarantine", text_schema(*_ORIGIN, "verdict"))
-    quarantine.replace(checked.where(~is_accepted).select(*_ORIGIN, "verdict").hint("rebalance"))
     incidents.replace(with_study_keys(checked.where(is_accepted).drop("verdict")))
+    rejected = checked.where(~is_accepted).select(*_ORIGIN, "verdict").hint("rebalance")
 
-    load = ValidatedLoad(incidents.read(), quarantine.read())
+    load = ValidatedLoad(incidents.read(), publish(rejected, f"{destination}/quarantine"))
     read, stored = checked.count(), load.verdicts().count()
     if read != stored:
         raise RuntimeError(f"{read} records were read from {source}, but {stored} were stored")

@@ -93,11 +93,17 @@ def awkward_tables(seed: int = 0, size: int = 1500) -> dict[str, list[dict]]:
 
 # U+FF5A sorts before U+1F6B2 by code point, but after it in UTF-16.
 _CATEGORIES = ["ASSAULT", "LARCENY/THEFT", "DRUG/NARCOTIC", "HIT, RUN", "\uff5a", "\U0001f6b2"]
-_ODD_CATEGORIES = [None, None, "", " ", "assault ", "ASSUALT", "CAFÉ", "café", "CAFE", "ASSAULT\xa0"]
+_ODD_CATEGORIES = [
+    None, None, "", " ", "assault ", "ASSUALT", "CAFÉ", "café", "CAFE", "ASSAULT\xa0"
+]
 _DISTRICTS = ["SOUTHERN", "MISSION", "NORTHERN", "PARK"]
 _RESOLUTIONS = ["NONE", "NONE", "ARREST, BOOKED", "ARREST, CITED", "UNFOUNDED", None, "", "none"]
-_FLAGS = [None, None, "0", "1", "01", "1.0", " 1", "1 ", "+1", "1.5", "-1", "11", "x", "", "1d", "١"]
-_TEXTS = ["SHOVED CLERK", " shoved clerk", 'SAID "STOP, THIEF"', "C:\\scan\\", '"', "路口 🚲", "", None]
+_FLAGS = [
+    None, None, "0", "1", "01", "1.0", " 1", "1 ", "+1", "1.5", "-1", "11", "x", "", "1d", "١"
+]
+_TEXTS = [
+    "SHOVED CLERK", " shoved clerk", 'SAID "STOP, THIEF"', "C:\\scan\\", '"', "路口 🚲", "", None
+]
 _ADDRESSES = ["1 MAIN ST", "1 MAIN ST", "1 main st", "2 SIDE AV", "CAFE\u0301 LANE", "", None]
 _ODD_TIMES = [None, "", "9:05", "24:00", "25:10", "12:60", "0905", "09:05:00", "7", "１２:00"]
 _ODD_DATES = [
@@ -139,9 +145,15 @@ def _awkward_report(rng: random.Random, report_id: int) -> dict:
     anchors = ["2016-03-13", "2016-11-06", "2016-02-29", "2015-12-15", "2017-12-15", "2013-01-01"]
     day = date.fromisoformat(rng.choice([*anchors, "2018-03-01"]))
     day += timedelta(rng.choice([0, 0, 0, 1, -1, 2, 3, 30, -30, rng.randrange(-60, 60)]))
-    start = datetime(day.year, day.month, day.day, rng.choice([0, 1, 2, 8, 23]), rng.choice([0, 30]))
-    delay = timedelta(hours=rng.choice([0, 6, 24, -3, 2000]), microseconds=rng.choice([0, 0, 1, -1]))
-    x, y = _sometimes(rng, [rng.randint(-6, 6) * rng.choice([1, 100, 200]) for _ in "xy"], _ODD_POSITIONS)
+    start = datetime(
+        day.year, day.month, day.day, rng.choice([0, 1, 2, 8, 23]), rng.choice([0, 30])
+    )
+    delay = timedelta(
+        hours=rng.choice([0, 6, 24, -3, 2000]), microseconds=rng.choice([0, 0, 1, -1])
+    )
+    x, y = _sometimes(
+        rng, [rng.randint(-6, 6) * rng.choice([1, 100, 200]) for _ in "xy"], _ODD_POSITIONS
+    )
     return {
         "report_id": report_id,
         "case_no": _sometimes(rng, rng.randrange(600), [None, 1, 1]),
@@ -184,7 +196,9 @@ def _awkward_line(rng: random.Random, stored: list[dict]) -> str:
     fields = _sometimes(rng, fields, [fields[:2], fields[:4], fields[:8], [*fields, "extra", 7]])
     line = io.StringIO()
     csv.writer(line, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
-    return _sometimes(rng, line.getvalue().removesuffix("\r\n"), ["", "  ", HEADER, "#1", ",,,,,,,,"])
+    return _sometimes(
+        rng, line.getvalue().removesuffix("\r\n"), ["", "  ", HEADER, "#1", ",,,,,,,,"]
+    )
 
 
 def _awkward_exports(rng: random.Random, stored: list[dict]) -> list[dict]:

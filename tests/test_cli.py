@@ -29,7 +29,11 @@ def test_list_describes_every_query(run):
 
 @pytest.mark.parametrize(
     ("command", "message"),
-    [("study", "zone: 1 rows"), ("validate", "1 accepted, 1 in quarantine"), ("load-new", "1 new files")],
+    [
+        ("study", "zone: 1 rows"),
+        ("validate", "1 accepted, 1 in quarantine"),
+        ("load-new", "1 new files"),
+    ],
 )
 def test_loading_commands_report_what_they_did(run, export, tmp_path, command, message):
     assert message in run(command, export, tmp_path / "out")

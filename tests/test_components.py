@@ -35,7 +35,9 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, edges_per_task):
 
 
 def test_diagonal_through_the_corners_of_many_blocks_is_one_component(spark):
-    points = spark.range(-40, 40).selectExpr("id AS x", "-id - 1 AS y", "id AS node", "2L AS weight")
+    points = spark.range(-40, 40).selectExpr(
+        "id AS x", "-id - 1 AS y", "id AS node", "2L AS weight"
+    )
     labelled = grid_components(points, [Axis("x", 1, 4), Axis("y", 1, 4)], edges_per_task=5)
     assert labelled.count() == 80
     totals = labelled.select("component", "component_points", "component_weight").distinct()
@@ -43,7 +45,9 @@ def test_diagonal_through_the_corners_of_many_blocks_is_one_component(spark):
 
 
 @pytest.mark.parametrize("block", [1, 3])
-def test_chains_and_regions_do_not_depend_on_the_size_of_blocks(spark, awkward_dir, small_dir, block):
+def test_chains_and_regions_do_not_depend_on_the_size_of_blocks(
+    spark, awkward_dir, small_dir, block
+):
     reports = load_reports(spark, awkward_dir)
     chains = hotspots.near_repeat_chains(reports, block_cells=block, block_days=block + 2)
     assert_matches_sql(chains, places.NEAR_REPEAT_CHAINS_SQL, awkward_dir)

@@ -51,7 +51,9 @@ def test_date_parts_accept_only_real_padded_dates(zoned):
 def test_month_label_also_accepts_unpadded_dates(zoned):
     for text, *parts in enrichment.with_month_label(column(zoned, "date_text", DATES)).collect():
         day = parsed(r"(\d\d?)/(\d\d?)/(\d{4})", text)
-        assert parts == ([f"{day.year:04d}/{day.month:02d}", day.date()] if day else [None] * 2), text
+        assert parts == (
+            [f"{day.year:04d}/{day.month:02d}", day.date()] if day else [None] * 2
+        ), text
 
 
 def test_time_features_keep_the_wall_clock(zoned):
@@ -81,7 +83,9 @@ def test_date_parts_take_another_format(spark):
 
 
 def test_epoch_minutes_go_down_and_convert_back(zoned):
-    moments = [datetime.min, datetime.max, datetime(1969, 12, 31, 23, 59, 30), datetime(2016, 3, 13, 2, 30)]
+    moments = [
+        datetime.min, datetime.max, datetime(1969, 12, 31, 23, 59, 30), datetime(2016, 3, 13, 2, 30)
+    ]
     minute = dates.epoch_minute("filed_at")
     rows = column(zoned, "filed_at", moments).select("*", minute, dates.from_epoch_minute(minute))
     for moment, number, back in rows.collect():

@@ -33,9 +33,13 @@ def scatter(rng, n: int, x=(-6000, 6000), y=(-6000, 6000), days=(0, 1400), **val
 def test_busy_places_busy_days_and_large_cases_are_not_outbreaks(spark):
     rng = random.Random(0)
     rows = scatter(rng, 6000) + scatter(rng, 3000, x=(100, 110), y=(100, 110))
-    rows += scatter(rng, 400, days=(700, 701)) + scatter(rng, 200, (100, 110), (100, 110), (700, 701))
+    rows += scatter(rng, 400, days=(700, 701))
+    rows += scatter(rng, 200, x=(100, 110), y=(100, 110), days=(700, 701))
     rows += scatter(rng, 60, x=(900, 901), y=(900, 901), days=(50, 51), case_no=1)
-    rows += [{"date_text": "UNKNOWN", "x_m": 5, "y_m": 5}, {"date_text": "01/01/2015", "x_m": 0, "y_m": 0}] * 50
+    rows += [
+        {"date_text": "UNKNOWN", "x_m": 5, "y_m": 5},
+        {"date_text": "01/01/2015", "x_m": 0, "y_m": 0},
+    ] * 50
     assert space_time_cluster_scan(builders.reports(spark, rows, category="A")).collect() == []
 
 
@@ -70,7 +74,9 @@ def test_outbreaks_agree_with_a_recount_and_do_not_overlap(spark, medium_dir):
         then = own.day.between(pd.Timestamp(window.first_date), pd.Timestamp(window.last_date))
         cases, expected = (there & then).sum(), there.sum() * then.mean()
         assert (window.cases, window.expected) == pytest.approx((cases, expected))
-        assert window.log_likelihood_ratio == pytest.approx(cases * log(cases / expected) - cases + expected)
+        assert window.log_likelihood_ratio == pytest.approx(
+            cases * log(cases / expected) - cases + expected
+        )
         assert 0 <= window.p_value <= 0.01
     for a, b in combinations(found, 2):
         assert not (
@@ -91,7 +97,9 @@ def test_phrases_across_categories_are_themes_and_category_words_are_not(spark):
     ]
     rows.append({"category": "THEFT", "descript": "BUS STOP", "date_text": "UNKNOWN"})
     reports = builders.reports(spark, rows)
-    themes = description_themes(reports.union(reports)).select("theme", "year_num", "reports", "share_of_year")
+    themes = description_themes(reports.union(reports)).select(
+        "theme", "year_num", "reports", "share_of_year"
+    )
     assert builders.tuples(themes) == [
         ("BUS STOP", 2015, 3, 3 / 11),
         ("NO WITNESS", 2015, 3, 3 / 11),
@@ -108,10 +116,14 @@ def test_words_that_chase_each_other_stay_separate_themes(spark):
 
 
 def test_theme_counts_agree_with_a_recount(spark, data_dir):
-    texts = ask(data_dir, "SELECT year_num, descript FROM reports WHERE descript <> '' AND day IS NOT NULL")
+    texts = ask(
+        data_dir, "SELECT year_num, descript FROM reports WHERE descript <> '' AND day IS NOT NULL"
+    )
     words = texts.descript.map(lambda text: set(re.findall(r"\w+", text.upper())))
     themes = models.description_themes(spark, data_dir).toPandas()
     assert len(themes) and (themes.top_category_share <= 0.6).all()
     for theme, years in themes.groupby("theme"):
         holds = ~words.map(set(theme.upper().split()).isdisjoint)
-        assert dict(zip(years.year_num, years.reports)) == texts.year_num[holds].value_counts().to_dict()
+        assert dict(
+            zip(years.year_num, years.reports)
+        ) == texts.year_num[holds].value_counts().to_dict()

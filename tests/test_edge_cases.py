@@ -13,7 +13,9 @@ from tests.builders import tuples
 
 def daily(spark, counts: list[int]):
     days = (date(2016, 1, 1) + timedelta(n) for n, count in enumerate(counts) for _ in range(count))
-    return builders.reports(spark, [{"date_text": f"{day:%m/%d/%Y}"} for day in days], district="PARK")
+    return builders.reports(
+        spark, [{"date_text": f"{day:%m/%d/%Y}"} for day in days], district="PARK"
+    )
 
 
 def monthly(spark, counts: list[int]):
@@ -23,7 +25,9 @@ def monthly(spark, counts: list[int]):
     return builders.reports(spark, rows, district="PARK", category="A", zone_flag_a="1")
 
 
-@pytest.mark.parametrize(("last_day", "spikes"), [(5, []), (6, [("PARK", date(2016, 1, 29), 6, 2, 1)])])
+@pytest.mark.parametrize(
+    ("last_day", "spikes"), [(5, []), (6, [("PARK", date(2016, 1, 29), 6, 2, 1)])]
+)
 def test_exactly_three_deviations_is_no_spike(spark, last_day, spikes):
     assert tuples(trends.daily_spikes(daily(spark, [1, 3] * 14 + [last_day]))) == spikes
 
@@ -35,7 +39,9 @@ def test_spike_after_four_empty_weeks_has_a_baseline_of_zero(spark):
 
 @pytest.mark.parametrize(("counts", "slope"), [([4], None), ([3, 0, 3], 0), ([1, 3, 5], 2)])
 def test_slope_of_short_series(spark, counts, slope):
-    assert tuples(trends.category_trend_slopes(monthly(spark, counts))) == [("PARK", "A", sum(counts), slope)]
+    assert tuples(trends.category_trend_slopes(monthly(spark, counts))) == [
+        ("PARK", "A", sum(counts), slope)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -52,10 +58,14 @@ def test_tied_breaks_go_to_the_earliest_month(spark, counts, breaks):
 
 
 def test_trends_span_the_whole_calendar(spark):
-    rows = [{"date_text": text} for text in ("01/01/0001", "11/30/9999", "11/30/9999", "12/31/9999")]
+    rows = [
+        {"date_text": text} for text in ("01/01/0001", "11/30/9999", "11/30/9999", "12/31/9999")
+    ]
     reports = builders.reports(spark, rows, district="PARK", category="A", zone_flag_b="1")
     assert tuples(trends.zone_trend_breaks(reports)) == [("A", date(9999, 11, 1), 1 / 119_986, 2)]
-    assert trends.category_trend_slopes(reports).first().slope == pytest.approx(6 / 119_987 / 119_988)
+    assert trends.category_trend_slopes(reports).first().slope == pytest.approx(
+        6 / 119_987 / 119_988
+    )
 
 
 def test_nobody_is_posted_without_incidents(spark):
@@ -66,7 +76,9 @@ def test_nobody_is_posted_without_incidents(spark):
 
 def test_peak_window_crosses_midnight_and_may_start_in_an_empty_hour(spark):
     rows = [{"time_text": text} for text in ("23:10", "00:10", "12:00")]
-    windows = patrol.peak_patrol_windows(builders.reports(spark, rows, district="PARK", category="A"))
+    windows = patrol.peak_patrol_windows(
+        builders.reports(spark, rows, district="PARK", category="A")
+    )
     assert tuples(windows) == [("PARK", "A", 21, 2, 3, 2 / 3)]
 
 
@@ -81,7 +93,9 @@ def edits(a: str, b: str) -> int:
 def test_cleanup_finds_the_nearest_label_of_every_short_spelling(spark, labels):
     spellings = ["".join(letters) for n in range(8) for letters in product("AÉ🚲", repeat=n)]
     reports = builders.reports(spark, [{"category": spelling} for spelling in spellings])
-    code_list = builders.frame(spark, "offense_categories", [{"category": label} for label in labels])
+    code_list = builders.frame(
+        spark, "offense_categories", [{"category": label} for label in labels]
+    )
     mapped = quality.category_cleanup(reports, code_list).collect()
     assert len(mapped) == len(spellings)
     for row in mapped:
@@ -94,7 +108,9 @@ def test_zone_holds_its_outline_but_not_the_next_metre(spark):
     zones = builders.frame(spark, "watch_zones", [{"zone_id": 1, "ring": diamond}])
     marks = [-1001, -1000, -873, -872, -128, -1, 0, 1, 127, 128, 872, 873, 999, 1000, 1001]
     points = set(product(marks, repeat=2))
-    held = polygons.with_zones(builders.reports(spark, [{"x_m": x, "y_m": y} for x, y in points]), zones)
+    held = polygons.with_zones(
+        builders.reports(spark, [{"x_m": x, "y_m": y} for x, y in points]), zones
+    )
     inside = [(x, y) for x, y in points if 0 < abs(x) + abs(y) <= 1000]
     assert sorted(tuples(held.select("x_m", "y_m"))) == sorted(inside)
 
@@ -112,5 +128,7 @@ def test_history_can_be_read_as_of_any_moment(spark):
         builders.reports(spark, [{"resolution": "NONE", "filed_at": day(10)}]),
         builders.updates(spark, changes, report_id=1),
     )
-    states = [tuples(history.resolutions_as_of(versions, day(number))) for number in (9, 10, 13, 20)]
+    states = [
+        tuples(history.resolutions_as_of(versions, day(number))) for number in (9, 10, 13, 20)
+    ]
     assert states == [[], [(1, "NONE")], [(1, "ARREST, BOOKED")], []]

@@ -43,8 +43,8 @@ def test_address_reach_counts_an_address_once_in_twelve_months(spark, data_dir):
     compared = ask(
         data_dir,
         """WITH counted AS (
-               SELECT district, date_trunc('month', day)::DATE AS month_start, address FROM incidents
-               WHERE district <> 'NA' AND address <> '' AND day IS NOT NULL)
+               SELECT district, date_trunc('month', day)::DATE AS month_start, address
+               FROM incidents WHERE district <> 'NA' AND address <> '' AND day IS NOT NULL)
            SELECT result.incidents, true_incidents, approx_addresses AS estimate, truth
            FROM result FULL JOIN (
                SELECT m.district, m.month_start, count(*) AS true_incidents,
@@ -63,14 +63,16 @@ def test_filing_delays_lie_within_half_a_percent_of_their_rank(spark, data_dir):
         data_dir,
         """SELECT * FROM (SELECT [category] AS key, * FROM result)
            FULL JOIN (SELECT [category] AS key,
-                             list_sort(list(floor((epoch_us(filed_at) - epoch_us(ts)) / 6e7))) AS delays
+                             list_sort(list(floor(epoch_us(filed_at - ts) / 6e7))) AS delays
                       FROM incidents WHERE ts IS NOT NULL GROUP BY ALL) USING (key)""",
         result=queries.approx_filing_delay(spark, data_dir),
     )
     for row in compared.itertuples():
         assert row.incidents == len(row.delays)
         for name, per_mille in [("p50_minutes", 500), ("p90_minutes", 900), ("p99_minutes", 990)]:
-            low, high = (-(-row.incidents * rank // 1000) - 1 for rank in (per_mille - 5, per_mille + 5))
+            low, high = (
+                -(-row.incidents * rank // 1000) - 1 for rank in (per_mille - 5, per_mille + 5)
+            )
             assert row.delays[low] <= getattr(row, name) <= row.delays[high]
 
 
@@ -102,7 +104,8 @@ def test_audit_sample_favours_neither_low_nor_high_ids(spark, medium_dir):
     drawn = ask(
         medium_dir,
         """SELECT report_id < middle AS is_low
-           FROM (SELECT report_id, median(report_id) OVER (PARTITION BY district, category) AS middle
+           FROM (SELECT report_id,
+                        median(report_id) OVER (PARTITION BY district, category) AS middle
                  FROM reports)
            JOIN result USING (report_id) WHERE stratum_reports > 40""",
         result=queries.audit_sample(spark, medium_dir),

@@ -44,7 +44,9 @@ def test_broken_quoting_stays_within_its_line(spark, tmp_path):
 
 
 def test_wider_export_in_another_order_is_read_by_name(spark, tmp_path):
-    folder = export(tmp_path / "in", "a.csv", "x,09:30,1,03/04/2011", header="Other,CLOCK,In.`A`,day")
+    folder = export(
+        tmp_path / "in", "a.csv", "x,09:30,1,03/04/2011", header="Other,CLOCK,In.`A`,day"
+    )
     columns = {"Day": "date_text", "Clock": "time_text", "in.`a`": "zone_flag_a"}
     table = ingest(spark, folder, str(tmp_path / "out"), columns)
     assert table.columns == ["date_text", "time_text", "zone_flag_a", "year", "month", "hour"]
@@ -128,14 +130,20 @@ def test_loader_recovers_from_a_stop_and_then_adds_nothing(spark, tmp_path):
 
     assert loader().run() == 3
     assert loader().run() == 0
-    assert sorted(row[1:] for row in tuples(loader().records_per_file())) == [(2, 1), (2, 1), (2, 2)]
+    assert sorted(row[1:] for row in tuples(loader().records_per_file())) == [
+        (2, 1), (2, 1), (2, 2)
+    ]
     assert loader().loaded_files.read().count() == 4
 
 
 def test_loader_does_not_parse_loaded_files_again(spark, tmp_path):
-    loader = DeliveryLoader(spark, export(tmp_path / "in", "a.csv", record(1)), str(tmp_path / "out"))
+    loader = DeliveryLoader(
+        spark, export(tmp_path / "in", "a.csv", record(1)), str(tmp_path / "out")
+    )
     loader.run()
-    export(tmp_path / "in", "a.csv", record(1), record(1), header="a header that would fail the load")
+    export(
+        tmp_path / "in", "a.csv", record(1), record(1), header="a header that would fail the load"
+    )
     export(tmp_path / "in", "b.csv", record(2))
     loader.run()
     assert sorted(tuples(loader.records.read().select("report_id"))) == [("1",), ("2",)]

@@ -35,7 +35,9 @@ def least_mean_distance(points: np.ndarray) -> float:
             low, high = (low, right) if cost(left) <= cost(right) else (left, high)
         return cost(low)
 
-    return lowest(lambda x: lowest(lambda y: mean_distance(points, (x, y)), points[:, 1]), points[:, 0])
+    return lowest(
+        lambda x: lowest(lambda y: mean_distance(points, (x, y)), points[:, 1]), points[:, 0]
+    )
 
 
 def assert_best_post(post, points: np.ndarray) -> None:
@@ -60,7 +62,9 @@ def test_every_post_is_within_a_thousandth_of_the_best(spark, data_dir):
     "points",
     [
         pytest.param([(7, -3)] * 3, id="one place"),
-        pytest.param([(10, 10)] * 501 + [(5000, 9000)] * 499, id="two places of nearly equal weight"),
+        pytest.param(
+            [(10, 10)] * 501 + [(5000, 9000)] * 499, id="two places of nearly equal weight"
+        ),
         pytest.param([(10, 10)] * 5000 + [(11, 10)], id="one place outweighs all"),
         pytest.param([(n**3, 2 * n**3) for n in range(1, 60)], id="a line"),
         pytest.param([(1, 2), (3, 1), (2, 5), (4, 4), (2**31 - 1, -(2**31))], id="a far outlier"),
@@ -77,7 +81,9 @@ def greedy_beats(points, beats: int = 12) -> list[tuple]:
     while uncovered and len(picks) < beats:
         x, y = max(centres, key=lambda c: sum(uncovered[c[0] + dx, c[1] + dy] for dx, dy in STEPS))
         gained = sum(uncovered.pop((x + dx, y + dy), 0) for dx, dy in STEPS)
-        picks.append((len(picks) + 1, x, y, gained, (len(points) - uncovered.total()) / len(points)))
+        picks.append(
+            (len(picks) + 1, x, y, gained, (len(points) - uncovered.total()) / len(points))
+        )
     return picks
 
 
@@ -106,7 +112,9 @@ def assert_good_clusters(clusters, points: np.ndarray) -> None:
 
     quarters = (points - points.min(axis=0)) * 4 // np.maximum(np.ptp(points, axis=0), 1)
     boxes = np.minimum(quarters, 3) @ [4, 1]
-    grid_error = sum(points[boxes == box].var(axis=0).sum() * (boxes == box).sum() for box in set(boxes))
+    grid_error = sum(
+        points[boxes == box].var(axis=0).sum() * (boxes == box).sum() for box in set(boxes)
+    )
     assert sum(cluster.squared_error for cluster in clusters) <= 1.001 * grid_error
 
 

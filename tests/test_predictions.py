@@ -23,7 +23,8 @@ def test_arrest_scores_beat_the_category_rate(spark, data_dir):
         data_dir,
         f"""WITH training AS (SELECT * FROM reports WHERE {EARLY} AND resolution IS NOT NULL)
             SELECT probability, r.report_id, r.arrested::INT AS label, resolution,
-                   s.arrested IS NOT DISTINCT FROM if(resolution IS NULL, NULL, r.arrested) AS agrees,
+                   s.arrested IS NOT DISTINCT FROM if(resolution IS NULL, NULL, r.arrested)
+                       AS agrees,
                    coalesce(rate, (SELECT avg(arrested::INT) FROM training)) AS rate
             FROM (FROM reports WHERE NOT {EARLY}) r FULL JOIN result s ON s.report_id = r.report_id
             LEFT JOIN (SELECT category, avg(arrested::INT) AS rate FROM training GROUP BY ALL)
@@ -34,14 +35,19 @@ def test_arrest_scores_beat_the_category_rate(spark, data_dir):
     assert scored.agrees.all() and scored.probability.between(0, 1).all()
     known = scored[scored.resolution.notna()]
     if len(known) >= 1000:
-        assert ((known.probability - known.label) ** 2).mean() < ((known.rate - known.label) ** 2).mean()
+        errors = (known[["probability", "rate"]].sub(known.label, axis=0) ** 2).mean()
+        assert errors.probability < errors.rate
 
 
 def test_arrest_score_ignores_the_outcome_and_survives_training_on_one_outcome(spark, tmp_path):
     path = str(tmp_path / "model")
-    arrests.train_arrest_model(builders.reports(spark, [{}] * 50, category="A", resolution="NONE"), path)
+    arrests.train_arrest_model(
+        builders.reports(spark, [{}] * 50, category="A", resolution="NONE"), path
+    )
     new = [{"resolution": "NONE"}, {"resolution": "ARREST, CITED"}, {}, {"category": "UNSEEN"}]
-    scored = sorted(arrests.score_arrests(builders.reports(spark, new, category="A"), path).collect())
+    scored = sorted(
+        arrests.score_arrests(builders.reports(spark, new, category="A"), path).collect()
+    )
     assert [row.arrested for row in scored] == [False, True, None, None]
     assert scored[0].probability == scored[1].probability == scored[2].probability < 0.05
     assert 0 <= scored[3].probability <= 1
@@ -51,7 +57,8 @@ def test_suggested_categories_halve_the_errors_of_the_commonest(spark, data_dir)
     suggested = ask(
         data_dir,
         f"""WITH described AS (
-                SELECT *, coalesce(category IN (SELECT category FROM offense_categories), false) AS listed
+                SELECT *, coalesce(category IN (SELECT category FROM offense_categories), false)
+                              AS listed
                 FROM reports WHERE descript <> ''),
             training AS (SELECT category FROM described WHERE listed AND {EARLY})
             SELECT r.report_id, listed, r.category IS NOT DISTINCT FROM s.category AS unchanged,
@@ -82,11 +89,18 @@ def test_category_model_reads_the_whole_description_in_any_case(spark):
     ]
 
 
+def test_category_model_that_knows_one_category_always_suggests_it(spark):
+    model = CategoryModel.train(builders.reports(spark, [{"category": "THEFT", "descript": "?"}]))
+    predicted = model.predict(builders.reports(spark, [{"descript": "PUNCHED CLERK"}]))
+    assert builders.tuples(predicted) == [(1, None, "THEFT")]
+
+
 def test_imputed_districts_beat_the_nearest_mean_position(spark, data_dir):
     imputed = ask(
         data_dir,
         f"""WITH placed AS (
-                SELECT *, coalesce(district IN (SELECT district FROM police_districts), false) AS listed
+                SELECT *, coalesce(district IN (SELECT district FROM police_districts), false)
+                              AS listed
                 FROM reports WHERE located),
             means AS (
                 SELECT district AS d, avg(x_m) AS x, avg(y_m) AS y FROM placed
@@ -136,7 +150,9 @@ def test_only_early_reports_with_a_listed_label_are_trusted(spark):
         {"district": "Park"},
         {"district": None},
     ]
-    parts = split_by_trust(builders.reports(spark, rows), builders.districts(spark, "PARK"), "district")
+    parts = split_by_trust(
+        builders.reports(spark, rows), builders.districts(spark, "PARK"), "district"
+    )
     assert [sorted(row.report_id for row in part.collect()) for part in parts] == [[1], [2, 3, 4]]
 
 
@@ -144,7 +160,13 @@ def test_only_early_reports_with_a_listed_label_are_trusted(spark):
     ("query", "slots", "slot_of_result", "slot_of_incident", "power"),
     [
         (queries.district_volume_forecast, 12, "month(month_start)", "month(day)", 1),
-        (queries.hourly_demand_forecast, 168, "weekday_num * 24 + hour_num", "isodow(day) * 24 + hour_num", 2),
+        (
+            queries.hourly_demand_forecast,
+            168,
+            "weekday_num * 24 + hour_num",
+            "isodow(day) * 24 + hour_num",
+            2,
+        ),
     ],
 )
 def test_forecast_beats_repeating_last_year(
@@ -166,12 +188,16 @@ def test_forecast_beats_repeating_last_year(
     assert np.isfinite(rows.forecast).all() and (rows.forecast >= 0).all()
     assert (rows.forecast[rows.training == 0] == 0).all()
     if min(rows.happened.sum(), rows.last_year.sum()) >= 1000:
-        error, naive_error = (abs(rows[name] - rows.actual) ** power for name in ("forecast", "last_year"))
+        error, naive_error = (
+            abs(rows[name] - rows.actual) ** power for name in ("forecast", "last_year")
+        )
         assert error.sum() < naive_error.sum()
 
 
 def test_forecast_ignores_the_year_it_predicts_and_later_ones(spark, small_dir):
-    reports, listed = load_reports(spark, small_dir), load_table(spark, small_dir, "police_districts")
+    reports, listed = load_reports(spark, small_dir), load_table(
+        spark, small_dir, "police_districts"
+    )
     earlier = reports.where(~F.col("date_text").rlike("201[78]$"))
     with_future, without = (
         [row.forecast for row in sorted(forecasts.district_volume_forecast(rows, listed).collect())]
@@ -189,4 +215,6 @@ def test_forecast_carries_trend_and_season_forward(spark):
     ]
     reports = builders.reports(spark, rows, district="PARK")
     months = forecasts.district_volume_forecast(reports, builders.districts(spark, "PARK"))
-    assert [row.forecast for row in sorted(months.collect())] == pytest.approx([16] * 9 + [48, 16, 16])
+    assert [row.forecast for row in sorted(months.collect())] == pytest.approx(
+        [16] * 9 + [48, 16, 16]
+    )

@@ -1,5 +1,7 @@
 """Every ready-to-run query against its DuckDB SQL, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from beatbook.plans.catalog import QUERIES
@@ -26,11 +28,31 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, a few at a time: on small tables one leaves most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        result = QUERIES[name].run(spark.newSession(), folder)
+        assert_matches_sql(result, QUERIES[name].sql, folder, ordered=name in ORDERED)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, folder = QUERIES[name], request.getfixturevalue(tables)
-    assert_matches_sql(query.run(spark, folder), query.sql, folder, ordered=name in ORDERED)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])

@@ -22,7 +22,9 @@ from tests.compare import assert_matches_sql, plan_of
         (history.time_to_resolution, ["incident_reports", "report_updates"]),
     ],
 )
-def test_result_is_the_same_when_keys_count_as_hot(spark, awkward_dir, operator, tables, rows_per_lane):
+def test_result_is_the_same_when_keys_count_as_hot(
+    spark, awkward_dir, operator, tables, rows_per_lane
+):
     inputs = (load_table(spark, awkward_dir, name) for name in tables)
     result = operator(*inputs, rows_per_lane=rows_per_lane)
     assert_matches_sql(result, QUERIES[operator.__name__].sql, awkward_dir)
@@ -47,10 +49,14 @@ def test_reconciling_with_a_flood_of_stored_copies_gives_one_row(spark):
     stored = spark.range(600_000).selectExpr("if(id < 2, id, 7) AS report_id", "'A' AS category")
     download = spark.range(1, 8, 6).selectExpr("string(id) AS report_id", "'B' AS category")
     compared = reconcile.export_reconcile(download, stored, fields=["category"])
-    assert sorted(tuples(compared)) == [(1, 1, "changed", "category"), (7, 1, "changed", "category")]
+    assert sorted(tuples(compared)) == [
+        (1, 1, "changed", "category"), (7, 1, "changed", "category")
+    ]
 
 
-@pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
 def test_lookup_is_broadcast_only_below_the_limit(spark, max_bytes, join):
     lookup = broadcast_if_small(spark.range(100), max_bytes)
     assert join in plan_of(spark.range(10).join(lookup, "id"))

@@ -24,7 +24,9 @@ def test_failed_write_leaves_the_previous_version_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert table.version == -1 and table.read().collect() == []
     table.replace(rows(spark, {"a": 1}))
-    failing = spark.range(9).selectExpr("if(id < 8, 'b', raise_error('power cut')) AS name", "id AS n")
+    failing = spark.range(9).selectExpr(
+        "if(id < 8, 'b', raise_error('power cut')) AS name", "id AS n"
+    )
     with pytest.raises(Exception, match="power cut"):
         table.replace(failing)
     assert table.version == 0 and tuples(table.read()) == [("a", 1)]
@@ -37,9 +39,19 @@ def test_writing_a_version_again_changes_nothing(spark, tmp_path):
     assert sorted(tuples(table.read())) == [("a", 0), ("a", 1)]
 
 
+def test_versions_keep_their_order_across_marker_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, key=("name",))
+    for version in (9, 99, 100, 1000):
+        table.add(rows(spark, {"a": version, f"only {version}": 1}), version)
+    assert table.version == 1000
+    assert dict(table.read(500).collect()) == {"a": 100, "only 9": 1, "only 99": 1, "only 100": 1}
+
+
 def test_keyed_table_replaces_and_removes_rows_across_compactions(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ("name",), live="n > 0", compact_after=3)
-    changes = [{"a": 1, None: 1}, {"b": 2, None: 2}, {"a": 0}, {None: 3, "b": 0}, {"a": 4}, {"c": 5}]
+    changes = [
+        {"a": 1, None: 1}, {"b": 2, None: 2}, {"a": 0}, {None: 3, "b": 0}, {"a": 4}, {"c": 5}
+    ]
     states, state = [], {}
     for change in changes:
         table.add(rows(spark, change))
@@ -61,12 +73,20 @@ def test_superseded_lists_all_but_what_the_latest_version_reads(spark, tmp_path)
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 2)])
 def test_batches_merge_to_the_same_table_in_any_order_and_twice(spark, tmp_path, order):
-    def change(update_id: int, report_id: int, day: int, category: str | None, kind="upsert") -> dict:
+    def change(
+        update_id: int, report_id: int, day: int, category: str | None, kind="upsert"
+    ) -> dict:
         values = (update_id, report_id, datetime(2010, 1, day), category, kind)
-        return dict(zip(("update_id", "report_id", "changed_at", "category", "change_kind"), values))
+        return dict(
+            zip(("update_id", "report_id", "changed_at", "category", "change_kind"), values)
+        )
 
     batches = [
-        [change(1, 1, 5, None, "delete"), change(2, 2, 1, None, "delete"), change(3, 3, 2, "LOST TIE")],
+        [
+            change(1, 1, 5, None, "delete"),
+            change(2, 2, 1, None, "delete"),
+            change(3, 3, 2, "LOST TIE"),
+        ],
         [change(4, 1, 4, "TOO OLD"), change(5, 2, 2, "REVIVED")],
         [change(6, 3, 2, None), change(7, 9, 1, "NEW"), change(7, 9, 1, "NEW")],
     ]

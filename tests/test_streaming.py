@@ -85,7 +85,9 @@ def test_late_report_corrects_an_hour_already_written(rig):
 
 def test_category_returns_to_the_board_with_its_full_count(rig):
     live, place = rig(partial(counts.patrol_board, k=1)), {"district": "PARK", "time_text": "09:00"}
-    assert live.deliver([{"category": name} for name in "ABB"], **place) == [("PARK", "09", "B", 2, 1)]
+    assert live.deliver([{"category": name} for name in "ABB"], **place) == [
+        ("PARK", "09", "B", 2, 1)
+    ]
     assert live.deliver([{"category": "A"}] * 2, **place) == [("PARK", "09", "A", 3, 1)]
     assert live.repeat_last_batch() == [("PARK", "09", "A", 3, 1)]
 
@@ -106,7 +108,9 @@ def test_running_job_follows_its_feed_and_leaves_the_session_settings_alone(spar
 
 
 def test_outdated_update_does_not_revive_a_deleted_report(spark, rig):
-    stored = builders.reports(spark, [{}, {"resolution": "UNFOUNDED"}], category="A", resolution="NONE")
+    stored = builders.reports(
+        spark, [{}, {"resolution": "UNFOUNDED"}], category="A", resolution="NONE"
+    )
     live = rig(partial(counts.resolution_shares, reports=stored), ["report_updates"])
     assert live.run() == [("A", "NONE", 1, 2, 0.5), ("A", "UNFOUNDED", 1, 2, 0.5)]
 
@@ -137,7 +141,9 @@ def test_late_filing_joins_two_episodes(rig):
 def test_arrests_are_matched_in_either_order_although_the_busy_list_changes(spark, rig):
     history = builders.updates(spark, [{"report_id": 1}] * 8)
     busy = HotKeys.find(history, "report_id", rows_per_lane=2)
-    live = rig(partial(intake.arrest_followups, busy_reports=busy), ["incident_reports", "report_updates"])
+    live = rig(
+        partial(intake.arrest_followups, busy_reports=busy), ["incident_reports", "report_updates"]
+    )
     arrest = {"report_id": 1, "change_kind": "upsert", "resolution": "ARREST, CITED"}
 
     def announced(moments: dict[int, datetime]) -> list[int]:

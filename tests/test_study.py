@@ -97,9 +97,13 @@ def test_profile_covers_the_busiest_districts_and_keeps_missing_categories(incid
 
 
 def test_profile_for_chosen_districts_or_dates(incidents):
-    assert tuples(districts.district_hour_profile(incidents, ["NA"])) == [("09", "NA", "ASSAULT", 1)]
+    assert tuples(districts.district_hour_profile(incidents, ["NA"])) == [
+        ("09", "NA", "ASSAULT", 1)
+    ]
     # Only MISSION has an incident on the first date, but SOUTHERN is busiest over all dates.
-    dated = districts.district_hour_profile(incidents, dates=["12/15/2017", "02/29/2016"], busiest=1)
+    dated = districts.district_hour_profile(
+        incidents, dates=["12/15/2017", "02/29/2016"], busiest=1
+    )
     assert tuples(dated) == [("12", "SOUTHERN", DRUG, 1)]
 
 
@@ -165,7 +169,9 @@ def test_single_scan_of_all_charts_agrees_with_the_analyses(incidents):
     for series in (
         outputs.chart_series(districts.district_counts(incidents), "district", "district"),
         outputs.chart_series(volume.monthly_counts(incidents), "month", "year_month"),
-        outputs.chart_series(volume.month_seasonality(incidents), "season", "month", "avg_incidents"),
+        outputs.chart_series(
+            volume.month_seasonality(incidents), "season", "month", "avg_incidents"
+        ),
         outputs.chart_series(volume.hourly_totals(incidents), "hour", "hour"),
         outputs.chart_series(zones.zone_yearly_totals(incidents), "zone", "year"),
     ):
