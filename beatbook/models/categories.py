@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from beatbook.functions.predicates import has_text
 from beatbook.functions.text import folded, words
 from beatbook.operators.relational import count_by
-from beatbook.sources.folders import checkpoint
+from beatbook.session import parallelism
+from beatbook.sources.folders import scratch_table
 
 # Words are hashed, so the model has this many numbers for each category and no vocabulary.
 _HASHED_WORDS = 2**15
@@ -26,14 +27,15 @@ class CategoryModel:
     @classmethod
     def train(cls, reports: DataFrame, smoothing: float = 0.01) -> "CategoryModel":
         """Learn from reports whose category is on the code list, which bounds the model's size."""
-        texts = checkpoint(count_by(_described(reports), "category", "text"))
+        texts = scratch_table(count_by(_described(reports), "category", "text"), "descriptions")
         if texts.isEmpty():
             return cls(None, [])
         indexer = StringIndexer(
             inputCol="category", outputCol="label", stringOrderType="alphabetAsc"
         ).fit(texts)
-        examples = _with_features(indexer.transform(texts))
-        bayes = NaiveBayes(weightCol="incidents", smoothing=smoothing).fit(examples)
+        # Every task sends a dense vector per category, so use one task per core, not per file.
+        examples = indexer.transform(texts).coalesce(parallelism(reports.sparkSession))
+        bayes = NaiveBayes(weightCol="incidents", smoothing=smoothing).fit(_with_features(examples))
         return cls(bayes, indexer.labels)
 
     def predict(self, reports: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import has_position
 from beatbook.operators.relational import count_by, small_frame, top_k
-from beatbook.sources.folders import checkpoint
+from beatbook.sources.folders import scratch_table
 
 # The bounding box is cut into this many rectangles a side, so the raster has at most 9,216 rows.
 _RASTER = 96
@@ -32,7 +32,8 @@ def hotspot_clusters(
     squared errors are exact.
     """
     counts = count_by(reports.where(has_position()), "x_m", "y_m")
-    positions = checkpoint(counts.selectExpr("double(x_m) AS x", "double(y_m) AS y", "incidents"))
+    counts = counts.selectExpr("double(x_m) AS x", "double(y_m) AS y", "incidents")
+    positions = scratch_table(counts, "positions")
     raster = _raster(positions)
     if not len(raster):
         return small_frame(reports.sparkSession, [], _SCHEMA)

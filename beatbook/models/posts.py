@@ -18,8 +18,9 @@ from beatbook.functions.dates import shift_start
 from beatbook.functions.predicates import has_district, has_position
 from beatbook.operators.patrol import SHIFT_HOURS
 from beatbook.operators.relational import count_by, with_valid
+from beatbook.session import parallelism
 from beatbook.shipping import ship_with_tasks
-from beatbook.sources.folders import checkpoint, scratch_table
+from beatbook.sources.folders import scratch_table
 
 ship_with_tasks(__name__)
 
@@ -42,7 +43,7 @@ def patrol_post_locations(
     """A post per known district and shift, within ``tolerance`` of the least mean distance."""
     located = reports.where(has_district() & has_position())
     timed = with_valid(located, shift_start=shift_start(shift_hours))
-    positions = checkpoint(count_by(timed, *_GROUP, "x_m", "y_m"))
+    positions = scratch_table(count_by(timed, *_GROUP, "x_m", "y_m"), "positions")
     means = positions.groupBy(*_GROUP).agg(
         F.expr("sum(double(x_m) * incidents) / sum(incidents) AS post_x"),
         F.expr("sum(double(y_m) * incidents) / sum(incidents) AS post_y"),
@@ -50,7 +51,7 @@ def patrol_post_locations(
     posts = scratch_table(means, "posts")
     is_final = F.expr(f"mean_distance <= floor * {1 + tolerance} + 1e-12")
     # Summaries are small but slow to solve, so they are spread over all cores whatever their size.
-    cores = reports.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(reports.sparkSession)
     finished = []
     for _ in range(_MAX_PASSES):
         groups = _buckets(positions, posts).repartition(cores, *_GROUP).groupBy(*_GROUP)

@@ -13,7 +13,7 @@ from beatbook.operators.relational import (
     top_k_per_group,
     with_valid,
 )
-from beatbook.operators.skew import ROWS_PER_LANE, HotKeys, salted_join
+from beatbook.operators.skew import HotKeys, salted_join
 
 # A stretch of time is this many look-backs long, so one count in six is copied to the next.
 _LOOK_BACKS_PER_STRETCH = 6
@@ -41,9 +41,7 @@ def repeat_addresses(reports: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def address_history(
-    reports: DataFrame, days: int = 30, rows_per_lane: int = ROWS_PER_LANE
-) -> DataFrame:
+def address_history(reports: DataFrame, days: int = 30, hot_rows: int | None = None) -> DataFrame:
     """Per report, the time since the last one at its address and how many came in ``days`` days.
 
     Each ``report_id`` counts once, and reports of the same minute don't see each other. An ordinary
@@ -63,10 +61,10 @@ def address_history(
     def per_minute(rows: DataFrame) -> DataFrame:
         once, moment = visits(rows).distinct(), ["minute", "address"]
         history = _history_in_stretches(count_by(once, *moment), look_back)
-        crowded = HotKeys.find(visits(rows), *moment, rows_per_lane=rows_per_lane)
+        crowded = HotKeys.find(visits(rows), *moment, hot_rows=hot_rows)
         return salted_join(once, history, moment, crowded, spread_by="report_id")
 
-    hot = HotKeys.find(addressed, "address", rows_per_lane=rows_per_lane)
+    hot = HotKeys.find(addressed, "address", hot_rows=hot_rows)
     return hot.split(addressed, ordinary=per_report, hot=per_minute).select(
         "report_id",
         "address",

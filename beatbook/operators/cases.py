@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import is_arrest
 from beatbook.operators.relational import count_by, scalar, sum_by
-from beatbook.operators.skew import ROWS_PER_LANE, HotKeys
+from beatbook.operators.skew import HotKeys
 from beatbook.sources.folders import checkpoint
 
 
-def case_rollup(
-    reports: DataFrame, code_list: DataFrame, rows_per_lane: int = ROWS_PER_LANE
-) -> DataFrame:
+def case_rollup(reports: DataFrame, code_list: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """One row per case, under its most serious offense, with each ``report_id`` counted once.
 
     The lead report is the one with the highest severity in ``code_list``, then the smallest id;
@@ -23,7 +21,7 @@ def case_rollup(
     offenses = in_case.join(code_list, "category", "left").select(
         "case_no", "report_id", "category", "severity", arrested, "filed_at"
     )
-    return HotKeys.find(in_case, "case_no", rows_per_lane=rows_per_lane).split(
+    return HotKeys.find(in_case, "case_no", hot_rows=hot_rows).split(
         offenses, ordinary=lambda rows: _roll_up(rows.repartition("case_no")), hot=_roll_up
     )
 

@@ -23,6 +23,7 @@ from beatbook.operators.relational import (
     top_k_per_group,
     with_valid,
 )
+from beatbook.session import parallelism
 from beatbook.sources.folders import checkpoint
 
 # 2 ** 14 HyperLogLog buckets: at most 16 KB a sketch, with a standard error of 0.8%.
@@ -79,8 +80,7 @@ def approx_heavy_places(reports: DataFrame, min_share: float = 0.001) -> DataFra
         F.struct("address", "category").alias("pair"), F.xxhash64("address", "category").alias("id")
     )
     # One set of counters for each core, not for each file split, since one task merges them.
-    cores = reports.sparkSession.sparkContext.defaultParallelism
-    frequent = pairs.coalesce(cores).freqItems(["id"], min_share)
+    frequent = pairs.coalesce(parallelism(reports.sparkSession)).freqItems(["id"], min_share)
     candidates = frequent.selectExpr("explode(id_freqItems) AS id", "true AS frequent")
     matched = pairs.join(F.broadcast(candidates), "id", "left")
     counts = checkpoint(count_by(matched, F.expr("if(frequent, pair, NULL) AS pair")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import has_text, is_delete, is_unresolved
 from beatbook.operators.relational import count_by
-from beatbook.operators.skew import ROWS_PER_LANE, HotKeys, salted_join
+from beatbook.operators.skew import HotKeys, salted_join
 from beatbook.sources.folders import checkpoint
 
 WAIT_PERCENTILES = {"median_days": 50, "p90_days": 90}
@@ -18,7 +18,7 @@ _EVENT_ORDER = ("valid_from", "update_id")
 
 
 def resolution_history(
-    reports: DataFrame, updates: DataFrame, rows_per_lane: int = ROWS_PER_LANE
+    reports: DataFrame, updates: DataFrame, hot_rows: int | None = None
 ) -> DataFrame:
     """Each report's resolution as numbered versions, valid from one change until the next.
 
@@ -36,7 +36,7 @@ def resolution_history(
     state = F.struct(resolution, is_delete().alias("deleted"))
     events = stored.union(updates.select("report_id", "changed_at", "update_id", state))
 
-    hot = HotKeys.find(events, "report_id", rows_per_lane=rows_per_lane)
+    hot = HotKeys.find(events, "report_id", hot_rows=hot_rows)
 
     def in_segments(rows: DataFrame) -> DataFrame:
         segmented = _with_segments(rows, sum(lanes for _, lanes in hot.lanes))
@@ -74,7 +74,7 @@ def time_to_resolution(
     reports: DataFrame,
     updates: DataFrame,
     percentiles: Mapping[str, int] = WAIT_PERCENTILES,
-    rows_per_lane: int = ROWS_PER_LANE,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Per category, how many open reports an update resolves later, and after how many whole days.
 
@@ -84,7 +84,7 @@ def time_to_resolution(
     opened = reports.where(is_unresolved()).select("report_id", "category", "filed_at")
     opened = opened.where("report_id IS NOT NULL AND filed_at IS NOT NULL").distinct()
     closing = updates.where(~is_delete() & has_text("resolution") & ~is_unresolved())
-    hot = HotKeys.find(closing, "report_id", rows_per_lane=rows_per_lane)
+    hot = HotKeys.find(closing, "report_id", hot_rows=hot_rows)
     closings = closing.select("report_id", "changed_at").distinct()
     waits = (
         salted_join(closings, opened, ["report_id"], hot, spread_by="changed_at")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.text import fingerprint, folded
 from beatbook.operators.relational import count_by, small_frame
-from beatbook.operators.skew import ROWS_PER_LANE, HotKeys, salted_join
+from beatbook.operators.skew import HotKeys, salted_join
 
 ENTRY_FIELDS = ("category", "descript", "date_text", "time_text", "address")
 
@@ -40,7 +40,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def double_entries(
-    reports: DataFrame, fields: Sequence[str] = ENTRY_FIELDS, rows_per_lane: int = ROWS_PER_LANE
+    reports: DataFrame, fields: Sequence[str] = ENTRY_FIELDS, hot_rows: int | None = None
 ) -> DataFrame:
     """Reports typed in again under a new id, each with the report to keep and the set's size.
 
@@ -49,7 +49,7 @@ def double_entries(
     fingerprint of their whole length, and a huge set is spread over many tasks.
     """
     in_case = reports.where("case_no IS NOT NULL")
-    hot = HotKeys.find(in_case, "case_no", rows_per_lane=rows_per_lane)
+    hot = HotKeys.find(in_case, "case_no", hot_rows=hot_rows)
     alike = ["case_no", "content"]
     figures = {"kept": F.min(F.struct("filed_at", "report_id")), "copies": F.count("*")}
 
@@ -65,7 +65,7 @@ def double_entries(
     def by_join(rows: DataFrame) -> DataFrame:
         once = entries(rows).distinct()
         sets = once.groupBy(*alike).agg(*(figure.alias(name) for name, figure in figures.items()))
-        huge = HotKeys.find(entries(rows), *alike, rows_per_lane=rows_per_lane)
+        huge = HotKeys.find(entries(rows), *alike, hot_rows=hot_rows)
         return salted_join(once, sets.where("copies > 1"), alike, huge, spread_by="report_id")
 
     return (

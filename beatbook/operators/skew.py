@@ -2,19 +2,26 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.relational import count_by, small_frame, top_k
+from beatbook.operators.relational import small_frame, top_k
+from beatbook.session import parallelism
 from beatbook.sources.folders import checkpoint
 
-ROWS_PER_LANE = 250_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A key with fewer rows than this is quicker done in one task, whatever its share of the table.
+_NEVER_HOT_ROWS = 50_000
+
+# The probes that a key of the least hot size is expected to draw, and the lanes that it gets.
+_PROBES = 100
+_LANES = 4
+
 # Bounds the list of hot keys at 1.6 MB. A key left off it holds under 0.001% of the rows.
 _MAX_HOT_KEYS = 100_000
-_PROBES_PER_LANE = 100
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -36,19 +43,21 @@ class HotKeys:
     SCHEMA = "_key bigint, lanes bigint"
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str, rows_per_lane: int = ROWS_PER_LANE) -> "HotKeys":
-        """Estimate key sizes in one scan, the way Spark does to choose the bounds of a sort."""
-        fraction = min(1.0, _PROBES_PER_LANE / rows_per_lane)
-        probes = rows.sample(fraction, seed=0).select(F.xxhash64(*columns).alias("_key"))
-        lanes = F.ceil(F.col("probes") / (fraction * rows_per_lane)).alias("lanes")
-        sizes = count_by(probes, "_key", name="probes").select("_key", lanes)
-        return cls.from_frame(sizes, *columns)
+    def find(cls, rows: DataFrame, *columns: str, hot_rows: int | None = None) -> "HotKeys":
+        """Estimate key sizes in one scan, the way Spark does to choose the bounds of a sort.
 
-    @classmethod
-    def from_frame(cls, sizes: DataFrame, *columns: str) -> "HotKeys":
-        """The largest keys of a frame with the columns of ``SCHEMA``."""
-        hot = top_k(sizes.where("lanes > 1"), _MAX_HOT_KEYS, "lanes", "_key")
-        return cls(columns, tuple(map(tuple, hot.collect())))
+        A key is hot above ``hot_rows`` rows, by default half of a task's fair share of the table.
+        """
+        least = hot_rows or _NEVER_HOT_ROWS
+        fraction = min(1.0, _PROBES / least)
+        probes = rows.sample(fraction, seed=0).select(F.xxhash64(*columns).alias("_key"))
+        estimates = probes.rollup("_key").agg((F.count("*") / fraction).alias("size"))
+        large = top_k(estimates.where(F.col("size") > least), _MAX_HOT_KEYS, "size", "_key")
+        sizes = dict(large.collect())
+        total = sizes.pop(None, 0)
+        limit = hot_rows or max(least, total / parallelism(rows.sparkSession) / 2)
+        hot = ((key, ceil(_LANES * size / limit)) for key, size in sizes.items() if size > limit)
+        return cls(columns, tuple(hot))
 
     def __bool__(self) -> bool:
         return bool(self.lanes)

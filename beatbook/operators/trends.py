@@ -14,6 +14,7 @@ from beatbook.functions.dates import month_index, month_start, strict_date
 from beatbook.functions.predicates import has_district, in_zone
 from beatbook.operators.relational import count_by, scalar, total_within, with_valid, year_before
 from beatbook.schema import ZONE_FLAGS
+from beatbook.session import parallelism
 from beatbook.sources.folders import checkpoint
 
 
@@ -44,7 +45,8 @@ def daily_moving_average(
     the days that it has.
     """
     daily = _daily_district_counts(reports)
-    calendar = districts.select(
+    spread = districts.repartition(parallelism(reports.sparkSession), "district")
+    calendar = spread.select(
         "district",
         scalar(daily, F.min("day")).alias("first_day"),
         scalar(daily, F.max("day")).alias("last_day"),

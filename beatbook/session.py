@@ -22,3 +22,15 @@ def build_session(
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("beatbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the session busy.
+
+    A cluster that allocates executors on demand may have next to none at the moment, so its
+    current cores count only where they exceed the number of shuffle partitions.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

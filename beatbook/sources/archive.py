@@ -20,18 +20,16 @@ ship_with_tasks(__name__)
 def unpack_archive(files: DataFrame, path: str) -> int:
     """Write each ``content`` byte for byte to ``<path>/<file_id>.csv`` and return how many.
 
-    The executors write the files. Each appears under its name only when it is complete, and a task
-    that is run again writes the same bytes, so watchers of the folder never see a partial file.
+    The executors write the files, through Arrow's file systems. Each appears under its name only
+    when it is complete, so watchers of the folder never see a partial file, and a task that is run
+    again leaves the files that are there.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = _file_system(path)
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                hidden = f"{folder}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(hidden) as out:
-                    out.write(content.as_buffer())
-                system.move(hidden, f"{folder}/{file_id}.csv")
+                _write_new(system, folder, f"{file_id}.csv", content.as_buffer())
             yield batch.select(["file_id"])
 
     Folder(files.sparkSession, path).create()
@@ -48,6 +46,17 @@ def archived_file_id(name: str = "source_file") -> Column:
     return F.substring_index(name, ".", 1).cast("bigint").alias("file_id")
 
 
+def _write_new(system: fs.FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
+    found = system.get_file_info(f"{folder}/{name}")
+    if found.type == fs.FileType.NotFound:
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(hidden) as out:
+            out.write(content)
+        system.move(hidden, found.path)
+    elif found.size != content.size:
+        raise FileExistsError(f"{found.path} holds something else")
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop path."""
     if path.startswith("file:") or "://" not in path:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from beatbook.functions.text import is_among, quoted
 from beatbook.schema import EXPORT_COLUMNS, INCIDENT_COLUMNS
+from beatbook.sources.folders import folder_watcher
 from beatbook.sources.tables import with_study_keys
 
 # With Spark's default escape, a backslash, a doubled quote before a comma shifts the later fields.
@@ -67,7 +68,7 @@ def stream_raw(
     spark: SparkSession, path: str, header: Sequence[str], files_per_batch: int
 ) -> DataFrame:
     """Like :func:`read_raw`, as a stream of the files that arrive in a folder."""
-    reader = spark.readStream.options(**_HEADERED, maxFilesPerTrigger=files_per_batch)
+    reader = folder_watcher(spark, files_per_batch).options(**_HEADERED)
     return reader.schema(_all_text(header)).csv(path)
 
 

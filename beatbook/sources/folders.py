@@ -5,9 +5,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A watched folder's backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -53,6 +57,14 @@ class Folder:
         return resolved.getFileSystem(self.spark._jsc.hadoopConfiguration()), resolved
 
 
+def folder_watcher(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader for the files that arrive in a folder, whatever date they carry.
+
+    By default Spark passes over a file that is dated more than a week before the newest.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 

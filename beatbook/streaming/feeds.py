@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatbook.sources.folders import Folder, scratch_folder
+from beatbook.sources.folders import FILES_PER_BATCH, Folder, folder_watcher, scratch_folder
 from beatbook.streaming.job import LiveJob
 
 DELIVERIES = 3
 
-# A backlog is worked off in batches of at most this many files.
-FILES_PER_BATCH = 10_000
-
 
 def read_feed(
     spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under ``path``, as a stream with a declared schema."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    reader = folder_watcher(spark, files_per_batch).option("recursiveFileLookup", True)
     return reader.schema(schema).parquet(path)
 
 

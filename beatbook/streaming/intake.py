@@ -12,9 +12,8 @@ from beatbook.operators.relational import small_frame
 from beatbook.operators.skew import HotKeys, salted_join
 from beatbook.schema import EXPORT_COLUMNS, INCIDENT_COLUMNS
 from beatbook.sources.exports import normalize, stream_raw
-from beatbook.sources.folders import Folder
+from beatbook.sources.folders import FILES_PER_BATCH, Folder
 from beatbook.sources.versioned import VersionedTable
-from beatbook.streaming.feeds import FILES_PER_BATCH
 from beatbook.streaming.job import PROGRESS, LiveJob, appending
 
 REPORT_COLUMNS = (
@@ -97,6 +96,4 @@ def _as_first_started(spark: SparkSession, folder: str, busy: HotKeys) -> HotKey
     stored = VersionedTable(spark, f"{folder}/busy_keys", HotKeys.SCHEMA)
     if busy and PROGRESS not in Folder(spark, folder).names():
         stored.replace(small_frame(spark, busy.lanes, HotKeys.SCHEMA), version=0)
-    if stored.version < 0:
-        return HotKeys(busy.columns)
-    return HotKeys.from_frame(stored.read(), *busy.columns)
+    return HotKeys(busy.columns, tuple(map(tuple, stored.read().collect())))

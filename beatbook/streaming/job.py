@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from beatbook.session import parallelism
 from beatbook.sources.versioned import VersionedTable
 
 # The entry of a job's folder in which Spark keeps offsets and state.
@@ -45,12 +46,12 @@ class LiveJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger``.
 
-        Unless the session says otherwise, state lives in RocksDB, in one partition for each core.
+        Unless the session says otherwise, state lives in RocksDB, with a partition for each core.
         Spark fixes both at the first start, so size ``spark.sql.shuffle.partitions`` before that.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/{PROGRESS}")
         with _STARTING:
-            settings = {"spark.sql.shuffle.partitions": self._cores}
+            settings = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
             if self.spark.conf.get(_STATE_PROVIDER, None) is None:
                 settings |= _STATE_ON_DISK
             with _defaults(self.spark, settings):
@@ -58,17 +59,13 @@ class LiveJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        with _defaults(self.spark, {_LISTING_TASKS: self._cores}):
+        with _defaults(self.spark, {_LISTING_TASKS: str(parallelism(self.spark))}):
             query = self.start(availableNow=True)
             try:
                 query.awaitTermination()
             finally:
                 query.stop()
 
-    @property
-    def _cores(self) -> str:
-        return str(self.spark.sparkContext.defaultParallelism)
-
 
 def appending(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> LiveJob:
     """Append the stream to a Parquet table. Spark's file log makes each row appear exactly once."""

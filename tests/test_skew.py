@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from beatbook.operators import addresses, cases, history, quality, reconcile
 from beatbook.operators.skew import HotKeys, broadcast_if_small, salted_join
 from beatbook.plans.catalog import QUERIES
+from beatbook.session import parallelism
 from beatbook.sources.tables import load_table
 from tests.builders import tuples
 from tests.compare import assert_matches_sql, plan_of
 
 
-@pytest.mark.parametrize("rows_per_lane", [2, 40])
+@pytest.mark.parametrize("hot_rows", [2, 40])
 @pytest.mark.parametrize(
     ("operator", "tables"),
     [
@@ -23,10 +24,10 @@ from tests.compare import assert_matches_sql, plan_of
     ],
 )
 def test_result_is_the_same_when_keys_count_as_hot(
-    spark, awkward_dir, operator, tables, rows_per_lane
+    spark, awkward_dir, operator, tables, hot_rows
 ):
     inputs = (load_table(spark, awkward_dir, name) for name in tables)
-    result = operator(*inputs, rows_per_lane=rows_per_lane)
+    result = operator(*inputs, hot_rows=hot_rows)
     assert_matches_sql(result, QUERIES[operator.__name__].sql, awkward_dir)
 
 
@@ -37,7 +38,7 @@ def test_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(spark):
     rows = session.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     lookup = session.range(-1, 90_000).selectExpr("id AS key").hint("merge")
 
-    hot = HotKeys.find(rows, "key", rows_per_lane=1_000)
+    hot = HotKeys.find(rows, "key", hot_rows=1_000)
     assert len(hot.lanes) == 1
     joined = salted_join(rows, lookup, ["key"], hot, spread_by="id")
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -45,6 +46,14 @@ def test_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(spark):
     assert max(per_task) < 9_000
 
 
+def test_key_is_hot_by_its_share_of_the_table(spark):
+    skewed = spark.range(600_000).selectExpr("if(id % 3 = 0, id, -1) AS key")
+    even = spark.range(400_000 * parallelism(spark)).selectExpr("id div 100000 AS key")
+    assert len(HotKeys.find(skewed, "key").lanes) == 1
+    assert not HotKeys.find(even, "key")
+    assert not HotKeys.find(skewed.limit(3_000), "key")
+
+
 def test_reconciling_with_a_flood_of_stored_copies_gives_one_row(spark):
     stored = spark.range(600_000).selectExpr("if(id < 2, id, 7) AS report_id", "'A' AS category")
     download = spark.range(1, 8, 6).selectExpr("string(id) AS report_id", "'B' AS category")

@@ -1,5 +1,7 @@
 """The live jobs between deliveries: late rows, restarts, and batches that Spark runs twice."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
@@ -69,6 +71,17 @@ def rig(spark, tmp_path):
     return partial(Rig, spark, tmp_path)
 
 
+def test_export_copied_in_with_an_old_date_is_picked_up_once(spark, tmp_path):
+    watched = tmp_path / "exports"
+    watched.mkdir()
+    for name, saved in [("A", time.time()), ("B", START.timestamp()), ("C", START.timestamp())]:
+        (watched / name).write_text(f"{builders.HEADER}\n1,{name}")
+        os.utime(watched / name, (saved, saved))
+        job = intake.export_ingest(spark, str(watched), str(tmp_path / "job"))
+        job.catch_up()
+    assert sorted(row.category for row in job.read().collect()) == ["A", "B", "C"]
+
+
 def test_repeat_is_dropped_years_later_and_an_ancient_report_is_kept(rig):
     live = rig(partial(intake.dedup_reports, columns=["report_id"]))
     live.deliver([{"report_id": 1}] * 3 + [{"report_id": 2, "filed_at": at(10**5)}], filed_at=START)
@@ -140,7 +153,7 @@ def test_late_filing_joins_two_episodes(rig):
 
 def test_arrests_are_matched_in_either_order_although_the_busy_list_changes(spark, rig):
     history = builders.updates(spark, [{"report_id": 1}] * 8)
-    busy = HotKeys.find(history, "report_id", rows_per_lane=2)
+    busy = HotKeys.find(history, "report_id", hot_rows=2)
     live = rig(
         partial(intake.arrest_followups, busy_reports=busy), ["incident_reports", "report_updates"]
     )
