@@ -104,9 +104,9 @@ TIME_TO_RESOLUTION_SQL = """
     WITH waits AS (
         SELECT r.report_id, r.category,
                min(epoch_us(changed_at) - epoch_us(filed_at)) // 86400000000 AS days
-        FROM incident_reports r
-        LEFT JOIN (FROM report_updates WHERE change_kind <> 'delete'
-                                         AND resolution NOT IN ('', 'NONE')) u
+        FROM (SELECT DISTINCT * FROM incident_reports) r
+        LEFT JOIN (SELECT DISTINCT * FROM report_updates
+                   WHERE change_kind <> 'delete' AND resolution NOT IN ('', 'NONE')) u
                ON u.report_id = r.report_id AND changed_at >= filed_at
         WHERE r.resolution = 'NONE' GROUP BY ALL)
     SELECT category, count(*) AS open_reports, count(days) AS resolved_reports,

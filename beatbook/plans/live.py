@@ -151,8 +151,9 @@ def stream_arrest_followups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_ARREST_FOLLOWUPS_SQL = """
-    SELECT DISTINCT update_id, report_id, r.category, u.resolution, filed_at, changed_at
-    FROM incident_reports r JOIN report_updates u USING (report_id)
+    SELECT update_id, report_id, r.category, u.resolution, filed_at, changed_at
+    FROM (SELECT DISTINCT * FROM incident_reports) r
+    JOIN (SELECT DISTINCT * FROM report_updates) u USING (report_id)
     WHERE r.resolution = 'NONE' AND change_kind <> 'delete'
       AND u.resolution IN ('ARREST, BOOKED', 'ARREST, CITED')
       AND changed_at BETWEEN filed_at AND filed_at + INTERVAL 720 HOUR"""
