@@ -50,4 +50,6 @@ def score_arrests(reports: DataFrame, path: str) -> DataFrame:
 def _examples(reports: DataFrame) -> DataFrame:
     hour = clock_hour().cast("string").alias("hour_of_day")
     arrested = is_arrest().alias("arrested")
-    return reports.select("report_id", "category", "district", hour, arrested).distinct()
+    examples = reports.select("report_id", "category", "district", hour, arrested).distinct()
+    # As a value of its own, a missing feature gets an effect of its own.
+    return examples.fillna("", FEATURES)

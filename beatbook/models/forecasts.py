@@ -6,10 +6,14 @@ Both are ``last year's total * growth * the slot's share of a year``.
   can't move. A small district's ratios lean towards the city's.
 * The share starts from the city's pattern, moves towards the district's own over all years as
   evidence allows, recent years counting most, and then towards last year's alone.
+
+A count far above what is typical of its slot, such as a flood of entries on one day, would distort
+the shares for years, so the typical count stands in for it. Only last year's surplus is added back,
+since a single year can't tell a one-off from a new normal.
 """
 
 from collections.abc import Mapping
-from itertools import pairwise, starmap
+from itertools import pairwise
 from math import prod
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +35,11 @@ _LAST_YEAR_EVIDENCE_PER_SLOT = 3_000
 # Columns for the counts of the last four years, and how long ago each was.
 _RECENT = {"ago_1": 1, "ago_2": 2, "ago_3": 3, "ago_4": 4}
 
+# A slot's typical count is the median of the last years in which it had any. It ordinarily holds
+# no more than twice that, plus a wide margin for chance.
+_TYPICAL_YEARS = 5
+_ORDINARY = "2 * typical + 10 * sqrt(typical)"
+
 # The columns that divide a year, each with its first and last value.
 Slots = Mapping[str, tuple[int, int]]
 
@@ -69,22 +78,38 @@ def _forecast(dated: DataFrame, districts: DataFrame, slots: Slots, year: int) -
         city = F.expr(f"coalesce(try_divide(city.{later}, city.{earlier}), 1)")
         return _leaning(f"own.{later}", f"own.{earlier}", city, _GROWTH_EVIDENCE)
 
-    growth = F.sort_array(F.array(*starmap(ratio, pairwise(_RECENT))))[1]
+    growth = _median(F.array(*(ratio(*years) for years in pairwise(_RECENT))))
     size = prod(last - first + 1 for first, last in slots.values())
     share = F.expr("coalesce(try_divide(city_slot, city.past), 0)")
     share = _leaning("past", "own.past", share, _DISTRICT_EVIDENCE_PER_SLOT * size)
     share = _leaning("ago_1", "own.ago_1", share, _LAST_YEAR_EVIDENCE_PER_SLOT * size)
-    forecast = (F.col("own.ago_1") * growth * share).alias("forecast")
-    return totals.select("district", *slots, "actual", forecast)
+    forecast = F.col("own.ago_1") * growth * share + F.col("surplus")
+    return totals.select("district", *slots, "actual", forecast.alias("forecast"))
 
 
 def _slot_history(dated: DataFrame, districts: DataFrame, slots: Slots, year: int) -> DataFrame:
-    """Per listed district and slot: the year's count, a decayed sum of the past, recent years."""
+    """Per listed district and slot: the ``actual`` count, recent years and the decayed ``past``.
+
+    The latter two have the typical count in place of unusual ones; ``surplus`` is what that took
+    from last year.
+    """
     yearly = count_by(dated, "district", *slots, (year - F.year("date")).alias("ago"))
-    history = yearly.groupBy("district", *slots).agg(
-        F.expr("sum(if(ago = 0, incidents, 0)) AS actual"),
-        F.expr(f"sum(if(ago > 0, incidents * pow({_DECAY}, ago - 1), 0)) AS past"),
-        *(F.expr(f"sum(if(ago = {n}, incidents, 0)) AS {name}") for name, n in _RECENT.items()),
+    usual = f"if(y.incidents > {_ORDINARY}, typical, y.incidents)"
+
+    def total(term: str) -> Column:
+        return F.expr(f"aggregate(years, 0D, (so_far, y) -> so_far + {term})")
+
+    history = (
+        yearly.groupBy("district", *slots)
+        .agg(
+            F.expr("sum(if(ago = 0, incidents, 0)) AS actual"),
+            F.expr("sort_array(collect_list(if(ago > 0, struct(ago, incidents), NULL))) AS years"),
+        )
+        .withColumn("typical", _median(F.slice("years.incidents", 1, _TYPICAL_YEARS)))
+        .withColumn("past", total(f"{usual} * pow({_DECAY}, y.ago - 1)"))
+        .withColumn("surplus", total(f"if(y.ago = 1, y.incidents - {usual}, 0)"))
+        .withColumns({name: total(f"if(y.ago = {n}, {usual}, 0)") for name, n in _RECENT.items()})
+        .drop("years", "typical")
     )
     grid = districts.select("district")
     for name, (first, last) in slots.items():
@@ -92,6 +117,11 @@ def _slot_history(dated: DataFrame, districts: DataFrame, slots: Slots, year: in
     return grid.join(history, ["district", *slots], "left").fillna(0)
 
 
+def _median(values: Column) -> Column:
+    """The middle element of an array, the lower of two; null if it is empty."""
+    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
+
+
 def _leaning(part: str, whole: str, towards: Column, evidence: int) -> Column:
     """``part / whole`` as if ``evidence`` more incidents had shown the ratio ``towards``."""
     return (F.col(part) + towards * evidence) / (F.col(whole) + evidence)

@@ -206,6 +206,18 @@ def test_forecast_ignores_the_year_it_predicts_and_later_ones(spark, small_dir):
     assert with_future == pytest.approx(without)
 
 
+@pytest.mark.parametrize("year", [2003, 2015])
+def test_flood_of_entries_on_one_past_day_hardly_moves_the_forecast(spark, medium_dir, year):
+    reports = load_reports(spark, medium_dir).select("district", "date_text")
+    flood = spark.range(10**6).selectExpr("'MISSION' AS district", f"'12/15/{year}' AS date_text")
+    listed = load_table(spark, medium_dir, "police_districts")
+    usual, flooded = (
+        [row.forecast for row in sorted(forecasts.district_volume_forecast(rows, listed).collect())]
+        for rows in (reports, reports.union(flood))
+    )
+    assert flooded == pytest.approx(usual, rel=0.1)
+
+
 def test_forecast_carries_trend_and_season_forward(spark):
     rows = [
         {"date_text": f"{month:02d}/10/{2013 + age}"}
