@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators.zones import zone_incidents
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         options.handler(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (MissingFieldError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, MissingFieldError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

@@ -1,6 +1,6 @@
 """Figures from summaries of bounded size, and a sample for checking by hand.
 
-Every task condenses its own rows into sketches, so what is shuffled doesn't grow with the table.
+Every task condenses its own rows into sketches, and only those are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -95,6 +95,8 @@ def approx_filing_delay(
 ) -> DataFrame:
     """Per category, quantiles of the whole minutes from an incident to the filing of its report."""
     delayed = with_valid(reports, delay=epoch_minute("filed_at") - incident_minute())
+    # One sketch for each core, not for each file split, since one task merges a category's.
+    delayed = delayed.coalesce(parallelism(reports.sparkSession))
     estimates = F.percentile_approx("delay", list(quantiles.values()), round(1 / rank_error))
     figures = delayed.groupBy("category").agg(
         F.count("*").alias("incidents"), estimates.alias("estimates")

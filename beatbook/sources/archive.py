@@ -3,9 +3,9 @@
 import re
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,23 +17,30 @@ from beatbook.sources.folders import Folder
 ship_with_tasks(__name__)
 
 
-def unpack_archive(files: DataFrame, path: str) -> int:
-    """Write each ``content`` byte for byte to ``<path>/<file_id>.csv`` and return how many.
+def unpack_archive(files: DataFrame, path: str) -> None:
+    """Have the executors add each ``content`` to the shared folder ``path`` as a file of its own.
 
-    The executors write the files, through Arrow's file systems. Each appears under its name only
-    when it is complete, so watchers of the folder never see a partial file, and a task that is run
-    again leaves the files that are there.
+    A file appears only when it is complete, so a watcher of the folder never sees part of one.
+
+    Spark's text writer reaches any file system. It names the file ``file_id=<id>/part-...`` and
+    ends it with a line feed, which adds no record. On a mounted folder, tasks write ``<id>.csv``
+    themselves, which is several times faster to write and to list.
     """
+    folder, contents = Folder(files.sparkSession, path), files.select("file_id", "content")
+    folder.create()
+    mounted = re.fullmatch("file:/*(/.*)", folder.uri)
+    if not mounted:
+        contents.write.partitionBy("file_id").mode("append").text(path)
+        return
+    target = Path(mounted[1])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = _file_system(path)
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                _write_new(system, folder, f"{file_id}.csv", content.as_buffer())
+                _write_once(target / f"{file_id}.csv", content.as_buffer().to_pybytes())
             yield batch.select(["file_id"])
 
-    Folder(files.sparkSession, path).create()
-    return files.select("file_id", "content").mapInArrow(write, "file_id bigint").count()
+    contents.mapInArrow(write, "file_id bigint").count()
 
 
 def by_arrival(files: DataFrame, deliveries: int) -> list[DataFrame]:
@@ -42,23 +49,16 @@ def by_arrival(files: DataFrame, deliveries: int) -> list[DataFrame]:
 
 
 def archived_file_id(name: str = "source_file") -> Column:
-    """The ``file_id`` behind the name of a file that :func:`unpack_archive` wrote."""
-    return F.substring_index(name, ".", 1).cast("bigint").alias("file_id")
-
-
-def _write_new(system: fs.FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
-    found = system.get_file_info(f"{folder}/{name}")
-    if found.type == fs.FileType.NotFound:
-        hidden = f"{folder}/.{uuid.uuid4().hex}"
-        with system.open_output_stream(hidden) as out:
-            out.write(content)
-        system.move(hidden, found.path)
-    elif found.size != content.size:
-        raise FileExistsError(f"{found.path} holds something else")
-
-
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop path."""
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    """The ``file_id`` in the path of a file that :func:`unpack_archive` wrote."""
+    number = F.regexp_extract(name, r"(?:/file_id=|/)(-?\d+)(?:/part-[^/]*|\.csv)\z", 1)
+    return number.cast("bigint").alias("file_id")
+
+
+def _write_once(file: Path, content: bytes) -> None:
+    """Write a file, unless an earlier attempt of the task has done so."""
+    if not file.exists():
+        hidden = file.with_name(f".{uuid.uuid4().hex}")
+        hidden.write_bytes(content)
+        hidden.rename(file)
+    elif file.read_bytes() != content:
+        raise FileExistsError(f"{file} holds something else")

@@ -1,4 +1,4 @@
-"""The raw CSV export: headered files in which every field is text.
+"""The raw CSV export: a file, or all files under a folder, with a header and only text fields.
 
 A record is one line, ended by LF, CRLF or CR, and lines of only white space are skipped. Quoted
 fields may hold commas and doubled quotes, and a backslash is ordinary text. Empty and missing
@@ -9,7 +9,7 @@ splittable, so many tasks can share one large export.
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -45,7 +45,7 @@ def read_header(
     spark: SparkSession, path: str, default: Sequence[str], files: Sequence[str] | None = None
 ) -> list[str]:
     """The field names of the export at ``path``, or ``default`` if all its files are empty."""
-    lines = _of_files(spark.read.text(path), files)
+    lines = _of_files(_reader(spark).text(path), files)
     line = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").first()
     return next(csv.reader([line.value])) if line else list(default)
 
@@ -58,10 +58,11 @@ def read_raw(
 ) -> DataFrame:
     """The export under its own field names. A file whose header differs fails the read.
 
-    If ``files`` names some of the folder's files, the others aren't opened.
+    If ``files`` holds some of the paths that :func:`list_files` gives, the others aren't opened.
     """
     header = read_header(spark, path, default_header, files)
-    return _of_files(spark.read.options(**_HEADERED).schema(_all_text(header)).csv(path), files)
+    records = _reader(spark).options(**_HEADERED).schema(_all_text(header)).csv(path)
+    return _of_files(records, files)
 
 
 def stream_raw(
@@ -74,13 +75,18 @@ def stream_raw(
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each record unparsed: ``source_file``, and ``line_text`` without its line ending."""
-    lines = spark.read.options(**_WHOLE_LINES).schema("line_text string").csv(path)
+    lines = _reader(spark).options(**_WHOLE_LINES).schema("line_text string").csv(path)
     return lines.select(source_file(), "line_text")
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``source_file`` of the export that isn't of zero length, without opening any."""
+    return _reader(spark).format("binaryFile").load(path).select(source_file())
+
+
 def source_file() -> Column:
-    """The name of the file that a row was read from."""
-    return F.col("_metadata.file_name").alias("source_file")
+    """The path of the file that a row was read from."""
+    return F.col("_metadata.file_path").alias("source_file")
 
 
 def renamed_fields(raw: DataFrame, columns: Mapping[str, str]) -> list[Column]:
@@ -103,8 +109,12 @@ def normalize(raw: DataFrame, columns: Mapping[str, str] = INCIDENT_COLUMNS) ->
     return with_study_keys(raw.select(*renamed_fields(raw, columns)))
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def _of_files(rows: DataFrame, files: Sequence[str] | None) -> DataFrame:
-    return rows if files is None else rows.where(is_among("_metadata.file_name", files))
+    return rows if files is None else rows.where(is_among("_metadata.file_path", files))
 
 
 def _all_text(header: Sequence[str]) -> StructType:

@@ -20,6 +20,12 @@ class Folder:
     spark: SparkSession
     path: str
 
+    @property
+    def uri(self) -> str:
+        """The full path, with the scheme of the file system that it resolves to."""
+        system, path = self._resolve(self.path)
+        return system.makeQualified(path).toString()
+
     def child(self, name: str) -> str:
         """The path of an entry."""
         return f"{self.path.rstrip('/')}/{name}"
@@ -58,11 +64,13 @@ class Folder:
 
 
 def folder_watcher(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader for the files that arrive in a folder, whatever date they carry.
+    """A reader for the files that arrive anywhere under a folder, whatever date they carry.
 
     By default Spark passes over a file that is dated more than a week before the newest.
     """
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+    )
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -16,8 +16,7 @@ def read_feed(
     spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under ``path``, as a stream with a declared schema."""
-    reader = folder_watcher(spark, files_per_batch).option("recursiveFileLookup", True)
-    return reader.schema(schema).parquet(path)
+    return folder_watcher(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def replay(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.relational import small_frame
 from beatbook.schema import EXPORT_COLUMNS, text_schema
-from beatbook.sources.exports import read_raw, renamed_fields, source_file
+from beatbook.sources.exports import list_files, read_raw, renamed_fields, source_file
 from beatbook.sources.versioned import VersionedTable
 
 _FILES = "source_file string"
@@ -16,7 +16,7 @@ _FILES = "source_file string"
 class DeliveryLoader:
     """Adds the new files of the folder ``source`` to the table ``records`` in ``destination``.
 
-    Files are told apart by name. A load stores its records and then notes its files in the table
+    Files are told apart by path. A load stores its records and then notes its files in the table
     ``loaded_files``, under the same version. If it stops in between, the next run finds the records
     a version ahead and notes the files that they name, so nothing is lost or loaded twice.
 
@@ -55,7 +55,7 @@ class DeliveryLoader:
 
     def pending(self) -> list[str]:
         """The files for the next load. One of zero bytes has no records and is never listed."""
-        delivered = self.spark.read.format("binaryFile").load(self.source).select(source_file())
+        delivered = list_files(self.spark, self.source)
         new = delivered.join(self.loaded_files.read(), "source_file", "left_anti")
         return [row.source_file for row in new.orderBy("source_file").take(self.files_per_load)]
 

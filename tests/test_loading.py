@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beatbook.operators import volume
 from beatbook.schema import EXPORT_COLUMNS
-from beatbook.sources.archive import unpack_archive
+from beatbook.sources.archive import archived_file_id, unpack_archive
 from beatbook.sources.exports import MissingFieldError, read_incidents
 from beatbook.warehouse import study
 from beatbook.warehouse.deliveries import DeliveryLoader
@@ -74,11 +74,23 @@ def test_archive_is_unpacked_byte_for_byte(spark, tmp_path):
     contents = {-1: "", 2: "a\r\n路口", 3: "b\n\n"}
     rows = [{"file_id": file_id, "content": content} for file_id, content in contents.items()]
     folder = tmp_path / "with space"
-    assert unpack_archive(builders.frame(spark, "export_files", rows), f"file:{folder}") == 3
+    for _ in range(2):
+        unpack_archive(builders.frame(spark, "export_files", rows), f"file:{folder}")
     written = {path.name: path.read_bytes() for path in folder.iterdir()}
     assert written == {f"{file_id}.csv": text.encode() for file_id, text in contents.items()}
 
 
+def test_archive_is_unpacked_and_loaded_on_a_file_system_that_only_hadoop_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./work", tmp_path.as_uri())
+    contents = {-1: f"{HEADER}\n{record(1)}", 2: "", 3: f"{HEADER}\r\n2,A\r\n3,B\r\n"}
+    rows = [{"file_id": file_id, "content": content} for file_id, content in contents.items()]
+    loader = DeliveryLoader(spark, "viewfs://test/work/in", "viewfs://test/work/out")
+    unpack_archive(builders.frame(spark, "export_files", rows), loader.source)
+    assert loader.run() == 3
+    stored = loader.records_per_file().select(archived_file_id(), "records")
+    assert sorted(tuples(stored)) == [(-1, 1), (3, 2)]
+
+
 def test_ingest_keeps_odd_years_and_a_rerun_replaces_the_table(spark, tmp_path):
     years = ["2015", "0015", "5/15", "015 ", "NULL", "%2F", "a=b", "..", "路口"]
     folder = export(tmp_path / "in", "a.csv", record(0, ""), *(record(1, year) for year in years))
@@ -114,7 +126,8 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, tmp_path):
     }
     folder = export(tmp_path / "in", "a.csv", "", "  ", *verdicts)
     load = ingest_validated(spark, folder, str(tmp_path / "out"))
-    assert sorted(tuples(load.verdicts())) == sorted(("a.csv", *item) for item in verdicts.items())
+    origin = f"file:{folder}/a.csv"
+    assert sorted(tuples(load.verdicts())) == sorted((origin, *item) for item in verdicts.items())
     assert sorted(row.year for row in load.accepted.collect()) == ["2015", "2016", "2016"]
 
 
