@@ -57,7 +57,7 @@ def fit_factors(counts: np.ndarray, days: np.ndarray) -> np.ndarray:
     """Poisson maximum-likelihood factors for the columns of a year-by-month table.
 
     Proportional fitting always improves the fit but crawls when years share few months, so each of
-    its steps is followed by a Newton step of bounded length.
+    its steps is followed by a damped Newton step of bounded length.
     """
     per_year, per_month = counts.sum(axis=1, keepdims=True), counts.sum(axis=0)
 
@@ -69,10 +69,13 @@ def fit_factors(counts: np.ndarray, days: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_STEPS):
         factors *= per_month / fitted(factors).sum(axis=0)
         cells = fitted(factors)
-        missing = per_month - cells.sum(axis=0)
-        if np.all(np.abs(missing) <= 1e-11 * per_month):
+        # Relative to each month's total, so that rounding in a huge month can't drown a tiny one.
+        missing = 1 - cells.sum(axis=0) / per_month
+        if (worst := np.abs(missing).max()) <= 1e-11:
             return factors / factors.mean()
-        curvature = np.diag(cells.sum(axis=0)) - cells.T @ (cells / per_year)
-        step = np.linalg.lstsq(curvature, missing, rcond=1e-13)[0]
+        shared = cells.T @ (cells / per_year)
+        np.fill_diagonal(shared, 0)
+        curvature = (np.diag(shared.sum(axis=1)) - shared) / per_month[:, None]
+        step = np.linalg.solve(curvature + worst * np.eye(len(factors)), missing)
         factors *= np.exp(step / max(1.0, np.ptp(step)))
     raise ArithmeticError("the seasonal factors did not converge")
