@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Lets Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # A watched folder's backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -101,6 +108,32 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_table(frame: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, as Parquet: readers prune columns and Spark knows the true size."""
-    path = scratch_folder(frame.sparkSession, label).path
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession, label).path)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function like :func:`scratch_table` whose tables last only until the block ends.
+
+    They go into a new folder, which is removed afterwards. A result that outlives the block must
+    be stored elsewhere first.
+    """
+    folder = scratch_folder(spark, label)
+    folder.create()
+    try:
+        yield lambda frame: _stored(frame, folder.child(uuid.uuid4().hex))
+    finally:
+        system, path = folder._resolve(folder.path)
+        system.delete(path, True)
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back. The shuffles that led to it are of no further use."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
