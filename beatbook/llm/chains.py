@@ -9,8 +9,8 @@ from beatbook.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The L1 penalty, in nats of likelihood for each unit of weight.
-PENALTY = 0.25
+# The L1 penalty on an earlier category's probability, in nats for each unit of weight.
+_CHAIN_PENALTY = 0.1
 
 _SWEEPS = 30
 _TOLERANCE = 0.02
@@ -57,57 +57,63 @@ def predict_chain(links: Sequence[Link], features: Features) -> list[np.ndarray]
 
 
 def fit_chain(
-    features: Features, labels: np.ndarray, folds: np.ndarray, usable: np.ndarray
+    features: Features, labels: np.ndarray, folds: np.ndarray, penalties: np.ndarray
 ) -> list[Link]:
     """Fit a link for each row of ``labels``, which are 0, 1 or NaN for unknown.
 
     A link learns from what the earlier ones say about rows that they were not fitted on. It would
-    otherwise come to trust them more than they deserve on new texts. ``usable[category, fold]``
-    marks the columns for the model that leaves that fold out; the last entry leaves none out.
+    otherwise come to trust them more than they deserve on new texts.
+
+    ``penalties[category, fold]`` has each column's L1 penalty in the model that leaves that fold
+    out; the last entry leaves none out. A column with an infinite penalty isn't used.
     """
-    links, n_folds = [], usable.shape[1] - 1
-    for number, (truth, masks) in enumerate(zip(labels, usable)):
-        masks = np.pad(masks, [(0, 0), (0, number)], constant_values=True)
+    links, n_folds = [], penalties.shape[1] - 1
+    for number, (truth, costs) in enumerate(zip(labels, penalties)):
+        costs = np.pad(costs, [(0, 0), (0, number)], constant_values=_CHAIN_PENALTY)
         known = ~np.isnan(truth)
-        links.append(_fit_link(features, truth, known, masks[n_folds]))
+        links.append(_fit_link(features, truth, known, costs[n_folds]))
         if len(links) < len(labels):
             unseen = np.zeros(len(truth))
             for fold in range(n_folds):
-                link = _fit_link(features, truth, known & (folds != fold), masks[fold])
+                link = _fit_link(features, truth, known & (folds != fold), costs[fold])
                 unseen[folds == fold] = link.predict(features)[folds == fold]
             features = features.with_column(unseen)
     return links
 
 
-def _fit_link(features: Features, truth: np.ndarray, rows: np.ndarray, usable: np.ndarray) -> Link:
-    """L1-penalised logistic regression on the chosen rows and columns, one weight at a time."""
-    chosen = np.flatnonzero(rows[features.rows] & usable[features.columns])
+def _fit_link(features: Features, truth: np.ndarray, taught: np.ndarray, costs: np.ndarray) -> Link:
+    """L1-penalised logistic regression on the ``taught`` rows, by one weight at a time."""
+    chosen = np.flatnonzero(taught[features.rows] & np.isfinite(costs)[features.columns])
     chosen = chosen[features.columns[chosen].argsort(kind="stable")]
-    columns, starts = np.unique(features.columns[chosen], return_index=True)
-    entries = [(features.rows[at], features.values[at]) for at in np.split(chosen, starts[1:])]
+    rows, columns, values = (part[chosen] for part in features[1:])
+    starts = columns.searchsorted(np.arange(len(costs) + 1))
 
-    # Half a row of either class keeps the bias finite when one of them is missing.
-    n, positives = rows.sum() + 1, truth[rows].sum() + 0.5
-    weights, bias = np.zeros(features.shape[1]), np.log(positives / (n - positives))
+    # One more row, half of either class, keeps the bias finite when a class is missing.
+    n, positives = taught.sum() + 1, truth[taught].sum() + 0.5
+    weights, bias = np.zeros(len(costs)), np.log(positives / (n - positives))
     scores = np.zeros(len(truth))
     for _ in range(_SWEEPS):
         before = np.append(weights, bias)
-        for column, (at, values) in zip(columns, entries):
-            step = _newton_step(weights[column], values, _sigmoid(bias + scores[at]), truth[at])
+        pulls = np.bincount(columns, values * (truth - _sigmoid(bias + scores))[rows], len(costs))
+        movable = np.flatnonzero((weights != 0) | (np.abs(pulls) > costs))
+        for column in movable[costs[movable].argsort(kind="stable")]:
+            entries = slice(starts[column], starts[column + 1])
+            at, x = rows[entries], values[entries]
+            step = _step(weights[column], costs[column], x, _sigmoid(bias + scores[at]), truth[at])
             weights[column] += step
-            scores[at] += step * values
-        predicted = _sigmoid(bias + np.append(scores[rows], 0))
+            scores[at] += step * x
+        predicted = _sigmoid(bias + np.append(scores[taught], 0))
         bias += np.clip((positives - predicted.sum()) / (predicted @ (1 - predicted)), -1, 1)
         if np.abs(np.append(weights, bias) - before).max() < _TOLERANCE:
             break
     return Link(weights, float(bias))
 
 
-def _newton_step(weight: float, values: np.ndarray, predicted: np.ndarray, truth: np.ndarray) -> float:
-    """The change of one weight. It is limited to 1, as the curvature holds only nearby."""
-    curvature = values**2 @ (predicted * (1 - predicted)) + 1e-6
-    pull = weight * curvature + values @ (truth - predicted)
-    best = np.sign(pull) * max(abs(pull) - PENALTY, 0) / curvature
+def _step(weight: float, cost: float, x: np.ndarray, chances: np.ndarray, truth: np.ndarray) -> float:
+    """Newton's change of one weight. It is limited to 1, as the curvature holds only nearby."""
+    curvature = x**2 @ (chances * (1 - chances)) + 1e-6
+    pull = weight * curvature + x @ (truth - chances)
+    best = np.sign(pull) * max(abs(pull) - cost, 0) / curvature
     return min(max(best - weight, -1), 1)
 
 

@@ -33,6 +33,9 @@ INSULTS = """
 
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 
+# Beginnings of these lengths count as words too, so that unseen inflections are recognised.
+_STEM_LENGTHS = (5, 7)
+
 # A word's rate is its count in this many words, taking the text to be this much longer than it is.
 _RATE_WORDS = 100
 
@@ -93,12 +96,13 @@ def train_toxicity(
         words = chosen["word"].unique().sort()
         examples = _known_words_only(sample, words).toArrow().sort_by("draw")
 
-    usable = np.zeros((len(categories), folds + 1, len(words)), bool)
+    # The more evidence there is for a word, the less its weights are held back.
+    penalties = np.full((len(categories), folds + 1, len(words)), np.inf)
     places = (chosen["category"], chosen["left_out"], pc.index_in(chosen["word"], words))
-    usable[tuple(place.to_numpy() for place in places)] = True
+    penalties[tuple(at.to_numpy() for at in places)] = _MIN_EVIDENCE / chosen["evidence"].to_numpy()
     truth = pc.list_flatten(examples["truth"]).to_numpy().reshape(-1, len(categories)).T
-    features = _from_counts(examples, len(words))
-    links = fit_chain(features, truth, examples["fold"].to_numpy(), np.tile(usable, 2))
+    features = _features(examples, words)
+    links = fit_chain(features, truth, examples["fold"].to_numpy(), np.tile(penalties, 2))
     return ToxicityModel(tuple(categories), words, links)
 
 
@@ -187,25 +191,32 @@ def _known_words_only(sample: DataFrame, words: pa.Array) -> DataFrame:
 
 
 def _count_words(batch: pa.RecordBatch, only: pa.Array | None = None) -> pa.RecordBatch:
-    """Replace ``text`` by ``n_words``, and by its distinct lower-case ``words`` and their ``counts``."""
+    """Replace ``text`` by ``n_words``, its distinct ``words`` and stems, and their ``counts``."""
     pieces = pc.split_pattern_regex(pc.utf8_lower(batch["text"]), _BETWEEN_WORDS)
-    words, owners = pieces.flatten(), pc.list_parent_indices(pieces)
-    wanted = pc.not_equal(words, "")
-    n_words = np.bincount(owners.filter(wanted).to_numpy(), minlength=len(batch))
-    if only is not None:
-        wanted = pc.is_in(words, only)
-    numbered = words.filter(wanted).dictionary_encode()
-    pairs = owners.filter(wanted).to_numpy() << 32 | numbered.indices.to_numpy()
-    pairs, counts = np.unique(pairs, return_counts=True)
-    owners, numbers = np.divmod(pairs, 1 << 32)
+    is_word = pc.not_equal(pieces.flatten(), "")
+    words = pieces.flatten().filter(is_word).dictionary_encode()
+    owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+
+    forms = pa.concat_arrays([words.dictionary, *(_stems(words.dictionary, n) for n in _STEM_LENGTHS)])
+    known = forms.drop_null().unique() if only is None else only
+    numbers = pc.index_in(forms, known).fill_null(-1).to_numpy()
+    numbers = numbers.reshape(1 + len(_STEM_LENGTHS), -1)[:, words.indices.to_numpy()]
+    pairs, counts = np.unique((owners << 32 | numbers)[numbers >= 0], return_counts=True)
+    holders, numbers = np.divmod(pairs, 1 << 32)
     return (
-        batch.append_column("n_words", pa.array(n_words))
-        .append_column("words", _lists(numbered.dictionary.take(numbers), owners, len(batch)))
-        .append_column("counts", _lists(pa.array(counts), owners, len(batch)))
+        batch.append_column("n_words", pa.array(np.bincount(owners, minlength=len(batch))))
+        .append_column("words", _lists(known.take(numbers), holders, len(batch)))
+        .append_column("counts", _lists(pa.array(counts), holders, len(batch)))
         .drop_columns(["text"])
     )
 
 
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """The beginnings of the words that are longer than ``length``, marked by a hyphen."""
+    stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1, "-")
+    return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)
+
+
 def _lists(values: pa.Array, owners: np.ndarray, n_rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=n_rows)), values)
 
