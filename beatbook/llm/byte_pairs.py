@@ -97,6 +97,13 @@ class Vocabulary:
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         return cls([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pattern)
 
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the offsets of the texts among them."""
+        pieces = pa.array(map(self.split.findall, texts), pa.large_list(pa.large_string()))
+        numbered = pieces.flatten().cast(pa.large_binary()).dictionary_encode()
+        encoded = _encode_pieces(numbered.dictionary, self).take(numbered.indices)
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[pieces.offsets.to_numpy()]
+
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Give each row's ``doc_id``, ``n_tokens`` and ``token_ids``, without any shuffle.
@@ -111,7 +118,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, offsets = _encode(batch["text"].to_pylist(), vocabulary)
+            ids, offsets = vocabulary.encode(batch["text"].to_pylist())
             packed = _binaries(ids.astype("<u4"), 4 * offsets)
             columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "token_ids": packed}
             yield pa.record_batch(columns)
@@ -136,14 +143,6 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.mapInArrow(decode, StructType([*encoded.schema]).add("decoded", "binary"))
 
 
-def _encode(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, end to end, and the offsets of the texts among them."""
-    pieces = pa.array(map(vocabulary.split.findall, texts), pa.large_list(pa.large_string()))
-    numbered = pieces.flatten().cast(pa.large_binary()).dictionary_encode()
-    encoded = _encode_pieces(numbered.dictionary, vocabulary).take(numbered.indices)
-    return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[pieces.offsets.to_numpy()]
-
-
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.LargeListArray:
     """The ids of each piece. They are written over the piece's bytes, and the gaps then closed."""
     data, offsets = flat_bytes(pieces)

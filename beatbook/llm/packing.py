@@ -45,7 +45,7 @@ class _Bin:
 def pack_sequences(
     documents: DataFrame,
     capacity: int = 2048,
-    per_source: int = 1,
+    per_source: int = 4,
     n_tokens: Column | None = None,
     cluster: Column | None = None,
     pool_pieces: int = POOL_PIECES,

@@ -6,6 +6,7 @@ call the operator itself.
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from beatbook.llm.byte_pairs import Vocabulary, decode_tokens, encode_texts
 from beatbook.llm.chats import format_chats
 from beatbook.llm.exact_dedup import exact_copies
+from beatbook.llm.frames import WORD
 from beatbook.llm.host_quality import judge_quality
 from beatbook.llm.jaccard import jaccard_groups
 from beatbook.llm.language_model import score_texts
@@ -24,6 +26,10 @@ from beatbook.llm.toxicity import ToxicityModel, categories_of_flag, score_toxic
 N_SHARDS = 40
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# Parts of the DuckDB statements that stand beside some of the queries.
+_TEXT = "coalesce(text, '')"
+_LOWER_TEXT = f"translate({_TEXT}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``documents``, ``labels`` or ``conversations``."""
@@ -47,6 +53,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies(load_corpus_table(spark, data_dir), fold_case=True, keep="largest")
 
 
+EXACT_DUPLICATES_SQL = f"""
+    SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+           row_number() OVER (same ORDER BY doc_id DESC) = 1 AS kept,
+           sha256(compared) AS text_sha256
+    FROM (SELECT doc_id, {_LOWER_TEXT} AS compared FROM documents)
+    WINDOW same AS (PARTITION BY compared)"""
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the three basic kinds, and all spans."""
 
@@ -102,6 +116,52 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = f"""
+    WITH split AS MATERIALIZED (
+        SELECT row_number() OVER () AS id, doc_id, source AS host,
+               regexp_extract_all({_TEXT}, '{WORD}') AS words,
+               len(regexp_extract_all({_TEXT}, '[#*$%&|<>]')) AS n_symbols,
+               [line FOR line IN string_split({_TEXT}, chr(10)) IF regexp_matches(line, '{WORD}')]
+                   AS lines
+        FROM documents),
+    repeated AS (
+        SELECT id, place
+        FROM (SELECT id, place, list(word) OVER (
+                     PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+              FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+                    FROM split))
+        WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY id, five) > 1),
+    covered AS (
+        SELECT id, count(DISTINCT place) AS places
+        FROM (SELECT id, unnest(range(place, place + 5)) AS place FROM repeated) GROUP BY id),
+    ruled AS (
+        SELECT doc_id, host, len(words) AS n_words,
+               coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
+               len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+               coalesce(places, 0) AS n_repeat_words,
+               n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+               base_failed OR 10 * n_symbols > n_words OR 10 * n_dup_lines > 3 * len(lines)
+                   AS rule_failed
+        FROM split LEFT JOIN covered USING (id)),
+    hosts AS (
+        SELECT host, count(*) AS n, count(*) FILTER (rule_failed) AS failures
+        FROM ruled WHERE host IS NOT NULL GROUP BY host),
+    moments AS (
+        SELECT *, avg(failures / n) OVER () AS mean, avg(1 / n) OVER () AS chance,
+               var_samp(failures / n) OVER () AS spread
+        FROM hosts),
+    rates AS (
+        SELECT host,
+               (spread / nullif(mean * (1 - mean), 0) - chance) / nullif(1 - chance, 0) AS share,
+               if(share > 0, least(greatest(1 / share - 1, 2), 1000), 1000) AS weight,
+               (failures + mean * weight) / (n + weight) AS host_failure_rate
+        FROM moments)
+    SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+           NOT base_failed AND coalesce(host_failure_rate, 0) <= 0.5 AS kept,
+           rule_failed, host, host_failure_rate
+    FROM ruled LEFT JOIN rates USING (host)"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
@@ -118,3 +178,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and links under a Jaccard similarity of 0.75 on five-word shingles."""
     groups = jaccard_groups(load_corpus_table(spark, data_dir), width=5, threshold=0.75)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+NEAR_DUPLICATES_SQL = f"""
+    WITH RECURSIVE words AS (
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+               generate_subscripts(words, 1) AS place
+        FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '{WORD}') AS words FROM documents)),
+    shingles AS (
+        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+                   PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS shingle
+        FROM words QUALIFY place >= least(n, 5)),
+    sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
+    links AS (
+        SELECT a, b
+        FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+              FROM shingles x JOIN shingles y USING (shingle) WHERE a <> b GROUP BY ALL)
+        JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+        WHERE 100 * common >= 75 * (x.size + y.size - common)),
+    reached AS (
+        SELECT doc_id, doc_id AS other FROM documents
+        UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+    SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(n, 0) AS n_links
+    FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
+    LEFT JOIN sizes USING (doc_id)
+    LEFT JOIN (SELECT a AS doc_id, count(*) AS n FROM links GROUP BY a) USING (doc_id)"""
