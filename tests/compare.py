@@ -11,16 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from beatbook.plans.shared_sql import INCIDENTS
-from beatbook.schema import TABLE_SCHEMAS
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
