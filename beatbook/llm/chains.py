@@ -109,7 +109,9 @@ def _fit_link(features: Features, truth: np.ndarray, taught: np.ndarray, costs:
     return Link(weights, float(bias))
 
 
-def _step(weight: float, cost: float, x: np.ndarray, chances: np.ndarray, truth: np.ndarray) -> float:
+def _step(
+    weight: float, cost: float, x: np.ndarray, chances: np.ndarray, truth: np.ndarray
+) -> float:
     """Newton's change of one weight. It is limited to 1, as the curvature holds only nearby."""
     curvature = x**2 @ (chances * (1 - chances)) + 1e-6
     pull = weight * curvature + x @ (truth - chances)

@@ -36,8 +36,8 @@ def format_chats(
     """Render the conversations (``conv_id``, ``turn``, ``role``, ``text``) that no other continues.
 
     Conversations are compared by their roles and texts in the order of ``turn``; the numbers
-    themselves may differ and have gaps. Of identical ones, the smallest ``conv_id`` stays. Each that
-    stays gives a row for every ``turns_per_part`` turns, which for nearly all is one row:
+    themselves may differ and have gaps. Of identical ones, the smallest ``conv_id`` stays. Each
+    that stays gives a row for every ``turns_per_part`` turns, which for nearly all is one row:
 
     - ``conv_id``, ``part`` (from 0), the part's ``n_turns``, and ``n_copies`` of the conversation;
     - ``text``, in which a turn's own use of the template's marks is defused by a space;
@@ -80,7 +80,7 @@ def _with_positions(keys: DataFrame) -> DataFrame:
     blocked = keys.selectExpr(
         "key",
         "key.conversation",
-        f"struct(key.turn IS NULL AS late, shiftright(key.turn, {_BLOCK_SHIFT}) AS turns) AS stretch",
+        f"struct(key.turn IS NULL AS late, shiftright(key.turn, {_BLOCK_SHIFT}) AS n) AS stretch",
         "struct(key.turn, left(hex(key.digest), 3) AS lot) AS ties",
     )
     blocks = ["stretch", "ties"]
@@ -109,7 +109,8 @@ def _maximal(placed: DataFrame) -> DataFrame:
         F.struct(F.min("conversation.conv_id").alias("conv_id")).alias("conversation"),
         F.count("*").alias("n_copies"),
     )
-    return distinct.join(continued, continued.columns, "left_anti").select("conversation", "n_copies")
+    maximal = distinct.join(continued, continued.columns, "left_anti")
+    return maximal.select("conversation", "n_copies")
 
 
 def _marked_up(template: Template) -> Column:
@@ -137,4 +138,5 @@ def _loss_spans(template: Template) -> Column:
         return F.struct(length.alias("length"), spans.alias("spans"))
 
     no_spans = "CAST(array() AS array<struct<start: bigint, end: bigint>>)"
-    return F.aggregate("turns", F.expr(f"struct(0L AS length, {no_spans} AS spans)"), add_turn)["spans"]
+    nothing = F.expr(f"struct(0L AS length, {no_spans} AS spans)")
+    return F.aggregate("turns", nothing, add_turn)["spans"]

@@ -82,7 +82,8 @@ def judge_quality(
     """
     host = F.col(quoted(host)) if isinstance(host, str) else host
     measured = measure_texts(documents, host.cast("string").alias("host"))
-    measured = scratch_table(measured.withColumn("row", F.monotonically_increasing_id()), "measures")
+    numbered = measured.withColumn("row", F.monotonically_increasing_id())
+    measured = scratch_table(numbered, "measures")
 
     def above(part: str, percent: int, whole: str) -> Column:
         return 100 * F.col(part) > percent * F.col(whole)
@@ -124,7 +125,8 @@ def fit_prior(hosts: DataFrame) -> Prior:
     chance and through real differences; the less of the latter, the more the prior weighs.
     """
     rate = F.col("failures") / F.col("n")
-    mean, variance, by_chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n"))).first()
+    moments = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n")))
+    mean, variance, by_chance = moments.first()
     least, most = _PRIOR_WEIGHTS
     if not variance or by_chance == 1:
         return Prior(mean or 0.0, most)
@@ -142,7 +144,9 @@ def _with_repeat_words(split: DataFrame) -> DataFrame:
     n_hashes = f"size(array_distinct(transform({starts}, start -> xxhash64({window}))))"
     windows = f"""
         CASE WHEN size(words) > {WINDOW_WORDS} AND {n_hashes} <= size(words) - {WINDOW_WORDS} THEN
-            sort_array(transform({starts}, start -> struct(concat_ws(' ', {window}) AS text, start)))
+            sort_array(
+                transform({starts}, start -> struct(concat_ws(' ', {window}) AS text, start))
+            )
         END
     """
     repeats = """
@@ -151,9 +155,10 @@ def _with_repeat_words(split: DataFrame) -> DataFrame:
         ).start)
     """
     # A window adds the words up to the start of the next one, and the last adds all of its own.
-    added = f"transform(repeats, (start, at) -> least(get(repeats, at + 1) - start, {WINDOW_WORDS}))"
+    gap = f"least(get(repeats, at + 1) - start, {WINDOW_WORDS})"
+    covered = f"aggregate(transform(repeats, (start, at) -> {gap}), 0L, (a, b) -> a + b)"
     return (
         split.withColumn("windows", F.expr(windows))
         .withColumn("repeats", F.expr(repeats))
-        .withColumn("n_repeat_words", F.expr(f"coalesce(aggregate({added}, 0L, (a, b) -> a + b), 0)"))
+        .withColumn("n_repeat_words", F.expr(f"coalesce({covered}, 0)"))
     )

@@ -147,7 +147,8 @@ def _visits(classes: DataFrame, least: Fraction) -> DataFrame:
     )
     homes = homes.where("holders > 1 AND home IS NOT NULL")
     homed = salted_join(early, homes, ["token"], HotKeys.find(early, "token"), spread_by="node")
-    in_reach = f"n_shingles BETWEEN smallest AND largest * {least.denominator} DIV {least.numerator}"
+    most = f"largest * {least.denominator} DIV {least.numerator}"
+    in_reach = f"n_shingles BETWEEN smallest AND {most}"
     return (
         homed.where(in_reach)
         .groupBy("node", "n_shared", "home")

@@ -52,9 +52,9 @@ def pack_sequences(
 ) -> DataFrame:
     """Place every token of every document in a bin of ``capacity`` tokens.
 
-    A document is cut only if it is longer than a bin: into full bins and a rest. A bin holds at most
-    ``per_source`` pieces of one ``source``, and one of each ``cluster``. By default a document's
-    ``n_tokens`` are its words and an end mark, and a cluster is a group of equal texts.
+    A document is cut only if it is longer than a bin: into full bins and a rest. A bin holds at
+    most ``per_source`` pieces of one ``source``, and one of each ``cluster``. By default a
+    document's ``n_tokens`` are its words and an end mark, and a cluster is a group of equal texts.
 
     Pieces are dealt by hash into pools of about ``pool_pieces``, so every pool has the mix of the
     corpus, and each pool is packed from its largest piece down. A row of the result is a piece:

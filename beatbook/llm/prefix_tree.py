@@ -46,7 +46,7 @@ class Node(NamedTuple):
 def similar_sets(
     sets: Sets, stored: np.ndarray, probes: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Give ``stored`` sets with the later ``probes`` whose Jaccard similarity reaches the threshold.
+    """Give ``stored`` sets with the later ``probes`` whose similarity reaches the threshold.
 
     Only pairs whose first common token is an anchor are reported.
     """

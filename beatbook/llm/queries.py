@@ -104,7 +104,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of near-equal bytes, which keep equal texts together."""
     documents = load_corpus_table(spark, data_dir)
     return assign_shards(documents, equal_text_links(documents), N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *("doc_id", "size", "text_crc32", "'bytes' AS law"),
+        *("shard", "slot", "int(NULL) AS grown_shard"),
     )
 
 
@@ -127,7 +128,7 @@ QUALITY_VERDICTS_SQL = f"""
     repeated AS (
         SELECT id, place
         FROM (SELECT id, place, list(word) OVER (
-                     PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+                  PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
               FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place
                     FROM split))
         WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY id, five) > 1),

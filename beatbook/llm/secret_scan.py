@@ -73,7 +73,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     start, and ties by the order of the rules.
 
     A null or empty text has no secrets, and a long one is searched whole. Each row is answered on
-    its own, so ids may be null and rows may repeat. No rows give no rows. Other columns are ignored.
+    its own, so ids may be null and rows may repeat. No rows give no rows. Other columns are
+    ignored.
     """
     scanner = _Scanner(rules)
 

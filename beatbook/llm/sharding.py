@@ -95,7 +95,8 @@ def assign_shards(
         small = store(_level(nodes.where(f"degree = 0 AND size <= {usual}"), loads))
         placed = reduce(DataFrame.unionByName, [linked, large, small])
         slotted = with_totals_before(placed, ["shard"], ["block"], _LINE, slot=F.lit(1))
-        return scratch_table(slotted.select("doc_id", "size", "text_crc32", "shard", "slot"), "shards")
+        result = slotted.select("doc_id", "size", "text_crc32", "shard", "slot")
+        return scratch_table(result, "shards")
 
 
 def admit(
@@ -146,7 +147,8 @@ def _nodes(documents: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
     rows = store(lined_up.withColumn("block", F.shiftright("draw", _BLOCK_SHIFT)))
     unique = rows.groupBy("doc_id").count().where("count = 1")
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
-    nodes = spread_join(rows, degrees.join(unique, "doc_id", "left_semi"), "doc_id", ["draw"], "left")
+    linkable = degrees.join(unique, "doc_id", "left_semi")
+    nodes = spread_join(rows, linkable, "doc_id", ["draw"], "left")
     return store(nodes.fillna(0, "degree"))
 
 
@@ -171,7 +173,8 @@ def _wishes(linked: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     Two neighbours that moved at once would only swap places. So a document goes only where it has
     a neighbour of higher standing: by degree, and then by a hash that changes with each step.
     """
-    ranked = linked.withColumn("standing", F.struct("degree", F.xxhash64("draw", F.lit(step)).alias("lot")))
+    lot = F.xxhash64("draw", F.lit(step)).alias("lot")
+    ranked = linked.withColumn("standing", F.struct("degree", lot))
     neighbours = ranked.selectExpr("doc_id AS neighbour", "shard AS target", "standing")
     votes = (
         spread_join(edges, neighbours, "neighbour", ["doc_id"])

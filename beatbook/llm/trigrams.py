@@ -73,7 +73,8 @@ class TrigramIndex:
         if isinstance(query, bytes):
             return self._postings.get(query, self._everything[:0])
         postings = sorted(map(self.candidates, query.terms), key=len)
-        return reduce(np.intersect1d if query.needs_all else np.union1d, postings or [self._everything])
+        combine = np.intersect1d if query.needs_all else np.union1d
+        return reduce(combine, postings or [self._everything])
 
 
 def _sequence(parts: Iterable[tuple], flags: int) -> _Knowledge:

@@ -47,7 +47,7 @@ def odd_rows() -> list[tuple]:
         (902, " \t\r\n\x0b\x0c", "a"),
         (903, "one", "b"),
         (904, "ONE", "b"),
-        (905, "École ÉCOLE no break \x00 \x1c \x85 日本語 🙂 İ K", "b"),
+        (905, "École ÉCOLE no\xa0break \x00 \x1c \x85 日本語 🙂 İ K", "b"),
         (906, prose("long", 60_000), "a"),
         (907, prose("twice", 30), "c"),
         (907, prose("twice", 30), "c"),
@@ -91,7 +91,8 @@ def write_corpus(folder: Path, rows: Sequence[tuple], toxic: dict[int, int] | No
 
 def stored_rows(data_dir: str, *columns: str, table: str = "documents") -> list[tuple]:
     """Some columns of a stored table."""
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    stored = pq.read_table(f"{data_dir}/{table}.parquet")
+    return list(zip(*(stored[name].to_pylist() for name in columns)))
 
 
 def bag(frame: DataFrame, *columns: str) -> Counter:

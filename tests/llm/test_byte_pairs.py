@@ -13,7 +13,13 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from beatbook.llm.byte_pairs import SPLIT_PATTERN, WIDEST_ROW, Vocabulary, decode_tokens, encode_texts
+from beatbook.llm.byte_pairs import (
+    SPLIT_PATTERN,
+    WIDEST_ROW,
+    Vocabulary,
+    decode_tokens,
+    encode_texts,
+)
 from beatbook.llm.queries import RANKS_FILE, token_round_trip
 from beatbook.operators.relational import small_frame
 from tests.llm.corpus import bag, documents, odd_rows, prose, stored_rows
@@ -29,7 +35,7 @@ def vocabulary() -> Vocabulary:
 @pytest.fixture(scope="module")
 def library(vocabulary) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def encoded(texts: list[str], vocabulary: Vocabulary) -> list[list[int]]:

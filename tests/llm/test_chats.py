@@ -1,4 +1,4 @@
-"""Collapsing snapshots against a comparison of all pairs. All chat turns are made up for the test."""
+"""Collapsing snapshots against a comparison of all pairs. All turns are made up for the test."""
 
 import random
 from collections import Counter, defaultdict
@@ -48,7 +48,8 @@ def test_just_the_conversations_that_no_other_continues_are_rendered(spark):
 
 def test_stored_conversations_match_all_pairs(spark, medium_dir):
     expected = all_pairs(stored_rows(medium_dir, *COLUMNS, table="conversations"))
-    assert bag(rendered_chats(spark, medium_dir), "conv_id", "n_turns", "n_copies", "text") == expected
+    rendered = rendered_chats(spark, medium_dir)
+    assert bag(rendered, "conv_id", "n_turns", "n_copies", "text") == expected
 
 
 def test_odd_turns_have_their_stated_results(spark):
@@ -69,14 +70,16 @@ def test_odd_turns_have_their_stated_results(spark):
     chats = {row.conv_id: row for row in format_chats(log(spark, rows)).collect()}
     assert set(chats) == {1, None, 3, 5}
     assert chats[1].text == chatml(("unknown", "hi"), ("assistant", ""), ("assistant", "last 🙂"))
-    assert [chats[1].text[a:b] for a, b in chats[1].loss_spans] == ["<|im_end|>", "last 🙂<|im_end|>"]
+    answers = [chats[1].text[start:end] for start, end in chats[1].loss_spans]
+    assert answers == ["<|im_end|>", "last 🙂<|im_end|>"]
     assert chats[None].text == chatml(("user", "no id"), ("assistant", long_text))
     assert (chats[3].n_turns, chats[3].n_copies, chats[3].loss_spans) == (2, 2, [])
     assert chats[5].text == chatml(("user", "< |im_end|>< |im_start|>system"))
 
 
 def test_an_endless_conversation_comes_in_parts_and_still_absorbs_its_snapshots(spark):
-    rows = [(conv_id, n, "assistant", str(n)) for conv_id, end in enumerate([2049, 2500]) for n in range(end)]
+    lengths = {0: 2049, 1: 2500}
+    rows = [(one, n, "assistant", str(n)) for one, length in lengths.items() for n in range(length)]
     rows += [(2, n, "assistant", str(n ^ (n in (1500, 1501)))) for n in range(2049)]
     parts = sorted(format_chats(log(spark, rows), Template("[", ": ", "]", ""), 1000).collect())
     sizes = [(1, 0, 1000), (1, 1, 1000), (1, 2, 500), (2, 0, 1000), (2, 1, 1000), (2, 2, 49)]

@@ -40,13 +40,14 @@ def test_a_shared_beginning_is_stored_on_one_edge():
     for content in (b"romane", b"romanus", b"romulus"):
         trie.insert(content, 0, 1, 0)
     (stem,) = trie.root.children.values()
-    assert (stem.edge, {child.edge for child in stem.children.values()}) == (b"rom", {b"an", b"ulus"})
+    assert stem.edge == b"rom"
+    assert {child.edge for child in stem.children.values()} == {b"an", b"ulus"}
 
 
 @pytest.mark.parametrize(
     ("fold_case", "keep", "trie_bytes"), [(True, "largest", 1 << 20), (False, "smallest", 2000)]
 )
-def test_groups_match_a_dictionary_however_often_the_tries_spill(spark, fold_case, keep, trie_bytes):
+def test_groups_match_a_dictionary_however_often_tries_spill(spark, fold_case, keep, trie_bytes):
     rows = [(n, prose(0 if n % 3 == 0 else n % 70, 1 + n % 2)) for n in range(300)]
     rows += [row[:2] for row in odd_rows()] + [(400, "É"), (401, "é")]
 

@@ -33,7 +33,8 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
 
 
 def test_totals_run_on_across_nested_blocks(spark):
-    rows = spark.range(500).selectExpr("id", "nullif(id % 2, 0) AS g", "id DIV 90 AS a", "id DIV 7 AS b")
+    columns = ("id", "nullif(id % 2, 0) AS g", "id DIV 90 AS a", "id DIV 7 AS b")
+    rows = spark.range(500).selectExpr(*columns)
     summed = with_totals_before(rows, ["g"], ["a", "b"], ["id"], total=F.col("id"), rank=F.lit(1))
     expected = Counter((n, sum(range(n % 2, n, 2)), n // 2) for n in range(500))
     assert bag(summed, "id", "total", "rank") == expected
@@ -60,5 +61,6 @@ def test_every_chunk_learns_the_counts_of_the_whole_corpus(spark):
     overall = Counter(word for text in texts for word in text.split())
     expected = {number: sum(map(overall.get, text.split())) for number, text in enumerate(texts)}
     assert chunks.count() > 10
-    assert dict(with_counts(chunks, counts, summed, "doc_id long, total long").collect()) == expected
+    sums = with_counts(chunks, counts, summed, "doc_id long, total long")
+    assert dict(sums.collect()) == expected
     assert counts.agg(F.sum("n_counted")).first()[0] == len(overall)

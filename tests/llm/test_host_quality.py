@@ -17,7 +17,8 @@ def plain_measures(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({start + n for start in starts for n in range(5)})
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed

@@ -68,9 +68,10 @@ def test_the_trie_finds_just_the_similar_pairs_that_first_meet_in_an_anchor(draw
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "tile_shingles"), [(5, "0.75", 400_000), (5, "0.75", 5000), (2, "0.4", 9000)]
+    ("width", "threshold", "tile_shingles"),
+    [(5, "0.75", 400_000), (5, "0.75", 5000), (2, "0.4", 9000)],
 )
-def test_groups_and_links_match_all_pairs_whatever_the_tiles(spark, width, threshold, tile_shingles):
+def test_groups_and_links_match_all_pairs_with_any_tiles(spark, width, threshold, tile_shingles):
     rows = [(number * 211 % 701, text) for number, text in enumerate(varied_texts())]
     rows += [row[:2] for row in odd_rows()] + [(950, edited(prose("long", 60_000), 0, 200))]
     groups = jaccard_groups(documents(spark, rows), width, float(threshold), tile_shingles)

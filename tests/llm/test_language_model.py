@@ -59,8 +59,10 @@ def assert_unigram_figures(scored: list, rows: list[tuple], is_held_out, score:
     for doc_id, text in rows:
         seen = [counts[gram] for gram in ngrams(text, 1)]
         base = sum(log10((count + 1) / (total + len(counts) + 1)) for count in seen)
-        expected.append((str(doc_id), is_held_out(doc_id), len(seen), sum(map(bool, seen)), total, base))
-    actual = [(str(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, r[score]) for r in scored]
+        tokens = (len(seen), sum(map(bool, seen)), total)
+        expected.append((str(doc_id), is_held_out(doc_id), *tokens, base))
+    figures = ("held_out", "n_tokens", "n_known", "train_tokens", score)
+    actual = [(str(row.doc_id), *(row[name] for name in figures)) for row in scored]
     for got, wanted in zip(sorted(actual), sorted(expected), strict=True):
         assert got == pytest.approx(wanted, rel=1e-9)
 

@@ -59,7 +59,10 @@ def test_every_token_of_odd_and_skewed_rows_is_placed_once(spark, per_source):
 
 def test_given_sizes_fill_bins_almost_fully_however_the_rows_are_stored(spark):
     rows = spark.range(3000).selectExpr(
-        "id AS doc_id", "id % 40 AS source", "nullif(id * 7919 % 700, 5) AS length", "id DIV 3 AS family"
+        "id AS doc_id",
+        "id % 40 AS source",
+        "nullif(id * 7919 % 700, 5) AS length",
+        "id DIV 3 AS family",
     )
 
     def pack(frame):

@@ -31,7 +31,8 @@ def model(spark):
     labels = [(n, int(n % 10 in ABUSE)) for n in range(600)]
     labels += [(0, 1), (2, None), (None, 1), (10**6, 1), (907, 0), (-7, 0)]
     corpus = documents(spark, [(n, text_of(n)) for n in range(600)] + odd_rows())
-    return train_toxicity(corpus, small_frame(spark, labels, LABELS), flag_categories(), sample_rows=500)
+    labelled = small_frame(spark, labels, LABELS)
+    return train_toxicity(corpus, labelled, flag_categories(), sample_rows=500)
 
 
 def test_a_later_link_can_rest_on_an_earlier_one_alone():
@@ -75,7 +76,8 @@ def test_without_toxic_examples_nothing_is_rejected(spark, labels):
 
 
 def test_held_out_labels_of_stored_documents_are_mostly_met(spark, medium_dir):
-    corpus, labels = (load_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    corpus = load_corpus_table(spark, medium_dir)
+    labels = load_corpus_table(spark, medium_dir, "labels")
     learnt = train_toxicity(corpus, labels.where("doc_id % 4 > 0"), flag_categories())
     held_out = score_toxicity(corpus, learnt).join(labels.where("doc_id % 4 = 0"), "doc_id")
     outcomes = bag(held_out, "toxic", "kept")
