@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes the session, the documents that the stage before it kept, and the folder of the tables.
+A stage takes the session, the documents that the stage before it kept, and the tables' folder.
 All but the last return the columns that they were given. Every stage accepts nulls in any column,
 empty and very long texts, repeated rows and ids, further columns of any name, and no rows at all.
 """
@@ -17,7 +17,7 @@ from beatbook.sources.folders import scratch_table, workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain fitted on the folder's labels rejects. Each row is judged by its own text."""
+    """Drop what a chain fitted on the folder's labels rejects. A row is judged by its own text."""
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
