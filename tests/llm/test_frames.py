@@ -41,7 +41,7 @@ def test_totals_run_on_across_nested_blocks(spark):
 
 
 def test_repeats_are_numbered_across_lots(spark):
-    rows = spark.range(150_000).selectExpr("if(id < 140_000, NULL, id) AS value")
+    rows = spark.range(150_000).selectExpr("if(id < 140000, NULL, id) AS value")
     numbered = number_repeats(rows)
     assert tuple(numbered.selectExpr("count(*)", "max(occurrence)").first()) == (150_000, 139_999)
     assert numbered.distinct().count() == 150_000

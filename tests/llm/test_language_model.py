@@ -64,7 +64,7 @@ def assert_unigram_figures(scored: list, rows: list[tuple], is_held_out, score:
     figures = ("held_out", "n_tokens", "n_known", "train_tokens", score)
     actual = [(str(row.doc_id), *(row[name] for name in figures)) for row in scored]
     for got, wanted in zip(sorted(actual), sorted(expected), strict=True):
-        assert got == pytest.approx(wanted, rel=1e-9)
+        assert got == (*wanted[:-1], pytest.approx(wanted[-1], rel=1e-9))
 
 
 def test_expectation_maximisation_recovers_a_known_mixture():
