@@ -31,7 +31,9 @@ class Axis(NamedTuple):
     block: int
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, hot_rows: int | None = None
+) -> DataFrame:
     """Give every ``node`` that the bigint edges ``a``, ``b`` link to another node a ``root``.
 
     Nodes have the same root if and only if they are connected, and the root is one of them.
@@ -39,6 +41,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node merges
     into its neighbour with the least hash, which removes a constant fraction of the nodes even on a
     long chain. Once no more than ``edges_per_task`` edges are left, one task finishes them.
+    Every join is salted, because contraction turns a giant component into a few huge hubs.
     """
     edges = scratch_table(edges.where("a != b").select("a", "b"), "edges")
     merges = []
@@ -46,16 +49,25 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if edges.count() <= edges_per_task:
             break
         merges.append(scratch_table(_merge_targets(edges, step), "merges"))
-        edges = scratch_table(_contract(edges, merges[-1]), "edges")
+        edges = scratch_table(_contract(edges, merges[-1], hot_rows), "edges")
 
     roots = edges.coalesce(1).mapInArrow(_resolve_edges, "node bigint, root bigint")
     for merged in reversed(merges):
-        followed = merged.join(roots.withColumnRenamed("node", "target"), "target", "left")
-        followed = followed.selectExpr("node", "coalesce(root, target) AS root")
-        roots = scratch_table(followed, "roots")
+        followed = rename_nodes(merged, "target", roots, hot_rows)
+        roots = scratch_table(followed.toDF("node", "root"), "roots")
     return roots
 
 
+def rename_nodes(
+    pairs: DataFrame, end: str, names: DataFrame, hot_rows: int | None = None
+) -> DataFrame:
+    """Replace the nodes in one ``end`` of ``pairs`` that have a row of old and new in ``names``."""
+    (other,) = set(pairs.columns) - {end}
+    hubs = HotKeys.find(pairs, end, hot_rows=hot_rows)
+    joined = salted_join(pairs, names.toDF(end, "new"), [end], hubs, spread_by=other, how="left")
+    return joined.withColumn(end, F.coalesce("new", end)).select(*pairs.columns)
+
+
 def grid_components(
     points: DataFrame,
     axes: Sequence[Axis],
@@ -127,15 +139,11 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {step})) AS target"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merged: DataFrame, hot_rows: int | None) -> DataFrame:
     """The edges that remain between the merged nodes."""
-    return (
-        edges.join(merged.toDF("a", "new_a"), "a")
-        .join(merged.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+    halfway = scratch_table(rename_nodes(edges, "a", merged, hot_rows).distinct(), "edges")
+    remaining = rename_nodes(halfway, "b", merged, hot_rows).where("a != b")
+    return remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _resolve_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

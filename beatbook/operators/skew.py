@@ -82,18 +82,23 @@ class HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot: HotKeys,
+    spread_by: str,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of many ``rows`` per key with the one row that ``lookup`` has for it.
+    """Inner or left join of many ``rows`` per key with the one row that ``lookup`` has for it.
 
     The rows of a hot key are dealt over its lanes by the column ``spread_by``, and only its lookup
     row is copied to each lane. Both sides need the columns of ``hot``, with the same types.
     """
     if not hot:
-        return rows.join(lookup, list(on))
+        return rows.join(lookup, list(on), how)
     dealt = hot.with_lanes(rows).withColumn("_lane", F.pmod(F.xxhash64(spread_by), "lanes"))
     copied = hot.with_lanes(lookup).withColumn("_lane", F.expr("explode(sequence(0, lanes - 1))"))
-    return dealt.drop("lanes").join(copied.drop("lanes"), [*on, "_lane"]).drop("_lane")
+    return dealt.drop("lanes").join(copied.drop("lanes"), [*on, "_lane"], how).drop("_lane")
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
