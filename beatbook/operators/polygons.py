@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import has_position
-from beatbook.operators.relational import count_by
+from beatbook.operators.relational import count_by, sum_by
 from beatbook.operators.skew import broadcast_if_small
 
 # Tiles measure 2 ** level metres. A zone gets the first level at which it is no wider than
@@ -40,7 +40,8 @@ def with_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
 
 def watch_zone_trends(incidents: DataFrame, zones: DataFrame) -> DataFrame:
     """Incidents per drawn zone, year and category. Overlapping zones each count an incident."""
-    return count_by(with_zones(incidents, zones), "zone_id", "zone_name", "year", "category")
+    positions = count_by(incidents, "x_m", "y_m", "year", "category")
+    return sum_by(with_zones(positions, zones), "zone_id", "zone_name", "year", "category")
 
 
 def _tile_index(zones: DataFrame) -> DataFrame:
