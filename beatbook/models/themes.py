@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.dates import strict_date
 from beatbook.functions.predicates import has_text
 from beatbook.functions.text import folded, words
-from beatbook.operators.relational import count_by, label_with_most, scalar, sum_by, with_valid
+from beatbook.operators.relational import count_by, label_with_most, scalar, sum_by
 from beatbook.operators.skew import broadcast_if_small
 from beatbook.sources.folders import checkpoint, scratch_table
 
@@ -33,7 +33,8 @@ def description_themes(
 ) -> DataFrame:
     """Each theme's reports and share of all described reports, for every year in which it occurs.
 
-    Each ``report_id`` with a description and a valid date counts once, and may have several themes.
+    Each ``report_id`` with a description counts once, for every theme whose words it holds in a
+    row. One without a valid date helps to find the themes, but counts in no year.
 
     :param min_share: the fraction of reports that must hold a word for it to be recurring.
     :param max_category_share: the largest fraction of a theme's reports that one category may have.
@@ -50,11 +51,12 @@ def description_themes(
     themes = (
         _phrases(_recurring_words(texts, min_share), cohesion)
         .where(F.size(F.array_except("phrase", stop_list)) > 0)
-        .selectExpr("explode(phrase) AS word", "array_join(phrase, ' ') AS theme")
+        .selectExpr("phrase[0] AS word", "phrase", "array_join(phrase, ' ') AS theme")
     )
     mentions = (
-        texts.withColumn("word", F.explode("words"))
+        texts.selectExpr("*", "posexplode(words) AS (place, word)")
         .join(broadcast_if_small(themes), "word")
+        .where("slice(words, place + 1, size(phrase)) = phrase")
         .select("id", "theme", "year_num", "category", "reports")
         .distinct()
     )
@@ -74,7 +76,8 @@ def description_themes(
 def _distinct_texts(reports: DataFrame) -> DataFrame:
     """The ``words`` of each description once per year and category, with an ``id`` and a count."""
     described = (
-        with_valid(reports.where(has_text("descript")), year_num=F.year(strict_date()))
+        reports.where(has_text("descript"))
+        .withColumn("year_num", F.year(strict_date()))
         .select("report_id", "year_num", "category", folded("descript").alias("text"))
         .distinct()
     )

@@ -4,8 +4,10 @@ A window is a square area over a period. If place and time were independent, it
 area's cases of a category times the share of the city's cases that fall in that period. So neither
 a place that is always busy nor a day that is busy everywhere looks like an outbreak.
 
-Areas double in size from one scale to the next and overlap by half. Periods start and end on days
-with a case in the area, and the number of such days in them grows in steps of a third.
+Areas double in size from one scale to the next, up to one that holds all reports, and overlap by
+half. Every period is searched that starts and ends on days with a case in the area; adding a day
+without one could only lower its score. Each area offers its best separate periods, and of those
+offers the strongest are taken first.
 
 Significance comes from a bound, not from simulation, which would repeat the scan a thousand times.
 The chance that a window reaches a log-likelihood ratio L is at most exp(-L) (Chernoff), and that is
@@ -13,9 +15,6 @@ multiplied by the number of windows examined (Bonferroni). Windows overlap heavi
 cautious p-value: weak outbreaks are missed sooner than chance ones are reported.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.dates import strict_date
 from beatbook.functions.grid import CELL_METRES, cell_columns, neighbour_offsets
 from beatbook.functions.predicates import has_position
+from beatbook.operators.periods import Days, separate_periods
 from beatbook.operators.relational import scalar, sum_by, total_within, with_valid
 from beatbook.operators.skew import broadcast_if_small
 from beatbook.shipping import ship_with_tasks
@@ -44,35 +44,13 @@ _WINDOWS_SCHEMA = (
 )
 
 
-class _AreaDays(NamedTuple):
-    """A tile's days with cases, by area and then day, and the city's share before and through."""
-
-    area: np.ndarray
-    cases: np.ndarray
-    day: np.ndarray
-    before: np.ndarray
-    through: np.ndarray
-
-
-class _Windows(NamedTuple):
-    area: np.ndarray
-    first_day: np.ndarray
-    last_day: np.ndarray
-    cases: np.ndarray
-    expected: np.ndarray
-    score: np.ndarray
-
-    def take(self, which: np.ndarray) -> "_Windows":
-        return self._make(values[which] for values in self)
-
-
 def space_time_cluster_scan(
-    reports: DataFrame, alpha: float = 0.01, min_cases: int = 5, cell_metres: int = CELL_METRES
+    reports: DataFrame, alpha: float = 0.01, cell_metres: int = CELL_METRES
 ) -> DataFrame:
     """Areas and periods in which a category had more cases than chance explains at level ``alpha``.
 
-    Reports of one case, category, cell and day count once. Of overlapping windows only the
-    strongest is returned. The east and north bounds are exclusive.
+    Reports of one case, category, cell and day count once. A window gives way only to a stronger
+    one that overlaps it and is returned. The east and north bounds are exclusive.
     """
     cells = scratch_table(_daily_cases(reports, cell_metres), "daily-cases")
     scales = _scales(cells)
@@ -80,15 +58,15 @@ def space_time_cluster_scan(
     min_score = np.log(max(cells.count(), 1) / alpha)
 
     def scan(tile: pa.Table) -> pa.Table:
-        return _scan_tile(tile, min_score, min_cases)
+        return _scan_tile(tile, min_score)
 
     tiles = _tiled_blocks(cells, scales).groupBy(*_TILE)
-    windows = checkpoint(tiles.applyInArrow(scan, _WINDOWS_SCHEMA))
+    windows = scratch_table(tiles.applyInArrow(scan, _WINDOWS_SCHEMA), "windows")
     p_value = F.exp(F.log(scalar(windows, F.sum("examined"))) - F.col("score"))
     significant = checkpoint(windows.withColumn("p_value", p_value).where(f"p_value <= {alpha}"))
 
     block = f"shiftleft(bigint({cell_metres}), scale)"
-    return _strongest(significant, scales).selectExpr(
+    return strongest_first(significant, scales).selectExpr(
         "category",
         "date_from_unix_date(first_day) AS first_date",
         "date_from_unix_date(last_day) AS last_date",
@@ -104,6 +82,25 @@ def space_time_cluster_scan(
     )
 
 
+def strongest_first(windows: DataFrame, scales: int) -> DataFrame:
+    """Take the strongest window, drop those that it overlaps, and so on.
+
+    Each step takes all windows at once that have no stronger rival left.
+    """
+    standing = F.expr(f"struct(-score AS weakness, {', '.join(_AREA)}, first_day, last_day)")
+    ranked = windows.withColumn("standing", standing)
+    rivals = checkpoint(_rivals(ranked, scales))
+    while not rivals.isEmpty():
+        challenged = rivals.selectExpr("weaker AS stronger").distinct()
+        decided = rivals.join(challenged, "stronger", "left_anti")
+        beaten = checkpoint(decided.select("weaker").distinct())
+        ranked = ranked.join(beaten.toDF("standing"), "standing", "left_anti")
+        for side in rivals.columns:
+            rivals = rivals.join(beaten.toDF(side), side, "left_anti")
+        rivals = checkpoint(rivals)
+    return ranked.select(*windows.columns)
+
+
 def _daily_cases(reports: DataFrame, cell_metres: int) -> DataFrame:
     """Cases per category, day and cell. A report without a case is one by itself."""
     located = reports.where(has_position() & F.col("category").isNotNull())
@@ -115,13 +112,9 @@ def _daily_cases(reports: DataFrame, cell_metres: int) -> DataFrame:
 
 
 def _scales(cells: DataFrame) -> int:
-    """As many scales as keep the largest area within half the width of the city.
-
-    The width leaves out the outermost cells, so that a few misplaced reports don't stretch it.
-    """
-    bounds = cells.approxQuantile(["cell_x", "cell_y"], [0.005, 0.995], 0.001)
-    width = max((int(high - low) + 1 for low, high in filter(None, bounds)), default=1)
-    return max(1, width.bit_length() - 2)
+    """As many scales as make the largest area at least as wide as all cells together."""
+    spans = (f"bigint(max(cell_{axis})) - min(cell_{axis})" for axis in "xy")
+    return cells.selectExpr(f"greatest({', '.join(spans)}, 1)").first()[0].bit_length()
 
 
 def _tiled_blocks(cells: DataFrame, scales: int) -> DataFrame:
@@ -148,16 +141,14 @@ def _tiled_blocks(cells: DataFrame, scales: int) -> DataFrame:
     return blocks.repartition(*_TILE).join(broadcast_if_small(city), ["category", "day"])
 
 
-def _strongest(windows: DataFrame, scales: int) -> DataFrame:
-    """Drop each window that a stronger one overlaps in both place and time.
+def _rivals(windows: DataFrame, scales: int) -> DataFrame:
+    """The ``stronger`` and ``weaker`` of every two windows that overlap in both place and time.
 
     An area overlaps at most nine areas of its own or any larger scale, so it looks those up by key.
     """
-    identity = [*_AREA, "first_day"]
-    standing = F.expr(f"struct(-score AS weakness, {', '.join(identity)}, last_day)")
     larger = F.expr(f"explode(sequence(scale, {scales - 1}))").alias("larger")
     probes = (
-        windows.select(standing.alias("one"), larger)
+        windows.select(F.col("standing").alias("one"), larger)
         .select("*", neighbour_offsets())
         .selectExpr(
             "one",
@@ -169,33 +160,37 @@ def _strongest(windows: DataFrame, scales: int) -> DataFrame:
         .where("area_x <= shiftright(one.area_x + 1, scale - one.scale)")
         .where("area_y <= shiftright(one.area_y + 1, scale - one.scale)")
     )
-    beaten = (
-        probes.join(windows.select(*_AREA, standing.alias("other")), list(_AREA))
+    return (
+        probes.join(windows.selectExpr(*_AREA, "standing AS other"), list(_AREA))
         .where("one != other")
         .where("one.first_day <= other.last_day AND other.first_day <= one.last_day")
-        .select(F.greatest("one", "other").alias("weaker"))
-        .select("weaker.*")
+        .selectExpr("least(one, other) AS stronger", "greatest(one, other) AS weaker")
     )
-    return windows.join(beaten, identity, "left_anti")
 
 
-def _scan_tile(tile: pa.Table, min_score: float, min_cases: int) -> pa.Table:
+def _scan_tile(tile: pa.Table, min_score: float) -> pa.Table:
     """The tile's windows that reach ``min_score``, and a last row with the number ``examined``."""
-    found, examined = zip(*_score_periods(_area_days(tile), min_score))
-    windows = _Windows._make(map(np.concatenate, zip(*found)))
-    windows = _best_separate_periods(windows.take(windows.cases >= min_cases))
-
-    key = tile.take(np.zeros_like(windows.area))
-    columns = {"category": key["category"], "scale": key["scale"], **windows._asdict()}
-    x, y = np.divmod(columns.pop("area").astype(np.int32), _TILE_SIDE)
-    columns["area_x"] = key["tile_x"].to_numpy() * _TILE_SIDE + x
-    columns["area_y"] = key["tile_y"].to_numpy() * _TILE_SIDE + y
-    tally = pa.table({"examined": [sum(examined)]})
-    return pa.concat_tables([pa.table(columns), tally], promote_options="default")
-
-
-def _area_days(tile: pa.Table) -> _AreaDays:
-    """Add each block's daily cases to the four areas that contain it."""
+    area, day, days = _area_days(tile)
+    _, starts, lengths = np.unique(area, return_index=True, return_counts=True)
+    first, last = separate_periods(days, starts, starts + lengths - 1, min_score)
+
+    key = tile.take(np.zeros_like(first))
+    x, y = np.divmod(area[first].astype(np.int32), _TILE_SIDE)
+    windows = {
+        "category": key["category"],
+        "scale": key["scale"],
+        "area_x": key["tile_x"].to_numpy() * _TILE_SIDE + x,
+        "area_y": key["tile_y"].to_numpy() * _TILE_SIDE + y,
+        "first_day": day[first],
+        "last_day": day[last],
+        **days.measure(first, last),
+    }
+    tally = pa.table({"examined": [(lengths * (lengths + 1) // 2).sum()]})
+    return pa.concat_tables([pa.table(windows), tally], promote_options="default")
+
+
+def _area_days(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, Days]:
+    """Each area's days with cases, in order. A block's cases go to the four areas that hold it."""
     x = tile["cell_x"].to_numpy() - tile["tile_x"].to_numpy() * _TILE_SIDE
     y = tile["cell_y"].to_numpy() - tile["tile_y"].to_numpy() * _TILE_SIDE
     x, y = np.concatenate([x, x, x - 1, x - 1]), np.concatenate([y, y - 1, y, y - 1])
@@ -204,44 +199,11 @@ def _area_days(tile: pa.Table) -> _AreaDays:
 
     area_day = (area << 32) + tile["day"].to_numpy()[row]
     order = np.argsort(area_day)
-    area, row = area[order], row[order]
     starts = np.flatnonzero(np.r_[True, np.diff(area_day[order]) != 0])
-    cases = np.add.reduceat(tile["cases"].to_numpy()[row], starts)
-    of_day = (tile[name].to_numpy()[row[starts]] for name in ("day", "before", "through"))
-    return _AreaDays(area[starts], cases, *of_day)
-
-
-def _score_periods(days: _AreaDays, min_score: float) -> Iterator[tuple[_Windows, int]]:
-    """For each length of period, the windows that reach ``min_score`` and the number examined."""
-    area_total = np.bincount(days.area, days.cases)[days.area]
-    due_before, due_through = area_total * days.before, area_total * days.through
-    seen_through = np.cumsum(days.cases)
-    seen_before = seen_through - days.cases
-
-    gap, longest = 0, np.bincount(days.area).max()
-    while gap < longest:
-        firsts, lasts = slice(len(days.area) - gap), slice(gap, None)
-        same_area = days.area[firsts] == days.area[lasts]
-        cases = seen_through[lasts] - seen_before[firsts]
-        expected = due_through[lasts] - due_before[firsts]
-        # A score is at most excess^2 / (2 * expected), which rules most windows out cheaply.
-        excess = cases - expected
-        at = np.flatnonzero(same_area & (excess * np.abs(excess) >= 2 * min_score * expected))
-        cases, expected = cases[at], expected[at]
-        score = cases * np.log(cases / expected) - excess[at]
-        windows = _Windows(days.area[at], days.day[at], days.day[at + gap], cases, expected, score)
-        yield windows.take(score >= min_score), np.count_nonzero(same_area)
-        gap += max(1, (gap + 1) // 3)
-
-
-def _best_separate_periods(windows: _Windows) -> _Windows:
-    """Each area's best period, the best that doesn't overlap it, and so on."""
-    first, last = windows.first_day, windows.last_day
-    left = np.lexsort((last, first, -windows.score, windows.area))
-    kept = [left[:0]]
-    while len(left):
-        leads = np.r_[True, np.diff(windows.area[left]) != 0]
-        kept.append(left[leads])
-        best = kept[-1][np.cumsum(leads) - 1]
-        left = left[(first[left] > last[best]) | (last[left] < first[best])]
-    return windows.take(np.concatenate(kept))
+    cases = np.add.reduceat(tile["cases"].to_numpy()[row[order]], starts)
+    area, row = area[order[starts]], row[order[starts]]
+
+    day, before, through = (tile[name].to_numpy()[row] for name in ("day", "before", "through"))
+    totals = np.bincount(area, cases)
+    seen = np.cumsum(cases) - (np.cumsum(totals) - totals).astype(np.int64)[area]
+    return area, day, Days(seen - cases, seen, totals[area] * before, totals[area] * through)

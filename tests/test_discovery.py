@@ -6,11 +6,14 @@ from datetime import date, timedelta
 from itertools import combinations
 from math import log
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from beatbook.models.themes import description_themes
-from beatbook.operators.outbreaks import space_time_cluster_scan
+from beatbook.operators.outbreaks import space_time_cluster_scan, strongest_first
+from beatbook.operators.periods import Days, separate_periods
+from beatbook.operators.relational import small_frame
 from beatbook.plans import models, places
 from tests import builders
 from tests.compare import ask
@@ -58,6 +61,50 @@ def test_a_short_local_and_a_long_wide_outbreak_are_both_found(spark):
     assert period == pytest.approx([800, 1000], abs=40)
 
 
+def test_half_the_city_a_week_and_four_cases_are_all_found_with_exact_bounds(spark):
+    rng = random.Random(2)
+    rows = [row for category in "ABC" for row in scatter(rng, 6000, category=category)]
+    for day in range(300, 309):
+        rows += scatter(rng, 40, x=(-6000, 0), y=(0, 6000), days=(day, day + 1), category="A")
+    for day in range(500, 507):
+        rows += scatter(rng, 3, x=(200, 600), y=(200, 600), days=(day, day + 1), category="B")
+    for x, y in [(6800, 6800), (6800, 7000), (7000, 6800), (7000, 7000)]:
+        rows += scatter(rng, 1, x=(x, x + 1), y=(y, y + 1), days=(1400, 1401), category="C")
+    found = sorted(space_time_cluster_scan(builders.reports(spark, rows)).collect())
+
+    days = [tuple((day - FIRST_DAY).days for day in window[1:3]) for window in found]
+    assert days == [(300, 308), (500, 506), (1400, 1400)]
+    areas = [(-6400, 0, 0, 6400), (200, 200, 600, 600), (6800, 6800, 7200, 7200)]
+    assert [window[3:7] for window in found] == areas and found[2].cases == 4
+
+
+def test_window_gives_way_only_to_one_that_is_kept(spark):
+    chain = [("A", 0, x, 0, 1, 9, 50.0 - x) for x in range(5)] + [("A", 1, 2, 0, 9, 12, 10.0)]
+    area = "category string, scale int, area_x int, area_y int"
+    schema = f"{area}, first_day int, last_day int, score double"
+    kept = strongest_first(small_frame(spark, chain, schema), scales=2)
+    assert sorted(builders.tuples(kept)) == chain[0:5:2]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_pruned_search_finds_the_periods_that_trying_all_does(seed):
+    chance = np.random.default_rng(seed)
+    due = chance.uniform(0.05, 3, (300, 2)).cumsum().reshape(-1, 2)
+    cases = 1 + chance.poisson(chance.choice([0.5, 2, 9], 30).repeat(10))
+    days = Days(cases.cumsum() - cases, cases.cumsum(), *due.T)
+    starts = np.unique([0, *chance.integers(1, 300, 5)])
+    ends = np.append(starts[1:], 300) - 1
+
+    expected = []
+    for start, end in zip(starts, ends):
+        first, last = start + np.array(np.triu_indices(end - start + 1))
+        scores = days.measure(first, last)["score"]
+        for at in np.argsort(-scores)[: (scores >= 4).sum()]:
+            if all(first[at] > b or last[at] < a for a, b in expected):
+                expected.append((first[at], last[at]))
+    assert expected and sorted(zip(*separate_periods(days, starts, ends, 4))) == sorted(expected)
+
+
 def test_outbreaks_agree_with_a_recount_and_do_not_overlap(spark, medium_dir):
     events = ask(
         medium_dir,
@@ -95,7 +142,8 @@ def test_phrases_across_categories_are_themes_and_category_words_are_not(spark):
         for year in (2015, 2016)
         for ending in endings[year - 2015 :]
     ]
-    rows.append({"category": "THEFT", "descript": "BUS STOP", "date_text": "UNKNOWN"})
+    for category in ("THEFT", "ASSAULT"):
+        rows.append({"category": category, "descript": "BUS STOP", "date_text": "UNKNOWN"})
     reports = builders.reports(spark, rows)
     themes = description_themes(reports.union(reports)).select(
         "theme", "year_num", "reports", "share_of_year"
@@ -109,6 +157,20 @@ def test_phrases_across_categories_are_themes_and_category_words_are_not(spark):
     ]
 
 
+def test_one_word_of_a_phrase_does_not_count_as_the_phrase(spark):
+    texts = ["NO WITNESS"] * 50 + ["NO PARKING"] * 5 + ["WITNESS SAID NO"]
+    rows = [{"category": category, "descript": text} for category in "AB" for text in texts]
+    themes = description_themes(builders.reports(spark, rows, date_text="01/01/2015"))
+    counts = dict(themes.select("theme", "reports").collect())
+    assert counts == {"NO WITNESS": 100, "PARKING": 10, "SAID": 2}
+
+
+def test_undated_reports_help_to_find_a_theme_but_count_in_no_year(spark):
+    rows = [{"category": "A", "date_text": "01/01/2015"}, {"category": "B", "date_text": "UNKNOWN"}]
+    themes = description_themes(builders.reports(spark, rows, descript="BUS STOP"))
+    assert builders.tuples(themes) == [("BUS STOP", 2015, 1, 1.0, 2, "A", 0.5)]
+
+
 def test_words_that_chase_each_other_stay_separate_themes(spark):
     rows = [{"category": category, "descript": "TICK TOCK " * 9 + "HA " * 9} for category in "AB"]
     themes = description_themes(builders.reports(spark, rows, date_text="01/01/2015"))
@@ -119,11 +181,11 @@ def test_theme_counts_agree_with_a_recount(spark, data_dir):
     texts = ask(
         data_dir, "SELECT year_num, descript FROM reports WHERE descript <> '' AND day IS NOT NULL"
     )
-    words = texts.descript.map(lambda text: set(re.findall(r"\w+", text.upper())))
+    words = texts.descript.map(lambda text: " ".join(["", *re.findall(r"\w+", text.upper()), ""]))
     themes = models.description_themes(spark, data_dir).toPandas()
     assert len(themes) and (themes.top_category_share <= 0.6).all()
     for theme, years in themes.groupby("theme"):
-        holds = ~words.map(set(theme.upper().split()).isdisjoint)
+        holds = words.str.contains(f" {theme.upper()} ", regex=False)
         assert dict(
             zip(years.year_num, years.reports)
         ) == texts.year_num[holds].value_counts().to_dict()
