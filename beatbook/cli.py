@@ -1,16 +1,17 @@
 """The command line: ``python -m beatbook --help``."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators.zones import zone_incidents
 from beatbook.plans.catalog import QUERIES
+from beatbook.schema import EXPORT_COLUMNS, INCIDENT_COLUMNS
 from beatbook.session import build_session
-from beatbook.sources.exports import MissingFieldError
-from beatbook.sources.views import run_sql
+from beatbook.sources.exports import MissingFieldError, naming_header_faults
+from beatbook.sources.views import run_sql, run_sql_on_export
 from beatbook.streaming.intake import export_ingest
 from beatbook.warehouse.deliveries import DeliveryLoader
 from beatbook.warehouse.ingest import incident_table, ingest
@@ -34,29 +35,56 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the seven result tables of the study from a CSV export."""
-    for topic, table in run_study(spark, options.export, options.destination).items():
+    for topic, table in run_study(spark, *_load_arguments(options)).items():
         print(f"{topic}: {table.count()} rows")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace a year-partitioned table with the records of a CSV export."""
-    print(f"{ingest(spark, options.export, options.destination).count()} records")
+    print(f"{ingest(spark, *_load_arguments(options)).count()} records")
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a CSV export with checks, putting unusable records into a quarantine."""
-    load = ingest_validated(spark, options.export, options.destination)
+    load = ingest_validated(spark, *_load_arguments(options, EXPORT_COLUMNS))
     print(f"{load.accepted.count()} accepted, {load.quarantine.count()} in quarantine")
 
 
 def _load_new(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the export files that haven't been loaded yet to a table."""
-    print(f"{DeliveryLoader(spark, options.export, options.destination).run()} new files")
+    print(f"{DeliveryLoader(spark, *_load_arguments(options, EXPORT_COLUMNS)).run()} new files")
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep adding the export files that arrive in a folder to a table, until interrupted."""
-    export_ingest(spark, options.export, options.destination).start().awaitTermination()
+    job = export_ingest(spark, *_load_arguments(options))
+    with naming_header_faults():
+        if options.once:
+            job.catch_up()
+            print(f"{job.read().count()} records")
+        else:
+            job.start().awaitTermination()
+
+
+def _load_arguments(
+    options: argparse.Namespace, usual: Mapping[str, str] = INCIDENT_COLUMNS
+) -> tuple[str, str, Mapping[str, str]]:
+    return options.export, options.destination, _columns(options, usual)
+
+
+def _columns(options: argparse.Namespace, usual: Mapping[str, str]) -> Mapping[str, str]:
+    """The usual mapping with the user's fields, which take precedence. Columns keep their order."""
+    given = {field.lower(): name for field, name in options.column}
+    fields = [*options.column, *(pair for pair in usual.items() if pair[0].lower() not in given)]
+    order = [*usual.values(), *given.values()]
+    return dict(sorted(fields, key=lambda pair: order.index(pair[1])))
+
+
+def _field_and_column(text: str) -> tuple[str, str]:
+    field, _, name = text.rpartition("=")
+    if not field or not name.isidentifier():
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form FIELD=column_name")
+    return field, name
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -66,14 +94,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer Spark SQL over an ingested table, seen as the views incidents and zone."""
-    table = incident_table(spark, options.table)
-    if table.version < 0:
-        raise FileNotFoundError(f"{options.table} holds no ingested table")
-    incidents = table.read()
+    incidents = incident_table(spark, options.table, _columns(options, INCIDENT_COLUMNS))
     views = {"incidents": incidents, "zone": zone_incidents(incidents)}
     _deliver(run_sql(spark, options.text, **views), options)
 
 
+def _sql_raw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer Spark SQL over every field of a CSV export, seen as the view export."""
+    _deliver(run_sql_on_export(spark, options.text, options.export), options)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -92,24 +122,35 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    loads = {
-        "study": _study,
-        "ingest": _ingest,
-        "validate": _validate,
-        "load-new": _load_new,
-        "watch": _watch,
-    }
-    for name, handler in loads.items():
-        load = command(name, handler)
+    loads = [
+        command("study", _study),
+        command("ingest", _ingest),
+        command("validate", _validate),
+        command("load-new", _load_new),
+        watch := command("watch", _watch),
+    ]
+    for load in loads:
         load.add_argument("export", help="the CSV files")
         load.add_argument("destination", help="the folder to write to")
+    watch.add_argument("--once", action="store_true", help="stop when all files so far are loaded")
 
-    query, sql = command("query", _query), command("sql", _sql)
+    query, sql, raw = command("query", _query), command("sql", _sql), command("sql-raw", _sql_raw)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one that 'list' shows")
     query.add_argument("data_dir", help="the folder of the stored tables")
     sql.add_argument("table", help="the destination of an earlier 'ingest'")
-    sql.add_argument("text", help="the statement")
-    for answer in (query, sql):
+    raw.add_argument("export", help="the CSV files")
+    for statement in (sql, raw):
+        statement.add_argument("text", help="the statement")
+    for answer in (query, sql, raw):
         answer.add_argument("--output", help="write the whole result to this new Parquet folder")
         answer.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+    for mapped in (*loads, sql):
+        mapped.add_argument(
+            "--column",
+            type=_field_and_column,
+            action="append",
+            default=[],
+            metavar="FIELD=NAME",
+            help="take the column NAME from the header field FIELD; may be repeated",
+        )
     return parser

@@ -1,6 +1,5 @@
 """Expressions that compare free text."""
 
-from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -12,12 +11,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_among(column: str, texts: Iterable[str]) -> Column:
-    """``Column.isin`` for thousands of texts, which here reach the JVM in a single call."""
-    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
-    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
-
-
 def folded(name: str) -> Column:
     """The text without surrounding spaces and with ASCII letters, and only those, in upper case."""
     text = F.trim(name)

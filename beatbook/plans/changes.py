@@ -8,8 +8,8 @@ from beatbook.operators import history
 from beatbook.operators.relational import in_batches
 from beatbook.plans.shared_sql import MERGED
 from beatbook.sources.folders import scratch_folder
+from beatbook.sources.published import publish
 from beatbook.sources.tables import load_reports, load_table
-from beatbook.sources.versioned import publish
 from beatbook.warehouse.current import ReportCounts, ReportTable
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators import estimates
 from beatbook.sources.folders import scratch_folder
+from beatbook.sources.published import publish
 from beatbook.sources.tables import load_incidents, load_reports
-from beatbook.sources.versioned import publish
 
 
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators.relational import count_by
-from beatbook.operators.skew import HotKeys
 from beatbook.plans.shared_sql import INCIDENTS, MERGED, RECORDS
 from beatbook.schema import ZONE_FLAGS
 from beatbook.sources.archive import by_arrival, unpack_archive
@@ -146,8 +145,7 @@ def stream_arrest_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = load_reports(spark, data_dir)
     reports = reports.select("report_id", "category", "resolution", "filed_at")
     updates = load_table(spark, data_dir, "report_updates").select(*_CHANGE, "resolution")
-    job = partial(intake.arrest_followups, busy_reports=HotKeys.find(updates, "report_id"))
-    return replay(job, reports, updates)
+    return replay(intake.arrest_followups, reports, updates)
 
 
 STREAM_ARREST_FOLLOWUPS_SQL = """

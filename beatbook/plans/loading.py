@@ -10,6 +10,7 @@ from beatbook.sources.archive import archived_file_id, by_arrival, unpack_archiv
 from beatbook.sources.exports import read_incidents
 from beatbook.sources.folders import scratch_folder
 from beatbook.sources.tables import load_reports, load_table
+from beatbook.sources.views import run_sql_on_export
 from beatbook.warehouse import study, validation
 from beatbook.warehouse.deliveries import DeliveryLoader
 from beatbook.warehouse.ingest import ingest
@@ -27,6 +28,24 @@ CSV_SCAN_SQL = f"""
     FROM records"""
 
 
+def sql_over_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptions that make up each category, asked in SQL of the CSV files themselves."""
+    statement = """
+        SELECT Category AS category, Descript AS descript, count(*) AS records,
+               count_if(`Central Market/Tenderloin Boundary Polygon - Updated 2 2` = '1')
+                   AS flagged,
+               count(DISTINCT ReportId) AS report_ids
+        FROM export GROUP BY 1, 2"""
+    return run_sql_on_export(spark, statement, _export_folder(spark, data_dir))
+
+
+SQL_OVER_RAW_EXPORT_SQL = f"""
+    WITH {RECORDS}
+    SELECT category, descript, count(*) AS records, count(*) FILTER (zone_flag_b = '1') AS flagged,
+           count(DISTINCT report_id) AS report_ids
+    FROM records GROUP BY ALL"""
+
+
 def ingest_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export landed as a Parquet table partitioned by year, and read back."""
     return ingest(spark, _export_folder(spark, data_dir), scratch_folder(spark, "incidents").path)
@@ -91,7 +110,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = by_arrival(files, deliveries=2)
 
     unpack_archive(first, loader.source)
-    loader.store(loader.pending())
+    if cut_short := next(loader.pending(), None):
+        loader.store(cut_short)
     loader.run()
     unpack_archive(second, loader.source)
     loader.run()

@@ -9,8 +9,8 @@ from beatbook.plans.volume import HOURLY_TOTALS_SQL, MONTH_SEASONALITY_SQL, MONT
 from beatbook.plans.zones import ZONE_CATEGORY_TRENDS_SQL, ZONE_YEARLY_TOTALS_SQL
 from beatbook.schema import INCIDENT_FIELDS
 from beatbook.sources.folders import scratch_folder
+from beatbook.sources.published import publish
 from beatbook.sources.tables import load_incidents, load_reports
-from beatbook.sources.versioned import publish
 from beatbook.sources.views import run_sql
 
 # Spark SQL, as an analyst would write it. The case of column names doesn't matter.

@@ -1,121 +1,242 @@
-"""The raw CSV export: a file, or all files under a folder, with a header and only text fields.
+"""The raw CSV export: files with a header and only text fields, each read by its own header.
 
-A record is one line, ended by LF, CRLF or CR, and lines of only white space are skipped. Quoted
-fields may hold commas and doubled quotes, and a backslash is ordinary text. Empty and missing
-fields are null, surplus ones are dropped, and nothing is trimmed or converted. Files are
-splittable, so many tasks can share one large export.
+A record is one line, ended by LF or CRLF, so any other CR is data. Lines that are empty or hold
+only spaces are skipped. Quoted fields may hold commas and doubled quotes, and a backslash is
+ordinary text. Empty and missing fields are null, surplus ones are dropped, and nothing is trimmed
+or converted. Spark's CSV reader differs on several of these points, so lines are parsed as text.
+
+A mapping of ``columns`` leads from header fields to column names, ignoring case. Several fields may
+lead to one column, and a column's own name always does.
 """
 
 import csv
-from collections.abc import Mapping, Sequence
-
+import re
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from beatbook.functions.text import is_among, quoted
+from beatbook.functions.text import quoted
+from beatbook.operators.skew import broadcast_if_small
 from beatbook.schema import EXPORT_COLUMNS, INCIDENT_COLUMNS
 from beatbook.sources.folders import folder_watcher
 from beatbook.sources.tables import with_study_keys
 
-# With Spark's default escape, a backslash, a doubled quote before a comma shifts the later fields.
-CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+# A file up to this size is read in one piece, header and all. Larger ones are shared among tasks.
+WHOLE_FILE_BYTES = 16 << 20
 
-# Not enforcing the schema makes Spark compare it with each file's header, ignoring case.
-_HEADERED = {**CSV_DIALECT, "header": "true", "enforceSchema": "false"}
+_MAX_HEADERS = 10_000
 
-# Neither the separator nor the quote can occur within a line, so each line is a single field.
-_WHOLE_LINES = {"header": "true", "sep": "\n", "quote": "\r", "escape": "\r"}
+# Possessive quantifiers match a field of any length without recursion.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
+_HEADER_FAULT = re.compile(r"the header of .* lacks .*?\]")
 
-class MissingFieldError(ValueError):
-    """The export's header lacks a field that the job needs."""
 
-
-def require_fields(header: Sequence[str], columns: Mapping[str, str]) -> dict[str, int]:
-    """Where in ``header`` each of the wanted ``columns`` stands, ignoring case."""
-    positions = {field.lower(): position for position, field in enumerate(header)}
-    missing = [field for field in columns if field.lower() not in positions]
-    if missing:
-        raise MissingFieldError(f"the export lacks the fields {missing}; it has {list(header)}")
-    return {name: positions[field.lower()] for field, name in columns.items()}
+class MissingFieldError(ValueError):
+    """A file's header lacks the fields that the job needs."""
 
 
-def read_header(
-    spark: SparkSession, path: str, default: Sequence[str], files: Sequence[str] | None = None
-) -> list[str]:
-    """The field names of the export at ``path``, or ``default`` if all its files are empty."""
-    lines = _of_files(_reader(spark).text(path), files)
-    line = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").first()
-    return next(csv.reader([line.value])) if line else list(default)
+def column_names(columns: Mapping[str, str]) -> list[str]:
+    """The columns that a mapping leads to, each once."""
+    return list(dict.fromkeys(columns.values()))
 
 
-def read_raw(
+def read_records(
     spark: SparkSession,
-    path: str,
-    default_header: Sequence[str] = tuple(EXPORT_COLUMNS),
-    files: Sequence[str] | None = None,
+    source: str | Sequence[str],
+    columns: Mapping[str, str],
+    required: Collection[str] = (),
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The export under its own field names. A file whose header differs fails the read.
+    """Each record's mapped columns, and its ``_origin``: ``source_file``, ``line_text``, ``fits``.
 
-    If ``files`` holds some of the paths that :func:`list_files` gives, the others aren't opened.
+    ``source`` is a file, a folder, or some of the paths that :func:`list_files` gives. ``fits``
+    says that the line has as many fields as its header. Columns that a file lacks are null, but
+    reading it fails if it lacks a ``required`` one, or all. See :func:`naming_header_faults`.
     """
-    header = read_header(spark, path, default_header, files)
-    records = _reader(spark).options(**_HEADERED).schema(_all_text(header)).csv(path)
-    return _of_files(records, files)
+    small, large = _small_and_large_files(spark, source, whole_file_bytes)
+    lines = _with_layout(small, columns, required).select(
+        "source_file", "layout", F.explode_outer("lines").alias("line_text")
+    )
+    records = _parsed(lines.where(_has_content("line_text")), columns)
+    return records if large.isEmpty() else records.union(records_of_lines(large, columns, required))
+
+
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The lines of the files that arrive in a folder. Give a batch to :func:`records_of_lines`."""
+    return _lines(folder_watcher(spark, files_per_batch).text(path, lineSep="\n"))
+
+
+def records_of_lines(
+    lines: DataFrame, columns: Mapping[str, str], required: Collection[str] = ()
+) -> DataFrame:
+    """Like :func:`read_records`, for files read line by line. A first pass finds their headers."""
+    marked = _with_header_marks(lines)
+    layouts = _with_layout(_headers(marked), columns, required).drop("header")
+    records = marked.where("NOT opens").join(broadcast_if_small(layouts), "source_file")
+    return _parsed(records, columns)
 
 
-def stream_raw(
-    spark: SparkSession, path: str, header: Sequence[str], files_per_batch: int
+def read_incidents(
+    spark: SparkSession, path: str, columns: Mapping[str, str] = EXPORT_COLUMNS
 ) -> DataFrame:
-    """Like :func:`read_raw`, as a stream of the files that arrive in a folder."""
-    reader = folder_watcher(spark, files_per_batch).options(**_HEADERED)
-    return reader.schema(_all_text(header)).csv(path)
+    """The export's records as text, in the mapped ``columns``."""
+    return read_records(spark, path, columns).drop("_origin")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each record unparsed: ``source_file``, and ``line_text`` without its line ending."""
-    lines = _reader(spark).options(**_WHOLE_LINES).schema("line_text string").csv(path)
-    return lines.select(source_file(), "line_text")
+def read_raw(
+    spark: SparkSession, path: str, default_header: Sequence[str] = tuple(EXPORT_COLUMNS)
+) -> DataFrame:
+    """Every field that any file has, under its own name; ``default_header`` if all are empty."""
+    small, large = _small_and_large_files(spark, path, WHOLE_FILE_BYTES)
+    headers = small.select("header").union(_headers(_with_header_marks(large)).select("header"))
+    found = [row.header for row in headers.distinct().orderBy("header").take(_MAX_HEADERS + 1)]
+    if len(found) > _MAX_HEADERS:
+        raise ValueError(f"{path} holds over {_MAX_HEADERS} different headers; is it one export?")
+    fields = [field for header in csv.reader(found) for field in header if field] or default_header
+    spellings = {field.lower(): field for field in fields}
+    return read_incidents(spark, path, spellings)
+
+
+def normalize(raw: DataFrame, columns: Mapping[str, str] = INCIDENT_COLUMNS) -> DataFrame:
+    """Turn any frame with the export's fields into what the study reads: renamed, with its keys."""
+    present, renamed = {field.lower(): field for field in raw.columns}, []
+    for name, fields in _fields_by_column(columns).items():
+        if not (found := [present[field.lower()] for field in fields if field.lower() in present]):
+            raise MissingFieldError(f"the export lacks the field {fields[0]}; it has {raw.columns}")
+        renamed.append(F.col(quoted(found[0])).alias(name))
+    return with_study_keys(raw.select(*renamed))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Each ``source_file`` of the export that isn't of zero length, without opening any."""
-    return _reader(spark).format("binaryFile").load(path).select(source_file())
+    return _reader(spark).format("binaryFile").load(path).select(_source_file())
 
 
-def source_file() -> Column:
-    """The path of the file that a row was read from."""
+@contextmanager
+def naming_header_faults() -> Iterator[None]:
+    """Raise :class:`MissingFieldError` if a job fails because a task met an unusable header."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if fault := _HEADER_FAULT.search(str(error)):
+            raise MissingFieldError(fault[0]) from error
+        raise
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def _source_file() -> Column:
     return F.col("_metadata.file_path").alias("source_file")
 
 
-def renamed_fields(raw: DataFrame, columns: Mapping[str, str]) -> list[Column]:
-    """The fields that ``columns`` maps, found ignoring case, under their new names."""
-    header = raw.columns
-    positions = require_fields(header, columns)
-    return [F.col(quoted(header[position])).alias(name) for name, position in positions.items()]
+def _has_content(name: str) -> Column:
+    return F.trim(name) != ""
 
 
-def read_incidents(
-    spark: SparkSession, path: str, columns: Mapping[str, str] = EXPORT_COLUMNS
-) -> DataFrame:
-    """The export's records as text, with ``columns`` mapping header fields to column names."""
-    raw = read_raw(spark, path, tuple(columns))
-    return raw.select(*renamed_fields(raw, columns))
+def _small_and_large_files(
+    spark: SparkSession, source: str | Sequence[str], whole_file_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """A row with ``header`` and ``lines`` for each small file, and the lines of the large ones."""
+    if not isinstance(source, str):
+        source = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in source]
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    lines = F.split(F.regexp_replace("value", r"\A\x{FEFF}?(?: *+\r?\n)*+", ""), r"\r?\n")
+    small = (
+        _reader(spark)
+        .text(source, wholetext=True)
+        .where(is_small)
+        .select(_source_file(), F.explode(F.array(lines)).alias("lines"))
+        .selectExpr("source_file", "lines[0] AS header", "slice(lines, 2, size(lines)) AS lines")
+    )
+    large = _lines(_reader(spark).text(source, lineSep="\n").where(~is_small))
+    return small.where(_has_content("header")), large
 
 
-def normalize(raw: DataFrame, columns: Mapping[str, str] = INCIDENT_COLUMNS) -> DataFrame:
-    """Turn a raw export into the frame that the study reads: renamed fields and grouping keys."""
-    return with_study_keys(raw.select(*renamed_fields(raw, columns)))
+def _lines(text: DataFrame) -> DataFrame:
+    """The lines that aren't blank. ``opens`` marks those in the first block of their file."""
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    opens = F.expr("_metadata.file_block_start = 0 AS opens")
+    lines = text.select(_source_file(), line.alias("line_text"), opens)
+    return lines.where(_has_content("line_text"))
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
+def _with_header_marks(lines: DataFrame) -> DataFrame:
+    """Narrow ``opens`` to each file's first line. A task meets the lines of a block in order."""
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = ""
+        for batch in batches:
+            files = pc.if_else(batch["opens"], batch["source_file"], "")
+            before = pa.concat_arrays([pa.array([last], files.type), files[:-1]])
+            last = files[-1].as_py()
+            yield batch.set_column(2, "opens", pc.and_(batch["opens"], pc.not_equal(files, before)))
 
+    return lines.mapInArrow(mark, "source_file string, line_text string, opens boolean")
 
-def _of_files(rows: DataFrame, files: Sequence[str] | None) -> DataFrame:
-    return rows if files is None else rows.where(is_among("_metadata.file_path", files))
 
+def _headers(marked: DataFrame) -> DataFrame:
+    return marked.where("opens").selectExpr("source_file", "line_text AS header")
 
-def _all_text(header: Sequence[str]) -> StructType:
-    return StructType([StructField(field, StringType()) for field in header])
+
+def _fields_by_column(columns: Mapping[str, str]) -> dict[str, list[str]]:
+    return {
+        name: [*(field for field in columns if columns[field] == name), name]
+        for name in column_names(columns)
+    }
+
+
+def _with_layout(
+    files: DataFrame, columns: Mapping[str, str], required: Collection[str]
+) -> DataFrame:
+    """Add ``layout``: the ``width`` of ``header``, and the ``places`` of the columns, from 0."""
+    wanted = _fields_by_column(columns)
+    names = F.transform(_split("header"), lambda field: F.lower(_unquoted(field)))
+    places = {
+        name: F.coalesce(
+            *(F.nullifzero(F.array_position("names", field.lower())) - 1 for field in fields)
+        )
+        for name, fields in wanted.items()
+    }
+    firsts = (F.when(places[name].isNull(), fields[0]) for name, fields in wanted.items())
+    lacking = F.array_compact(F.array(*firsts))
+    unusable = F.size(lacking) == len(wanted)
+    for name in required:
+        unusable |= places[name].isNull()
+    fault = F.format_string("the header of %s lacks %s", "source_file", lacking.cast("string"))
+    layout = F.struct(F.size("names").alias("width"), F.array(*places.values()).alias("places"))
+    checked = F.when(unusable, F.raise_error(fault)).otherwise(layout)
+    # As the output of a generator, the layout is checked even for a file without records.
+    named = files.withColumn("names", names)
+    return named.withColumn("layout", F.explode(F.array(checked))).drop("names")
+
+
+def _parsed(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    def value(number: int) -> Column:
+        field = F.expr(f"get(fields, int(layout.places[{number}]))")
+        return F.nullif(_unquoted(field), F.lit(""))
+
+    values = (value(number).alias(name) for number, name in enumerate(column_names(columns)))
+    origin = F.expr("struct(source_file, line_text, size(fields) = layout.width fits) AS _origin")
+    return lines.withColumn("fields", _split("line_text")).select(*values, origin)
+
+
+def _split(name: str) -> Column:
+    """A line's fields, still in their quotes. One with broken quoting ends at the next comma."""
+    fields = F.regexp_extract_all(F.concat(name, F.lit(",")), F.lit(f"({QUOTED_FIELD}|[^,]*+),"))
+    return F.when(F.col(name).contains('"'), fields).otherwise(F.split(name, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

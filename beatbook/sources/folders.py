@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from beatbook.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Lets Spark drop a query's shuffle files when it ends, not at some later garbage collection.
@@ -58,10 +60,10 @@ class Folder:
         system, path = self._resolve(self.child(name))
         system.create(path, False).close()
 
-    def move(self, name: str, target: "Folder") -> None:
+    def move(self, name: str, target: "Folder", new_name: str | None = None) -> None:
         """Move an entry into another folder of the same file system."""
         system, path = self._resolve(self.child(name))
-        _, moved = self._resolve(target.child(name))
+        _, moved = self._resolve(target.child(new_name or name))
         if not system.rename(path, moved):
             raise OSError(f"could not move {self.child(name)} to {target.path}")
 
@@ -130,10 +132,6 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
 def _stored(frame: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back. The shuffles that led to it are of no further use."""
     spark = frame.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with default_settings(spark, {_RELEASE_SHUFFLES: "true"}):
         frame.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)

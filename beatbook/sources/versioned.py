@@ -4,6 +4,7 @@ Each write goes to a folder of its own and counts once an empty marker file name
 
     table/commit=000000000-full-3f9c.../            the whole table at version 0
     table/commit=000000001-delta-a71e.../           rows added or changed by version 1
+    table/commit=000000032-merged-04b2.../          all changes since the last whole table, as one
     table/_commits/0000000/000000000-full-3f9c...   markers, a hundred versions to a folder
 
 A write that stops midway has no marker and is never read. Nothing is overwritten or removed;
@@ -17,16 +18,19 @@ from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.operators.relational import join_null_safe
 from beatbook.sources.folders import Folder
 
-_FULL, _DELTA = "full", "delta"
+_FULL, _DELTA, _MERGED = "full", "delta", "merged"
 _VERSIONS_PER_MARKER_FOLDER = 100
 
+# A table is rewritten whole only once its changes amount to this fraction of it.
+_REWRITE_SHARE = 0.25
+
 
 class _Commit(NamedTuple):
     version: int
@@ -52,8 +56,9 @@ class VersionedTable:
         same key; without one they are appended.
     :param partition_by: a column whose values get a folder each, so that filters skip the others.
     :param live: a SQL condition. Adding a row that fails it removes the row of that key.
-    :param compact_after: the number of additions after which a keyed table is rewritten whole,
+    :param compact_after: the number of additions after which those of a keyed table are merged,
         which bounds the work of reading it.
+    :param sort_by: a column that orders the rows in those folders, so that filters skip row groups.
     """
 
     spark: SparkSession
@@ -63,6 +68,7 @@ class VersionedTable:
     partition_by: str | None = None
     live: str = "true"
     compact_after: int = 32
+    sort_by: str | None = None
 
     @property
     def version(self) -> int:
@@ -77,30 +83,42 @@ class VersionedTable:
         """Add ``rows``, at most one per key. Naming a ``version`` that exists changes nothing."""
         self._write_once(rows, version, _DELTA)
         if self.key:
-            _, deltas = self._parts()
-            if len(deltas) >= self.compact_after:
-                self._write(self.read(), self.version, _FULL)
-
-    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+            self._compact_if_due()
+
+    def read(
+        self,
+        version: int | None = None,
+        among: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The rows as of ``version``, by default the latest.
 
-        ``among`` holds some or all key columns and selects the rows that match one of its own. That
-        happens first, so the rest of the table takes no part in sorting out the versions.
+        ``among`` holds some or all key columns and selects the rows that match one of its own.
+        ``where`` is a condition that, once true of a key's row, stays true of its later ones. Both
+        apply first, so the rest of the table takes no part in sorting out the versions.
         """
+
+        def scan(commits: list[_Commit]) -> DataFrame:
+            rows = self._scan(commits) if where is None else self._scan(commits).where(where)
+            if among is None:
+                return rows
+            return rows.join(among, among.columns, "left_semi").select(*rows.columns)
+
         full, deltas = self._parts(version)
         if not self.key or not deltas:
-            return self._scan(full + deltas, among).drop("commit").where(self.live)
-        rows = self._latest(deltas, among)
+            return scan(full + deltas).drop("commit").where(self.live)
+        changed = scan(deltas)
+        rows = self._latest(changed, len(deltas))
         if full:
-            stored, changed = self._scan(full, among), self._scan(deltas, among).select(*self.key)
-            unchanged = join_null_safe(stored, changed, self.key, "left_anti")
+            unchanged = join_null_safe(scan(full), changed.select(*self.key), self.key, "left_anti")
             rows = unchanged.drop("commit").unionByName(rows)
         return rows.where(self.live)
 
     def added_since(self, version: int, until: int | None = None) -> DataFrame:
         """What :meth:`add` has written after ``version``; of a keyed table, each key's last row."""
         later = takewhile(lambda commit: commit.version > version, self._newest_first(until))
-        return self._latest([commit for commit in later if commit.kind == _DELTA])
+        deltas = [commit for commit in later if commit.kind == _DELTA]
+        return self._latest(self._scan(deltas), len(deltas))
 
     def superseded(self) -> list[str]:
         """Folders that the latest version doesn't need: older versions and abandoned writes."""
@@ -131,9 +149,19 @@ class VersionedTable:
         for commit in self._newest_first(version):
             if commit.kind == _FULL:
                 return [commit], deltas
-            deltas.append(commit)
+            if not deltas or deltas[-1].kind != _MERGED:
+                deltas.append(commit)
         return [], deltas
 
+    def _compact_if_due(self) -> None:
+        full, deltas = self._parts()
+        if len(deltas) >= self.compact_after:
+            changed = self._scan(deltas)
+            if changed.count() < _REWRITE_SHARE * self._scan(full).count():
+                self._write(self._latest(changed, len(deltas)), self.version, _MERGED)
+            else:
+                self._write(self.read(), self.version, _FULL)
+
     def _write_once(self, rows: DataFrame, version: int | None, kind: str) -> None:
         latest = self.version
         if version is None:
@@ -146,33 +174,23 @@ class VersionedTable:
         if self.partition_by:
             # Rebalancing splits a large partition over many tasks and gives a small one one file.
             rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.sortWithinPartitions(self.partition_by, *filter(None, [self.sort_by]))
         rows.write.parquet(self._path_of(commit), partitionBy=self.partition_by)
         group = version // _VERSIONS_PER_MARKER_FOLDER
         self._folder.touch(f"_commits/{group:07d}/{commit.marker}")
 
-    def _scan(self, commits: list[_Commit], among: DataFrame | None) -> DataFrame:
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
         """The rows of ``commits``, with a ``commit`` column that sorts in version order."""
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         schema = StructType(list(schema.fields)).add("commit", "string")
         reader = self.spark.read.schema(schema)
         if commits:
             reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*map(self._path_of, commits))
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        return rows.select(*schema.names)
-
-    def _latest(self, deltas: list[_Commit], among: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(deltas, among)
-        if self.key and len(deltas) > 1:
+        return reader.parquet(*map(self._path_of, commits)).select(*schema.names)
+
+    def _latest(self, rows: DataFrame, n_commits: int) -> DataFrame:
+        if self.key and n_commits > 1:
             # A key has at most one row in each delta, so no group of this window is large.
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
         return rows.drop("commit")
-
-
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return them as read back from it."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()

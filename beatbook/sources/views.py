@@ -1,7 +1,9 @@
-"""SQL text over named frames."""
+"""SQL text over named frames, and over the raw export."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.sources.exports import read_raw
+
 
 def run_sql(spark: SparkSession, text: str, /, **frames: DataFrame) -> DataFrame:
     """Make each of ``frames`` a view of the session under its keyword, then answer ``text``.
@@ -12,3 +14,11 @@ def run_sql(spark: SparkSession, text: str, /, **frames: DataFrame) -> DataFrame
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
     return spark.sql(text)
+
+
+def run_sql_on_export(spark: SparkSession, text: str, path: str) -> DataFrame:
+    """Answer ``text`` over the view ``export``: every field of the CSV files, without loading them.
+
+    Fields keep the names of the header. Put those with spaces or signs between backticks.
+    """
+    return run_sql(spark, text, export=read_raw(spark, path))

@@ -1,16 +1,17 @@
 """Episodes of ongoing trouble: reports that keep coming in for one address."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import epoch_minute
 from beatbook.functions.predicates import has_text
-from beatbook.sources.folders import checkpoint
+from beatbook.sources.folders import workspace
 from beatbook.sources.versioned import VersionedTable
 from beatbook.streaming.job import LiveJob
 
 _SCHEMA = (
-    "address string, first_filed_at timestamp_ntz, last_filed_at timestamp_ntz, incidents bigint"
+    "address string, first_filed_at timestamp_ntz, last_filed_at timestamp_ntz, incidents bigint, "
+    "last_year int"
 )
 
 
@@ -23,32 +24,45 @@ def address_episodes(
     they send all rows of an address to one task. Here a batch is first reduced to one span for each
     address and ``gap_hours`` of the clock, within which rows can't be too far apart. The spans are
     merged with the stored episodes around them, and only the episodes that change are written.
+    Episodes are stored by the time at which they end, so a batch opens none that ended long before.
     """
     spark, key = reports.sparkSession, ("address", "first_filed_at")
-    table = VersionedTable(spark, f"{folder}/output", _SCHEMA, key, live="incidents > 0")
+    layout = {"partition_by": "last_year", "sort_by": "last_filed_at"}
+    table = VersionedTable(spark, f"{folder}/output", _SCHEMA, key, live="incidents > 0", **layout)
     gap = f"INTERVAL {gap_hours} HOURS"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spans = checkpoint(
-            batch.groupBy("address", F.floor(epoch_minute("filed_at") / (gap_hours * 60)))
-            .agg(
-                F.min("filed_at").alias("first_filed_at"),
-                F.max("filed_at").alias("last_filed_at"),
-                F.count("*").alias("incidents"),
+        with workspace(spark, "episodes") as store:
+            spans = store(
+                batch.groupBy("address", F.floor(epoch_minute("filed_at") / (gap_hours * 60)))
+                .agg(
+                    F.min("filed_at").alias("first_filed_at"),
+                    F.max("filed_at").alias("last_filed_at"),
+                    F.count("*").alias("incidents"),
+                )
+                .select(*key, "last_filed_at", "incidents")
             )
-            .select(*key, "last_filed_at", "incidents")
-        )
-        table.add(_changed_episodes(spans, _episodes_near(table.read(), spans, gap), gap), batch_id)
+            near = _episodes_near(table.read(where=_within_reach(spans, gap)), spans, gap)
+            changed = _changed_episodes(spans, near.drop("last_year"), gap)
+            table.add(changed.withColumn("last_year", F.year("last_filed_at")), batch_id)
 
     filings = reports.where(has_text("address")).select("address", "filed_at")
     return LiveJob(
         spark,
         folder,
         filings.writeStream.foreachBatch(apply),
-        lambda: table.read().where(F.col("incidents") >= min_incidents),
+        lambda: table.read().where(F.col("incidents") >= min_incidents).drop("last_year"),
     )
 
 
+def _within_reach(spans: DataFrame, gap: str) -> Column:
+    """Whether an episode comes near the period of ``spans``. Episodes only grow, so this lasts."""
+    bounds = (f"string(min(first_filed_at) - {gap})", f"string(max(last_filed_at) + {gap})")
+    since, until = (F.lit(text).cast("timestamp_ntz") for text in spans.selectExpr(*bounds).first())
+    ends_after = (F.col("last_year") >= F.year(since)) & (F.col("last_filed_at") >= since)
+    return ends_after & (F.col("first_filed_at") <= until)
+
+
 def _episodes_near(episodes: DataFrame, spans: DataFrame, gap: str) -> DataFrame:
     """The episodes at the addresses of ``spans`` that lie within reach of their times."""
     reach = spans.groupBy(F.col("address").alias("place")).agg(

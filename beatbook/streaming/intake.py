@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import is_arrest, is_delete, is_unresolved
-from beatbook.operators.relational import small_frame
 from beatbook.operators.skew import HotKeys, salted_join
-from beatbook.schema import EXPORT_COLUMNS, INCIDENT_COLUMNS
-from beatbook.sources.exports import normalize, stream_raw
-from beatbook.sources.folders import FILES_PER_BATCH, Folder
+from beatbook.schema import INCIDENT_COLUMNS, STUDY_KEYS, text_schema
+from beatbook.sources.exports import column_names, records_of_lines, stream_lines
+from beatbook.sources.folders import FILES_PER_BATCH, workspace
+from beatbook.sources.tables import with_study_keys
 from beatbook.sources.versioned import VersionedTable
-from beatbook.streaming.job import PROGRESS, LiveJob, appending
+from beatbook.streaming.job import LiveJob, appending
+from beatbook.warehouse.current import near_reports, report_bucket
 
 REPORT_COLUMNS = (
     "report_id",
@@ -27,20 +28,36 @@ REPORT_COLUMNS = (
     "filed_at",
 )
 
-_NO_BUSY_REPORTS = HotKeys(("report_id",))
+_ARREST = ("update_id", "report_id", "resolution", "changed_at")
+_WAITING = (
+    "update_id bigint, report_id bigint, resolution string, changed_at timestamp_ntz, "
+    "waiting boolean, bucket int"
+)
+_ANNOUNCED = (
+    "update_id bigint, report_id bigint, category string, resolution string, "
+    "filed_at timestamp_ntz, changed_at timestamp_ntz"
+)
 
 
 def export_ingest(
     spark: SparkSession,
     watched: str,
     folder: str,
-    header: Sequence[str] = tuple(EXPORT_COLUMNS),
     columns: Mapping[str, str] = INCIDENT_COLUMNS,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> LiveJob:
-    """Append the records of CSV files arriving in ``watched`` to a table partitioned by year."""
-    records = normalize(stream_raw(spark, watched, header, files_per_batch), columns)
-    return appending(records.hint("rebalance", "year"), folder, partition_by=["year"])
+    """Append the records of CSV files arriving in ``watched`` to a table partitioned by year.
+
+    Each file is read by its own header. One that has none of ``columns`` stops the job.
+    """
+    schema = text_schema(*column_names(columns), *STUDY_KEYS)
+    table = VersionedTable(spark, f"{folder}/output", schema, partition_by="year")
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        table.add(with_study_keys(records_of_lines(lines, columns).drop("_origin")), batch_id)
+
+    writer = stream_lines(spark, watched, files_per_batch).writeStream.foreachBatch(append)
+    return LiveJob(spark, folder, writer, table.read)
 
 
 def dedup_reports(
@@ -51,30 +68,57 @@ def dedup_reports(
 
 
 def arrest_followups(
-    reports: DataFrame,
-    updates: DataFrame,
-    folder: str,
-    days: int = 30,
-    busy_reports: HotKeys = _NO_BUSY_REPORTS,
+    reports: DataFrame, updates: DataFrame, folder: str, days: int = 30, hot_rows: int | None = None
 ) -> LiveJob:
-    """Append each update that records an arrest within ``days`` days of an unresolved report.
+    """Add each update that records an arrest within ``days`` days of an unresolved report, once.
 
-    A match is found whichever side arrives first. ``busy_reports`` names the reports known to draw
-    a large part of all updates, whose state is then spread over several tasks. State can't be
-    moved later, so the list given at the first start is the one that stays in force.
+    A match is found whichever side arrives first. A join of the two streams would keep all updates
+    of a report in one task's state. Here the state has one row for each report, which a batch
+    fetches once however many of its updates ask for it. The updates themselves are joined batch by
+    batch, so a report may turn hot at any time. Those that precede their report wait in a table.
     """
-    opened = reports.where(is_unresolved()).select("report_id", "category", "filed_at")
-    arrests = updates.where(is_arrest() & ~is_delete())
-    arrests = arrests.select("update_id", "report_id", "resolution", "changed_at")
-    matches = salted_join(
-        first_delivery(arrests, "update_id"),
-        first_delivery(opened, "report_id"),
-        ["report_id"],
-        _as_first_started(reports.sparkSession, folder, busy_reports),
-        spread_by="update_id",
-    ).where(F.expr(f"changed_at - filed_at BETWEEN INTERVAL 0 DAYS AND INTERVAL {days} DAYS"))
-    announced = ("update_id", "report_id", "category", "resolution", "filed_at", "changed_at")
-    return appending(matches.select(*announced), folder)
+    spark, key = reports.sparkSession, ("update_id",)
+    output = VersionedTable(spark, f"{folder}/output", _ANNOUNCED, key)
+    early = VersionedTable(spark, f"{folder}/early", _WAITING, key, "bucket", live="waiting")
+
+    arrests = updates.where(is_arrest() & ~is_delete()).select(*_ARREST)
+    report = F.struct("category", "filed_at", is_unresolved().alias("open")).alias("report")
+    asked_for = (
+        reports.select("report_id", report)
+        .unionByName(arrests.select("report_id"), allowMissingColumns=True)
+        .groupBy("report_id")
+        .agg(F.max("report").alias("report"))
+    )
+    in_time = f"changed_at - report.filed_at BETWEEN INTERVAL 0 DAYS AND INTERVAL {days} DAYS"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with workspace(spark, "followups") as store:
+            batch = store(batch)
+            touched = batch.where("update_id IS NULL").select("report_id", "report")
+            waited = early.read(batch_id - 1, where=near_reports(touched))
+            arrived = batch.where("update_id IS NOT NULL")
+            joined = store(match_arrests(arrived, waited, touched, hot_rows))
+
+            matches = joined.where(f"report.open AND {in_time}")
+            output.add(matches.select(*_ARREST, "report.category", "report.filed_at"), batch_id)
+            changed = joined.where("waiting = (report IS NOT NULL)")
+            flipped = F.expr("NOT waiting AS waiting")
+            early.add(changed.select(*_ARREST, flipped, report_bucket()), batch_id)
+
+    rows = asked_for.unionByName(arrests, allowMissingColumns=True)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+    return LiveJob(spark, folder, writer, output.read)
+
+
+def match_arrests(
+    arrived: DataFrame, waited: DataFrame, reports: DataFrame, hot_rows: int | None = None
+) -> DataFrame:
+    """Each distinct arrest with the row of its ``report_id``, and whether it was ``waiting``."""
+    arrests = arrived.select(*_ARREST, F.lit(False).alias("waiting"))
+    arrests = arrests.union(waited.select(*arrests.columns))
+    once = arrests.groupBy(*_ARREST).agg(F.bool_or("waiting").alias("waiting"))
+    hot = HotKeys.find(arrests, "report_id", hot_rows=hot_rows)
+    return salted_join(once, reports, ["report_id"], hot, spread_by="update_id")
 
 
 def first_delivery(stream: DataFrame, key: str) -> DataFrame:
@@ -89,11 +133,3 @@ def first_delivery(stream: DataFrame, key: str) -> DataFrame:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
-
-
-def _as_first_started(spark: SparkSession, folder: str, busy: HotKeys) -> HotKeys:
-    """The busy keys that the job in ``folder`` was first started with."""
-    stored = VersionedTable(spark, f"{folder}/busy_keys", HotKeys.SCHEMA)
-    if busy and PROGRESS not in Folder(spark, folder).names():
-        stored.replace(small_frame(spark, busy.lanes, HotKeys.SCHEMA), version=0)
-    return HotKeys(busy.columns, tuple(map(tuple, stored.read().collect())))

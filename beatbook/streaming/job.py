@@ -1,14 +1,13 @@
 """A streaming job with its output table, and the three ways in which jobs write one."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from beatbook.session import parallelism
+from beatbook.session import default_settings, parallelism
 from beatbook.sources.versioned import VersionedTable
 
 # The entry of a job's folder in which Spark keeps offsets and state.
@@ -54,12 +53,12 @@ class LiveJob:
             settings = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
             if self.spark.conf.get(_STATE_PROVIDER, None) is None:
                 settings |= _STATE_ON_DISK
-            with _defaults(self.spark, settings):
+            with default_settings(self.spark, settings):
                 return writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        with _defaults(self.spark, {_LISTING_TASKS: str(parallelism(self.spark))}):
+        with default_settings(self.spark, {_LISTING_TASKS: str(parallelism(self.spark))}):
             query = self.start(availableNow=True)
             try:
                 query.awaitTermination()
@@ -100,16 +99,3 @@ def replacing(totals: DataFrame, folder: str, present: Callable[[DataFrame], Dat
     writer = totals.writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda rows, _: table.replace(present(rows)))
     return LiveJob(totals.sparkSession, folder, writer, table.read)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, and take them out again afterwards."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

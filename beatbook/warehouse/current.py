@@ -12,6 +12,22 @@ from beatbook.sources.versioned import VersionedTable
 
 _CHANGE_COLUMNS = "changed_at timestamp_ntz, last_update_id bigint, deleted boolean"
 
+# Runs of 65,536 ids share a folder, so the recent reports, which change most, are in few of them.
+_BUCKET_SHIFT = 16
+_BUCKETS = 256
+
+
+def report_bucket() -> Column:
+    """The ``bucket``, a folder of a stored table, that a ``report_id`` belongs in."""
+    return F.expr(f"int(pmod(shiftright(report_id, {_BUCKET_SHIFT}), {_BUCKETS})) AS bucket")
+
+
+def near_reports(rows: DataFrame) -> Column:
+    """A condition by which a scan skips folders and row groups without the reports of ``rows``."""
+    bounds = (F.collect_set(report_bucket()), F.min("report_id"), F.max("report_id"))
+    buckets, first, last = rows.agg(*bounds).first()
+    return F.col("bucket").isin(buckets) & F.col("report_id").between(first, last)
+
 
 class ReportTable:
     """One row per ``report_id``, holding ``fields`` as of the report's latest change.
@@ -20,19 +36,22 @@ class ReportTable:
     change beats the starting row. Deleted reports are remembered, so an older update that arrives
     late can't bring one back. Batches may thus be merged in any order and any number of times.
 
-    A merge writes only the rows that it changes. Every so many merges the table is rewritten whole.
+    A merge opens only the buckets of its own reports, and writes only the rows that it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = INCIDENT_FIELDS):
         self.fields = tuple(fields)
-        schema = f"report_id bigint, {_CHANGE_COLUMNS}, {text_schema(*fields)}"
-        self.table = VersionedTable(spark, path, schema, key=("report_id",))
+        schema = f"report_id bigint, {_CHANGE_COLUMNS}, {text_schema(*fields)}, bucket int"
+        self.table = VersionedTable(
+            spark, path, schema, key=("report_id",), partition_by="bucket", sort_by="report_id"
+        )
 
     def start_from(self, reports: DataFrame) -> None:
         """Write the starting rows, unless the table exists already."""
         rows = reports.select("report_id", *self.fields).distinct()
         unchanged = ("cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS last_update_id")
-        self.table.replace(rows.selectExpr("*", *unchanged, "false AS deleted"), version=0)
+        rows = rows.selectExpr("*", *unchanged, "false AS deleted")
+        self.table.replace(rows.select("*", report_bucket()), version=0)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of the change feed. Readers see the previous table until it is done."""
@@ -47,12 +66,12 @@ class ReportTable:
             F.lit(False).alias("applied"),
         )
         # Only earlier updates can win, and Parquet statistics skip files that hold none.
-        touched = self.table.read(among=updates.select("report_id").distinct())
+        touched = self._stored(updates.select("report_id").distinct()).drop("bucket")
         rivals = touched.where("last_update_id IS NOT NULL").withColumn("applied", F.lit(True))
         latest = F.max(F.struct("changed_at", "last_update_id", "applied", "deleted", *self.fields))
         winners = offered.unionByName(rivals).groupBy("report_id").agg(latest.alias("winner"))
         changes = winners.where("NOT winner.applied").select("report_id", "winner.*")
-        self.table.add(changes.drop("applied"))
+        self.table.add(changes.drop("applied").select("*", report_bucket()))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The reports that exist, with ``last_update_id``, which is null for unchanged ones."""
@@ -62,10 +81,13 @@ class ReportTable:
     def changes_since(self, version: int, until: int | None = None) -> DataFrame:
         """The reports changed after ``version``: old rows with ``sign`` -1, the new with 1."""
         after = self.table.added_since(version, until)
-        before = self.table.read(version, among=after.select("report_id"))
+        before = self._stored(after.select("report_id"), version)
         images = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
         return images.where("NOT deleted").select(*self.fields, "sign")
 
+    def _stored(self, ids: DataFrame, version: int | None = None) -> DataFrame:
+        return self.table.read(version, among=ids, where=near_reports(ids))
+
 
 class ReportCounts:
     """Stored counts of a :class:`ReportTable` by the text ``keys``, refreshed from its changes.

@@ -1,13 +1,14 @@
 """Loading export files as they are delivered, each exactly once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.relational import small_frame
 from beatbook.schema import EXPORT_COLUMNS, text_schema
-from beatbook.sources.exports import list_files, read_raw, renamed_fields, source_file
+from beatbook.sources.exports import column_names, list_files, naming_header_faults, read_records
 from beatbook.sources.versioned import VersionedTable
 
 _FILES = "source_file string"
@@ -35,7 +36,7 @@ class DeliveryLoader:
         self.source = source
         self.columns = columns
         self.files_per_load = files_per_load
-        schema = text_schema("source_file", *columns.values())
+        schema = text_schema("source_file", *column_names(columns))
         self.records = VersionedTable(spark, f"{destination}/records", schema)
         self.loaded_files = VersionedTable(spark, f"{destination}/loaded_files", _FILES)
 
@@ -45,24 +46,27 @@ class DeliveryLoader:
         if self.records.version > noted:
             self._note(self.records.added_since(noted).select("source_file").distinct())
         loaded = 0
-        while files := self.pending():
+        for files in self.pending():
             self.store(files)
             self._note(small_frame(self.spark, [(name,) for name in files], _FILES).coalesce(1))
             loaded += len(files)
-            if len(files) < self.files_per_load:
-                break
         return loaded
 
-    def pending(self) -> list[str]:
-        """The files for the next load. One of zero bytes has no records and is never listed."""
+    def pending(self) -> Iterator[Sequence[str]]:
+        """The files of each load to come, from a single listing of the folder.
+
+        A file of zero bytes has no records and is never listed.
+        """
         delivered = list_files(self.spark, self.source)
         new = delivered.join(self.loaded_files.read(), "source_file", "left_anti")
-        return [row.source_file for row in new.orderBy("source_file").take(self.files_per_load)]
+        # Spark holds the listing on the driver in any case, so these names fit there as well.
+        return batched(sorted(new.toArrow()["source_file"].to_pylist()), self.files_per_load)
 
     def store(self, files: Sequence[str]) -> None:
-        """The first half of a load: add the records of ``files``, opening no other file."""
-        raw = read_raw(self.spark, self.source, tuple(self.columns), files)
-        self.records.add(raw.select(source_file(), *renamed_fields(raw, self.columns)))
+        """The first half of a load: add the records of ``files``, looking at no other file."""
+        with naming_header_faults():
+            records = read_records(self.spark, files, self.columns)
+            self.records.add(records.select("_origin.source_file", *column_names(self.columns)))
 
     def records_per_file(self) -> DataFrame:
         """The stored ``records`` of each ``source_file``, and the ``dated_records`` among them."""

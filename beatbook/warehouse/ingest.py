@@ -5,16 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.schema import INCIDENT_COLUMNS, STUDY_KEYS, text_schema
-from beatbook.sources.exports import normalize, read_raw
-from beatbook.sources.versioned import VersionedTable
+from beatbook.sources.exports import column_names, naming_header_faults, read_incidents
+from beatbook.sources.published import published, publishing, read_declared, write_by_year
+from beatbook.sources.tables import with_study_keys
 
 
 def incident_table(
-    spark: SparkSession, path: str, columns: Mapping[str, str] = INCIDENT_COLUMNS
-) -> VersionedTable:
-    """The table that :func:`ingest` writes. Its declared schema keeps ``year`` as text."""
-    schema = text_schema(*columns.values(), *STUDY_KEYS)
-    return VersionedTable(spark, path, schema, partition_by="year")
+    spark: SparkSession, destination: str, columns: Mapping[str, str] = INCIDENT_COLUMNS
+) -> DataFrame:
+    """The table that :func:`ingest` last completed, with all its columns as text."""
+    schema = text_schema(*column_names(columns), *STUDY_KEYS)
+    return read_declared(spark, published(spark, destination), schema)
 
 
 def ingest(
@@ -26,8 +27,11 @@ def ingest(
     """Replace the table at ``destination`` with all records of the export, and read it back.
 
     ``columns`` maps header fields to column names and must provide ``date_text`` and ``time_text``.
-    Until the new table is complete, readers keep seeing the previous one.
+    Files may differ in the names, order and number of their fields. Until the new table is
+    complete, readers keep seeing the previous one.
+
+    :raises MissingFieldError: if a file's header has none of the mapped fields.
     """
-    table = incident_table(spark, destination, columns)
-    table.replace(normalize(read_raw(spark, source, tuple(columns)), columns))
-    return table.read()
+    with naming_header_faults(), publishing(spark, destination) as path:
+        write_by_year(with_study_keys(read_incidents(spark, source, columns)), path)
+    return incident_table(spark, destination, columns)

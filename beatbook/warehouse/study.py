@@ -1,6 +1,5 @@
 """The whole study as one job: a CSV export in, and one table for each of its seven topics out."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -10,11 +9,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators import districts, resolutions, volume, zones
-from beatbook.operators.relational import count_by, small_frame
+from beatbook.operators.relational import count_by
 from beatbook.schema import INCIDENT_COLUMNS, text_schema
-from beatbook.sources.exports import normalize, read_raw
-from beatbook.sources.folders import scratch_table
-from beatbook.sources.versioned import VersionedTable
+from beatbook.sources.exports import column_names, naming_header_faults, read_records
+from beatbook.sources.folders import workspace
+from beatbook.sources.published import published, publishing, read_declared
+from beatbook.sources.tables import with_study_keys
 
 
 class Topic(NamedTuple):
@@ -61,33 +61,31 @@ def run_study(
     A run writes to a folder of its own and becomes the current one when its last table is complete.
     Readers thus get all tables from one run, whenever a run stops.
 
-    :raises MissingFieldError: if the export lacks one of ``columns``.
+    :raises MissingFieldError: if a file lacks one of ``columns``.
     """
-    # The CSV is parsed once; each topic then reads only its own columns.
-    incidents = scratch_table(normalize(read_raw(spark, source, tuple(columns)), columns), "export")
-    run = f"run-{uuid.uuid4().hex}"
-
-    def write(name: str) -> None:
-        TOPICS[name].analysis(incidents).write.parquet(f"{destination}/{run}/{name}")
-
-    with ThreadPoolExecutor(len(TOPICS)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in TOPICS]
-    for finished in writes:
-        finished.result()
-    current = _current_run(spark, destination)
-    current.replace(small_frame(spark, [(run,)], current.schema))
+    with (
+        naming_header_faults(),
+        workspace(spark, "study") as store,
+        publishing(spark, destination) as run,
+    ):
+        # The CSV is parsed once; each topic then reads only its own columns.
+        records = read_records(spark, source, columns, required=column_names(columns))
+        incidents = store(with_study_keys(records.drop("_origin")))
+
+        def write(name: str) -> None:
+            TOPICS[name].analysis(incidents).write.parquet(f"{run}/{name}")
+
+        with ThreadPoolExecutor(len(TOPICS)) as pool:
+            writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in TOPICS]
+        for finished in writes:
+            finished.result()
     return read_study(spark, destination)
 
 
 def read_study(spark: SparkSession, destination: str) -> dict[str, DataFrame]:
     """The tables of the last complete run, by topic."""
-    current = _current_run(spark, destination).read().first()
-    if current is None:
-        raise FileNotFoundError(f"{destination} holds no complete run of the study")
-    return {
-        name: spark.read.schema(topic.schema).parquet(f"{destination}/{current.run}/{name}")
-        for name, topic in TOPICS.items()
-    }
+    run = published(spark, destination)
+    return {name: read_declared(spark, f"{run}/{name}", TOPICS[name].schema) for name in TOPICS}
 
 
 def stack_topics(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -99,7 +97,3 @@ def stack_topics(tables: Mapping[str, DataFrame]) -> DataFrame:
         return tables[name].selectExpr(f"'{name}' AS topic", *named, "incidents")
 
     return reduce(DataFrame.union, map(stacked, tables))
-
-
-def _current_run(spark: SparkSession, destination: str) -> VersionedTable:
-    return VersionedTable(spark, f"{destination}/current", "run string")

@@ -1,6 +1,6 @@
 """Loading the export with checks: usable records go to a table and the others to a quarantine."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import clock_hour, strict_date
 from beatbook.schema import EXPORT_COLUMNS, STUDY_KEYS, text_schema
-from beatbook.sources.exports import CSV_DIALECT, read_header, read_lines, require_fields
-from beatbook.sources.folders import scratch_table
+from beatbook.sources.exports import QUOTED_FIELD, column_names, naming_header_faults, read_records
+from beatbook.sources.folders import workspace
+from beatbook.sources.published import published, publishing, read_declared, write_by_year
 from beatbook.sources.tables import with_study_keys
-from beatbook.sources.versioned import VersionedTable, publish
 
 ACCEPTED = "accepted"
 
 _ORIGIN = ("source_file", "line_text")
 
-# A quoted or a bare field. Possessive quantifiers match a line of any length without recursion.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = f'(?:{QUOTED_FIELD}|[^",]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 class ValidatedLoad(NamedTuple):
@@ -27,16 +27,23 @@ class ValidatedLoad(NamedTuple):
     accepted: DataFrame
     quarantine: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, columns: Mapping[str, str]) -> "ValidatedLoad":
+        """The tables of one run."""
+        schema = text_schema(*_ORIGIN, *column_names(columns), *STUDY_KEYS)
+        return cls(
+            read_declared(spark, f"{path}/incidents", schema),
+            read_declared(spark, f"{path}/quarantine", text_schema(*_ORIGIN, "verdict")),
+        )
+
     def verdicts(self) -> DataFrame:
         """Every record's ``source_file``, ``line_text`` and ``verdict``."""
         accepted = self.accepted.select(*_ORIGIN, F.lit(ACCEPTED).alias("verdict"))
         return accepted.unionByName(self.quarantine)
 
 
-def check_lines(
-    lines: DataFrame, header: Sequence[str], columns: Mapping[str, str] = EXPORT_COLUMNS
-) -> DataFrame:
-    """Parse ``line_text`` into ``columns`` and add a ``verdict``, the first of these that applies.
+def check_records(records: DataFrame) -> DataFrame:
+    """Give each record's file, line and columns, and as its ``verdict`` the first that applies.
 
     * ``bad_shape``: the quoting is broken, or there are more or fewer fields than in the header.
     * ``bad_date``: the date isn't a real one written exactly ``MM/dd/yyyy``.
@@ -44,42 +51,42 @@ def check_lines(
     * ``no_category``: the category is empty.
     * ``accepted``.
     """
-    positions = require_fields(header, columns)
-    layout = text_schema(*(f"field_{position}" for position in range(len(header))))
-    well_formed = F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z")
-    fields = F.when(well_formed, F.from_csv("line_text", layout, CSV_DIALECT))
-    named = [F.col(f"fields.field_{position}").alias(name) for name, position in positions.items()]
+    well_formed = F.col("_origin.fits") & F.col("_origin.line_text").rlike(_WELL_QUOTED)
     verdict = (
-        F.when(F.col("fields").isNull(), "bad_shape")
+        F.when(~well_formed, "bad_shape")
         .when(strict_date().isNull(), "bad_date")
         .when(clock_hour().isNull(), "bad_time")
         .when(F.col("category").isNull(), "no_category")
         .otherwise(ACCEPTED)
     )
-    parsed = lines.withColumn("fields", fields).select("*", *named)
-    return parsed.withColumn("verdict", verdict).drop("fields")
+    origin = (f"_origin.{name}" for name in _ORIGIN)
+    return records.select(*origin, "*", verdict.alias("verdict")).drop("_origin")
 
 
 def ingest_validated(
     spark: SparkSession, source: str, destination: str, columns: Mapping[str, str] = EXPORT_COLUMNS
 ) -> ValidatedLoad:
-    """Replace the tables ``incidents`` and ``quarantine`` in ``destination`` from the export.
+    """Replace the tables ``incidents`` and ``quarantine`` in ``destination``, both at once.
+
+    No record fails the load. It does fail, and leaves the previous tables in place, if the new ones
+    don't hold exactly as many records as were read.
 
-    No record fails the load. It does fail if the two tables don't hold exactly as many records as
-    were read.
+    :raises MissingFieldError: if a file's header has none of the mapped fields.
     """
-    header = read_header(spark, source, tuple(columns))
-    # Kept in between so that the export is read and parsed once for both outputs.
-    checked = scratch_table(check_lines(read_lines(spark, source), header, columns), "checked")
-    is_accepted = F.col("verdict") == ACCEPTED
-
-    schema = text_schema(*_ORIGIN, *columns.values(), *STUDY_KEYS)
-    incidents = VersionedTable(spark, f"{destination}/incidents", schema, partition_by="year")
-    incidents.replace(with_study_keys(checked.where(is_accepted).drop("verdict")))
-    rejected = checked.where(~is_accepted).select(*_ORIGIN, "verdict").hint("rebalance")
-
-    load = ValidatedLoad(incidents.read(), publish(rejected, f"{destination}/quarantine"))
-    read, stored = checked.count(), load.verdicts().count()
-    if read != stored:
-        raise RuntimeError(f"{read} records were read from {source}, but {stored} were stored")
-    return load
+    with (
+        naming_header_faults(),
+        workspace(spark, "validation") as store,
+        publishing(spark, destination) as path,
+    ):
+        # Kept in between so that the export is read and parsed once for both outputs.
+        checked = store(check_records(read_records(spark, source, columns)))
+        is_accepted = F.col("verdict") == ACCEPTED
+        accepted = with_study_keys(checked.where(is_accepted).drop("verdict"))
+        write_by_year(accepted, f"{path}/incidents")
+        rejected = checked.where(~is_accepted).select(*_ORIGIN, "verdict")
+        rejected.hint("rebalance").write.parquet(f"{path}/quarantine")
+
+        read, stored = checked.count(), ValidatedLoad.read(spark, path, columns).verdicts().count()
+        if read != stored:
+            raise RuntimeError(f"{read} records were read from {source}, but {stored} were stored")
+    return ValidatedLoad.read(spark, published(spark, destination), columns)

@@ -23,12 +23,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +45,9 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Realistic tables that are large enough to measure accuracy on, then the awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+def _stored_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -39,6 +39,31 @@ def test_loading_commands_report_what_they_did(run, export, tmp_path, command, m
     assert message in run(command, export, tmp_path / "out")
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        (["ingest"], "3 records"),
+        (["validate"], "2 accepted, 1 in quarantine"),
+        (["load-new"], "2 new files"),
+        (["watch", "--once"], "3 records"),
+    ],
+)
+def test_loading_commands_take_a_column_mapping(run, export, tmp_path, capsys, command, message):
+    (tmp_path / "older.csv").write_text("CLOCK,Day,offense\n09:00,01/02/2003,ARSON\n")
+    files, mapping = tmp_path / "*.csv", ("Offense=category", "Day=date_text", "Clock=time_text")
+    with pytest.raises(SystemExit):
+        run(*command, files, tmp_path / "out")
+    assert "older.csv" in capsys.readouterr().err
+    options = (f"--column={pair}" for pair in mapping)
+    assert message in run(*command, files, tmp_path / "out", *options)
+
+
+def test_sql_over_every_field_of_a_raw_export(run, export):
+    export.write_text("Weather / sky,X-1\nrain,1\nfog,2\n")
+    answer = run("sql-raw", export, "SELECT `weather / sky` FROM export WHERE `X-1` = '2'")
+    assert "fog" in answer and "rain" not in answer
+
+
 def test_sql_over_an_ingested_export(run, export, tmp_path):
     assert run("ingest", export, tmp_path / "table") == "2 records\n"
     answer = run("sql", tmp_path / "table", "SELECT category FROM zone")

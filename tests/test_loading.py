@@ -1,24 +1,39 @@
 """Reading and loading CSV exports. All files, the corrupted ones included, are made up here."""
 
 import csv
+from collections import Counter
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from beatbook.operators import volume
 from beatbook.schema import EXPORT_COLUMNS
 from beatbook.sources.archive import archived_file_id, unpack_archive
-from beatbook.sources.exports import MissingFieldError, read_incidents
-from beatbook.warehouse import study
+from beatbook.sources.exports import MissingFieldError, read_incidents, read_raw, read_records
+from beatbook.streaming.intake import export_ingest
+from beatbook.warehouse import deliveries, study, validation
 from beatbook.warehouse.deliveries import DeliveryLoader
-from beatbook.warehouse.ingest import ingest
+from beatbook.warehouse.ingest import incident_table, ingest
 from beatbook.warehouse.validation import ingest_validated
 from tests import builders
 from tests.builders import HEADER, tuples
 
+# Only LF and CRLF end a line, and only spaces make one blank.
+ODD_ENDINGS = (
+    f'\ufeff{HEADER}\r\n1,"A\rB",,d\n2,A\rB,,d\r\n\t\r\n  \r\n\n3,C,,d\r\r\n{HEADER}\r\n4,"D"'
+)
+ODD_ENDING_RECORDS = [
+    ("A\rB", "d"),
+    ("A\rB", "d"),
+    (None, None),
+    ("C", "d\r"),
+    ("Category", "Date"),
+    ("D", None),
+]
+
 
 def export(folder: Path, name: str, *lines: str, header: str = HEADER) -> str:
     folder.mkdir(exist_ok=True)
@@ -59,11 +74,45 @@ def test_missing_header_field_is_named(spark, tmp_path):
         study.run_study(spark, folder, str(tmp_path / "out"))
 
 
-def test_file_with_a_different_header_fails_instead_of_shifting_columns(spark, tmp_path):
-    export(tmp_path, "a.csv", record(1))
-    folder = export(tmp_path, "b.csv", record(2), header=HEADER.replace("Date,Time", "Time,Date"))
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_incidents(spark, folder).collect()
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_lines_end_only_at_a_line_feed_in_whole_and_split_files(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "a.csv").write_bytes(ODD_ENDINGS.encode())
+    export(tmp_path, "b.csv", *(f"{n},x" for n in range(200)), header='"DATE",category')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    records = read_records(session, str(tmp_path), EXPORT_COLUMNS, (), whole_file_bytes)
+    expected = ODD_ENDING_RECORDS + [("x", str(n)) for n in range(200)]
+    assert Counter(tuples(records.select("category", "date_text"))) == Counter(expected)
+
+
+def test_lines_end_only_at_a_line_feed_in_a_stream_and_in_a_checked_load(spark, tmp_path):
+    source = export(tmp_path / "in", "a.csv", header="")
+    (tmp_path / "in" / "b.csv").write_bytes(ODD_ENDINGS.encode())
+    job = export_ingest(spark, source, str(tmp_path / "job"))
+    job.catch_up()
+    stored = tuples(job.read().select("category", "date_text"))
+    assert Counter(stored) == Counter(ODD_ENDING_RECORDS)
+    lines = ingest_validated(spark, source, str(tmp_path / "out")).verdicts().select("line_text")
+    expected = ["\t", '1,"A\rB",,d', "2,A\rB,,d", "3,C,,d\r", '4,"D"', HEADER]
+    assert sorted(row.line_text for row in lines.collect()) == expected
+
+
+def test_each_file_is_read_by_its_own_header_and_shifts_no_column(spark, tmp_path):
+    export(tmp_path, "a.csv", "1,2", header="Date,Time")
+    folder = export(tmp_path, "b.csv", "3,4,5", header="TIME,Note,date_text")
+    mapped = read_incidents(spark, folder).select("date_text", "time_text")
+    assert sorted(tuples(mapped)) == [("1", "2"), ("5", "3")]
+    raw = read_raw(spark, folder).select("time", "note")
+    assert sorted(tuples(raw)) == [("2", None), ("3", "4")]
+
+
+def test_file_without_any_mapped_field_is_named_and_leaves_the_table_alone(spark, tmp_path):
+    folder, table = export(tmp_path / "in", "a.csv", record(1)), str(tmp_path / "out")
+    ingest(spark, folder, table)
+    export(tmp_path / "in", "stranger.csv", "1,2", header="Price,Quantity")
+    with pytest.raises(MissingFieldError, match="stranger.csv"):
+        ingest(spark, folder, table)
+    assert incident_table(spark, table).count() == spark.read.parquet(table).count() == 1
 
 
 def test_export_of_only_empty_files_has_no_records(spark, tmp_path):
@@ -97,6 +146,7 @@ def test_ingest_keeps_odd_years_and_a_rerun_replaces_the_table(spark, tmp_path):
     for _ in range(2):
         table = ingest(spark, folder, str(tmp_path / "out"))
         assert sorted(tuples(table.select("year")), key=str) == sorted(zip([None, *years]), key=str)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1 + len(years)
 
 
 def test_reading_one_year_opens_no_file_of_another(spark, tmp_path):
@@ -131,13 +181,35 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, tmp_path):
     assert sorted(row.year for row in load.accepted.collect()) == ["2015", "2016", "2016"]
 
 
+def test_checked_load_that_loses_records_publishes_neither_table(spark, tmp_path, monkeypatch):
+    folder, tables = export(tmp_path / "in", "a.csv", record(1), "bad"), tmp_path / "out"
+    ingest_validated(spark, folder, str(tables))
+    export(tmp_path / "in", "b.csv", record(2), "worse")
+    write = validation.write_by_year
+    monkeypatch.setattr(validation, "write_by_year", lambda rows, path: write(rows.limit(0), path))
+    with pytest.raises(RuntimeError, match="4 records were read"):
+        ingest_validated(spark, folder, str(tables))
+    for name in ("incidents", "quarantine"):
+        assert spark.read.parquet(str(tables / "current" / name)).count() == 1
+
+
+def test_backlog_is_listed_once_and_each_load_is_given_its_own_files(spark, tmp_path, monkeypatch):
+    for number in range(5):
+        folder = export(tmp_path / "in", f"{number}.csv", record(number))
+    for name in ("list_files", "read_records"):
+        monkeypatch.setattr(deliveries, name, Mock(wraps=getattr(deliveries, name)))
+    assert DeliveryLoader(spark, folder, str(tmp_path / "out"), files_per_load=2).run() == 5
+    assert deliveries.list_files.call_count == 1
+    assert [len(call.args[1]) for call in deliveries.read_records.call_args_list] == [2, 2, 1]
+
+
 def test_loader_recovers_from_a_stop_and_then_adds_nothing(spark, tmp_path):
     def loader() -> DeliveryLoader:
         return DeliveryLoader(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_load=2)
 
-    export(tmp_path / "in", "it's first.csv", record(1), record(1))
+    export(tmp_path / "in", "it's [the] first, 100%.csv", record(1), record(1))
     export(tmp_path / "in", "header only.csv")
-    loader().store(loader().pending())
+    loader().store(next(loader().pending()))
     for name in ("b.csv", "c.csv"):
         export(tmp_path / "in", name, record(2), "3,ASSAULT")
 
@@ -179,3 +251,4 @@ def test_study_that_stops_leaves_the_previous_results_complete(spark, tmp_path,
 
     study.run_study(spark, folder, results)
     assert totals() == {2}
+    assert [path.name for path in Path(results).glob("[!_]*")] == ["current"]

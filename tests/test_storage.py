@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook.operators.relational import small_frame
-from beatbook.sources.folders import shared_root
+from beatbook.sources.folders import Folder, shared_root, workspace
+from beatbook.sources.published import publish, published
 from beatbook.sources.versioned import VersionedTable
 from beatbook.warehouse.current import ReportCounts, ReportTable
 from tests import builders
@@ -62,6 +63,60 @@ def test_keyed_table_replaces_and_removes_rows_across_compactions(spark, tmp_pat
     assert tuples(table.read(4, among=rows(spark, {"a": 0, "b": 0}).select("name"))) == [("a", 4)]
 
 
+def test_few_changes_to_a_large_table_are_merged_without_rewriting_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ("name",), live="n > 0", compact_after=2)
+    state = {str(number): 1 for number in range(100)}
+    table.replace(rows(spark, state))
+    for change in ({"0": 0}, {"1": 2}, {"1": 3, "new": 4}):
+        table.add(rows(spark, change))
+        state = {name: n for name, n in (state | change).items() if n}
+    assert dict(table.read().collect()) == state
+    assert dict(table.added_since(2).collect()) == {"1": 3, "new": 4}
+    assert [len(list(tmp_path.glob(f"commit=*-{kind}-*"))) for kind in ("full", "merged")] == [1, 2]
+
+
+def test_one_row_batch_opens_only_the_bucket_of_its_report(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path / "reports"), fields=["category"])
+    counts = ReportCounts(table, str(tmp_path / "counts"), {"category": F.col("category")})
+    table.start_from(spark.range(0, 10**6, 1000).selectExpr("id AS report_id", "'A' AS category"))
+    counts.refresh()
+    stored = tmp_path.glob("reports/*/*/*.parquet")
+    others = [path for path in stored if path.parent.name != "bucket=7"]
+    for path in others:
+        path.write_bytes(b"unreadable")
+    batch = [{"report_id": 500_000, "category": "B", "changed_at": datetime(2016, 1, 1)}]
+    table.merge(builders.updates(spark, batch))
+    counts.refresh()
+    assert len(others) == 15 and dict(counts.read().collect()) == {"A": 999, "B": 1}
+
+
+def test_stop_between_the_renames_leaves_the_previous_output(spark, tmp_path, monkeypatch):
+    publish(rows(spark, {"a": 1}), str(tmp_path))
+    move = Folder.move
+
+    def stop_before_the_second(folder, name, *arguments):
+        if name != "current":
+            raise OSError("power cut")
+        move(folder, name, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move", stop_before_the_second)
+        publish(rows(spark, {"b": 2}), str(tmp_path))
+    assert tuples(spark.read.parquet(published(spark, str(tmp_path)))) == [("a", 1)]
+    assert tuples(publish(rows(spark, {"c": 3}), str(tmp_path))) == [("c", 3)]
+
+
+def test_workspace_removes_its_own_tables_and_nothing_else(spark):
+    root, settings = Folder(spark, shared_root(spark)), spark.conf.getAll
+    with workspace(spark, "outer") as store:
+        kept = store(spark.range(3))
+        with pytest.raises(ZeroDivisionError), workspace(spark, "inner") as store_briefly:
+            store_briefly(kept).count() / 0
+        assert kept.count() == 3
+    assert not [name for name in root.names() if name.startswith(("outer", "inner"))]
+    assert spark.conf.getAll == settings
+
+
 def test_superseded_lists_all_but_what_the_latest_version_reads(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     table.replace(rows(spark, {"a": 1}))

@@ -9,8 +9,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from beatbook.operators.skew import HotKeys
 from beatbook.schema import TABLE_SCHEMAS
 from beatbook.streaming import counts, episodes, intake, surges
 from beatbook.streaming.feeds import read_feed
@@ -151,12 +151,43 @@ def test_late_filing_joins_two_episodes(rig):
     assert live.repeat_last_batch() == joined
 
 
-def test_arrests_are_matched_in_either_order_although_the_busy_list_changes(spark, rig):
-    history = builders.updates(spark, [{"report_id": 1}] * 8)
-    busy = HotKeys.find(history, "report_id", hot_rows=2)
-    live = rig(
-        partial(intake.arrest_followups, busy_reports=busy), ["incident_reports", "report_updates"]
-    )
+def test_new_filing_opens_no_episodes_of_earlier_years(rig, tmp_path):
+    live, years = rig(episodes.address_episodes), range(2005, 2017)
+    live.deliver([{"filed_at": START.replace(year=year)} for year in years], address="X")
+    stored = tmp_path.glob("job/output/*/*/*.parquet")
+    earlier = {path: path.read_bytes() for path in stored if path.parent.name != "last_year=2016"}
+    for path in earlier:
+        path.write_bytes(b"unreadable")
+    live.place([{"filed_at": at(1)}], address="X")
+    live.job().catch_up()
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert len(earlier) == 11 and live.run() == [("X", at(0), at(1), 2)]
+
+
+def test_late_report_adds_to_a_month_of_the_zone(spark, rig):
+    listed = [{"category": "A", "offense_group": "vice"}]
+    codes = builders.frame(spark, "offense_categories", listed)
+    live = rig(partial(counts.zone_trends, code_list=codes))
+    flagged = {"date_text": "03/01/2016", "zone_flag_a": "1", "category": "A"}
+    live.deliver([{}, {"category": "UNLISTED"}, {"zone_flag_a": "0"}], **flagged)
+    late = live.deliver([{"resolution": "ARREST, CITED"}], **flagged)
+    assert late == [("2016", "03", "vice", 2, 1), ("2016", "03", None, 1, 0)]
+
+
+def test_arrests_of_a_report_that_turns_hot_are_matched_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    columns = ("id AS update_id", "7L AS report_id", "'CITED' AS resolution", "0 AS changed_at")
+    arrests = session.range(8000).selectExpr(*columns, "true AS waiting")
+    reports = session.range(10).toDF("report_id").hint("merge")
+    matched = intake.match_arrests(arrests, arrests.limit(10), reports, hot_rows=1000)
+    per_task = [count for _, count in matched.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8000 and max(per_task) < 3000
+
+
+def test_arrests_are_matched_in_either_order_and_after_a_report_turns_hot(rig):
+    live = rig(partial(intake.arrest_followups, hot_rows=4), ["incident_reports", "report_updates"])
     arrest = {"report_id": 1, "change_kind": "upsert", "resolution": "ARREST, CITED"}
 
     def announced(moments: dict[int, datetime]) -> list[int]:
@@ -164,7 +195,7 @@ def test_arrests_are_matched_in_either_order_although_the_busy_list_changes(spar
         return [row[0] for row in live.deliver(rows, "report_updates", **arrest)]
 
     assert announced({1: at(0, -1), 2: at(0), 3: at(720), 4: at(720, 1)}) == []
-    live.build = intake.arrest_followups
     live.place([{"report_id": 1, "resolution": "NONE", "filed_at": START}] * 2)
     assert announced({2: at(0), 5: at(1)}) == [2, 3, 5]
-    assert announced({6: at(2)}) == [2, 3, 5, 6]
+    assert announced(dict.fromkeys(range(60, 70), at(2))) == [2, 3, 5, *range(60, 70)]
+    assert len(live.repeat_last_batch()) == 13
