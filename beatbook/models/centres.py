@@ -1,30 +1,37 @@
-"""Centres of incident activity: k-means over all positions.
+"""Centres of incident activity: k-means in Spark over the positions, weighted by their incidents.
 
-The hundreds of iterations that finding good centres takes are made on a raster of fixed size. Spark
-then corrects them against the true positions, which seldom takes more than one pass.
+The start is k-means|| (Bahmani and others, 2012), which takes no account of the bounding box. A
+stray position far from the city therefore costs one centre, and no further passes.
 """
 
+from itertools import count
 from math import dist, isqrt
+from typing import NamedTuple
 
-import numpy as np
-from numpy.random import Generator
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import has_position
 from beatbook.operators.relational import count_by, small_frame, top_k
-from beatbook.sources.folders import scratch_table
+from beatbook.sources.folders import workspace
 
-# The bounding box is cut into this many rectangles a side, so the raster has at most 9,216 rows.
-_RASTER = 96
-_RESTARTS = 3
-_MAX_PASSES = 300
+# The library's iterations only lead up to ours, which go on until the centres are at rest.
+_FIRST_PASSES = 200
 
 _SCHEMA = "cluster_id int, centre_x double, centre_y double, incidents bigint, squared_error double"
 
 
+class Clustering(NamedTuple):
+    """Each centre's x, y, incidents and squared error, and the passes over the positions so far."""
+
+    centres: list[tuple[float, float, int, float]]
+    passes: int
+
+
 def hotspot_clusters(
-    reports: DataFrame, k: int = 16, tolerance_m: float = 20.0, seed: int = 0
+    reports: DataFrame, k: int = 16, tolerance_m: float = 24.0, seed: int = 0
 ) -> DataFrame:
     """``k`` centres, or one per position if there are fewer, numbered from west to east.
 
@@ -32,23 +39,38 @@ def hotspot_clusters(
     squared errors are exact.
     """
     counts = count_by(reports.where(has_position()), "x_m", "y_m")
-    counts = counts.selectExpr("double(x_m) AS x", "double(y_m) AS y", "incidents")
-    positions = scratch_table(counts, "positions")
-    raster = _raster(positions)
-    if not len(raster):
-        return small_frame(reports.sparkSession, [], _SCHEMA)
-
-    centres = _raster_centres(raster, k, np.random.default_rng(seed))
-    for _ in range(_MAX_PASSES):
+    with workspace(reports.sparkSession, "centres") as store:
+        positions = store(counts.selectExpr("double(x_m) AS x", "double(y_m) AS y", "incidents"))
+        fitted = [] if positions.isEmpty() else fit_centres(positions, k, tolerance_m, seed).centres
+    return small_frame(reports.sparkSession, [(n, *one) for n, one in enumerate(fitted)], _SCHEMA)
+
+
+def fit_centres(positions: DataFrame, k: int, tolerance_m: float, seed: int = 0) -> Clustering:
+    """Cluster ``x`` and ``y`` weighted by ``incidents``, no worse than an even grid would."""
+    start, passes = _grid_means(positions, isqrt(k)), 0
+    if 1 < k < positions.count():
+        points = positions.select(array_to_vector(F.array("x", "y")).alias("features"), "incidents")
+        settings = {"k": k, "tol": tolerance_m, "maxIter": _FIRST_PASSES, "seed": seed}
+        model = KMeans(weightCol="incidents", **settings).fit(points)
+        passes = model.summary.numIter
+        grid_error = sum(cluster.error for cluster in _summarise(_assign(positions, start)))
+        if model.summary.trainingCost < grid_error:
+            start = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    return _settle(positions, start, k, tolerance_m, passes)
+
+
+def _settle(
+    positions: DataFrame, centres: list[tuple], k: int, tolerance_m: float, passes: int
+) -> Clustering:
+    """Move centres to their means and replace empty ones. As the error only falls, this ends."""
+    for done in count(passes + 1):
         centres = sorted(centres)
         assigned = _assign(positions, centres)
         clusters = _summarise(assigned)
         extra = _farthest(assigned, k - len(clusters))
         if not extra and all(dist((c.x, c.y), centres[c.cluster]) <= tolerance_m for c in clusters):
-            rows = [(n, *centres[c.cluster], c.incidents, c.error) for n, c in enumerate(clusters)]
-            return small_frame(reports.sparkSession, rows, _SCHEMA)
+            return Clustering([(*centres[c.cluster], c.incidents, c.error) for c in clusters], done)
         centres = [(place.x, place.y) for place in clusters + extra]
-    raise ArithmeticError(f"the centres still move after {_MAX_PASSES} passes")
 
 
 def _weighted_means() -> list[Column]:
@@ -56,64 +78,15 @@ def _weighted_means() -> list[Column]:
     return [*means, F.sum("incidents").alias("incidents")]
 
 
-def _raster(positions: DataFrame) -> np.ndarray:
-    """Column, row, mean x, mean y and incidents of the occupied rectangles of the bounding box."""
+def _grid_means(positions: DataFrame, side: int) -> list[tuple]:
+    """The mean positions in the bounding box cut into ``side`` by ``side`` rectangles."""
     box = positions.selectExpr("min(x)", "max(x)", "min(y)", "max(y)").first()
-    if box[0] is None:
-        return np.empty((0, 5))
     rectangle = [
-        F.least(F.floor((F.col(axis) - low) * _RASTER / max(high - low, 1)), F.lit(_RASTER - 1))
+        F.least(F.floor((F.col(axis) - low) * side / max(high - low, 1)), F.lit(side - 1))
         for axis, low, high in (("x", *box[:2]), ("y", *box[2:]))
     ]
-    return np.array(sorted(positions.groupBy(*rectangle).agg(*_weighted_means()).collect()), float)
-
-
-def _raster_centres(raster: np.ndarray, k: int, random: Generator) -> list[tuple]:
-    """The best of several k-means runs. One starts from an even grid and can only beat it."""
-    points, weights = raster[:, 2:4], raster[:, 4]
-    side = isqrt(k)
-    grid = _means(points, weights, (raster[:, :2] * side // _RASTER).astype(int) @ [side, 1])
-    firsts = random.choice(len(points), _RESTARTS, p=weights / weights.sum())
-    starts = [grid, *(points[[first]] for first in firsts)]
-    runs = [_lloyd(points, weights, _fill(points, weights, start, k, random)) for start in starts]
-    return [tuple(centre) for centre in min(runs, key=lambda run: run[0])[1].tolist()]
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
-
-
-def _means(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The weighted mean position of each label that occurs."""
-    totals = np.bincount(labels, weights)
-    sums = np.stack([np.bincount(labels, weights * values) for values in points.T], axis=1)
-    return sums[totals > 0] / totals[totals > 0, None]
-
-
-def _fill(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int, random: Generator
-) -> np.ndarray:
-    """Add centres up to ``k``, preferring heavy points far from those there are (k-means++)."""
-    while len(centres) < k:
-        errors = weights * _squared_distances(points, centres).min(axis=1)
-        if not errors.any():
-            break
-        centres = np.vstack([centres, points[random.choice(len(points), p=errors / errors.sum())]])
-    return centres
-
-
-def _lloyd(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Move centres to the means of their points while that helps; return error and centres."""
-    previous = np.inf
-    while True:
-        distances = _squared_distances(points, centres)
-        error = weights @ distances.min(axis=1)
-        centres = _means(points, weights, distances.argmin(axis=1))
-        if error >= previous * (1 - 1e-6):
-            return error, centres
-        previous = error
+    means = positions.groupBy(*rectangle).agg(*_weighted_means())
+    return [(mean.x, mean.y) for mean in means.collect()]
 
 
 def _assign(positions: DataFrame, centres: list[tuple]) -> DataFrame:
@@ -132,8 +105,8 @@ def _summarise(assigned: DataFrame) -> list[Row]:
     return sorted(assigned.groupBy("cluster").agg(*_weighted_means(), error).collect())
 
 
-def _farthest(assigned: DataFrame, count: int) -> list[Row]:
-    """Up to ``count`` positions that no centre stands on, to take the place of missing centres."""
-    if not count:
+def _farthest(assigned: DataFrame, missing: int) -> list[Row]:
+    """Up to ``missing`` positions that no centre stands on, to become centres themselves."""
+    if not missing:
         return []
-    return top_k(assigned.where("squared > 1e-6"), count, "squared", "x", "y").collect()
+    return top_k(assigned.where("squared > 1e-6"), missing, "squared", "x", "y").collect()

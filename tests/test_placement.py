@@ -6,10 +6,11 @@ from itertools import product
 import numpy as np
 import pytest
 
-from beatbook.models.centres import hotspot_clusters
+from beatbook.models.centres import fit_centres, hotspot_clusters
 from beatbook.models.posts import patrol_post_locations
 from beatbook.operators.patrol import patrol_beat_cover
 from beatbook.plans import models, patrol
+from beatbook.sources.folders import scratch_table
 from tests import builders
 from tests.compare import ask
 
@@ -134,3 +135,14 @@ def test_clusters_are_settled_and_no_worse_than_an_even_grid(spark, data_dir):
 )
 def test_clusters_in_degenerate_layouts(spark, points):
     assert_good_clusters(hotspot_clusters(located(spark, points)), np.array(points, float))
+
+
+def test_one_far_position_hardly_adds_passes(spark):
+    def fitted(positions):
+        return fit_centres(scratch_table(positions, "positions"), k=16, tolerance_m=24)
+
+    columns = ("hash(id) % 6000 * 1D AS x", "hash(id, 1) % 6000 * 1D AS y", "9L AS incidents")
+    city = spark.range(4000, numPartitions=2).selectExpr(*columns)
+    usual, strayed = fitted(city), fitted(city.union(spark.sql("SELECT 2e6, 2e6, 1L")))
+    assert strayed.centres[-1] == (2e6, 2e6, 1, 0)
+    assert strayed.passes <= 1.5 * usual.passes
