@@ -1,76 +1,102 @@
 """District borders learned from where each district's reports lie.
 
-The model is a map at several resolutions. Reports vote for their district in their own cell and,
-less strongly, in the cells around it. A position takes the district of the finest cell with a clear
-winner, so borders are sharp where reports are dense and a stray mislabelled report decides nothing.
+The first guess for a position is the district whose mean position is nearest. A map at several
+resolutions then overrules that guess where it is clearly wrong. Reports vote in their own cell and,
+less strongly, in the cells around it, and only on the guess that they would get themselves. The
+finest cell with a clear outcome decides, so borders are sharp where reports are dense, while a
+stray mislabelled report, or a cell that merely straddles a border, changes nothing.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.grid import cell_columns, floor_div
 from beatbook.functions.predicates import has_position
 from beatbook.operators.hotspots import cell_counts, spread_to_neighbours
-from beatbook.operators.relational import label_with_most, largest_first, scalar, sum_by
+from beatbook.operators.relational import label_with_most, sum_by
 from beatbook.operators.skew import broadcast_if_small
-from beatbook.sources.folders import checkpoint
+from beatbook.sources.folders import workspace
 
-# Cell sizes in metres, each a multiple of the first.
-RESOLUTIONS = (25, 100, 400, 1600, 6400)
+# Cell sizes in metres, each a multiple of the first. Cells of the last reach every position.
+RESOLUTIONS = (25, 100, 400, 1600, 25 * 2**27)
 
 # A report casts this many votes in its own cell, half beside it and a quarter at the corners.
 _OWN_VOTES = 4
 
-_CELL = ["metres", "cell_x", "cell_y"]
+# Another district must lead the guess by this many standard deviations of an even contest.
+_CLEAR_LEAD = 1.5
+
+_CONTEST = ["metres", "cell_x", "cell_y", "guess"]
 
 
 @dataclass(frozen=True)
 class BorderMap:
-    """``cells`` names the clear ``winner`` of each cell; ``totals`` counts reports per district."""
+    """``guess`` gives a position's first guess; ``cells`` names its clear ``winner`` by cell."""
 
+    guess: Column
     cells: DataFrame
-    totals: DataFrame
     resolutions: Sequence[int]
 
     @classmethod
     def train(cls, reports: DataFrame, resolutions: Sequence[int] = RESOLUTIONS) -> "BorderMap":
-        """Learn from located reports whose district can be trusted, each ``report_id`` once."""
+        """Learn from located reports whose district is on the list, each ``report_id`` once."""
         finest = resolutions[0]
-        once = reports.select("report_id", "district", "x_m", "y_m").distinct()
-        counts = checkpoint(cell_counts(once, finest, "district"))
         factor = F.col("metres") / finest
         coarser = (floor_div(name, factor).alias(name) for name in ("cell_x", "cell_y"))
-        layers = counts.withColumn("metres", F.explode(F.lit(list(resolutions))))
-        votes = spread_to_neighbours(sum_by(layers, "district", "metres", *coarser)).withColumn(
-            "votes", F.expr(f"incidents * shiftright({_OWN_VOTES}, abs(dx) + abs(dy))")
-        )
-        standings = Window.partitionBy(*_CELL).orderBy(*largest_first("votes", "district"))
-        cells = (
-            sum_by(votes, *_CELL, "district", measure="votes")
-            .select(
-                *_CELL,
-                F.col("district").alias("winner"),
-                F.row_number().over(standings).alias("place"),
-                (F.col("votes") - F.lead("votes", 1, 0).over(standings)).alias("margin"),
-            )
-            .where(f"place = 1 AND margin > {_OWN_VOTES}")
-            .select(*_CELL, "winner")
-        )
-        return cls(broadcast_if_small(cells), sum_by(counts, "district"), resolutions)
+        located = reports.where(has_position()).select("report_id", "district", "x_m", "y_m")
+        with workspace(reports.sparkSession, "borders") as store:
+            once = store(located.distinct())
+            guess = _nearest_mean(once)
+            counts = cell_counts(once.withColumn("guess", guess), finest, "guess", "district")
+            layers = counts.withColumn("metres", _each(resolutions))
+            layers = sum_by(layers, "guess", "district", "metres", *coarser)
+            return cls(guess, broadcast_if_small(_clear_winners(layers)), resolutions)
 
     def predict(self, reports: DataFrame) -> DataFrame:
-        """``predicted_district`` for each located report; off the map, the commonest district."""
-        commonest = scalar(self.totals, label_with_most("incidents", "district"))
+        """``predicted_district`` for each located report; null only if there was no training."""
         return (
             reports.where(has_position())
-            .withColumn("metres", F.explode(F.lit(list(self.resolutions))))
-            .select("report_id", "district", "metres", *cell_columns(F.col("metres")))
-            .join(self.cells, _CELL, "left")
-            .groupBy("report_id", "district")
+            .withColumn("guess", self.guess)
+            .withColumn("metres", _each(self.resolutions))
+            .select("report_id", "district", "guess", "metres", *cell_columns(F.col("metres")))
+            .join(self.cells, _CONTEST, "left")
+            .groupBy("report_id", "district", "guess")
             .agg(F.expr("min_by(winner, metres) FILTER (WHERE winner IS NOT NULL) AS winner"))
-            .withColumn("predicted_district", F.coalesce("winner", commonest))
-            .drop("winner")
+            .selectExpr("report_id", "district", "coalesce(winner, guess) AS predicted_district")
+        )
+
+
+def _each(resolutions: Sequence[int]) -> Column:
+    return F.explode(F.lit(list(resolutions)))
+
+
+def _nearest_mean(reports: DataFrame) -> Column:
+    """The district whose reports' mean position is nearest. The list of districts bounds this."""
+    means = reports.groupBy("district").agg(F.avg("x_m"), F.avg("y_m")).collect()
+    options = [
+        F.struct(F.hypot(F.col("x_m") - x, F.col("y_m") - y), F.lit(name).alias("name"))
+        for name, x, y in means
+    ]
+    return F.array_min(F.array(*options))["name"] if options else F.lit(None).cast("string")
+
+
+def _clear_winners(layers: DataFrame) -> DataFrame:
+    """The cells that confirm a guess by over one report, or clearly prefer another district."""
+    votes = spread_to_neighbours(layers).withColumn(
+        "votes", F.expr(f"incidents * shiftright({_OWN_VOTES}, abs(dx) + abs(dy))")
+    )
+    needed = f"if(winner = guess, {_OWN_VOTES}, {_CLEAR_LEAD} * sqrt({_OWN_VOTES} * (own + rival)))"
+    return (
+        sum_by(votes, *_CONTEST, "district", measure="votes")
+        .groupBy(*_CONTEST)
+        .agg(
+            label_with_most("votes", "district").alias("winner"),
+            F.expr("max(if(district = guess, votes, 0)) AS own"),
+            F.expr("max(if(district = guess, 0, votes)) AS rival"),
         )
+        .where(f"abs(own - rival) > {needed}")
+        .select(*_CONTEST, "winner")
+    )

@@ -1,47 +1,57 @@
 """Forecasts of a district's incidents a year ahead, by month or by hour of the week.
 
-Both are ``last year's total * growth * the slot's share of a year``.
+A forecast starts as last year's count of its slot, and has four corrections:
 
-* Growth is the median of the last three year-on-year ratios, which a single odd or incomplete year
-  can't move. A small district's ratios lean towards the city's.
-* The share starts from the city's pattern, moves towards the district's own over all years as
-  evidence allows, recent years counting most, and then towards last year's alone.
+* for the number of days that the slot has in either year;
+* towards the district's own pattern over the years, recent ones counting most;
+* towards the city's pattern;
+* for growth, the median of the city's last three year-on-year ratios.
 
-A count far above what is typical of its slot, such as a flood of entries on one day, would distort
-the shares for years, so the typical count stands in for it. Only last year's surplus is added back,
+Each counts as much as it would have helped in earlier years, so nothing depends on the size of the
+table. Only years that the data covers wholly are compared. With too few of them, last year repeats.
+
+A count far above those of its slot in the years around it, such as a flood of entries on one day,
+would distort the patterns, so theirs stands in for it. Only last year's surplus is added back,
 since a single year can't tell a one-off from a new normal.
 """
 
+from calendar import isleap
 from collections.abc import Mapping
 from itertools import pairwise
-from math import prod
+from statistics import median
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import clock_hour, strict_date
 from beatbook.models import HOLDOUT_YEAR
-from beatbook.operators.relational import count_by, scalar, total_within, with_valid
-from beatbook.sources.folders import checkpoint
+from beatbook.models.blending import corrected
+from beatbook.operators.relational import count_by, sum_by, total_within, with_valid
+from beatbook.sources.folders import checkpoint, scratch_table
 
 # Each year weighs this much of the year after it.
 _DECAY = 0.8
 
-# The evidence, in incidents, at which an estimate counts as much as the broader one behind it.
-_GROWTH_EVIDENCE = 20_000
-_DISTRICT_EVIDENCE_PER_SLOT = 100
-_LAST_YEAR_EVIDENCE_PER_SLOT = 3_000
+_GROWTH_YEARS = 3
+
+# A slot ordinarily holds at most three times its count of a year nearby, plus a margin for chance.
+_ORDINARY = "3 * nearby + 10 * sqrt(nearby + 1)"
+
 
-# Columns for the counts of the last four years, and how long ago each was.
-_RECENT = {"ago_1": 1, "ago_2": 2, "ago_3": 3, "ago_4": 4}
+class _Slots(NamedTuple):
+    """The columns that divide a year with their ranges, and SQL for a slot's days in ``{year}``."""
 
-# A slot's typical count is the median of the last years in which it had any. It ordinarily holds
-# no more than twice that, plus a wide margin for chance.
-_TYPICAL_YEARS = 5
-_ORDINARY = "2 * typical + 10 * sqrt(typical)"
+    columns: Mapping[str, tuple[int, int]]
+    days: str
 
-# The columns that divide a year, each with its first and last value.
-Slots = Mapping[str, tuple[int, int]]
+
+_MONTHS = _Slots({"month_num": (1, 12)}, "day(last_day(make_date({year}, month_num, 1)))")
+_WEEK_HOURS = _Slots(
+    {"weekday_num": (1, 7), "hour_num": (0, 23)},
+    """ceil((dayofyear(make_date({year}, 12, 31))
+             - pmod(weekday_num - 1 - weekday(make_date({year}, 1, 1)), 7)) / 7)""",
+)
 
 
 def district_volume_forecast(
@@ -49,8 +59,8 @@ def district_volume_forecast(
 ) -> DataFrame:
     """Each listed district's ``forecast`` per month of ``year``, beside the ``actual`` count."""
     dated = with_valid(reports, date=strict_date()).withColumn("month_num", F.month("date"))
-    months = _forecast(dated, districts, {"month_num": (1, 12)}, year)
     start = f"make_date({year}, month_num, 1) AS month_start"
+    months = _forecast(dated, districts, _MONTHS, year)
     return months.selectExpr("district", start, "actual", "forecast")
 
 
@@ -60,68 +70,100 @@ def hourly_demand_forecast(
     """Like :func:`district_volume_forecast`, for each hour of each weekday (1 is Monday)."""
     timed = with_valid(reports, date=strict_date(), hour_num=clock_hour())
     timed = timed.withColumn("weekday_num", F.weekday("date") + 1)
-    return _forecast(timed, districts, {"weekday_num": (1, 7), "hour_num": (0, 23)}, year)
-
-
-def _forecast(dated: DataFrame, districts: DataFrame, slots: Slots, year: int) -> DataFrame:
-    """Forecast every combination of ``slots`` from the rows before ``year``."""
-    history = checkpoint(_slot_history(dated, districts, slots, year))
-    measures = ("past", *_RECENT)
-    totals = history.withColumns(
-        {
-            "own": F.struct(*(total_within("district", measure=m).alias(m) for m in measures)),
-            "city_slot": total_within(*slots, measure="past"),
-        }
-    ).withColumn("city", scalar(history, F.struct(*(F.sum(m).alias(m) for m in measures))))
-
-    def ratio(later: str, earlier: str) -> Column:
-        city = F.expr(f"coalesce(try_divide(city.{later}, city.{earlier}), 1)")
-        return _leaning(f"own.{later}", f"own.{earlier}", city, _GROWTH_EVIDENCE)
-
-    growth = _median(F.array(*(ratio(*years) for years in pairwise(_RECENT))))
-    size = prod(last - first + 1 for first, last in slots.values())
-    share = F.expr("coalesce(try_divide(city_slot, city.past), 0)")
-    share = _leaning("past", "own.past", share, _DISTRICT_EVIDENCE_PER_SLOT * size)
-    share = _leaning("ago_1", "own.ago_1", share, _LAST_YEAR_EVIDENCE_PER_SLOT * size)
-    forecast = F.col("own.ago_1") * growth * share + F.col("surplus")
-    return totals.select("district", *slots, "actual", forecast.alias("forecast"))
-
-
-def _slot_history(dated: DataFrame, districts: DataFrame, slots: Slots, year: int) -> DataFrame:
-    """Per listed district and slot: the ``actual`` count, recent years and the decayed ``past``.
-
-    The latter two have the typical count in place of unusual ones; ``surplus`` is what that took
-    from last year.
-    """
-    yearly = count_by(dated, "district", *slots, (year - F.year("date")).alias("ago"))
-    usual = f"if(y.incidents > {_ORDINARY}, typical, y.incidents)"
+    return _forecast(timed, districts, _WEEK_HOURS, year)
 
-    def total(term: str) -> Column:
-        return F.expr(f"aggregate(years, 0D, (so_far, y) -> so_far + {term})")
 
-    history = (
-        yearly.groupBy("district", *slots)
-        .agg(
-            F.expr("sum(if(ago = 0, incidents, 0)) AS actual"),
-            F.expr("sort_array(collect_list(if(ago > 0, struct(ago, incidents), NULL))) AS years"),
-        )
-        .withColumn("typical", _median(F.slice("years.incidents", 1, _TYPICAL_YEARS)))
-        .withColumn("past", total(f"{usual} * pow({_DECAY}, y.ago - 1)"))
-        .withColumn("surplus", total(f"if(y.ago = 1, y.incidents - {usual}, 0)"))
-        .withColumns({name: total(f"if(y.ago = {n}, {usual}, 0)") for name, n in _RECENT.items()})
-        .drop("years", "typical")
-    )
+def _forecast(dated: DataFrame, districts: DataFrame, slots: _Slots, year: int) -> DataFrame:
+    """Forecast every slot from the rows before ``year``."""
     grid = districts.select("district")
-    for name, (first, last) in slots.items():
+    daily = count_by(dated, "district", *slots.columns, "date").join(grid, "district")
+    daily = scratch_table(daily.withColumn("year_num", F.year("date")), "daily")
+    years = [*_whole_years_until(daily, year - 1), year]
+    for name, (first, last) in slots.columns.items():
         grid = grid.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
-    return grid.join(history, ["district", *slots], "left").fillna(0)
+    grid = grid.withColumn("year_num", F.explode(F.lit(years)))
+    counts = grid.join(sum_by(daily, *grid.columns), grid.columns, "left").fillna(0)
+
+    history = checkpoint(_with_earlier_years(counts, slots, year))
+    history = history.withColumns(_corrections(history, slots, year))
+    past = history.where(f"year_num < {year} AND previous IS NOT NULL")
+    corrections = [F.col(name) for name in ("calendar", "own_pattern", "city_pattern", "growth")]
+    forecast = corrected(past, "previous", corrections) + F.col("surplus")
+    return history.where(F.col("year_num") == year).select(
+        "district", *slots.columns, F.col("incidents").alias("actual"), forecast.alias("forecast")
+    )
+
+
+def _whole_years_until(daily: DataFrame, last: int) -> list[int]:
+    """The years up to ``last`` that the data covers, or just ``last`` if it isn't one of them.
+
+    In a whole year no month is nearly empty, and neither end lacks more days than chance explains.
+    """
+    months = daily.where(F.col("year_num") <= last).groupBy("year_num", F.month("date"))
+    years = months.agg(F.expr("sum(incidents) AS n"), F.expr("collect_set(dayofyear(date)) days"))
+    # The calendar bounds this at 366 numbers for each of 9,999 years.
+    years = years.groupBy("year_num").agg(F.collect_list("n"), F.flatten(F.collect_list("days")))
+    whole = []
+    for year, counts, days in sorted(years.collect()):
+        length = 365 + isleap(year)
+        missing, usual_gap = max(min(days) - 1, length - max(days)), length / len(days) - 1
+        all_months = len(counts) == 12 and 5 * min(counts) >= sorted(counts)[-2]
+        if all_months and missing <= 1 + 10 * usual_gap:
+            whole.append(year)
+    return whole if last in whole else [last]
+
+
+def _with_earlier_years(counts: DataFrame, slots: _Slots, year: int) -> DataFrame:
+    """Add a slot's ``actual`` count without floods, and what was known of the slot a year earlier.
+
+    That is the ``previous`` year's count, the ``surplus`` that a flood had in it, and the decayed
+    sum of the ``past``.
+    """
+    in_order = Window.partitionBy("district", *slots.columns).orderBy("year_num")
+
+    def years_on(value: str, years: int) -> Column:
+        return F.max(F.expr(value)).over(in_order.rangeBetween(years, years))
+
+    known = f"if(year_num < {year}, incidents, NULL)"
+    decayed = F.expr(f"actual * pow({_DECAY}, {year} - year_num)")
+    return (
+        counts.withColumn("nearby", F.greatest(years_on(known, -1), years_on(known, 1)))
+        .withColumn("actual", F.expr(f"if(incidents > {_ORDINARY}, nearby, incidents)"))
+        .withColumns(
+            {
+                "previous": years_on("actual", -1),
+                "surplus": years_on("incidents - actual", -1),
+                "past": F.sum(decayed).over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
+            }
+        )
+    )
+
+
+def _corrections(history: DataFrame, slots: _Slots, year: int) -> dict[str, Column]:
+    """What each correction would add to the ``previous`` year's count."""
+
+    def towards(part: Column, whole: Column) -> Column:
+        level = total_within("district", "year_num", measure="previous")
+        return level * F.try_divide(part, whole) - F.col("previous")
 
+    def past_of(*group: str) -> Column:
+        return total_within("year_num", *group, measure="past")
 
-def _median(values: Column) -> Column:
-    """The middle element of an array, the lower of two; null if it is empty."""
-    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
+    days, days_before = (slots.days.format(year=one) for one in ("year_num", "year_num - 1"))
+    return {
+        "calendar": F.expr(f"previous * ({days} / {days_before} - 1)"),
+        "own_pattern": towards(F.col("past"), past_of("district")),
+        "city_pattern": towards(past_of(*slots.columns), past_of()),
+        "growth": F.col("previous") * (_growth(history.where(F.col("year_num") < year)) - 1),
+    }
 
 
-def _leaning(part: str, whole: str, towards: Column, evidence: int) -> Column:
-    """``part / whole`` as if ``evidence`` more incidents had shown the ratio ``towards``."""
-    return (F.col(part) + towards * evidence) / (F.col(whole) + evidence)
+def _growth(history: DataFrame) -> Column:
+    """The ratio to expect for each ``year_num`` from the years before it, if they show one."""
+    totals = sorted(sum_by(history, "year_num", measure="actual").collect())
+    ratios, expected = [], []
+    for (earlier, before), (later, after) in pairwise(totals):
+        if later == earlier + 1 and before:
+            ratios.append(after / before)
+            expected += [later + 1, median(ratios[-_GROWTH_YEARS:])]
+    return F.create_map(*map(F.lit, expected or [0, 1.0]))[F.col("year_num")]

@@ -1,14 +1,20 @@
 """Queries that fit a model. Predictive ones learn from before 2017 and answer for the rest."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.models import arrests, centres, forecasts, seasons, themes
+from beatbook.models import arrests, centres, forecasts, hotspots, nowcast, seasons, themes
 from beatbook.models.borders import BorderMap
 from beatbook.models.categories import CategoryModel
 from beatbook.models.labels import filed_before, split_by_trust
+from beatbook.plans.shared_sql import INCIDENTS
 from beatbook.sources.folders import scratch_folder
 from beatbook.sources.tables import load_reports, load_table
 
+# The last day that the stored export covers.
+EXPORT_DAY = date(2018, 5, 15)
+
 
 def arrest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new report's chance of ending in an arrest, by a model that is saved and loaded."""
@@ -40,6 +46,42 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.hourly_demand_forecast(*_reports_and_districts(spark, data_dir))
 
 
+def hotspot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grid cell's incidents forecast week by week from what had been filed, and ranked."""
+    return hotspots.hotspot_forecast(load_reports(spark, data_dir))
+
+
+def recent_count_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily counts of the last eight weeks, corrected for reports that are yet to be filed."""
+    return nowcast.recent_count_nowcast(load_reports(spark, data_dir), EXPORT_DAY)
+
+
+RECENT_COUNT_NOWCAST_SQL = f"""
+    WITH {INCIDENTS},
+    aged AS MATERIALIZED (
+        SELECT category, DATE '{EXPORT_DAY}' - day AS age,
+               greatest(filed_at::DATE - day, 0) AS delay,
+               greatest(day, filed_at::DATE) <= DATE '{EXPORT_DAY}' AS known
+        FROM reports WHERE day IS NOT NULL),
+    factors AS (
+        SELECT f.category, d, avg((delay < d)::INT) AS factor
+        FROM (SELECT DISTINCT category, delay AS d FROM aged WHERE known AND delay > 0) f
+        JOIN aged a ON a.category IS NOT DISTINCT FROM f.category AND known
+                   AND age >= d AND delay <= d
+        GROUP BY ALL),
+    days AS (
+        SELECT g.category, g.age, count(*) FILTER (known) AS reported, count(known) AS eventual
+        FROM (SELECT category, unnest(range(56)) AS age
+              FROM (SELECT DISTINCT category FROM aged WHERE known)) g
+        LEFT JOIN aged a ON a.category IS NOT DISTINCT FROM g.category AND a.age = g.age
+        GROUP BY ALL)
+    SELECT days.category, DATE '{EXPORT_DAY}' - age::INT AS incident_date, reported,
+           coalesce(product(factor), 1) AS completeness,
+           reported / nullif(completeness, 0) AS nowcast, eventual
+    FROM days LEFT JOIN factors f ON f.category IS NOT DISTINCT FROM days.category AND d > age
+    GROUP BY days.category, age, reported, eventual"""
+
+
 def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's month-of-year pattern, apart from its yearly level and month lengths."""
     return seasons.seasonal_factors(*_reports_and_districts(spark, data_dir))

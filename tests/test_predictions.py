@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.models import arrests, forecasts
 from beatbook.models.borders import BorderMap
 from beatbook.models.categories import CategoryModel
+from beatbook.models.hotspots import hotspot_forecast
 from beatbook.models.labels import split_by_trust
 from beatbook.plans import models as queries
 from beatbook.sources.tables import load_reports, load_table
@@ -136,6 +137,23 @@ def test_border_map_learns_an_enclave_and_ignores_a_stray_label(spark):
     assert answers == ["INNER", "OUTER", "OUTER", "OUTER"]
 
 
+@pytest.mark.parametrize(("seed", "reach"), [(0, 6000), (1, 6000), (2, 60_000)])
+def test_straight_border_and_far_positions_do_no_worse_than_the_nearest_mean(spark, seed, reach):
+    chance = np.random.default_rng(seed)
+    known = chance.integers(-6000, 6000, (27_000, 2))
+    new = chance.integers(-reach, reach, (3000, 2))
+
+    def reports(points: np.ndarray):
+        rows = [{"x_m": x + 10, "y_m": y, "district": "WE"[x >= 0]} for x, y in points.tolist()]
+        return builders.reports(spark, rows)
+
+    predicted = BorderMap.train(reports(known)).predict(reports(new))
+    wrong = predicted.where("district != predicted_district")
+    means = (known[side].mean(axis=0) for side in (known[:, 0] < 0, known[:, 0] >= 0))
+    west, east = (np.hypot(*(new - mean).T) for mean in means)
+    assert wrong.count() <= ((east < west) != (new[:, 0] >= 0)).sum()
+
+
 @pytest.mark.parametrize("model", [BorderMap, CategoryModel])
 def test_model_without_training_reports_predicts_null(spark, model):
     report = builders.reports(spark, [{"descript": "PUNCHED CLERK", "x_m": 1, "y_m": 1}])
@@ -194,6 +212,66 @@ def test_forecast_beats_repeating_last_year(
         assert error.sum() < naive_error.sum()
 
 
+@pytest.mark.parametrize("rows", [10_000, 1_000_000])
+@pytest.mark.parametrize("start", ["2016-01-01", "2015-07-01", "2015-01-01", "2014-07-01"])
+def test_forecasts_of_a_flat_rate_hold_for_any_history_and_size(spark, start, rows):
+    day = f"DATE '{start}' + pmod(hash(id), datediff(DATE '2018-01-01', DATE '{start}'))"
+    drawn = spark.range(rows).selectExpr(
+        "string(id % 3) AS district", f"{day} AS day", "pmod(hash(id, 1), 24) AS hour_num"
+    )
+    reports = drawn.selectExpr(
+        "district",
+        "date_format(day, 'MM/dd/yyyy') AS date_text",
+        "lpad(hour_num, 2, '0') || ':00' AS time_text",
+    )
+    slots = {"month_num": F.month("day"), "weekday_num": F.weekday("day") + 1}
+    last_year = drawn.where("year(day) = 2016").withColumns(slots)
+
+    listed = builders.districts(spark, "0", "1", "2")
+    monthly = forecasts.district_volume_forecast(reports, listed)
+    monthly = monthly.withColumn("month_num", F.month("month_start"))
+    for result, power in [(monthly, 1), (forecasts.hourly_demand_forecast(reports, listed), 2)]:
+        slot = [name for name in last_year.columns if name in result.columns]
+        both = result.join(last_year.groupBy(*slot).count(), slot).toPandas()
+        errors = (both[["forecast", "count"]].sub(both.actual, axis=0).abs() ** power).sum()
+        assert errors["forecast"] <= 1.1 * errors["count"]
+
+
+def test_hotspot_forecast_covers_known_cells_and_matches_last_years_rate(spark, data_dir):
+    rows = ask(
+        data_dir,
+        """WITH weeks AS (
+               SELECT week_start, cell_x, cell_y,
+                      count(*) FILTER (day - week_start BETWEEN 0 AND 6) AS happened,
+                      count(*) FILTER (known AND week_start - day <= 364) / 52 AS rate
+               FROM (SELECT *, day < week_start AND filed_at < week_start AS known
+                     FROM (SELECT day, filed_at, cell_x, cell_y,
+                                  DATE '2017-01-02' + 7 * unnest(range(52))::INT AS week_start
+                           FROM incidents WHERE located AND day IS NOT NULL))
+               GROUP BY ALL HAVING bool_or(known))
+           SELECT *, row_number() OVER (week ORDER BY rate DESC, cell_x, cell_y) AS by_rate,
+                  row_number() OVER (week ORDER BY forecast DESC, cell_x, cell_y) AS by_forecast
+           FROM weeks FULL JOIN result USING (week_start, cell_x, cell_y)
+           WINDOW week AS (PARTITION BY week_start)""",
+        result=queries.hotspot_forecast(spark, data_dir),
+    )
+    assert len(rows) and rows.notna().all().all() and (rows.forecast >= 0).all()
+    assert (rows.actual == rows.happened).all() and (rows["rank"] == rows.by_forecast).all()
+    assert ((rows.forecast - rows.actual) ** 2).sum() <= ((rows.rate - rows.actual) ** 2).sum()
+    assert rows.actual[rows["rank"] <= 100].sum() >= 0.97 * rows.actual[rows.by_rate <= 100].sum()
+
+
+def test_hotspot_forecast_ignores_what_was_filed_later(spark, small_dir):
+    def first_week(rows) -> list:
+        return sorted(hotspot_forecast(rows).where("week_start = DATE '2017-01-02'").collect())
+
+    reports = load_reports(spark, small_dir)
+    with_future = first_week(reports)
+    without = first_week(reports.where("filed_at < TIMESTAMP_NTZ '2017-01-02 00:00:00'"))
+    assert [row[:3] for row in with_future] == [row[:3] for row in without]
+    assert [row.forecast for row in with_future] == pytest.approx([row.forecast for row in without])
+
+
 def test_forecast_ignores_the_year_it_predicts_and_later_ones(spark, small_dir):
     reports, listed = load_reports(spark, small_dir), load_table(
         spark, small_dir, "police_districts"
