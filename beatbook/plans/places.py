@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.operators import addresses, hotspots, outbreaks
+from beatbook.operators import addresses, hotspots, near_repeats, outbreaks
 from beatbook.plans.shared_sql import INCIDENTS, around
 from beatbook.sources.tables import load_reports
 
@@ -108,6 +108,30 @@ NEAR_REPEAT_CHAINS_SQL = f"""
     FROM placed JOIN labels ON id = report_id QUALIFY chain_size > 1"""
 
 
+def near_repeat_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much one incident raises the chance of another of its category, by distance and days."""
+    return near_repeats.near_repeat_risk(load_reports(spark, data_dir))
+
+
+NEAR_REPEAT_RISK_SQL = f"""
+    WITH {INCIDENTS},
+    placed AS MATERIALIZED (
+        SELECT report_id, category, cell_x, cell_y, day FROM reports
+        WHERE located AND day IS NOT NULL),
+    counted AS (
+        SELECT category, least(abs(a.day - b.day), 15)::INT AS days_apart, count(*) AS n,
+               least(greatest(abs(a.cell_x - b.cell_x), abs(a.cell_y - b.cell_y)), 5) AS cells_apart
+        FROM placed a JOIN placed b USING (category) WHERE a.report_id < b.report_id GROUP BY ALL)
+    SELECT *, pairs / nullif(expected_pairs, 0) AS risk_ratio
+    FROM (SELECT category, cells_apart, days_apart, coalesce(n, 0) AS pairs,
+                 sum(coalesce(n, 0)) OVER (PARTITION BY category, cells_apart)
+                 * sum(coalesce(n, 0)) OVER (PARTITION BY category, days_apart)
+                 / sum(n) OVER (PARTITION BY category) AS expected_pairs
+          FROM (SELECT DISTINCT category, (unnest(range(96)) // 16)::INT AS cells_apart,
+                                (unnest(range(96)) % 16)::INT AS days_apart FROM counted)
+          LEFT JOIN counted USING (category, cells_apart, days_apart))"""
+
+
 def space_time_cluster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbreaks: areas and periods of any size with more of a category than chance explains."""
     return outbreaks.space_time_cluster_scan(load_reports(spark, data_dir))

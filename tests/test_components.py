@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from beatbook.operators import hotspots
-from beatbook.operators.components import Axis, connected_components, grid_components
+from beatbook.operators import hotspots, near_repeats
+from beatbook.operators.components import Axis, connected_components, grid_components, rename_nodes
 from beatbook.operators.relational import small_frame
 from beatbook.plans import places
 from beatbook.sources.tables import load_reports
@@ -26,7 +27,8 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, edges_per_task):
     edges = [(n, n + 1) for n in range(300)] + [(-(2**63), 1000 + n) for n in range(200)]
     edges += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(220)]
     edges += [(5000, 5000), (7, 6), (6, 7)]
-    roots = connected_components(small_frame(spark, edges, "a bigint, b bigint"), edges_per_task)
+    graph = small_frame(spark, edges, "a bigint, b bigint")
+    roots = connected_components(graph, edges_per_task, hot_rows=50)
     members = {}
     for node, root in roots.collect():
         members.setdefault(root, []).append(node)
@@ -34,6 +36,15 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, edges_per_task):
     assert all(root in nodes for root, nodes in members.items())
 
 
+def test_edges_of_a_star_are_contracted_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    star = session.range(1, 8001).selectExpr("id % 1 AS a", "id AS b")
+    renamed = rename_nodes(star, "a", session.range(1).selectExpr("id", "-1L").hint("merge"), 1000)
+    per_task = renamed.groupBy("a", F.spark_partition_id()).count().collect()
+    assert {row.a for row in per_task} == {-1} and max(row["count"] for row in per_task) < 3000
+
+
 def test_diagonal_through_the_corners_of_many_blocks_is_one_component(spark):
     points = spark.range(-40, 40).selectExpr(
         "id AS x", "-id - 1 AS y", "id AS node", "2L AS weight"
@@ -53,3 +64,9 @@ def test_chains_and_regions_do_not_depend_on_the_size_of_blocks(
     assert_matches_sql(chains, places.NEAR_REPEAT_CHAINS_SQL, awkward_dir)
     regions = hotspots.hotspot_regions(load_reports(spark, small_dir), block_cells=block)
     assert_matches_sql(regions, places.HOTSPOT_REGIONS_SQL, small_dir)
+
+
+def test_pairs_by_distance_do_not_depend_on_the_size_of_blocks(spark, awkward_dir):
+    reports = load_reports(spark, awkward_dir)
+    risk = near_repeats.near_repeat_risk(reports, block_cells=5, block_days=20)
+    assert_matches_sql(risk, places.NEAR_REPEAT_RISK_SQL, awkward_dir)
