@@ -13,8 +13,12 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # Layouts of the text. Java's \d is an ASCII digit, and \z, unlike $, rejects a trailing line feed.
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"\A{_CLOCK}\z"
+_UNPADDED_TIME = r"\A\d:[0-5]\d\z"
+_COMPACT_TIME = _TIME.replace(":", "")
 _PADDED_DATE = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
 _UNPADDED_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
+_SHORT_DATE = r"\A\d\d/\d\d/\d\d\z"
+_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _SHORT_STAMP = rf"\A\d\d/\d\d/\d\d {_CLOCK}\z"
 
 
@@ -46,6 +50,25 @@ def lenient_date(name: str = "date_text") -> Column:
     return F.when(F.rlike(name, F.lit(_UNPADDED_DATE)), iso).try_cast("date")
 
 
+def standard_date_text(name: str = "date_text") -> Column:
+    """``MM/dd/yyyy`` for a real date as ``M/d/yyyy``, ``MM/dd/yy`` (20yy) or ``yyyy-MM-dd``."""
+    year = F.concat(F.lit("20"), F.substring(name, 7, 2))
+    short_year = F.concat_ws("-", year, month_key(name), F.substring(name, 4, 2))
+    iso = F.when(F.rlike(name, F.lit(_ISO_DATE)), F.col(name))
+    iso = iso.when(F.rlike(name, F.lit(_SHORT_DATE)), short_year)
+    date = F.coalesce(lenient_date(name), iso.try_cast("date"))
+    return F.regexp_replace(date.cast("string"), r"(\d+)-(\d+)-(\d+)", "$2/$3/$1")
+
+
+def standard_time_text(name: str = "time_text") -> Column:
+    """``HH:mm`` for a real time written ``H:mm``, ``HH:mm``, ``HHmm`` or ``HH:mm:ss``."""
+    return (
+        F.when(F.rlike(name, F.lit(rf"\A{_CLOCK}(:[0-5]\d)?\z")), F.substring(name, 1, 5))
+        .when(F.rlike(name, F.lit(_UNPADDED_TIME)), F.lpad(name, 5, "0"))
+        .when(F.rlike(name, F.lit(_COMPACT_TIME)), F.overlay(name, F.lit(":"), 3, 0))
+    )
+
+
 def short_timestamp(name: str) -> Column:
     """The wall-clock time of ``MM/dd/yy HH:mm`` text, whose years mean 2000 to 2099."""
     year = F.concat(F.lit("20"), F.substring(name, 7, 2))

@@ -1,9 +1,11 @@
-"""Queries that check the stored reports."""
+"""Queries that check and repair the stored reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators import quality
+from beatbook.sources.folders import scratch_folder
 from beatbook.sources.tables import load_reports, load_table
+from beatbook.warehouse.repair import publish_repaired
 
 _TEXT_COLUMNS = (
     "category descript date_text time_text district resolution zone_flag_a zone_flag_b "
@@ -68,3 +70,51 @@ CATEGORY_CLEANUP_SQL = rf"""
     SELECT raw_category, category, edit_distance, incidents
     FROM spellings LEFT JOIN (FROM distances WHERE edit_distance <= 2) USING (raw_category)
     QUALIFY row_number() OVER (PARTITION BY raw_category ORDER BY edit_distance, category) = 1"""
+
+
+def repair_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report cleaned or else quarantined, as read back from the two published tables."""
+    tables = scratch_folder(spark, "repaired").path
+    return publish_repaired(load_reports(spark, data_dir), tables).outcomes()
+
+
+_CLEANED = f"nullif({_FOLDED}, '')"
+
+REPAIR_INCIDENT_TABLE_SQL = rf"""
+    WITH tidied AS MATERIALIZED (
+        SELECT *, {_CLEANED.format("address")} AS place, trim(date_text, ' ') AS d,
+               trim(time_text, ' ') AS t, coalesce(abs(x_m::BIGINT) + abs(y_m::BIGINT) > 0, false)
+                   AS located
+        FROM (SELECT DISTINCT * FROM incident_reports)),
+    usual AS (
+        SELECT place, x_m AS usual_x, y_m AS usual_y FROM tidied WHERE located
+        GROUP BY place, x_m, y_m
+        QUALIFY row_number() OVER (PARTITION BY place ORDER BY count(*) DESC, x_m, y_m) = 1),
+    parsed AS (
+        SELECT *,
+               CASE WHEN regexp_full_match(d, '\d\d?/\d\d?/\d{{4}}')
+                        THEN try_strptime(d, '%m/%d/%Y')
+                    WHEN regexp_full_match(d, '\d\d/\d\d/\d\d')
+                        THEN try_strptime(d[:6] || '20' || d[7:], '%m/%d/%Y')
+                    WHEN regexp_full_match(d, '\d{{4}}-\d\d-\d\d') THEN try_strptime(d, '%Y-%m-%d')
+               END AS day,
+               CASE WHEN regexp_full_match(t, '\d\d?:[0-5]\d|\d\d:[0-5]\d:[0-5]\d')
+                        THEN lpad(t, 5, '0')
+                    WHEN regexp_full_match(t, '\d\d[0-5]\d') THEN t[:2] || ':' || t[3:]
+               END AS clock
+        FROM tidied LEFT JOIN usual USING (place))
+    SELECT * EXCLUDE (before),
+           CASE WHEN date_text IS NULL THEN 'quarantined'
+                WHEN before = to_json([category, district, resolution, date_text, time_text,
+                                       x_m::VARCHAR, y_m::VARCHAR]) THEN 'unchanged'
+                ELSE 'repaired' END AS status
+    FROM (SELECT report_id, {_CLEANED.format("category")} AS category,
+                 {_CLEANED.format("district")} AS district,
+                 {_CLEANED.format("resolution")} AS resolution,
+                 if(year(day) > 0, strftime(day, '%m/%d/') || printf('%04d', year(day)), NULL)
+                     AS date_text,
+                 if(clock < '24', clock, NULL) AS time_text,
+                 if(located, x_m, usual_x) AS x_m, if(located, y_m, usual_y) AS y_m,
+                 to_json([category, district, resolution, date_text, time_text,
+                          x_m::VARCHAR, y_m::VARCHAR]) AS before
+          FROM parsed)"""
