@@ -88,7 +88,7 @@ def pack_sequences(
         return _pack_pool(pool, capacity, per_source)
 
     dealt = pieces.withColumn("pool", F.pmod(F.xxhash64(*_PIECE), F.lit(pools)))
-    return dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(pack, _PLACEMENTS)
+    return dealt.groupBy("pool").applyInArrow(pack, _PLACEMENTS)
 
 
 def best_fit(
