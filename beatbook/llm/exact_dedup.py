@@ -5,8 +5,9 @@ corpus leaves each task about once. The survivors are partitioned by length and
 trie in each partition decides. Hashes only route the strings; equality is decided byte by byte.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from hashlib import sha256
 from itertools import batched
@@ -47,13 +48,24 @@ class Node:
     copies: int = 0
     members: list[int | None] = field(default_factory=list)
 
+    def terminals(self, above: bytes = b"") -> Iterator[tuple]:
+        """The string, owner, copies and members of each terminal here, given the bytes above."""
+        pending = [(above, self)]
+        while pending:
+            above, node = pending.pop()
+            content = above + node.edge
+            pending.extend((content, child) for child in node.children.values())
+            if node.members:
+                yield content, node.owner, node.copies, node.members
+
 
 class PatriciaTrie:
     """A radix trie of byte strings in which every node ends a string or is a fork."""
 
     def __init__(self) -> None:
         self.root = Node(b"")
-        self.added_bytes = 0
+        self.held_bytes = 0
+        self._bytes_by_subtree: Counter[bytes] = Counter()
 
     def insert(self, content: bytes, owner: int | None, copies: int, member: int | None) -> None:
         """Record ``copies`` of a string. An ``owner`` of None yields to every identifier."""
@@ -63,22 +75,28 @@ class PatriciaTrie:
         if owner is not None and (node.owner is None or owner < node.owner):
             node.owner = owner
             node.members[0], node.members[-1] = member, node.members[0]
-        self.added_bytes += _MEMBER_BYTES
-
-    def spill(self, keep: bytes | None = None) -> Iterator[tuple]:
-        """Give up the terminals of every subtree beside the path to ``keep``, or of all."""
-        kept = None if keep is None else self._end_of(keep)
-        pending = [(b"", self.root)]
-        self.root, self.added_bytes = Node(b""), 0
-        while pending:
-            above, node = pending.pop()
-            content = above + node.edge
-            pending.extend((content, child) for child in node.children.values())
-            if node is kept:
-                again = self._end_of(content)
-                again.owner, again.copies, again.members = node.owner, node.copies, node.members
-            elif node.members:
-                yield content, node.owner, node.copies, node.members
+        self._charge(content, _MEMBER_BYTES)
+
+    def spill_heaviest(self) -> Iterator[tuple]:
+        """Detach the subtree of the root that holds most memory, and give its terminals."""
+        [(first, size)] = self._bytes_by_subtree.most_common(1)
+        self._charge(first, -size)
+        if first:
+            return self.root.children.pop(first[0]).terminals()
+        empty, self.root = replace(self.root, children={}), Node(b"", self.root.children)
+        return empty.terminals()
+
+    def spill_beside(self, content: bytes) -> Iterator[tuple]:
+        """Detach all subtrees beside the path to a string, and give their terminals."""
+        end, detached = self._end_of(content), self.root
+        self.root, self.held_bytes, self._bytes_by_subtree = Node(b""), 0, Counter()
+        kept = self._end_of(content)
+        kept.owner, kept.copies, kept.members, end.members = end.owner, end.copies, end.members, []
+        return detached.terminals()
+
+    def _charge(self, content: bytes, size: int) -> None:
+        self._bytes_by_subtree[content[:1]] += size
+        self.held_bytes += size
 
     def _end_of(self, content: bytes) -> Node:
         """The node at which ``content`` ends. It is made, or split off an edge, if need be."""
@@ -87,7 +105,7 @@ class PatriciaTrie:
             child = node.children.get(content[depth])
             if child is None:
                 child = node.children[content[depth]] = Node(content[depth:])
-                self.added_bytes += len(child.edge)
+                self._charge(content, len(child.edge))
             elif not content.startswith(child.edge, depth):
                 common = _common_length(child.edge, content[depth : depth + len(child.edge)])
                 fork = Node(child.edge[:common], {child.edge[common]: child})
@@ -106,8 +124,8 @@ def exact_copies(
     """Group documents with identical texts; with ``fold_case``, after lower-casing A-Z.
 
     Each input row gives one row: ``doc_id``, ``keep_id`` (the group's smallest or largest id),
-    ``group_size``, ``kept`` and ``text_sha256`` of the text as it was compared. A trie spills its
-    subtrees whenever it has grown by ``trie_bytes``, which changes no result.
+    ``group_size``, ``kept`` and ``text_sha256`` of the text as it was compared. A trie spills
+    subtrees whenever it holds more than ``trie_bytes``, which changes no result.
 
     A null text is empty, and long ones are compared whole. Exactly one row of each group is kept,
     even if its id repeats. Rows that share an id are judged by their own texts. A row with a null
@@ -166,9 +184,9 @@ def _merge_copies(
     trie = PatriciaTrie()
     for content, *entry in _entries(batches):
         trie.insert(content.lower() if fold_case else content, *entry)
-        if trie.added_bytes > trie_bytes:
-            yield from _as_batches(trie.spill())
-    yield from _as_batches(trie.spill())
+        while trie.held_bytes > trie_bytes:
+            yield from _as_batches(trie.spill_heaviest())
+    yield from _as_batches(trie.root.terminals())
 
 
 def _decide_owners(trie_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +200,9 @@ def _decide_owners(trie_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         trie = PatriciaTrie()
         for content, *entry in _entries(batches):
             trie.insert(content, *entry)
-            if trie.added_bytes > trie_bytes:
-                yield from trie.spill(keep=content)
-        yield from trie.spill()
+            if trie.held_bytes > trie_bytes:
+                yield from trie.spill_beside(content)
+        yield from trie.root.terminals()
 
     return _as_batches((sha256(content).digest(), *rest) for content, *rest in terminals())
 

@@ -20,9 +20,17 @@ def test_terminals_hold_each_string_once_with_its_smallest_identifier(strings):
         identifier = number * 37 % 41
         trie.insert(content, identifier, 1, identifier)
         expected[content].append(identifier)
-    found = [(content, owner, n, members[0]) for content, owner, n, members in trie.spill()]
+    found = [(text, owner, n, members[0]) for text, owner, n, members in trie.root.terminals()]
     assert sorted(found) == sorted((c, min(ids), len(ids), min(ids)) for c, ids in expected.items())
-    assert not list(trie.spill())
+
+
+def test_the_heaviest_subtree_spills_first_until_nothing_is_held():
+    trie = PatriciaTrie()
+    for content in (b"a" * 5000, b"ab", b"", b"", b"b"):
+        trie.insert(content, 0, 1, 0)
+    spills = [{content for content, *_ in trie.spill_heaviest()} for _ in range(3)]
+    assert spills == [{b"a" * 5000, b"ab"}, {b""}, {b"b"}]
+    assert trie.held_bytes == 0 and not list(trie.root.terminals())
 
 
 @given(STRINGS)
@@ -30,8 +38,8 @@ def test_spilling_beside_the_latest_of_sorted_strings_splits_no_group(strings):
     trie, found = PatriciaTrie(), []
     for content in sorted(strings):
         trie.insert(content, 0, 1, 0)
-        found += trie.spill(keep=content)
-    found += trie.spill()
+        found += trie.spill_beside(content)
+    found += trie.root.terminals()
     assert sorted((content, n) for content, _, n, _ in found) == sorted(Counter(strings).items())
 
 
