@@ -4,10 +4,13 @@ A row for every n-gram would make the shuffle many times larger than the corpus.
 are tokenised once into chunks of a few megabytes. A chunk adds up its own n-grams and sends them,
 as packed 64-bit hashes, to the tasks that own their ranges of hashes. Those answer with the corpus
 totals in the same order. However common an n-gram is, it travels once for each chunk.
+
+A large corpus has so many ranges that a chunk would have next to nothing to pack for each. Requests
+then go by way of relays, which merge those of some chunks for a wide range and ask for them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from math import ceil
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +23,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from beatbook.llm.batches import offsets_of, pack, runs, slices, unpack
 from beatbook.shipping import ship_with_tasks
+from beatbook.sources.folders import Store, workspace
 
 ship_with_tasks(__name__)
 
@@ -28,6 +32,12 @@ CHUNK_BYTES = 4 << 20
 # The hashes that one range receives, which bounds the memory of the task that adds them up.
 KEYS_PER_RANGE = 500_000
 
+# The most ranges that one chunk or relay sends requests to.
+MAX_FAN_OUT = 1024
+
+_REQUESTS = "asker long, key_range long, gaps binary, counts binary"
+_REPLIES = "asker long, key_range long, totals binary, n_counted long"
+
 
 class Chunk(NamedTuple):
     """Some documents: their ``rows``, with ``n_words``, and the hashes of their words in order."""
@@ -67,27 +77,30 @@ def corpus_counts(
     chunks: DataFrame,
     tally: Callable[[Chunk], tuple[np.ndarray, np.ndarray]],
     n_keys: int,
+    store: Store,
     keys_per_range: int = KEYS_PER_RANGE,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
-    """Add up what ``tally`` counts in each chunk, and address the totals to the chunks.
+    """Add up what ``tally`` counts in each chunk, and ``store`` the totals, addressed to chunks.
 
     ``tally`` gives distinct hashes in ascending order and their counts, at most ``n_keys`` over all
     chunks. A count of 0 asks for a total without adding to it. The column ``n_counted`` of the
     result sums to the number of hashes whose total is above 0.
     """
-    ranges = np.uint64(max(1, ceil(n_keys / keys_per_range)))
+    ranges = max(1, ceil(n_keys / keys_per_range))
+    hops = max(1, ceil(log(ranges, max_fan_out)))
+    fan_out = ceil(ranges ** (1 / hops))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, chunk in enumerate(batch["chunk"].to_pylist()):
                 keys, counts = tally(Chunk.read(batch, row))
                 if len(keys):
-                    yield _requests(chunk, keys, counts, ranges)
+                    yield from _requests(chunk, keys, counts, fan_out).to_batches()
 
-    requests = chunks.mapInArrow(ask, "chunk long, key_range long, gaps binary, counts binary")
-    return requests.groupBy("key_range").applyInArrow(
-        _replies, "chunk long, key_range long, totals binary, n_counted long"
-    )
+    with workspace(chunks.sparkSession, "relays") as store_briefly:
+        requests = chunks.mapInArrow(ask, _REQUESTS)
+        return store(_answer(requests, [fan_out**n for n in range(1, hops + 1)], store_briefly))
 
 
 def with_counts(
@@ -98,7 +111,7 @@ def with_counts(
     def apply(stored: pa.Table, received: pa.Table) -> pa.Table:
         return step(Chunk.read(stored), received)
 
-    return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(apply, schema)
+    return chunks.groupBy("chunk").cogroup(replies.groupBy("asker")).applyInArrow(apply, schema)
 
 
 def totals_in(replies: pa.Table) -> np.ndarray:
@@ -125,14 +138,30 @@ def _encode_chunk(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _requests(chunk: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
+def _answer(requests: DataFrame, ranges: list[int], store: Store) -> DataFrame:
+    """A reply to each request. ``ranges`` has the number of ranges at this and all later hops."""
+    if len(ranges) == 1:
+        return requests.groupBy("key_range").applyInArrow(lambda asked: _replies(asked), _REPLIES)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, sums, _ = _merge(asked)
+        return _requests(asked["relay"][0].as_py(), keys, sums, ranges[1])
+
+    per_range = ranges[-1] // ranges[0]
+    relay = F.col("key_range") * per_range + F.pmod(F.xxhash64("asker"), F.lit(per_range))
+    by_relay = store(requests.withColumn("relay", relay)).groupBy("relay")
+    answers = _answer(by_relay.applyInArrow(pass_on, _REQUESTS), ranges[1:], store)
+    return by_relay.cogroup(store(answers).groupBy("asker")).applyInArrow(_replies, _REPLIES)
+
+
+def _requests(asker: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
     """One row for each range of hashes. Gaps between sorted hashes pack better than the hashes."""
     half = np.uint64(32)
-    owners = ((keys >> half) * ranges) >> half
+    owners = ((keys >> half) * np.uint64(ranges)) >> half
     bounds = runs(owners)
-    return pa.record_batch(
+    return pa.table(
         {
-            "chunk": [chunk] * len(bounds),
+            "asker": [asker] * len(bounds),
             "key_range": [int(owners[start]) for start, _ in bounds],
             "gaps": [pack(np.diff(keys[start:end], prepend=np.uint64(0))) for start, end in bounds],
             "counts": [pack(counts[start:end]) for start, end in bounds],
@@ -140,17 +169,26 @@ def _requests(chunk: int, keys: np.ndarray, counts: np.ndarray, ranges: int) ->
     )
 
 
-def _replies(requests: pa.Table) -> pa.Table:
+def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct hashes, their summed counts, and where each request's hashes are among them."""
     keys = [np.cumsum(unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
     counts = np.concatenate([unpack(part) for part in requests["counts"].to_pylist()])
-    _, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(numbers, counts)
-    answers = np.split(totals[numbers], offsets_of([len(part) for part in keys])[1:-1])
+    distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
+    places = np.split(numbers, offsets_of([len(part) for part in keys])[1:-1])
+    return distinct, np.bincount(numbers, counts), places
+
+
+def _replies(requests: pa.Table, relayed: pa.Table | None = None) -> pa.Table:
+    """Answer from the requests' own sums or, in a relay, from the replies that it got itself."""
+    _, totals, places = _merge(requests)
+    n_counted = np.count_nonzero(totals)
+    if relayed is not None:
+        totals, n_counted = totals_in(relayed), relayed["n_counted"].to_numpy().sum()
     return pa.table(
         {
-            "chunk": requests["chunk"],
+            "asker": requests["asker"],
             "key_range": requests["key_range"],
-            "totals": [pack(answer) for answer in answers],
-            "n_counted": [np.count_nonzero(totals)] + [0] * (len(answers) - 1),
+            "totals": [pack(totals[asked]) for asked in places],
+            "n_counted": [n_counted] + [0] * (len(places) - 1),
         }
     )

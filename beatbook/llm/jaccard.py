@@ -104,7 +104,7 @@ def _ordered_sets(documents: DataFrame, width: int, least: Fraction, store: Stor
     with workspace(documents.sparkSession, "shingles") as store_briefly:
         chunks = store_briefly(word_chunks(texts))
         n_words = chunks.select(F.inline("rows")).agg(F.sum("n_words")).first()[0] or 0
-        counts = store_briefly(corpus_counts(chunks, partial(_tally, width), n_words))
+        counts = corpus_counts(chunks, partial(_tally, width), n_words, store_briefly)
         sets = with_counts(chunks, counts, partial(_order_chunk, width, least), _SETS)
         return store(sets.withColumn("row", F.monotonically_increasing_id()))
 

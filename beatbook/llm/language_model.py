@@ -106,7 +106,7 @@ def _count_ngrams(chunks: DataFrame, order: int, store: Store) -> tuple[DataFram
     )
     all_tokens, documents, tokens = sizes.first()
     tables = [
-        store(corpus_counts(chunks, partial(_tally, n), all_tokens).withColumn("n", F.lit(n)))
+        corpus_counts(chunks, partial(_tally, n), all_tokens, store).withColumn("n", F.lit(n))
         for n in range(1, order + 1)
     ]
     vocabulary = tables[0].agg(F.sum("n_counted")).first()[0] or 0

@@ -1,9 +1,11 @@
 """The shared steps: their results, and that a key with a third of the rows spreads over tasks."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -47,11 +49,17 @@ def test_repeats_are_numbered_across_lots(spark):
     assert numbered.distinct().count() == 150_000
 
 
-def test_every_chunk_learns_the_counts_of_the_whole_corpus(spark):
+@pytest.mark.parametrize("max_fan_out", [100, 3])
+def test_every_chunk_learns_the_corpus_counts_directly_or_through_relays(spark, max_fan_out):
     texts = [prose(number, 80, vocabulary=300) for number in range(60)]
     frame = documents(spark, enumerate(texts)).select("doc_id", "text")
-    chunks = scratch_table(word_chunks(frame, chunk_bytes=2000), "chunks")
-    counts = corpus_counts(chunks, lambda c: np.unique(c.words, return_counts=True), 4800, 400)
+    store = partial(scratch_table, label="counts")
+    chunks = store(word_chunks(frame, chunk_bytes=2000))
+
+    def tally(chunk):
+        return np.unique(chunk.words, return_counts=True)
+
+    counts = corpus_counts(chunks, tally, 4800, store, keys_per_range=400, max_fan_out=max_fan_out)
 
     def summed(chunk, replies):
         totals = totals_in(replies)[np.unique(chunk.words, return_inverse=True)[1]]
@@ -60,7 +68,7 @@ def test_every_chunk_learns_the_counts_of_the_whole_corpus(spark):
 
     overall = Counter(word for text in texts for word in text.split())
     expected = {number: sum(map(overall.get, text.split())) for number, text in enumerate(texts)}
-    assert chunks.count() > 10
+    assert chunks.count() > 10 and max(bag(counts, "asker").values()) == min(12, max_fan_out)
     sums = with_counts(chunks, counts, summed, "doc_id long, total long")
     assert dict(sums.collect()) == expected
     assert counts.agg(F.sum("n_counted")).first()[0] == len(overall)
