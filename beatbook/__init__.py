@@ -1,3 +1,3 @@
 """Beatbook: loading, analysis, live monitoring and models for police incident reports on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
