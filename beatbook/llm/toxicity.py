@@ -39,7 +39,9 @@ _STEM_LENGTHS = (5, 7)
 # A word's rate is its count in this many words, taking the text to be this much longer than it is.
 _RATE_WORDS = 100
 
-# A word needs this much log-likelihood in favour of a category, in nats, to be a candidate.
+# To be a candidate, a word must multiply the odds of a category by this much, which words that only
+# mark a language or topic don't, and have this much log-likelihood in its favour, in nats.
+_MIN_ODDS_RATIO = 4
 _MIN_EVIDENCE = 6.0
 
 
@@ -166,7 +168,8 @@ def _telling_words(sample: DataFrame, n_categories: int, folds: int, max_words:
 
     usual = tally(sample).selectExpr("category", "left_out", "positives / texts AS usual")
     words = tally(sample.withColumn("word", F.explode("words")), "word")
-    words = words.join(F.broadcast(usual), ["category", "left_out"]).where("positives > usual * texts")
+    raises_odds = f"positives * (1 - usual) > {_MIN_ODDS_RATIO} * usual * (texts - positives)"
+    words = words.join(F.broadcast(usual), ["category", "left_out"]).where(raises_odds)
     evidence = """
         positives * ln(positives / texts / usual)
         + coalesce((texts - positives) * ln(try_divide(1 - positives / texts, 1 - usual)), 0)
