@@ -39,6 +39,9 @@ _STEM_LENGTHS = (5, 7)
 # A word's rate is its count in this many words, taking the text to be this much longer than it is.
 _RATE_WORDS = 100
 
+# A long text dilutes rates, so their weights pay this extra penalty and serve only where needed.
+_RATE_PENALTY = 0.5
+
 # To be a candidate, a word must multiply the odds of a category by this much, which words that only
 # mark a language or topic don't, and have this much log-likelihood in its favour, in nats.
 _MIN_ODDS_RATIO = 4
@@ -104,12 +107,13 @@ def train_toxicity(
     penalties[tuple(at.to_numpy() for at in places)] = _MIN_EVIDENCE / chosen["evidence"].to_numpy()
     truth = pc.list_flatten(examples["truth"]).to_numpy().reshape(-1, len(categories)).T
     features = _features(examples, words)
-    links = fit_chain(features, truth, examples["fold"].to_numpy(), np.tile(penalties, 2))
+    penalties = np.concatenate([penalties, penalties + _RATE_PENALTY], axis=-1)
+    links = fit_chain(features, truth, examples["fold"].to_numpy(), penalties)
     return ToxicityModel(tuple(categories), words, links)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Give each row's ``doc_id``, a probability ``p_<category>`` for each, and whether it is ``kept``.
+    """Give each row's ``doc_id``, its probabilities ``p_<category>``, and whether it is ``kept``.
 
     A document is rejected if its last category's probability is above ``threshold``; a tie keeps
     it. A model that had no labels, or no toxic ones, rejects nothing. A null text is empty, and a
@@ -138,9 +142,9 @@ def _sample(
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_count_words, slices(batches))
 
-    counted = labelled.select(F.xxhash64("text").alias("draw"), truth.alias("truth"), "text").mapInArrow(
-        count, "draw long, truth array<double>, n_words long, words array<string>, counts array<long>"
-    )
+    texts = labelled.select(F.xxhash64("text").alias("draw"), truth.alias("truth"), "text")
+    words = "n_words long, words array<string>, counts array<long>"
+    counted = texts.mapInArrow(count, f"draw long, truth array<double>, {words}")
     counted = store(counted.withColumn("row", F.monotonically_increasing_id()))
     merged = F.array(*(F.max(F.col("truth")[at]) for at in range(len(conditions))))
     distinct = counted.groupBy("draw").agg(F.min("row").alias("row"), merged.alias("truth"))
@@ -200,7 +204,8 @@ def _count_words(batch: pa.RecordBatch, only: pa.Array | None = None) -> pa.Reco
     words = pieces.flatten().filter(is_word).dictionary_encode()
     owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
 
-    forms = pa.concat_arrays([words.dictionary, *(_stems(words.dictionary, n) for n in _STEM_LENGTHS)])
+    stems = (_stems(words.dictionary, length) for length in _STEM_LENGTHS)
+    forms = pa.concat_arrays([words.dictionary, *stems])
     known = forms.drop_null().unique() if only is None else only
     numbers = pc.index_in(forms, known).fill_null(-1).to_numpy()
     numbers = numbers.reshape(1 + len(_STEM_LENGTHS), -1)[:, words.indices.to_numpy()]
