@@ -59,7 +59,7 @@ class DeliveryLoader:
         """
         delivered = list_files(self.spark, self.source)
         new = delivered.join(self.loaded_files.read(), "source_file", "left_anti")
-        # Spark holds the listing on the driver in any case, so these names fit there as well.
+        # Spark holds the whole listing in memory in any case, so these names fit as well.
         return batched(sorted(new.toArrow()["source_file"].to_pylist()), self.files_per_load)
 
     def store(self, files: Sequence[str]) -> None:

@@ -9,8 +9,8 @@ from beatbook.functions.dates import standard_date_text, standard_time_text
 from beatbook.functions.predicates import has_position
 from beatbook.functions.text import folded
 from beatbook.operators.relational import count_by
-from beatbook.operators.skew import broadcast_if_small
-from beatbook.sources.folders import workspace
+from beatbook.operators.skew import HotKeys, salted_join
+from beatbook.sources.folders import checkpoint, workspace
 from beatbook.sources.published import published, publishing
 
 QUARANTINED = "quarantined"
@@ -53,25 +53,22 @@ def repair_reports(reports: DataFrame) -> DataFrame:
             **{name: F.nullif(folded(name), F.lit("")) for name in _TEXTS},
         }
     )
-    usual = (
-        count_by(tidied.where(has_position()).dropna(subset="place"), "place", "x_m", "y_m")
+    located = tidied.where(has_position())
+    usual = checkpoint(
+        count_by(located.dropna(subset="place"), "place", "x_m", "y_m")
         .groupBy("place")
         .agg(F.expr("min(struct(-incidents AS rarity, x_m, y_m)) AS usual"))
+        .select("place", "usual.x_m", "usual.y_m")
     )
-    recovered = {
-        "date_text": standard_date_text(),
-        "time_text": standard_time_text(),
-        **{
-            axis: F.when(has_position(), F.col(axis)).otherwise(F.col(f"usual.{axis}"))
-            for axis in ("x_m", "y_m")
-        },
-    }
+    lost = tidied.where(~has_position()).drop("x_m", "y_m")
+    found = salted_join(lost, usual, ["place"], HotKeys.find(lost, "place"), "report_id", "left")
+    rewritten = {"date_text": standard_date_text(), "time_text": standard_time_text()}
     status = (
         F.when(F.col("date_text").isNull(), QUARANTINED)
         .when(F.struct(*REPAIRABLE) == F.col("original"), "unchanged")
         .otherwise("repaired")
     )
-    repaired = tidied.join(broadcast_if_small(usual), "place", "left").withColumns(recovered)
+    repaired = located.unionByName(found).withColumns(rewritten)
     return repaired.select(*reports.columns, "original", status.alias("status"))
 
 
