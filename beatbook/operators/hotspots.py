@@ -85,29 +85,42 @@ def near_repeat_chains(
     days: int = 2,
     block_cells: int = BLOCK_CELLS,
     block_days: int = BLOCK_DAYS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Series of reports of one category, each within ``days`` days and one cell of another.
 
     A chain is named after its smallest ``report_id``, and lone reports are left out. Reports of one
-    category, cell and day are a single point, so pairs of reports are never formed.
+    category, cell and day are a single point, so pairs of reports are never formed. A point is
+    named after its first report, and only its further reports have to be joined with the chains.
     """
-    place = ["day", "cell_x", "cell_y", "category"]
+    place = ["date_text", "cell_x", "cell_y", "category"]
     located = reports.where(has_position() & F.col("category").isNotNull())
-    dated = with_valid(located, day=F.unix_date(strict_date()))
-    members = dated.select("report_id", "category", *cell_columns(cell_metres), "day")
-    members = scratch_table(members.distinct(), "members")
-    points = members.groupBy(*place).agg(
-        F.min("report_id").alias("node"), F.count("*").alias("weight")
-    )
+    placed = located.select("report_id", "category", *cell_columns(cell_metres), "date_text")
+    crowded = HotKeys.find(placed, *place, hot_rows=hot_rows)
+    figures = {"node": F.min("report_id"), "weight": F.count("*")}
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        once, point = rows.repartition(*place).distinct(), Window.partitionBy(*place)
+        return once.withColumns({name: figure.over(point) for name, figure in figures.items()})
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        once = rows.distinct()
+        totals = once.groupBy(*place).agg(*(figure.alias(name) for name, figure in figures.items()))
+        return salted_join(once, totals, place, crowded, spread_by="report_id")
+
+    dated = with_valid(placed, day=F.unix_date(strict_date()))
+    members = scratch_table(crowded.split(dated, by_window, by_join).drop("date_text"), "members")
+    points = members.where("report_id = node").drop("report_id")
     axes = [
         Axis("day", days, block_days),
         Axis("cell_x", 1, block_cells),
         Axis("cell_y", 1, block_cells),
     ]
-    chains = (
-        grid_components(points, axes, within=["category"])
-        .selectExpr(*place, "component AS chain_id", "component_weight AS chain_size")
-        .where("chain_size > 1")
+    chains = grid_components(points, axes, within=["category"]).where("component_weight > 1")
+    further = members.where("report_id != node").select("report_id", "node")
+    heavy = HotKeys.find(further, "node", hot_rows=hot_rows) if crowded else HotKeys(("node",))
+    joined = salted_join(further, chains.where("weight > 1"), ["node"], heavy, "report_id")
+    linked = chains.withColumn("report_id", F.col("node")).unionByName(joined)
+    return linked.selectExpr(
+        "report_id", "category", "component AS chain_id", "component_weight AS chain_size"
     )
-    linked = salted_join(members, chains, place, HotKeys.find(members, *place), "report_id")
-    return linked.select("report_id", "category", "chain_id", "chain_size")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.operators import addresses, cases, history, quality, reconcile
+from beatbook.operators import addresses, cases, history, hotspots, quality, reconcile
 from beatbook.operators.skew import HotKeys, broadcast_if_small, salted_join
 from beatbook.plans.catalog import QUERIES
 from beatbook.session import parallelism
@@ -17,6 +17,7 @@ from tests.compare import assert_matches_sql, plan_of
     ("operator", "tables"),
     [
         (addresses.address_history, ["incident_reports"]),
+        (hotspots.near_repeat_chains, ["incident_reports"]),
         (quality.double_entries, ["incident_reports"]),
         (cases.case_rollup, ["incident_reports", "offense_categories"]),
         (history.resolution_history, ["incident_reports", "report_updates"]),
