@@ -21,7 +21,7 @@ _PRIOR_WEIGHTS = (2.0, 1000.0)
 
 
 class Limits(NamedTuple):
-    """What the rules allow. The first two reject a document; all four count against its host."""
+    """What the four rules allow. Breaking one rejects a document and counts against its host."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -74,7 +74,7 @@ def judge_quality(
     - ``base_failed``: it has too few words, or too many of them repeat;
     - ``rule_failed``: that, or it has too many symbols for its words, or too many repeated lines;
     - ``host``, its shrunk ``host_failure_rate`` under all four rules, and ``host_rejected``;
-    - ``kept``: it is neither ``base_failed`` nor ``host_rejected``.
+    - ``kept``: it is neither ``rule_failed`` nor ``host_rejected``.
 
     A null or empty text has no words and fails; a long one is measured whole. A figure exactly at
     its limit passes. A null host has no rate and is never rejected. Repeated rows each count, and
@@ -102,7 +102,7 @@ def judge_quality(
         *ruled.drop("row").columns,
         "host_failure_rate",
         rejected.alias("host_rejected"),
-        (~F.col("base_failed") & ~rejected).alias("kept"),
+        (~F.col("rule_failed") & ~rejected).alias("kept"),
     )
 
 

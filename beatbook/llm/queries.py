@@ -158,7 +158,7 @@ QUALITY_VERDICTS_SQL = f"""
                (failures + mean * weight) / (n + weight) AS host_failure_rate
         FROM moments)
     SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-           NOT base_failed AND coalesce(host_failure_rate, 0) <= 0.5 AS kept,
+           NOT rule_failed AND coalesce(host_failure_rate, 0) <= 0.5 AS kept,
            rule_failed, host, host_failure_rate
     FROM ruled LEFT JOIN rates USING (host)"""
 

@@ -35,6 +35,15 @@ def test_measures_match_plain_loops(spark):
     assert [plain_measures(text)[-1] for text in texts[-3:]] == [False, True, True]
 
 
+def test_symbols_and_repeated_lines_reject_a_document_only_beyond_their_limits(spark):
+    lines = [prose(n, 9) for n in range(6)]
+    texts = [prose(0, 20) + "##", prose(0, 20) + "###"]
+    texts += ["\n".join(lines + ["menu"] * 4), "\n".join(lines + ["menu"] * 5)]
+    judged = judge_quality(documents(spark, [(n, text, None) for n, text in enumerate(texts)]))
+    verdicts = [(row.base_failed, row.kept) for row in sorted(judged.collect())]
+    assert verdicts == [(False, True), (False, False)] * 2
+
+
 def test_a_bad_host_loses_its_good_documents_but_a_small_unlucky_one_does_not(spark):
     records = {f"host{n}": (38 - n % 4, 2 + n % 4) for n in range(60)}
     records |= {"giant": (1400, 100), "spam": (10, 90), "unlucky": (1, 2), None: (1, 50)}
