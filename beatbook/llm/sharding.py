@@ -49,7 +49,8 @@ class Flow(NamedTuple):
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
     """Link each document ``a`` to the smallest id ``b`` with the same text, null being empty."""
-    digests = scratch_table(documents.select(doc_id(), text_digest().alias("digest")), "digests")
+    digests = documents.select(doc_id(), text_digest().alias("digest"))
+    digests = scratch_table(digests.distinct(), "digests")
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
     linked = spread_join(digests, groups.where("n > 1"), "digest", ["doc_id"])
     return linked.selectExpr("doc_id AS a", "b").where("a != b")

@@ -1,8 +1,8 @@
 """Recognising toxic documents with a chain of linear classifiers, one for each category.
 
 Spark draws a bounded sample of labelled documents and picks the words that speak for each category.
-Only those words' counts reach the driver, which fits the chain. Scoring is one pass over the
-corpus, without a shuffle.
+Only those words' counts are collected to fit the chain. Scoring is one pass over the corpus,
+without a shuffle.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
