@@ -72,9 +72,11 @@ def _rates(counts: DataFrame, weeks: int) -> DataFrame:
     """For each known cell and ``week``, the ``actual`` count and the weekly rate over each span.
 
     A count enters a span's sum when it becomes known, and leaves it when it is too old. Summing
-    these changes takes one pass over a cell's weeks.
+    these changes takes one pass over a cell's weeks. The ``actual`` count of a trial week leaves
+    out what was filed after the year began, since no forecast may depend on that.
     """
-    changes = ["dated, 'actual', incidents", "known, 'known', incidents"]
+    actual = "if(dated >= 0 OR known <= 0, incidents, 0)"
+    changes = [f"dated, 'actual', {actual}", "known, 'known', incidents"]
     changes += [f"greatest(known, dated + {n + 1}), '{s}', incidents" for s, n in _SPANS.items()]
     stacked = f"stack({len(changes)}, {', '.join(changes)}) AS (week, kind, n)"
     moves = counts.selectExpr(*_CELL, stacked)

@@ -266,6 +266,10 @@ def test_hotspot_forecast_ignores_what_was_filed_later(spark, small_dir):
         return sorted(hotspot_forecast(rows).where("week_start = DATE '2017-01-02'").collect())
 
     reports = load_reports(spark, small_dir)
+    spot = {"x_m": 5, "y_m": 5}
+    early = [{"date_text": "10/01/2016", "filed_at": datetime(2016, 10, 1)}] * 50
+    late = [{"date_text": "11/01/2016", "filed_at": datetime(2017, 1, 2)}] * 500
+    reports = reports.union(builders.reports(spark, early + late, **spot))
     with_future = first_week(reports)
     without = first_week(reports.where("filed_at < TIMESTAMP_NTZ '2017-01-02 00:00:00'"))
     assert [row[:3] for row in with_future] == [row[:3] for row in without]
