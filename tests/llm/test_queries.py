@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from beatbook.llm import queries
+from beatbook.llm.__main__ import COMMANDS, main
 from tests.compare import assert_matches_sql, plan_of
 from tests.llm.corpus import odd_rows, write_corpus
 
@@ -14,11 +15,6 @@ WITH_SQL = {
     "near_duplicates": queries.NEAR_DUPLICATES_SQL,
 }
 
-WITHOUT_SQL = """
-    toxicity_scores secret_spans token_round_trip packed_sequences document_shards
-    language_model_scores rendered_chats
-""".split()
-
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, medium_dir, name):
@@ -31,11 +27,11 @@ def test_query_matches_its_sql_on_odd_rows(spark, tmp_path, name):
     assert_matches_sql(getattr(queries, name)(spark, folder), WITH_SQL[name], folder)
 
 
-@pytest.mark.parametrize("name", [*WITH_SQL, *WITHOUT_SQL])
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
+@pytest.mark.parametrize("query", COMMANDS)
+def test_empty_tables_give_no_rows(spark, tmp_path, query):
     columns = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
     pq.write_table(pa.schema(columns).empty_table(), tmp_path / "conversations.parquet")
-    assert getattr(queries, name)(spark, write_corpus(tmp_path, [])).collect() == []
+    assert query(spark, write_corpus(tmp_path, [])).collect() == []
 
 
 @pytest.mark.parametrize("name", ["toxicity_scores", "secret_spans", "token_round_trip"])
@@ -43,3 +39,8 @@ def test_work_on_single_texts_is_one_pruned_scan_without_a_shuffle(spark, small_
     plan = plan_of(getattr(queries, name)(spark, small_dir))
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
     assert plan.count("FileScan") == plan.count("struct<doc_id:bigint,text:string>") == 1
+
+
+def test_the_command_line_writes_a_whole_result(spark, tmp_path):
+    main(["secret_spans", write_corpus(tmp_path, odd_rows()), str(tmp_path / "spans")])
+    assert spark.read.parquet(str(tmp_path / "spans")).count() == len(odd_rows())
