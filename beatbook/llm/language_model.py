@@ -77,7 +77,7 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3) -> DataF
     with workspace(documents.sparkSession, "language-model") as store:
         chunks = store(word_chunks(documents.select(doc_id(), is_held_out, whole_text())))
         counts, training = _count_ngrams(chunks, order, store)
-        weights = _learn_weights(chunks, counts, training)
+        weights = _all_weights(store(_learn_weights(chunks, counts, training)), order)
         scores = with_counts(chunks, counts, partial(_scores, training, weights), _SCORES)
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
         return scratch_table(scores.withColumn("perplexity", perplexity), "text-scores")
@@ -113,15 +113,18 @@ def _count_ngrams(chunks: DataFrame, order: int, store: Store) -> tuple[DataFram
     return reduce(DataFrame.unionByName, tables), Training(order, documents, tokens, vocabulary)
 
 
-def _learn_weights(chunks: DataFrame, counts: DataFrame, training: Training) -> np.ndarray:
-    """A row of weights for each bucket. One without held-out tokens mixes its orders equally."""
+def _learn_weights(chunks: DataFrame, counts: DataFrame, training: Training) -> DataFrame:
+    """The ``weights`` of each ``bucket`` that has held-out tokens."""
     events = with_counts(
         chunks, counts, partial(_held_out_events, training), "bucket long, steps long, events long"
     )
     histogram = events.groupBy("bucket", "steps").agg(F.sum("events").alias("events"))
-    fitted = histogram.groupBy("bucket").applyInArrow(_fit, "bucket long, weights array<double>")
+    return histogram.groupBy("bucket").applyInArrow(_fit, "bucket long, weights array<double>")
 
-    usable = np.tri(training.order + 1).repeat(_FREQUENCY_CLASSES, axis=0)
+
+def _all_weights(fitted: DataFrame, order: int) -> np.ndarray:
+    """A row of weights for every bucket. One that wasn't fitted mixes its orders equally."""
+    usable = np.tri(order + 1).repeat(_FREQUENCY_CLASSES, axis=0)
     weights = usable / usable.sum(axis=1, keepdims=True)
     for bucket, learnt in fitted.collect():
         weights[bucket, : len(learnt)] = learnt
