@@ -1,5 +1,6 @@
 """Array helpers for the code that runs on Arrow batches inside tasks."""
 
+import struct
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -13,6 +14,9 @@ ship_with_tasks(__name__)
 
 SLICE_BYTES = 2 << 20
 
+# Before packed numbers: the bytes that the largest needs, and how many there are.
+_HEADER = "<BQ"
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
@@ -57,11 +61,17 @@ def scramble(keys: np.ndarray) -> np.ndarray:
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress integers that aren't negative. Bytes of equal weight are stored side by side."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
+    header = struct.pack(_HEADER, width, len(numbers))
+    return header + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The integers that :func:`pack` was given, as unsigned 64-bit ones."""
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    width, count = struct.unpack_from(_HEADER, packed)
+    planes = pa.decompress(packed[struct.calcsize(_HEADER) :], width * count, "zstd")
+    numbers = np.zeros((count, 8), np.uint8)
+    for weight, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, count)):
+        numbers[:, weight] = plane
+    return numbers.view("<u8").ravel()

@@ -125,7 +125,7 @@ def _encode_chunk(batch: pa.RecordBatch) -> pa.RecordBatch:
     is_word = pc.greater(pc.binary_length(pieces.flatten()), 0)
     words = pieces.flatten().filter(is_word).dictionary_encode()
     owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
+    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
     lengths = pa.array(np.bincount(owners, minlength=len(batch)))
     rows = batch.drop_columns(["text"]).append_column("n_words", lengths).to_struct_array()
