@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import quoted
-from beatbook.session import parallelism
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -45,7 +44,7 @@ def spread_join(
     Rows are dealt over lanes by the columns ``spread_by``, and a lookup row is copied to just the
     lanes in which its key occurs. ``rows`` is read twice, so it should be a stored table.
     """
-    lanes = 4 * parallelism(rows.sparkSession)
+    lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(lanes)))
     copies = dealt.select(on, "_lane").distinct().join(lookup, on)
     return dealt.join(copies, [on, "_lane"], how).drop("_lane")
