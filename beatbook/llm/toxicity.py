@@ -20,6 +20,7 @@ from beatbook.llm.batches import offsets_of, owners_of, slices
 from beatbook.llm.chains import Features, Link, fit_chain, predict_chain
 from beatbook.llm.frames import doc_id, whole_text
 from beatbook.operators.relational import top_k_per_group
+from beatbook.session import default_settings
 from beatbook.shipping import ship_with_tasks
 from beatbook.sources.folders import Store, workspace
 
@@ -47,6 +48,9 @@ _RATE_PENALTY = 0.5
 _MIN_ODDS_RATIO = 4
 _MIN_EVIDENCE = 6.0
 
+# Lists of words are several times larger than their texts, and both sides keep their buffers.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 class ToxicityModel(NamedTuple):
     """The categories in the order of their chain, the words that it knows, and its links."""
@@ -94,7 +98,8 @@ def train_toxicity(
     A null condition is unknown, and the row teaches nothing about that category. Labels without a
     document are ignored. Equal texts count once, and as positive if any of their labels is.
     """
-    with workspace(documents.sparkSession, "toxicity") as store:
+    spark = documents.sparkSession
+    with workspace(spark, "toxicity") as store, default_settings(spark, _SMALL_BATCHES):
         sample = _sample(documents, labels, list(categories.values()), sample_rows, store)
         sample = sample.withColumn("fold", F.pmod("draw", F.lit(folds)))
         chosen = _telling_words(sample, len(categories), folds, max_words).toArrow()
