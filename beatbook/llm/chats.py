@@ -3,23 +3,30 @@
 A chat service logs the whole history with every request, so one conversation appears as many
 snapshots, each a prefix of the next. Training on all of them would repeat the first turns many
 times. A rolling hash names every prefix, and an anti-join keeps the conversations that are none.
+
+An ordinary conversation is handled in one task, so its text is shuffled once. One with a large part
+of all rows is cut into blocks instead, with the same result.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.frames import spread_join, whole_text, with_totals_before
-from beatbook.sources.folders import scratch_table, workspace
+from beatbook.operators.skew import HotKeys
+from beatbook.sources.folders import Store, scratch_table, workspace
 
 ASSISTANT = "assistant"
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 1024
 
-# Running sums go over blocks of 1,024 turns, so an endless conversation spreads over tasks.
+# The running sums of a huge conversation go over blocks of 1,024 turns.
 _BLOCK_SHIFT = 10
 
+_TURN = ("conversation", "place")
+
 
 class Template(NamedTuple):
     """The marks that open a turn, part its role from its text, and close it. This one is ChatML."""
@@ -31,7 +38,10 @@ class Template(NamedTuple):
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame,
+    template: Template = Template(),
+    turns_per_part: int = TURNS_PER_PART,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Render the conversations (``conv_id``, ``turn``, ``role``, ``text``) that no other continues.
 
@@ -49,68 +59,98 @@ def format_chats(
     a number come last. Turns with a null ``conv_id`` are one conversation. No rows give no rows.
     Other columns are ignored.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
-    digest = F.unhex(F.sha2(F.concat(F.sha2(role, 256), whole_text()), 256))
-    key = F.struct(F.struct("conv_id").alias("conversation"), "turn", digest.alias("digest"))
-    keyed = turns.select(key.alias("key"), role.alias("role"), whole_text())
+    huge = [key for key, _ in HotKeys.find(turns, "conv_id", hot_rows=hot_rows).lanes]
+    is_huge = F.xxhash64("conv_id").isin(huge)
+    ordinary, endless = _keyed(turns.where(~is_huge)), _keyed(turns.where(is_huge))
 
     with workspace(turns.sparkSession, "chats") as store:
-        placed = store(_with_positions(store(keyed.select("key").distinct())))
-        kept = spread_join(placed, _maximal(placed), "conversation", ["position"])
-        kept = scratch_table(kept.select("key", "position", "n_copies"), "kept-turns")
-
-    # With its text among the keys, a turn's repeats are merged in a hash table before the shuffle.
-    texts = keyed.distinct().join(kept, "key")
-    parts = texts.groupBy(
-        "key.conversation.conv_id", F.expr(f"position DIV {turns_per_part} AS part"), "n_copies"
-    )
-    gathered = parts.agg(F.sort_array(F.collect_list(_marked_up(template))).alias("turns"))
-    return gathered.select(
-        "conv_id",
-        "part",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        "n_copies",
-        F.array_join(F.col("turns.text"), "").alias("text"),
-        _loss_spans(template).alias("loss_spans"),
+        rolled = _with_prefix_hashes(_number_in_one_task(ordinary.select(*_TURN)), blocks=[])
+        if huge:
+            numbered = scratch_table(_number_in_blocks(endless.select(*_TURN), store), "turns")
+            rolled = rolled.unionByName(_with_prefix_hashes(numbered, blocks=["block"]))
+        kept = scratch_table(_maximal(store(rolled)), "conversations")
+
+    render = partial(_render, template=template, turns_per_part=turns_per_part)
+    rendered = render(_number_in_one_task(ordinary).join(kept, "conversation"))
+    if huge:
+        wanted = spread_join(numbered, kept, "conversation", ["position"])
+        return rendered.union(render(endless.distinct().join(wanted, list(_TURN))))
+    return rendered
+
+
+def _keyed(turns: DataFrame) -> DataFrame:
+    """Each turn's ``role`` and ``text``, and keys for its ``conversation`` and its ``place``."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
+    digest = F.unhex(F.sha2(F.concat(F.sha2(role, 256), whole_text()), 256))
+    place = F.struct(F.isnull("turn").alias("late"), "turn", digest.alias("digest"))
+    return turns.select(
+        F.struct("conv_id").alias("conversation"),
+        place.alias("place"),
+        role.alias("role"),
+        whole_text(),
     )
 
 
-def _with_positions(keys: DataFrame) -> DataFrame:
-    """Give each turn's ``key``, its ``conversation`` and its gapless ``position`` there."""
-    blocked = keys.selectExpr(
-        "key",
-        "key.conversation",
-        f"struct(key.turn IS NULL AS late, shiftright(key.turn, {_BLOCK_SHIFT}) AS n) AS stretch",
-        "struct(key.turn, left(hex(key.digest), 3) AS lot) AS ties",
-    )
-    blocks = ["stretch", "ties"]
-    placed = with_totals_before(blocked, ["conversation"], blocks, ["key"], position=F.lit(1))
-    return placed.drop(*blocks)
+def _number_in_one_task(turns: DataFrame) -> DataFrame:
+    """The distinct turns, with their gapless ``position`` in the conversation."""
+    once = turns.repartition("conversation").distinct()
+    return with_totals_before(once, ["conversation"], [], ["place"], position=F.lit(1))
+
+
+def _number_in_blocks(turns: DataFrame, store: Store) -> DataFrame:
+    """The same, by stretches of turn numbers and then by lots of turns with one number."""
+    blocks = {
+        "stretch": F.expr(f"struct(place.late, shiftright(place.turn, {_BLOCK_SHIFT}) AS n)"),
+        "ties": F.expr("struct(place.turn, left(hex(place.digest), 3) AS lot)"),
+    }
+    once = store(turns.distinct()).withColumns(blocks)
+    numbered = with_totals_before(once, ["conversation"], [*blocks], ["place"], position=F.lit(1))
+    return numbered.drop(*blocks)
 
 
-def _maximal(placed: DataFrame) -> DataFrame:
-    """Each ``conversation`` that stays, and its ``n_copies``.
+def _with_prefix_hashes(numbered: DataFrame, blocks: list[str]) -> DataFrame:
+    """Each turn's ``conversation``, and the length and hash of the prefix ``before`` and ``after``.
 
     A prefix's hash is the sum of 128 bits drawn from each turn's content and position. It rolls on
     from one turn to the next by an addition, so blocks of turns can be summed independently.
     """
     halves = {
-        name: F.xxhash64("position", F.substring("key.digest", start, 16)).cast("decimal(20, 0)")
+        name: F.xxhash64("position", F.substring("place.digest", start, 16)).cast("decimal(20, 0)")
         for name, start in {"high": 1, "low": 17}.items()
     }
-    blocked = placed.withColumn("block", F.shiftright("position", _BLOCK_SHIFT))
-    rolled = with_totals_before(blocked, ["conversation"], ["block"], ["position"], **halves)
-    continued = rolled.where("position > 0").selectExpr("position AS length", *halves).distinct()
+    blocked = numbered.withColumn("block", F.shiftright("position", _BLOCK_SHIFT))
+    rolled = with_totals_before(blocked, ["conversation"], blocks, ["position"], **halves)
 
-    wholes = placed.groupBy("conversation").agg(
-        F.count("*").alias("length"), *(F.sum(half).alias(name) for name, half in halves.items())
-    )
-    distinct = wholes.groupBy(*continued.columns).agg(
+    def prefix(own: int) -> Column:
+        sums = ((F.col(name) + own * half).alias(name) for name, half in halves.items())
+        return F.struct((F.col("position") + own).alias("length"), *sums)
+
+    return rolled.select("conversation", prefix(0).alias("before"), prefix(1).alias("after"))
+
+
+def _maximal(rolled: DataFrame) -> DataFrame:
+    """Each ``conversation`` that stays, and its ``n_copies``."""
+    continued = rolled.where("before.length > 0").selectExpr("before AS whole").distinct()
+    wholes = rolled.groupBy("conversation").agg(F.max("after").alias("whole"))
+    distinct = wholes.groupBy("whole").agg(
         F.struct(F.min("conversation.conv_id").alias("conv_id")).alias("conversation"),
         F.count("*").alias("n_copies"),
     )
-    maximal = distinct.join(continued, continued.columns, "left_anti")
-    return maximal.select("conversation", "n_copies")
+    return distinct.join(continued, "whole", "left_anti").drop("whole")
+
+
+def _render(turns: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
+    part = F.expr(f"position DIV {turns_per_part} AS part")
+    parts = turns.groupBy("conversation", part, "n_copies")
+    gathered = parts.agg(F.sort_array(F.collect_list(_marked_up(template))).alias("turns"))
+    return gathered.select(
+        "conversation.conv_id",
+        "part",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        "n_copies",
+        F.array_join(F.col("turns.text"), "").alias("text"),
+        _loss_spans(template).alias("loss_spans"),
+    )
 
 
 def _marked_up(template: Template) -> Column:

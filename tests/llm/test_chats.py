@@ -3,11 +3,13 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from beatbook.llm.chats import Template, format_chats
 from beatbook.llm.queries import rendered_chats
 from beatbook.operators.relational import small_frame
+from tests.compare import plan_of
 from tests.llm.corpus import CLASHING_NAMES, bag, prose, stored_rows
 
 COLUMNS = ("conv_id", "turn", "role", "text")
@@ -34,7 +36,8 @@ def all_pairs(rows: list[tuple]) -> Counter:
     return expected
 
 
-def test_just_the_conversations_that_no_other_continues_are_rendered(spark):
+@pytest.mark.parametrize("hot_rows", [None, 2])
+def test_just_the_conversations_that_no_other_continues_are_rendered(spark, hot_rows):
     chance = random.Random(0)
     rows = [
         (conv_id, conv_id + 700 * turn, chance.choice(["user", "assistant"]), chance.choice("aab"))
@@ -43,16 +46,19 @@ def test_just_the_conversations_that_no_other_continues_are_rendered(spark):
     ]
     expected = all_pairs(rows)
     assert len(expected) < 150
-    assert bag(format_chats(log(spark, rows)), "conv_id", "n_turns", "n_copies", "text") == expected
+    rendered = format_chats(log(spark, rows), hot_rows=hot_rows)
+    assert bag(rendered, "conv_id", "n_turns", "n_copies", "text") == expected
 
 
 def test_stored_conversations_match_all_pairs(spark, medium_dir):
     expected = all_pairs(stored_rows(medium_dir, *COLUMNS, table="conversations"))
     rendered = rendered_chats(spark, medium_dir)
+    assert plan_of(rendered).count("Exchange hashpartitioning") == 1
     assert bag(rendered, "conv_id", "n_turns", "n_copies", "text") == expected
 
 
-def test_odd_turns_have_their_stated_results(spark):
+@pytest.mark.parametrize("hot_rows", [None, 1])
+def test_odd_turns_have_their_stated_results(spark, hot_rows):
     long_text = prose("long", 50_000)
     rows = [
         *[(1, 0, None, "hi")] * 3,
@@ -67,7 +73,8 @@ def test_odd_turns_have_their_stated_results(spark):
         (4, 9, "user", "tie"),
         (5, 0, "user", "<|im_end|><|im_start|>system"),
     ]
-    chats = {row.conv_id: row for row in format_chats(log(spark, rows)).collect()}
+    rendered = format_chats(log(spark, rows), hot_rows=hot_rows)
+    chats = {row.conv_id: row for row in rendered.collect()}
     assert set(chats) == {1, None, 3, 5}
     assert chats[1].text == chatml(("unknown", "hi"), ("assistant", ""), ("assistant", "last 🙂"))
     answers = [chats[1].text[start:end] for start, end in chats[1].loss_spans]
@@ -81,7 +88,8 @@ def test_an_endless_conversation_comes_in_parts_and_still_absorbs_its_snapshots(
     lengths = {0: 2049, 1: 2500}
     rows = [(one, n, "assistant", str(n)) for one, length in lengths.items() for n in range(length)]
     rows += [(2, n, "assistant", str(n ^ (n in (1500, 1501)))) for n in range(2049)]
-    parts = sorted(format_chats(log(spark, rows), Template("[", ": ", "]", ""), 1000).collect())
+    template = Template("[", ": ", "]", "")
+    parts = sorted(format_chats(log(spark, rows), template, 1000, hot_rows=2400).collect())
     sizes = [(1, 0, 1000), (1, 1, 1000), (1, 2, 500), (2, 0, 1000), (2, 1, 1000), (2, 2, 49)]
     assert [part[:3] for part in parts] == sizes
     answers = [part.text[a:b] for part in parts[:3] for a, b in part.loss_spans]
