@@ -45,14 +45,18 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# The parts of a PEM or OpenPGP private key. Inside JSON its line breaks are escaped, and one that
+# has lost its closing line ends with its last long run of base64.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_GAP = r"(?:\s++|\\[nr])"
+_KEY_HEADERS = rf"(?:{_KEY_GAP}*+(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+)*+"
+_WHOLE_KEY = rf"(?:[A-Za-z0-9+/=]++|{_KEY_GAP})*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = rf"(?:{_KEY_GAP}*+[A-Za-z0-9+/=]{{20,}}+)*+"
+
 # The published formats of private keys, service tokens and passwords inside addresses.
 RULES = (
     *BASE_RULES,
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}{_KEY_HEADERS}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
     Rule("github_token", r"\bgh[opsru]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{20,}"),
