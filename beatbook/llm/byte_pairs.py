@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from beatbook.llm.batches import flat_bytes, offsets_of, slices
@@ -105,11 +105,12 @@ class Vocabulary:
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[pieces.offsets.to_numpy()]
 
 
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_tokens`` and ``token_ids``, without any shuffle.
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary, *carried: Column | str) -> DataFrame:
+    """Give each row's ``doc_id``, the ``carried`` columns, ``n_tokens`` and ``token_ids``.
 
     The ids are packed as training jobs read them: ``numpy.frombuffer(token_ids, "<u4")``. There
-    are no special tokens, so their spellings are ordinary text.
+    are no special tokens, so their spellings are ordinary text. Nothing is shuffled, and carrying
+    what a later step needs spares it a join. Carried columns need names of their own, not ``text``.
 
     A null or empty text has no tokens, and a long one is encoded whole. Of pairs with equal rank
     the leftmost merges first. Each row is answered on its own, so ids may be null and rows may
@@ -120,11 +121,15 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in slices(batches):
             ids, offsets = vocabulary.encode(batch["text"].to_pylist())
             packed = _binaries(ids.astype("<u4"), 4 * offsets)
-            columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "token_ids": packed}
-            yield pa.record_batch(columns)
-
-    texts = documents.select(doc_id(), whole_text())
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, token_ids binary")
+            counted = batch.append_column("n_tokens", pa.array(np.diff(offsets)))
+            yield counted.append_column("token_ids", packed).drop_columns(["text"])
+
+    texts = documents.select(whole_text(), doc_id(), *carried)
+    schema = StructType(texts.schema.fields[1:]).add("n_tokens", "long").add("token_ids", "binary")
+    names = ["text", *map(str.lower, schema.names)]
+    if len(set(names)) < len(names):
+        raise ValueError(f"carried columns need names of their own, but the names are {names}")
+    return texts.mapInArrow(encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from beatbook.llm.byte_pairs import (
     SPLIT_PATTERN,
@@ -20,6 +21,8 @@ from beatbook.llm.byte_pairs import (
     decode_tokens,
     encode_texts,
 )
+from beatbook.llm.frames import text_digest
+from beatbook.llm.packing import pack_sequences
 from beatbook.llm.queries import RANKS_FILE, token_round_trip
 from beatbook.operators.relational import small_frame
 from tests.llm.corpus import bag, documents, odd_rows, prose, stored_rows
@@ -82,6 +85,23 @@ def test_odd_rows_decode_to_exactly_their_texts(spark, vocabulary, library):
     assert bag(result) == Counter((one, len(data) // 4, data, text) for one, data, text in ids)
 
 
+def test_carried_columns_let_packing_use_true_token_counts(spark, vocabulary, library):
+    carried = ("source", text_digest().alias("digest"))
+    tokens = encode_texts(documents(spark, odd_rows()), vocabulary, *carried)
+    pieces = pack_sequences(tokens, n_tokens=F.col("n_tokens"), cluster=F.col("digest"))
+    expected = Counter()
+    for doc_id, text, source in odd_rows():
+        expected[doc_id, source] += max(1, len(packed(library, text)) // 4)
+    placed = pieces.groupBy("doc_id", "source").sum("n_tokens").collect()
+    assert {(doc_id, source): n for doc_id, source, n in placed} == expected
+
+
+@pytest.mark.parametrize("name", ["text", "doc_id", "n_tokens"])
+def test_a_carried_column_needs_a_name_of_its_own(spark, vocabulary, name):
+    with pytest.raises(ValueError, match="names of their own"):
+        encode_texts(documents(spark, []), vocabulary, name)
+
+
 def test_null_ids_decode_to_nothing(spark, vocabulary):
     frame = small_frame(spark, [(None, "stale")], "token_ids binary, decoded string")
     assert bag(decode_tokens(frame, vocabulary)) == Counter([(None, b"")])
