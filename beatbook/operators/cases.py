@@ -21,9 +21,8 @@ def case_rollup(reports: DataFrame, code_list: DataFrame, hot_rows: int | None =
     offenses = in_case.join(code_list, "category", "left").select(
         "case_no", "report_id", "category", "severity", arrested, "filed_at"
     )
-    return HotKeys.find(in_case, "case_no", hot_rows=hot_rows).split(
-        offenses, ordinary=lambda rows: _roll_up(rows.repartition("case_no")), hot=_roll_up
-    )
+    hot = HotKeys.find(in_case, "case_no", hot_rows=hot_rows)
+    return hot.split(offenses, ordinary=lambda rows: _roll_up(hot.gather(rows)), hot=_roll_up)
 
 
 def category_pairs(reports: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def resolution_history(
         segmented = _with_segments(rows, sum(lanes for _, lanes in hot.lanes))
         return _stitch(_versions(segmented, "segment"))
 
-    versions = hot.split(events, ordinary=_versions, hot=in_segments)
+    versions = hot.split(events, ordinary=lambda rows: _versions(hot.gather(rows)), hot=in_segments)
     return versions.select("report_id", "version", "state.*", "valid_from", "valid_to")
 
 

@@ -59,7 +59,7 @@ def double_entries(
         return comparable.select("report_id", "filed_at", "case_no", content)
 
     def by_window(rows: DataFrame) -> DataFrame:
-        once, window = entries(rows).repartition("case_no").distinct(), Window.partitionBy(*alike)
+        once, window = hot.gather(entries(rows)).distinct(), Window.partitionBy(*alike)
         return once.withColumns({name: figure.over(window) for name, figure in figures.items()})
 
     def by_join(rows: DataFrame) -> DataFrame:

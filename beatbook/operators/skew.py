@@ -13,9 +13,15 @@ from beatbook.sources.folders import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# As many rows as one task sorts and aggregates several times over in about 200 MB.
+ROWS_PER_TASK = 250_000
+
 # A key with fewer rows than this is quicker done in one task, whatever its share of the table.
 _NEVER_HOT_ROWS = 50_000
 
+# A key with more rows than this takes too much of one task's memory, whatever its share.
+_ALWAYS_HOT_ROWS = 2 * ROWS_PER_TASK
+
 # The probes that a key of the least hot size is expected to draw, and the lanes that it gets.
 _PROBES = 100
 _LANES = 4
@@ -35,10 +41,12 @@ class HotKeys:
 
     :param columns: the columns that form the key.
     :param lanes: pairs of a key's 64-bit hash and its number of lanes.
+    :param ordinary_rows: about how many rows all other keys have; 0 for a small table.
     """
 
     columns: tuple[str, ...]
     lanes: tuple[tuple[int, int], ...] = ()
+    ordinary_rows: int = 0
 
     SCHEMA = "_key bigint, lanes bigint"
 
@@ -46,7 +54,8 @@ class HotKeys:
     def find(cls, rows: DataFrame, *columns: str, hot_rows: int | None = None) -> "HotKeys":
         """Estimate key sizes in one scan, the way Spark does to choose the bounds of a sort.
 
-        A key is hot above ``hot_rows`` rows, by default half of a task's fair share of the table.
+        A key is hot above ``hot_rows`` rows, by default half of a task's fair share of the table
+        or half a million, whichever is less.
         """
         least = hot_rows or _NEVER_HOT_ROWS
         fraction = min(1.0, _PROBES / least)
@@ -55,9 +64,11 @@ class HotKeys:
         large = top_k(estimates.where(F.col("size") > least), _MAX_HOT_KEYS, "size", "_key")
         sizes = dict(large.collect())
         total = sizes.pop(None, 0)
-        limit = hot_rows or max(least, total / parallelism(rows.sparkSession) / 2)
+        half_share = total / parallelism(rows.sparkSession) / 2
+        limit = hot_rows or max(least, min(half_share, _ALWAYS_HOT_ROWS))
         hot = ((key, ceil(_LANES * size / limit)) for key, size in sizes.items() if size > limit)
-        return cls(columns, tuple(hot))
+        ordinary_rows = total - sum(size for size in sizes.values() if size > limit)
+        return cls(columns, tuple(hot), round(ordinary_rows))
 
     def __bool__(self) -> bool:
         return bool(self.lanes)
@@ -68,10 +79,14 @@ class HotKeys:
         tagged = rows.withColumn("_key", F.xxhash64(*self.columns)).join(hot, "_key", "left")
         return tagged.withColumn("lanes", F.coalesce("lanes", F.lit(1))).drop("_key")
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each ordinary key together, in tasks of bounded size."""
+        return shuffle_by(rows, self.columns, self.ordinary_rows)
+
     def split(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Apply one step to the rows of ordinary keys and another to those of hot keys.
 
-        ``ordinary`` may bring all rows of a key into one task, which takes a single shuffle.
+        ``ordinary`` may :meth:`gather` all rows of a key in one task, which takes a single shuffle.
         ``hot`` gives the same result without doing so, and costs nothing if there are no hot keys.
         """
         if not self:
@@ -81,6 +96,18 @@ class HotKeys:
         return ordinary(few).unionByName(hot(many))
 
 
+def shuffle_by(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition about ``size`` rows by ``keys``, so that more rows make more tasks of one size.
+
+    Left alone, Spark merges partitions by their compressed bytes. Narrow rows take some thirty
+    times as much once a task holds them in a few hash tables and sorts.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(size / ROWS_PER_TASK)), *keys)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
