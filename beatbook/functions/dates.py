@@ -57,7 +57,9 @@ def standard_date_text(name: str = "date_text") -> Column:
     iso = F.when(F.rlike(name, F.lit(_ISO_DATE)), F.col(name))
     iso = iso.when(F.rlike(name, F.lit(_SHORT_DATE)), short_year)
     date = F.coalesce(lenient_date(name), iso.try_cast("date"))
-    return F.regexp_replace(date.cast("string"), r"(\d+)-(\d+)-(\d+)", "$2/$3/$1")
+    rewritten = F.regexp_replace(date.cast("string"), r"(\d+)-(\d+)-(\d+)", "$2/$3/$1")
+    # Most dates are in the standard layout already, and looking is much cheaper than rewriting.
+    return F.when(strict_date(name).isNotNull(), F.col(name)).otherwise(rewritten)
 
 
 def standard_time_text(name: str = "time_text") -> Column:

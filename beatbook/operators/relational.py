@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def with_valid(rows: DataFrame, **parsed: Column) -> DataFrame:
-    """Add columns that are parsed from text, keeping the rows in which none of them is null.
+def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
+    """Add columns that are parsed from text once per row, also if a filter on them follows.
 
     Spark would copy a plain column's expression into the filter and so parse every row twice. It
     leaves the output of a generator alone.
     """
     values = F.struct(*(value.alias(name) for name, value in parsed.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def with_valid(rows: DataFrame, **parsed: Column) -> DataFrame:
+    """Like :func:`with_parsed`, keeping the rows in which none of the new columns is null."""
     valid = " AND ".join(f"{name} IS NOT NULL" for name in parsed)
-    return rows.select("*", F.inline(F.array(values))).where(valid)
+    return with_parsed(rows, **parsed).where(valid)
 
 
 def count_by(rows: DataFrame, *keys: Column | str, name: str = "incidents") -> DataFrame:

@@ -110,7 +110,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_table(frame: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, as Parquet: readers prune columns and Spark knows the true size."""
-    return _stored(frame, scratch_folder(frame.sparkSession, label).path)
+    return write_table(frame, scratch_folder(frame.sparkSession, label).path)
 
 
 @contextmanager
@@ -123,13 +123,13 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     folder = scratch_folder(spark, label)
     folder.create()
     try:
-        yield lambda frame: _stored(frame, folder.child(uuid.uuid4().hex))
+        yield lambda frame: write_table(frame, folder.child(uuid.uuid4().hex))
     finally:
         system, path = folder._resolve(folder.path)
         system.delete(path, True)
 
 
-def _stored(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back. The shuffles that led to it are of no further use."""
     spark = frame.sparkSession
     with default_settings(spark, {_RELEASE_SHUFFLES: "true"}):

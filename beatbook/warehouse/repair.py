@@ -2,21 +2,23 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import standard_date_text, standard_time_text
+from beatbook.functions.dates import standard_date_text, standard_time_text, strict_date
 from beatbook.functions.predicates import has_position
 from beatbook.functions.text import folded
-from beatbook.operators.relational import count_by
-from beatbook.operators.skew import HotKeys, salted_join
-from beatbook.sources.folders import checkpoint, workspace
+from beatbook.operators.relational import count_by, sum_by, with_parsed, with_valid
+from beatbook.operators.skew import HotKeys, salted_join, shuffle_by
+from beatbook.sources.folders import checkpoint, workspace, write_table
 from beatbook.sources.published import published, publishing
 
 QUARANTINED = "quarantined"
 
-_TEXTS = ("category", "district", "resolution", "date_text", "time_text")
-REPAIRABLE = (*_TEXTS, "x_m", "y_m")
+_LABELS = ("category", "district", "resolution")
+REPAIRABLE = (*_LABELS, "date_text", "time_text", "x_m", "y_m")
+
+_SPOT = ("address", "x_m", "y_m")
 
 
 class Repair(NamedTuple):
@@ -38,37 +40,51 @@ class Repair(NamedTuple):
         )
 
 
-def repair_reports(reports: DataFrame) -> DataFrame:
+def recover_positions(reports: DataFrame, spots: DataFrame) -> DataFrame:
+    """The reports without a position, at their address's commonest one, with ``original`` values.
+
+    ``spots`` has the ``incidents`` of the whole table per ``address``, ``x_m`` and ``y_m``.
+    """
+    known = with_valid(spots.where(has_position()), place=_tidied("address"))
+    usual = checkpoint(
+        sum_by(known, "place", "x_m", "y_m")
+        .groupBy("place")
+        .agg(F.expr("min(struct(-incidents AS rarity, x_m, y_m)) AS usual"))
+        .select("place", "usual.x_m", "usual.y_m")
+    )
+    lost = _with_original(reports.where(~has_position())).drop("x_m", "y_m")
+    lost = lost.withColumn("place", _tidied("address"))
+    found = salted_join(lost, usual, ["place"], HotKeys.find(lost, "place"), "report_id", "left")
+    return found.drop("place")
+
+
+def repair_reports(reports: DataFrame, recovered: DataFrame | None = None) -> DataFrame:
     """Clean reports that occur once each, and add their ``original`` values and a ``status``.
 
     Labels lose their surrounding spaces and go into upper case, and dates and times are rewritten
     in the standard layout. A report without a position takes the commonest one of its address, the
     most westerly and then southerly among equals. Whatever can't be recovered becomes null. The
     status is ``quarantined`` without a date, and otherwise ``repaired`` or ``unchanged``.
+
+    :param recovered: the result of :func:`recover_positions` for these reports, if it is at hand.
     """
-    tidied = reports.withColumns(
+    if recovered is None:
+        recovered = recover_positions(reports, count_by(reports, *_SPOT))
+    placed = _with_original(reports.where(has_position())).unionByName(recovered)
+    # A date or time with a letter in it becomes null anyway, so these two need no upper case.
+    trimmed = placed.withColumns({name: F.trim(name) for name in ("date_text", "time_text")})
+    repaired = with_parsed(trimmed, _date_text=standard_date_text()).withColumns(
         {
-            "original": F.struct(*REPAIRABLE),
-            "place": F.nullif(folded("address"), F.lit("")),
-            **{name: F.nullif(folded(name), F.lit("")) for name in _TEXTS},
+            "date_text": F.col("_date_text"),
+            "time_text": standard_time_text(),
+            **{name: _tidied(name) for name in _LABELS},
         }
     )
-    located = tidied.where(has_position())
-    usual = checkpoint(
-        count_by(located.dropna(subset="place"), "place", "x_m", "y_m")
-        .groupBy("place")
-        .agg(F.expr("min(struct(-incidents AS rarity, x_m, y_m)) AS usual"))
-        .select("place", "usual.x_m", "usual.y_m")
-    )
-    lost = tidied.where(~has_position()).drop("x_m", "y_m")
-    found = salted_join(lost, usual, ["place"], HotKeys.find(lost, "place"), "report_id", "left")
-    rewritten = {"date_text": standard_date_text(), "time_text": standard_time_text()}
     status = (
         F.when(F.col("date_text").isNull(), QUARANTINED)
         .when(F.struct(*REPAIRABLE) == F.col("original"), "unchanged")
         .otherwise("repaired")
     )
-    repaired = located.unionByName(found).withColumns(rewritten)
     return repaired.select(*reports.columns, "original", status.alias("status"))
 
 
@@ -77,20 +93,42 @@ def publish_repaired(reports: DataFrame, destination: str) -> Repair:
 
     Copies of a report count once. Unless every report is in exactly one of the new tables, the job
     fails and the previous pair stays.
+
+    Only reports without a position or a standard date go by way of scratch space, so that neither
+    the search for positions nor the quarantine has to work through the whole table.
     """
-    spark = reports.sparkSession
+    spark, flooded = reports.sparkSession, HotKeys.find(reports, "report_id")
+
+    def once(rows: DataFrame) -> DataFrame:
+        return flooded.split(
+            rows, lambda few: flooded.gather(few).distinct(), lambda many: many.distinct()
+        )
+
     with workspace(spark, "repair") as store, publishing(spark, destination) as path:
-        distinct = store(reports.distinct())
-        repaired, is_undated = repair_reports(distinct), F.col("status") == QUARANTINED
+        spots = store(count_by(once(reports.select("report_id", *_SPOT)), *_SPOT))
+        flawed = store(once(reports.where(~has_position() | strict_date().isNull())))
+        recovered = store(recover_positions(flawed, spots))
+        # A filter on the status would repeat the cleaning of all seven values behind it.
+        is_undated = F.isnull("date_text")
         tables = Repair(
-            repaired.where(~is_undated).drop("original"),
-            repaired.where(is_undated).hint("rebalance"),
+            repair_reports(once(reports), recovered).where(~is_undated).drop("original"),
+            repair_reports(flawed, recovered).where(is_undated).hint("rebalance"),
         )
         for name, rows in tables._asdict().items():
-            rows.write.parquet(f"{path}/{name}")
+            write_table(rows, f"{path}/{name}")
 
-        read, outcomes = distinct.count(), tables.stored_at(path).outcomes()
-        stored, ids = outcomes.selectExpr("count(*)", "count(DISTINCT report_id)").first()
+        read = spots.agg(F.sum("incidents")).first()[0] or 0
+        outcomes = tables.stored_at(path).outcomes()
+        written = shuffle_by(outcomes.select("report_id"), ["report_id"], read)
+        stored, ids = written.selectExpr("count(*)", "count(DISTINCT report_id)").first()
         if not stored == ids == read:
             raise RuntimeError(f"{read} reports were read, but {stored} rows with {ids} ids stored")
     return tables.stored_at(published(spark, destination))
+
+
+def _tidied(name: str) -> Column:
+    return F.nullif(folded(name), F.lit(""))
+
+
+def _with_original(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("original", F.struct(*REPAIRABLE))

@@ -1,10 +1,12 @@
 """Repairing reports and publishing the result. The damaged values are made up for the test."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from beatbook.warehouse.repair import publish_repaired, repair_reports
 from tests import builders
 from tests.builders import tuples
+from tests.compare import plan_of
 
 DATES = {
     "03/04/2011": "03/04/2011",
@@ -55,3 +57,18 @@ def test_failed_check_leaves_the_previous_pair_of_tables(spark, tmp_path):
     outcomes = tables.stored_at(str(tmp_path / "current")).outcomes()
     statuses = dict(outcomes.select("report_id", "status").collect())
     assert statuses == {1: "repaired", 2: "quarantined"}
+
+
+def test_no_text_is_cleaned_again_to_choose_its_table(spark, tmp_path, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans[path.rpartition("/")[2]] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows = [{"date_text": text, "x_m": x} for text in ("1/1/2016", "UNKNOWN") for x in (0, 1)]
+    publish_repaired(builders.reports(spark, rows, address="X", y_m=0), str(tmp_path))
+    for table in ("cleaned", "quarantine"):
+        filters = [line for line in plans[table].splitlines() if " Filter " in line]
+        assert filters and not any("RLIKE" in line for line in filters)
