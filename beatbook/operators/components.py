@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatbook.operators.skew import HotKeys, broadcast_if_small, salted_join
+from beatbook.operators.skew import HotKeys, broadcast_if_small, salted_join, shuffle_by
 from beatbook.shipping import ship_with_tasks
 from beatbook.sources.folders import scratch_table
 
@@ -109,7 +109,8 @@ def _label_blocks(points: DataFrame, axes: Sequence[Axis], within: Sequence[str]
 
     schema = StructType([*points.schema, *StructType.fromDDL(_PIECE_COLUMNS)])
     placed = placed.withColumn("at_home", F.expr(at_home))
-    return placed.groupBy(*blocks, *within).applyInArrow(label, schema)
+    keys = [*blocks, *within]
+    return shuffle_by(placed, keys, points.count()).groupBy(*keys).applyInArrow(label, schema)
 
 
 def _join_pieces(labelled: DataFrame, axes: Sequence[Axis], edges_per_task: int) -> DataFrame:

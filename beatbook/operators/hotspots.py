@@ -100,7 +100,7 @@ def near_repeat_chains(
     figures = {"node": F.min("report_id"), "weight": F.count("*")}
 
     def by_window(rows: DataFrame) -> DataFrame:
-        once, point = rows.repartition(*place).distinct(), Window.partitionBy(*place)
+        once, point = crowded.gather(rows).distinct(), Window.partitionBy(*place)
         return once.withColumns({name: figure.over(point) for name, figure in figures.items()})
 
     def by_join(rows: DataFrame) -> DataFrame:
@@ -119,7 +119,8 @@ def near_repeat_chains(
     chains = grid_components(points, axes, within=["category"]).where("component_weight > 1")
     further = members.where("report_id != node").select("report_id", "node")
     heavy = HotKeys.find(further, "node", hot_rows=hot_rows) if crowded else HotKeys(("node",))
-    joined = salted_join(further, chains.where("weight > 1"), ["node"], heavy, "report_id")
+    shared = chains.where("weight > 1")
+    joined = salted_join(further, shared, ["node"], heavy, "report_id", size=further.count())
     linked = chains.withColumn("report_id", F.col("node")).unionByName(joined)
     return linked.selectExpr(
         "report_id", "category", "component AS chain_id", "component_weight AS chain_size"

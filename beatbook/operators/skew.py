@@ -115,17 +115,27 @@ def salted_join(
     hot: HotKeys,
     spread_by: str,
     how: str = "inner",
+    size: int = 0,
 ) -> DataFrame:
     """Inner or left join of many ``rows`` per key with the one row that ``lookup`` has for it.
 
     The rows of a hot key are dealt over its lanes by the column ``spread_by``, and only its lookup
     row is copied to each lane. Both sides need the columns of ``hot``, with the same types.
+
+    If ``lookup`` is too large to broadcast, pass about how many ``rows`` there are as ``size``.
+    That bounds what one task sorts.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if size > ROWS_PER_TASK:
+            left, right = shuffle_by(left, keys, size), shuffle_by(right, keys, size)
+        return left.join(right, keys, how)
+
     if not hot:
-        return rows.join(lookup, list(on), how)
+        return join(rows, lookup, list(on))
     dealt = hot.with_lanes(rows).withColumn("_lane", F.pmod(F.xxhash64(spread_by), "lanes"))
     copied = hot.with_lanes(lookup).withColumn("_lane", F.expr("explode(sequence(0, lanes - 1))"))
-    return dealt.drop("lanes").join(copied.drop("lanes"), [*on, "_lane"], how).drop("_lane")
+    return join(dealt.drop("lanes"), copied.drop("lanes"), [*on, "_lane"]).drop("_lane")
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators import cases, history, quality, skew
+from beatbook.operators import cases, components, history, hotspots, quality, skew
 from beatbook.session import parallelism
+from beatbook.sources.folders import scratch_table
 from tests import builders
 
 REPORTS = 600_000
@@ -17,7 +18,7 @@ def reports(spark) -> DataFrame:
     """Pairs of like reports, in a session that would put each shuffle into a single task."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
-    return session.range(REPORTS).selectExpr(
+    rows = session.range(REPORTS).selectExpr(
         "id AS report_id",
         "id div 2 AS case_no",
         "'A' AS category",
@@ -31,6 +32,8 @@ def reports(spark) -> DataFrame:
         "int(id div 1000 * 400) AS y_m",
         "TIMESTAMP_NTZ '2016-01-02 00:00:00' AS filed_at",
     )
+    # Stored, or Spark would fold the constant columns out of the keys.
+    return scratch_table(rows, "reports")
 
 
 def assert_spread(result: DataFrame, reports_per_row: str = "1") -> None:
@@ -64,3 +67,18 @@ def test_double_entries_are_found_in_bounded_tasks(reports):
 
 def test_resolutions_are_versioned_in_bounded_tasks(reports):
     assert_spread(history.resolution_history(reports, builders.updates(reports.sparkSession, [])))
+
+
+def test_chains_are_found_in_bounded_tasks(reports, monkeypatch):
+    largest = {}
+
+    def measuring(frame: DataFrame, label: str) -> DataFrame:
+        stored = scratch_table(frame.withColumn("task", F.spark_partition_id()), label)
+        largest[label] = stored.groupBy("task").count().agg(F.max("count")).first()[0]
+        return stored.drop("task")
+
+    for module in (hotspots, components):
+        monkeypatch.setattr(module, "scratch_table", measuring)
+    chains = hotspots.near_repeat_chains(reports)
+    assert max(largest["members"], largest["pieces"]) <= MOST_IN_A_TASK
+    assert_spread(chains.where("chain_size = 2 AND chain_id = report_id - report_id % 2"))
