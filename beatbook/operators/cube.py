@@ -7,31 +7,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import is_arrest, is_unresolved
+from beatbook.operators.skew import HotKeys
 
 DIMENSIONS = ("year", "district", "category")
 MEASURES = ("incidents", "arrests", "unresolved")
 
 
-def incident_cube(incidents: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+def incident_cube(
+    incidents: DataFrame, dimensions: Sequence[str] = DIMENSIONS, hot_rows: int | None = None
+) -> DataFrame:
     """Incidents, arrests, unresolved ones and exact distinct cases by each subset of dimensions.
 
     ``grouped_by`` names the subset, which tells a rolled-up null from a missing value.
 
     Distinct counts don't add up, and Spark's own way shuffles every case once per subset. Here
     the cells of a case are brought together once, and for each subset one cell per group is marked
-    to stand for the case. Marks do add up, so only a small table of sums is rolled up.
+    to stand for the case. Marks do add up, so only a small table of sums is rolled up. Ordinary
+    cases are shuffled once. A huge one is first reduced to its cells, in many tasks.
     """
-    cells = incidents.groupBy("case_no", *dimensions).agg(
-        F.count("*").alias("incidents"),
-        F.count_if(is_arrest()).alias("arrests"),
-        F.count_if(is_unresolved()).alias("unresolved"),
+
+    def marked_cells(rows: DataFrame) -> DataFrame:
+        cells = rows.groupBy("case_no", *dimensions).agg(
+            F.count("*").alias("incidents"),
+            F.count_if("arrests").alias("arrests"),
+            F.count_if("unresolved").alias("unresolved"),
+        )
+        return _with_marks(cells, dimensions)
+
+    offenses = incidents.select(
+        "case_no", *dimensions, is_arrest().alias("arrests"), is_unresolved().alias("unresolved")
     )
+    hot = HotKeys.find(incidents, "case_no", hot_rows=hot_rows)
     subsets = _subsets(dimensions)
     sums = [F.sum(name).alias(name) for name in (*MEASURES, *map(_mark, subsets))]
     grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
     choices = " ".join(f"WHEN '{','.join(subset)}' THEN {_mark(subset)}" for subset in subsets)
     return (
-        _with_marks(cells, dimensions)
+        hot.split(offenses, ordinary=lambda rows: marked_cells(hot.gather(rows)), hot=marked_cells)
         .groupBy(*dimensions)
         .agg(*sums)
         .cube(*dimensions)

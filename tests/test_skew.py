@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.operators import addresses, cases, history, hotspots, quality, reconcile
+from beatbook.operators import addresses, cases, cube, history, hotspots, quality, reconcile
 from beatbook.operators.skew import HotKeys, broadcast_if_small, salted_join
 from beatbook.plans.catalog import QUERIES
 from beatbook.session import parallelism
-from beatbook.sources.tables import load_table
+from beatbook.sources.tables import load_incidents, load_table
 from tests.builders import tuples
 from tests.compare import assert_matches_sql, plan_of
 
@@ -32,6 +32,12 @@ def test_result_is_the_same_when_keys_count_as_hot(
     assert_matches_sql(result, QUERIES[operator.__name__].sql, awkward_dir)
 
 
+@pytest.mark.parametrize("hot_rows", [2, 40])
+def test_cube_is_the_same_when_cases_count_as_hot(spark, awkward_dir, hot_rows):
+    result = cube.incident_cube(load_incidents(spark, awkward_dir), hot_rows=hot_rows)
+    assert_matches_sql(result, QUERIES["incident_cube"].sql, awkward_dir)
+
+
 def test_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators import cases, components, history, hotspots, quality, skew
+from beatbook.operators import cases, components, cube, history, hotspots, quality, skew
 from beatbook.session import parallelism
 from beatbook.sources.folders import scratch_table
 from tests import builders
@@ -82,3 +82,16 @@ def test_chains_are_found_in_bounded_tasks(reports, monkeypatch):
     chains = hotspots.near_repeat_chains(reports)
     assert max(largest["members"], largest["pieces"]) <= MOST_IN_A_TASK
     assert_spread(chains.where("chain_size = 2 AND chain_id = report_id - report_id % 2"))
+
+
+def test_cases_of_the_cube_are_marked_in_bounded_tasks(reports, monkeypatch):
+    marked, with_marks = [], cube._with_marks
+
+    def recording(*arguments) -> DataFrame:
+        marked.append(with_marks(*arguments))
+        return marked[-1]
+
+    monkeypatch.setattr(cube, "_with_marks", recording)
+    counts = cube.incident_cube(reports, ["district"]).select("district", "cases")
+    assert dict(counts.collect()) == dict.fromkeys([None, "0", "1"], REPORTS // 2)
+    assert_spread(*marked, "2 * mark")
