@@ -50,12 +50,13 @@ def address_history(reports: DataFrame, days: int = 30, hot_rows: int | None = N
     """
     look_back = days * MINUTES_PER_DAY
     addressed = reports.where(has_text("address"))
+    hot = HotKeys.find(addressed, "address", hot_rows=hot_rows)
 
     def visits(rows: DataFrame) -> DataFrame:
         return with_valid(rows, minute=incident_minute()).select("report_id", "address", "minute")
 
     def per_report(rows: DataFrame) -> DataFrame:
-        once = visits(rows).repartition("address").distinct().withColumn("incidents", F.lit(1))
+        once = hot.gather(visits(rows)).distinct().withColumn("incidents", F.lit(1))
         return _with_history(once, ["address"], look_back).drop("incidents")
 
     def per_minute(rows: DataFrame) -> DataFrame:
@@ -64,7 +65,6 @@ def address_history(reports: DataFrame, days: int = 30, hot_rows: int | None = N
         crowded = HotKeys.find(visits(rows), *moment, hot_rows=hot_rows)
         return salted_join(once, history, moment, crowded, spread_by="report_id")
 
-    hot = HotKeys.find(addressed, "address", hot_rows=hot_rows)
     return hot.split(addressed, ordinary=per_report, hot=per_minute).select(
         "report_id",
         "address",

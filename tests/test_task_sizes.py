@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators import cases, components, cube, history, hotspots, quality, skew
+from beatbook.operators import addresses, cases, components, cube, history, hotspots, quality, skew
 from beatbook.session import parallelism
 from beatbook.sources.folders import scratch_table
 from tests import builders
@@ -95,3 +95,7 @@ def test_cases_of_the_cube_are_marked_in_bounded_tasks(reports, monkeypatch):
     counts = cube.incident_cube(reports, ["district"]).select("district", "cases")
     assert dict(counts.collect()) == dict.fromkeys([None, "0", "1"], REPORTS // 2)
     assert_spread(*marked, "2 * mark")
+
+
+def test_histories_of_addresses_are_worked_out_in_bounded_tasks(reports):
+    assert_spread(addresses.address_history(reports))
