@@ -12,6 +12,7 @@ lead to one column, and a column's own name always does.
 import csv
 import re
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -23,9 +24,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import quoted
+from beatbook.operators.relational import small_frame
 from beatbook.operators.skew import broadcast_if_small
 from beatbook.schema import EXPORT_COLUMNS, INCIDENT_COLUMNS
-from beatbook.sources.folders import folder_watcher
+from beatbook.sources.folders import folder_watcher, head_reader
 from beatbook.sources.tables import with_study_keys
 
 # A file up to this size is read in one piece, header and all. Larger ones are shared among tasks.
@@ -33,6 +35,10 @@ WHOLE_FILE_BYTES = 16 << 20
 
 _MAX_HEADERS = 10_000
 
+# How much of a large file is fetched for its header, and from how many files at a time.
+_HEAD_BYTES = 16 << 10
+_HEADS_AT_ONCE = 16
+
 # Possessive quantifiers match a field of any length without recursion.
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
@@ -66,7 +72,10 @@ def read_records(
         "source_file", "layout", F.explode_outer("lines").alias("line_text")
     )
     records = _parsed(lines.where(_has_content("line_text")), columns)
-    return records if large.isEmpty() else records.union(records_of_lines(large, columns, required))
+    if large.isEmpty():
+        return records
+    headers = _fetch_headers(spark, source, whole_file_bytes)
+    return records.union(records_of_lines(large, columns, required, headers))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
@@ -75,11 +84,19 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
 
 
 def records_of_lines(
-    lines: DataFrame, columns: Mapping[str, str], required: Collection[str] = ()
+    lines: DataFrame,
+    columns: Mapping[str, str],
+    required: Collection[str] = (),
+    headers: DataFrame | None = None,
 ) -> DataFrame:
-    """Like :func:`read_records`, for files read line by line. A first pass finds their headers."""
+    """Like :func:`read_records`, for files read line by line.
+
+    ``headers`` has the ``header`` of each ``source_file``. Without it, a first pass finds them.
+    """
     marked = _with_header_marks(lines)
-    layouts = _with_layout(_headers(marked), columns, required).drop("header")
+    if headers is None:
+        headers = _headers(marked)
+    layouts = _with_layout(headers, columns, required).drop("header")
     records = marked.where("NOT opens").join(broadcast_if_small(layouts), "source_file")
     return _parsed(records, columns)
 
@@ -143,12 +160,18 @@ def _has_content(name: str) -> Column:
     return F.trim(name) != ""
 
 
+def _patterns(source: str | Sequence[str]) -> str | list[str]:
+    """``source`` as Spark's readers take it, so that a listed path matches only itself."""
+    if isinstance(source, str):
+        return source
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in source]
+
+
 def _small_and_large_files(
     spark: SparkSession, source: str | Sequence[str], whole_file_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
     """A row with ``header`` and ``lines`` for each small file, and the lines of the large ones."""
-    if not isinstance(source, str):
-        source = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in source]
+    source = _patterns(source)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     lines = F.split(F.regexp_replace("value", r"\A\x{FEFF}?(?: *+\r?\n)*+", ""), r"\r?\n")
     small = (
@@ -189,6 +212,32 @@ def _headers(marked: DataFrame) -> DataFrame:
     return marked.where("opens").selectExpr("source_file", "line_text AS header")
 
 
+def _fetch_headers(
+    spark: SparkSession, source: str | Sequence[str], whole_file_bytes: int
+) -> DataFrame | None:
+    """The large files' :func:`_headers`, from their first bytes alone.
+
+    None if the files are too many to open from here, or if a header lies further into its file.
+    """
+    files = _reader(spark).format("binaryFile").load(_patterns(source))
+    large = files.where(F.col("length") > whole_file_bytes).select(_source_file())
+    paths = [row.source_file for row in large.orderBy("source_file").take(_MAX_HEADERS + 1)]
+    if len(paths) > _MAX_HEADERS:
+        return None
+    read_head = head_reader(spark, _HEAD_BYTES)
+
+    def header_of(path: str) -> str | None:
+        head = read_head(path).decode("utf-8-sig", "replace")
+        whole_lines = re.split(r"\r?\n", head)[:-1]
+        return next((line for line in whole_lines if line.strip(" ")), None)
+
+    with ThreadPoolExecutor(_HEADS_AT_ONCE) as pool:
+        headers = list(pool.map(header_of, paths))
+    if None in headers:
+        return None
+    return small_frame(spark, list(zip(paths, headers)), "source_file string, header string")
+
+
 def _fields_by_column(columns: Mapping[str, str]) -> dict[str, list[str]]:
     return {
         name: [*(field for field in columns if columns[field] == name), name]

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +72,19 @@ class Folder:
         return resolved.getFileSystem(self.spark._jsc.hadoopConfiguration()), resolved
 
 
+def head_reader(spark: SparkSession, count: int) -> Callable[[str], bytes]:
+    """A function from a file's URI to its first ``count`` bytes, decompressed as Spark would."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    as_uri, as_path = jvm.java.net.URI, jvm.org.apache.hadoop.fs.Path
+    open_file = jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def read_head(uri: str) -> bytes:
+        with closing(open_file(settings, as_path(as_uri(uri)))) as stream:
+            return stream.readNBytes(count)
+
+    return read_head
+
+
 def folder_watcher(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader for the files that arrive anywhere under a folder, whatever date they carry.
 

@@ -1,6 +1,7 @@
 """Reading and loading CSV exports. All files, the corrupted ones included, are made up here."""
 
 import csv
+import gzip
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from beatbook.operators import volume
 from beatbook.schema import EXPORT_COLUMNS
+from beatbook.sources import exports
 from beatbook.sources.archive import archived_file_id, unpack_archive
 from beatbook.sources.exports import MissingFieldError, read_incidents, read_raw, read_records
 from beatbook.streaming.intake import export_ingest
@@ -20,6 +22,7 @@ from beatbook.warehouse.ingest import incident_table, ingest
 from beatbook.warehouse.validation import ingest_validated
 from tests import builders
 from tests.builders import HEADER, tuples
+from tests.counters import counting_rows
 
 # Only LF and CRLF end a line, and only spaces make one blank.
 ODD_ENDINGS = (
@@ -85,6 +88,55 @@ def test_lines_end_only_at_a_line_feed_in_whole_and_split_files(spark, tmp_path,
     assert Counter(tuples(records.select("category", "date_text"))) == Counter(expected)
 
 
+def test_lines_of_large_files_are_read_once(spark, tmp_path):
+    export(tmp_path, "a.csv", *map(record, range(1000)))
+    folder = export(tmp_path, "b.csv", *["A,1"] * 1000, header="Category,Date")
+    with counting_rows(spark) as rows:
+        assert read_records(spark, folder, EXPORT_COLUMNS, whole_file_bytes=0).count() == 2000
+    assert 2000 < rows["read"] < 2100
+
+
+@pytest.mark.parametrize(
+    ("content", "records"),
+    [
+        (b"", []),
+        (b" \r\n\n", []),
+        (b"Date,Category", []),
+        (b"Date," + b"x" * 20_000 + b",Category\n4,,C", [("C", "4")]),
+        (b"\n" * 20_000 + b"Date\n4", [(None, "4")]),
+    ],
+    ids=["empty", "blank", "only a header", "long header", "late header"],
+)
+def test_odd_large_files_keep_their_own_headers(spark, tmp_path, content, records):
+    contents = {
+        "odd.csv": content,
+        "100% [a].csv": b"\xef\xbb\xbf\n  \r\nCategory,Date\r\nA,1\r\nA,1\r\n,\r\nCategory,Date",
+        "latin.csv": b"Caf\xe9,DATE\nx,2\n",
+        "packed.csv.gz": gzip.compress(b"date,category\n3,B\n"),
+    }
+    for name, data in contents.items():
+        (tmp_path / name).write_bytes(data)
+    found = read_records(spark, str(tmp_path), EXPORT_COLUMNS, whole_file_bytes=0)
+    others = [("A", "1"), ("A", "1"), (None, None), ("Category", "Date"), (None, "2"), ("B", "3")]
+    assert Counter(tuples(found.select("category", "date_text"))) == Counter(others + records)
+
+
+def test_tasks_find_the_headers_of_very_many_large_files(spark, tmp_path, monkeypatch):
+    export(tmp_path, "a.csv", "A,1", header="Category,Date")
+    folder = export(tmp_path, "b.csv", "2,B", header="Date,Category")
+    monkeypatch.setattr(exports, "_MAX_HEADERS", 1)
+    monkeypatch.setattr(exports, "head_reader", Mock(side_effect=AssertionError))
+    found = read_records(spark, folder, EXPORT_COLUMNS, whole_file_bytes=0)
+    assert sorted(tuples(found.select("category", "date_text"))) == [("A", "1"), ("B", "2")]
+
+
+def test_listed_large_file_without_any_mapped_field_is_named(spark, tmp_path):
+    folder = export(tmp_path, "[a] stranger.csv", "", header="Price,Quantity")
+    files = [row.source_file for row in exports.list_files(spark, folder).collect()]
+    with pytest.raises(MissingFieldError, match="stranger.csv"), exports.naming_header_faults():
+        read_records(spark, files, EXPORT_COLUMNS, whole_file_bytes=0).collect()
+
+
 def test_lines_end_only_at_a_line_feed_in_a_stream_and_in_a_checked_load(spark, tmp_path):
     source = export(tmp_path / "in", "a.csv", header="")
     (tmp_path / "in" / "b.csv").write_bytes(ODD_ENDINGS.encode())
