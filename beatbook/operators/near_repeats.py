@@ -3,10 +3,16 @@
 Pairs of reports are never formed. Reports of one category, cell and day are one weighted point, and
 two points stand for the product of their weights. Only points within reach of each other are looked
 at, in tiles of bounded size. The pairs that are far apart follow by subtraction.
+
+A pair belongs to the tile that holds the lesser of its two coordinates on each axis. Besides its
+own points, a tile therefore needs only those just beyond its upper edges.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +26,7 @@ from beatbook.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 _AXES = ("cell_x", "cell_y", "day")
+_TILES = tuple(f"tile_{axis}" for axis in _AXES)
 _POINTS_AT_ONCE = 2048
 
 
@@ -40,19 +47,19 @@ def near_repeat_risk(
     reach = (far_cells - 1, far_cells - 1, far_days - 1)
     blocks = (block_cells, block_cells, block_days)
     tiled = _points(reports, cell_metres)
-    for axis, near, block in zip(_AXES, reach, blocks):
-        first, last = (f"floor(({axis} + {step}) / {block})" for step in (-near, near))
-        tiled = tiled.withColumn(f"tile_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    at_home = " AND ".join(f"tile_{axis} = floor({axis} / {n})" for axis, n in zip(_AXES, blocks))
+    for axis, name, near, block in zip(_AXES, _TILES, reach, blocks):
+        first, own = f"floor(({axis} - {near}) / {block})", f"floor({axis} / {block})"
+        tiled = tiled.withColumn(name, F.expr(f"explode_outer(sequence({first}, {own}))"))
 
     def count(tile: pa.Table) -> pa.Table:
-        return _count_pairs(tile, far_cells, far_days)
+        return _count_pairs(tile, far_cells, far_days, blocks)
 
+    # Left to itself, applyInArrow would shuffle a second copy of the grouping columns in each row.
     near = (
-        tiled.withColumn("at_home", F.expr(at_home))
-        .groupBy("category", "view", *(f"tile_{axis}" for axis in _AXES))
-        .applyInArrow(count, "category string, view string, cells long, days long, pairs long")
-        .groupBy("category", "view", "cells", "days")
+        tiled.repartition("category", *_TILES)
+        .groupBy("category", *_TILES)
+        .applyInArrow(count, "category string, cells long, days long, pairs long")
+        .groupBy("category", "cells", "days")
         .agg(F.sum("pairs").alias("pairs"))
     )
 
@@ -65,25 +72,25 @@ def near_repeat_risk(
 
 
 def _points(reports: DataFrame, cell_metres: int) -> DataFrame:
-    """Weighted points in four views: by ``both`` place and time, by either one, and by ``none``."""
+    """Weighted points by place and time, by either one, and by neither. Unused axes are null."""
     located = reports.where(has_position() & F.col("category").isNotNull())
     dated = with_valid(located, day=F.unix_date(strict_date()))
     once = dated.select("report_id", "category", *cell_columns(cell_metres), "day").distinct()
     views = """stack(
-        4, 'both', cell_x, cell_y, day, 'place', cell_x, cell_y, 0,
-           'time', 0, 0, day, 'none', 0, 0, 0
-    ) AS (view, cell_x, cell_y, day)"""
-    return count_by(once.selectExpr("category", views), "category", "view", *_AXES, name="weight")
+        4, cell_x, cell_y, day, cell_x, cell_y, NULL,
+           NULL, NULL, day, NULL, NULL, NULL
+    ) AS (cell_x, cell_y, day)"""
+    return count_by(once.selectExpr("category", views), "category", *_AXES, name="weight")
 
 
 def _with_far_pairs(near: DataFrame, far_cells: int, far_days: int) -> DataFrame:
     """The whole table. A pair is far on an axis if it counts without that axis, but not with it."""
 
-    def sign(distance: str, far: int, views: str) -> str:
+    def sign(distance: str, far: int) -> str:
         with_axis = f"CASE {distance}_apart WHEN {distance} THEN 1 WHEN {far} THEN -1 ELSE 0 END"
-        return f"if(view IN ('both', '{views}'), {with_axis}, int({distance}_apart = {far}))"
+        return f"if({distance} IS NOT NULL, {with_axis}, int({distance}_apart = {far}))"
 
-    signed = f"pairs * {sign('cells', far_cells, 'place')} * {sign('days', far_days, 'time')}"
+    signed = f"pairs * {sign('cells', far_cells)} * {sign('days', far_days)}"
     return (
         near.withColumn("cells_apart", F.expr(f"explode(sequence(0, {far_cells}))"))
         .withColumn("days_apart", F.expr(f"explode(sequence(0, {far_days}))"))
@@ -92,11 +99,16 @@ def _with_far_pairs(near: DataFrame, far_cells: int, far_days: int) -> DataFrame
     )
 
 
-def _count_pairs(tile: pa.Table, far_cells: int, far_days: int) -> pa.Table:
-    """The near pairs whose first point, by cell and then day, is at home in this tile."""
+def _count_pairs(tile: pa.Table, far_cells: int, far_days: int, blocks: Sequence[int]) -> pa.Table:
+    """The near pairs that belong to this tile. The distance along an unused axis is null."""
+
+    def numbers(names: Sequence[str]) -> np.ndarray:
+        return np.array([tile[name].fill_null(0).to_numpy() for name in names], np.int64)
+
     tile = tile.sort_by([(axis, "ascending") for axis in _AXES])
-    x, y, day = (tile[axis].to_numpy().astype(np.int64) for axis in _AXES)
-    weights, homes = tile["weight"].to_numpy(), np.flatnonzero(tile["at_home"].to_numpy())
+    x, y, day = points = numbers(_AXES)
+    in_x, in_y, in_day = points // np.vstack(blocks) == numbers(_TILES)
+    weights, homes, starts = tile["weight"].to_numpy(), in_x & in_y & in_day, np.flatnonzero(in_x)
     # Padding each axis by the reach keeps a step off one edge from landing on the opposite one.
     rows, depth = np.ptp(y) + far_cells, np.ptp(day) + far_days
     places = ((x - x.min()) * rows + y - y.min()) * depth + day - day.min()
@@ -104,7 +116,7 @@ def _count_pairs(tile: pa.Table, far_cells: int, far_days: int) -> pa.Table:
 
     pairs = np.zeros((far_cells, far_days), np.int64)
     pairs[0, 0] = (weights[homes] * (weights[homes] - 1) // 2).sum()
-    for firsts in np.split(homes, range(_POINTS_AT_ONCE, len(homes), _POINTS_AT_ONCE)):
+    for firsts in np.split(starts, range(_POINTS_AT_ONCE, len(starts), _POINTS_AT_ONCE)):
         centres = places[firsts, None] + (dx * rows + dy) * depth
         lows, highs = (places.searchsorted(centres + days) for days in (1 - far_days, far_days))
         lows[:, 0] = firsts + 1
@@ -113,9 +125,13 @@ def _count_pairs(tile: pa.Table, far_cells: int, far_days: int) -> pa.Table:
         a = firsts[first]
         b = np.arange(found.sum()) + np.repeat(highs.ravel() - found.cumsum(), found)
         apart = (np.maximum(dx, abs(dy))[step], abs(day[a] - day[b]))
-        np.add.at(pairs, apart, weights[a] * weights[b])
+        belongs = (in_y[a] | in_y[b]) & (in_day[a] | in_day[b])
+        np.add.at(pairs, apart, weights[a] * weights[b] * belongs)
 
     cells, days = pairs.nonzero()
     key = tile.take(np.zeros_like(cells))
-    counts = {"cells": cells, "days": days, "pairs": pairs[cells, days]}
-    return pa.table({"category": key["category"], "view": key["view"], **counts})
+    distances = {
+        "cells": pc.if_else(key["cell_x"].is_valid(), cells, None),
+        "days": pc.if_else(key["day"].is_valid(), days, None),
+    }
+    return pa.table({"category": key["category"], **distances, "pairs": pairs[cells, days]})
