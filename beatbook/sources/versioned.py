merge_report_updates: shuffle the starting rows once

Symptom: Merging the change feed shuffled 390 MB for 0.08 GB of input.
Evidence: Writing the starting table moved every report twice, 112 MB to drop copies and then 115 MB to gather the buckets.
Fix: Gather the buckets into tasks of about 250,000 rows and drop copies in the sort that the write needs anyway. A count of the 256 buckets sizes the tasks, and a report with very many copies is thinned out first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 597 -> 536 s, shuffle 2.88 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.90 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 2309 -> 2101 s, shuffle 24.66 -> 17.22 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 5.30 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 545 -> 597 s, shuffle 2.88 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.90 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -75,9 +75,13 @@ class VersionedTable:
         """The latest complete version, or -1 if nothing has been written."""
         return next((commit.version for commit in self._newest_first()), -1)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table. Naming a ``version`` that exists changes nothing."""
-        self._write_once(rows, version, _FULL)
+    def replace(self, rows: DataFrame, version: int | None = None, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole table. Naming a ``version`` that exists changes nothing.
+
+        Rows that come in tasks of even size, each with few values of ``partition_by``, need no
+        ``rebalance``, which saves a shuffle.
+        """
+        self._write_once(rows, version, _FULL, rebalance)
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``, at most one per key. Naming a ``version`` that exists changes nothing."""
@@ -162,18 +166,20 @@ class VersionedTable:
             else:
                 self._write(self.read(), self.version, _FULL)
 
-    def _write_once(self, rows: DataFrame, version: int | None, kind: str) -> None:
+    def _write_once(
+        self, rows: DataFrame, version: int | None, kind: str, rebalance: bool = True
+    ) -> None:
         latest = self.version
         if version is None:
-            self._write(rows, latest + 1, kind)
+            self._write(rows, latest + 1, kind, rebalance)
         elif version > latest:
-            self._write(rows, version, kind)
+            self._write(rows, version, kind, rebalance)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str, rebalance: bool = True) -> None:
         commit = _Commit(version, kind, uuid.uuid4().hex)
         if self.partition_by:
             # Rebalancing splits a large partition over many tasks and gives a small one one file.
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.hint("rebalance", self.partition_by) if rebalance else rows
             rows = rows.sortWithinPartitions(self.partition_by, *filter(None, [self.sort_by]))
         rows.write.parquet(self._path_of(commit), partitionBy=self.partition_by)
         group = version // _VERSIONS_PER_MARKER_FOLDER

@@ -1,12 +1,15 @@
 """The current state of every report, kept up to date from the change feed, and counts over it."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.predicates import is_delete
-from beatbook.operators.relational import count_by, sum_by
+from beatbook.operators.relational import count_by, join_null_safe, small_frame, sum_by
+from beatbook.operators.skew import ROWS_PER_TASK, HotKeys
 from beatbook.schema import INCIDENT_FIELDS, text_schema
 from beatbook.sources.versioned import VersionedTable
 
@@ -29,6 +32,36 @@ def near_reports(rows: DataFrame) -> Column:
     return F.col("bucket").isin(buckets) & F.col("report_id").between(first, last)
 
 
+def _gather_by_bucket(rows: DataFrame) -> DataFrame:
+    """Shuffle reports into tasks of bounded size that hold few buckets each, and add ``_task``.
+
+    The buckets are laid end to end and cut into equal stretches, so small ones share a task and a
+    large one gets many. Its id gives a report its place in the bucket, which keeps copies together.
+    """
+    sizes = dict(count_by(rows, "bucket").collect())
+    if any(size > ROWS_PER_TASK for size in sizes.values()):
+        # The copies of one report could overfill a task. Those are dropped beforehand.
+        hot = HotKeys.find(rows, "report_id")
+        rows = hot.split(rows, ordinary=lambda few: few, hot=lambda many: many.distinct())
+
+    *starts, total = accumulate(sizes.values(), initial=0)
+    tasks = max(1, ceil(total / ROWS_PER_TASK))
+    stretch = max(1, ceil(total / tasks))
+    schema = "bucket int, _size bigint, _start bigint"
+    spans = small_frame(rows.sparkSession, list(zip(sizes, sizes.values(), starts)), schema)
+    task = F.expr(f"int((_start + pmod(xxhash64(report_id), _size)) div {stretch}) AS _task")
+    placed = join_null_safe(rows, F.broadcast(spans), ["bucket"], "left")
+    return placed.select(*rows.columns, task).repartitionById(tasks, "_task")
+
+
+def _distinct_by_bucket(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each distinct row once, found in the one shuffle and sort that storing it takes anyway."""
+    report = Window.partitionBy("bucket", "report_id", "_task").orderBy(*fields)
+    first_copy = F.row_number().over(report) == F.rank().over(report)
+    marked = _gather_by_bucket(rows).withColumn("_first_copy", first_copy)
+    return marked.where("_first_copy").select(*rows.columns)
+
+
 class ReportTable:
     """One row per ``report_id``, holding ``fields`` as of the report's latest change.
 
@@ -48,10 +81,13 @@ class ReportTable:
 
     def start_from(self, reports: DataFrame) -> None:
         """Write the starting rows, unless the table exists already."""
-        rows = reports.select("report_id", *self.fields).distinct()
+        if self.table.version >= 0:
+            return
+        rows = reports.select("report_id", *self.fields, report_bucket())
+        rows = _distinct_by_bucket(rows, self.fields)
         unchanged = ("cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS last_update_id")
         rows = rows.selectExpr("*", *unchanged, "false AS deleted")
-        self.table.replace(rows.select("*", report_bucket()), version=0)
+        self.table.replace(rows, version=0, rebalance=False)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of the change feed. Readers see the previous table until it is done."""

@@ -1,5 +1,6 @@
 """Versioned tables, the table of current reports, and the shared scratch space."""
 
+from collections import Counter
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -10,9 +11,11 @@ from beatbook.operators.relational import small_frame
 from beatbook.sources.folders import Folder, shared_root, workspace
 from beatbook.sources.published import publish, published
 from beatbook.sources.versioned import VersionedTable
+from beatbook.warehouse import current
 from beatbook.warehouse.current import ReportCounts, ReportTable
 from tests import builders
 from tests.builders import tuples
+from tests.counters import counting_rows
 
 SCHEMA = "name string, n bigint"
 
@@ -75,6 +78,41 @@ def test_few_changes_to_a_large_table_are_merged_without_rewriting_it(spark, tmp
     assert [len(list(tmp_path.glob(f"commit=*-{kind}-*"))) for kind in ("full", "merged")] == [1, 2]
 
 
+def test_starting_rows_are_shuffled_once_and_a_second_start_reads_none(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path), fields=["category"])
+    reports = spark.range(10_000).selectExpr("id * 100 AS report_id", "string(id % 7) AS category")
+    with counting_rows(spark) as first:
+        table.start_from(reports)
+    with counting_rows(spark) as second:
+        table.start_from(reports)
+    assert table.read().count() == 10_000
+    assert 10_000 <= first["shuffled"] < 11_000 and second["read"] == 0
+
+
+@pytest.mark.parametrize(
+    "stored",
+    [[], [(1, "A"), (1, "B"), (1, None), (2, ""), (None, "A"), (None, None), (-(2**63), "A")]],
+)
+def test_starting_rows_lose_only_their_exact_copies(spark, tmp_path, stored):
+    table = ReportTable(spark, str(tmp_path), fields=["category"])
+    table.start_from(small_frame(spark, stored * 3, "report_id bigint, category string"))
+    assert Counter(tuples(table.read().drop("last_update_id"))) == Counter(stored)
+
+
+@pytest.mark.parametrize(
+    ("report_id", "reports"),
+    [("xxhash64(id)", 600_000), ("shiftleft(id, 24)", 600_000), ("greatest(id, 400000)", 200_000)],
+    ids=["scattered ids", "one bucket", "copies of one report"],
+)
+def test_starting_rows_make_bounded_tasks_and_few_files(spark, report_id, reports):
+    ids = spark.range(600_000).selectExpr(f"{report_id} AS report_id")
+    gathered = current._gather_by_bucket(ids.select("*", current.report_bucket()))
+    counts = (F.count("*"), F.count_distinct("bucket"))
+    _, sizes, files = zip(*gathered.groupBy(F.spark_partition_id()).agg(*counts).collect())
+    assert sum(sizes) == reports and max(sizes) <= 250_000
+    assert sum(files) < 256 + len(sizes)
+
+
 def test_one_row_batch_opens_only_the_bucket_of_its_report(spark, tmp_path):
     table = ReportTable(spark, str(tmp_path / "reports"), fields=["category"])
     counts = ReportCounts(table, str(tmp_path / "counts"), {"category": F.col("category")})
